@@ -2,17 +2,68 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.schemas.source import CSV_LINES, SOURCE_CHANGES, SOURCE_TABLES
+from wardstar.schemas.table import Table, Tables
+from wardstar.session import build_session
+from wardstar.sources.extract import LazySource
 
 ALL_TABLES = {**SOURCE_TABLES, SOURCE_CHANGES.name: SOURCE_CHANGES, CSV_LINES.name: CSV_LINES}
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Each declared type in Arrow, and how to read a value of it that a test writes as text.
+_ARROW_TYPES = {
+    "bigint": (pa.int64(), int),
+    "int": (pa.int32(), int),
+    "string": (pa.string(), str),
+    "date": (pa.date32(), date.fromisoformat),
+    "timestamp_ntz": (pa.timestamp("us"), datetime.fromisoformat),
+    "decimal(12,2)": (pa.decimal128(12, 2), Decimal),
+}
+
+
+def start_session() -> SparkSession:
+    """Start a local session in a zone with daylight saving, which no result may depend on."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def arrow_table(table: Table, rows: Iterable[Sequence | dict]) -> pa.Table:
+    """Build a declared table from tuples or dicts. What a row leaves out is null."""
+    records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+    columns = {}
+    for field in table.fields:
+        arrow_type, parse = _ARROW_TYPES[field.type]
+        values = (record.get(field.name) for record in records)
+        parsed = [parse(value) if isinstance(value, str) else value for value in values]
+        columns[field.name] = pa.array(parsed, arrow_type)
+    return pa.table(columns)
+
+
+def table_of(spark: SparkSession, table: Table, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """Build a declared table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, rows), table.ddl)
+
+
+def source_of(spark: SparkSession, rows_by_table: dict[str, list]) -> Tables:
+    """Build the ten source tables; those that are left out are empty."""
+    return LazySource(lambda table: table_of(spark, table, rows_by_table.get(table.name, [])))
+
 
 def data_dir(name: str) -> str:
     """Return one of the folders of sample tables."""
@@ -20,7 +71,7 @@ def data_dir(name: str) -> str:
 
 
 def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """Run SQL in DuckDB over a folder of tables; return its columns with Spark's types, and rows."""
+    """Run SQL in DuckDB on a folder of tables; return its columns, typed as in Spark, and rows."""
     with duckdb.connect() as connection:
         for name in ALL_TABLES:
             path = f"{source_dir}/{name}.parquet"

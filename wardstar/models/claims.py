@@ -17,10 +17,11 @@ from wardstar.models.linear import (
     log_band,
     predicted_risk,
 )
+from wardstar.operators.rows import measure
 from wardstar.operators.versions import lookup_key
 from wardstar.reports.readmissions import primary_diagnoses
 from wardstar.schemas.table import Tables
-from wardstar.sources.scratch import materialize, materialize_and_measure
+from wardstar.sources.scratch import materialize
 from wardstar.warehouse.facts import child_counts
 
 _KNOWN_AT_SUBMISSION = ["visit_type", "specialty", "department", "delay", "amount", "amount_band"]
@@ -101,9 +102,8 @@ def unusual_claims(model: PipelineModel, features: DataFrame, limit: float = 3.5
         F.exp("prediction").try_cast(AMOUNT).alias("usual_amount"),
         (F.log("claim_amount") - F.col("prediction")).alias("deviation"),
     )
-    residuals, median = materialize_and_measure(
-        residuals, F.percentile_approx(F.abs("deviation"), 0.5)
-    )
+    residuals = materialize(residuals)
+    median = measure(residuals, F.percentile_approx(F.abs("deviation"), 0.5))
     spread = max((median or 0) / _NORMAL_MAD, _LEAST_SPREAD)
     scaled = residuals.withColumn("deviation", F.col("deviation") / spread)
     return scaled.where(F.abs("deviation") > limit)

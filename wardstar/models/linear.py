@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.sources.scratch import materialize_and_measure
+from wardstar.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**14
 _SOLVER = {"standardization": False, "maxIter": 50, "tol": 1e-4}
@@ -56,7 +56,8 @@ def training_set(examples: DataFrame) -> tuple[DataFrame, int]:
     Raises:
         ValueError: If there are none.
     """
-    examples, size = materialize_and_measure(examples, F.count("*"))
+    examples = materialize(examples)
+    size = examples.count()
     if not size:
         raise ValueError("There is nothing to train on")
     return examples, size

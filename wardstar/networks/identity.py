@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.copies import later_copies
 from wardstar.operators.graph import connected_components
 from wardstar.operators.ranking import with_group_total
 from wardstar.operators.rows import union_all
+from wardstar.schemas.table import Tables
 from wardstar.sources.scratch import materialize
+from wardstar.stays.timeline import closed_inpatient_stays, previous_discharge
 
 
 def patient_identity_groups(patients: DataFrame) -> DataFrame:
@@ -16,13 +19,8 @@ def patient_identity_groups(patients: DataFrame) -> DataFrame:
     same birth date and names, ignoring case and outer spaces. Links chain through any number of
     steps. Everyone who shares a trait is linked to its lowest holder only, never to each other.
     """
-    traits = _identifying_traits(patients)
-    shared = (
-        traits.groupBy("trait")
-        .agg(F.min("patient_id").alias("src"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    links = traits.join(materialize(shared), "trait").withColumnRenamed("patient_id", "dst")
+    matches = later_copies(_identifying_traits(patients), "trait", "patient_id")
+    links = matches.select("original_id", "patient_id").toDF("src", "dst")
     groups = with_group_total(connected_components(links), "component", "node", "size")
     return patients.join(groups, F.col("patient_id") == F.col("node"), "left").select(
         "patient_id",
@@ -31,6 +29,17 @@ def patient_identity_groups(patients: DataFrame) -> DataFrame:
     )
 
 
+def hidden_readmissions(source: Tables) -> DataFrame:
+    """List the stays that are readmissions only once a person's registrations are merged."""
+    merged = patient_identity_groups(source["patients"]).where(F.col("group_size") > 1)
+    stays = closed_inpatient_stays(source["encounters"])
+    stays = materialize(stays.join(materialize(merged), "patient_id"))
+    known = previous_discharge(stays).where("is_readmission")
+    by_person = previous_discharge(stays.withColumn("patient_id", F.col("master_patient_id")))
+    hidden = by_person.where("is_readmission").join(known, "encounter_id", "left_anti")
+    return hidden.withColumnRenamed("patient_id", "master_patient_id").drop("is_readmission")
+
+
 def _identifying_traits(patients: DataFrame) -> DataFrame:
     by_record_number = patients.select(
         "patient_id", F.lower(F.regexp_replace("mrn", "[^A-Za-z0-9]", "")).alias("mrn")

@@ -11,6 +11,11 @@ def patient_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.patient_identity_groups(read_source(spark, source_dir)["patients"])
 
 
+def hidden_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readmissions that the reports miss because the person came back under another id."""
+    return identity.hidden_readmissions(read_source(spark, source_dir))
+
+
 def provider_referral_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each provider's weight in the flow of patients who return within 30 days."""
     return handovers.provider_referral_rank(read_source(spark, source_dir))

@@ -1,5 +1,7 @@
 """What the network analyses return, in plain DuckDB SQL that the tests compare with."""
 
+from wardstar.stays.sql import previous_discharges
+
 PATIENT_IDENTITY_GROUPS = """
 WITH RECURSIVE traits AS (
     SELECT patient_id, date_of_birth,
@@ -25,6 +27,18 @@ FROM reachable
 GROUP BY 1
 """
 
+HIDDEN_READMISSIONS = f"""
+WITH by_person AS (
+    SELECT encounters.* REPLACE (master_patient_id AS patient_id)
+    FROM encounters JOIN ({PATIENT_IDENTITY_GROUPS}) USING (patient_id)
+)
+SELECT encounter_id, person.patient_id AS master_patient_id, person.encounter_date,
+       person.previous_discharge_date, person.days_since_last_discharge
+FROM ({previous_discharges("by_person")}) person
+JOIN ({previous_discharges()}) registration USING (encounter_id)
+WHERE person.is_readmission AND NOT registration.is_readmission
+"""
+
 HANDOVERS = """
 SELECT src, dst, count() AS weight
 FROM (

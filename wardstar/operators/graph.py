@@ -4,13 +4,13 @@ Every iteration ends in a written table, which keeps plans short and survives lo
 node's neighbours are ever gathered in one row, so a hub costs no more than its edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.ranking import with_group_total
-from wardstar.operators.rows import union_all
-from wardstar.sources.scratch import materialize, materialize_and_measure
+from wardstar.operators.rows import measure, union_all
+from wardstar.sources.scratch import materialize
 
 
 def follow_to_root(forest: DataFrame) -> DataFrame:
@@ -19,27 +19,22 @@ def follow_to_root(forest: DataFrame) -> DataFrame:
     Each pass moves an unfinished node's pointer to where its target points. The distance covered
     doubles, so a path of any length takes only logarithmically many passes.
     """
-    unfinished = F.count_if(~F.col("done"))
-    pointers, waiting = materialize_and_measure(
+    pointers = materialize(
         forest.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
             F.isnotnull("parent").cast("bigint").alias("depth"),
             F.isnull("parent").alias("done"),
-        ),
-        unfinished,
+        )
     )
     finished = []
-    while waiting:
+    while not (waiting := pointers.where(~F.col("done"))).isEmpty():
         targets = union_all([*finished, pointers]).toDF("root", "onward", "distance", "arrived")
-        jumped = (
-            pointers.where(~F.col("done"))
-            .join(targets, "root")
-            .select("node", "onward", F.col("depth") + F.col("distance"), "arrived")
-            .toDF(*pointers.columns)
+        jumped = waiting.join(targets, "root").select(
+            "node", "onward", F.col("depth") + F.col("distance"), "arrived"
         )
         finished.append(pointers.where("done"))
-        pointers, waiting = materialize_and_measure(jumped, unfinished)
+        pointers = materialize(jumped.toDF(*pointers.columns))
     return union_all([*finished, pointers]).drop("done")
 
 
@@ -49,19 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each phase hooks every node to its lowest neighbour and contracts the resulting trees into their
     roots. Every two phases at least halve the nodes that still have edges.
     """
-    components = None
-    edges, remaining = materialize_and_measure(_simple_edges(edges), F.count("*"))
-    while components is None or remaining:
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src")
-        lowest = F.nullif(F.min("src"), F.col("node"))
-        roots = follow_to_root(ends.groupBy("node").agg(lowest.alias("parent"))).drop("depth")
-        if components is None:
-            components = roots.withColumnRenamed("root", "component")
-        else:
-            components = _contract(components, "component", roots)
-        contracted = _contract(_contract(edges, "src", roots), "dst", roots)
-        edges, remaining = materialize_and_measure(_simple_edges(contracted), F.count("*"))
-    return components.select("node", "component")
+    edges = materialize(_simple_edges(edges))
+    roots = _hook_to_lowest(edges)
+    components = roots.withColumnRenamed("root", "component")
+    while True:
+        edges = materialize(_simple_edges(_contract(_contract(edges, "src", roots), "dst", roots)))
+        if edges.isEmpty():
+            return materialize(components.select("node", "component"))
+        roots = _hook_to_lowest(edges)
+        components = _contract(components, "component", roots)
 
 
 def page_rank(
@@ -73,20 +64,21 @@ def page_rank(
     jump and whatever nodes without outgoing edges spread. As the scores sum to 1, that share
     follows from the total received, so each iteration is one join and one aggregation.
     """
-    nodes, size = materialize_and_measure(nodes.select("node"), F.count("*"))
+    size = nodes.count()
     outgoing = with_group_total(edges, "src", "dst", "outgoing", "weight")
     passed_on = (damping * F.col("weight") / F.col("outgoing")).alias("passed_on")
     links = materialize(outgoing.select(F.col("src").alias("node"), "dst", passed_on))
-    nothing = nodes.withColumn("received", F.lit(0.0))
+    nothing = nodes.select("node", F.lit(0.0).alias("received"))
     received, total = nothing, 0.0
 
-    def score():
+    def score() -> Column:
         return F.col("received") + (1 - total) / max(size, 1)
 
     for _ in range(iterations):
         flow = links.join(received, "node").select("dst", F.col("passed_on") * score())
         arriving = nothing.union(flow).groupBy("node").agg(F.sum("received").alias("received"))
-        received, total = materialize_and_measure(arriving, zero_if_null(F.sum("received")))
+        received = materialize(arriving)
+        total = measure(received, zero_if_null(F.sum("received")))
     return received.select("node", score().alias("score"))
 
 
@@ -100,17 +92,15 @@ def communities(
     is named after its lowest node.
     """
     reversed_edges = edges.select("dst", "src", "weight")
-    links, total_weight = materialize_and_measure(
-        edges.select("src", "dst", "weight").union(reversed_edges), F.sum("weight")
-    )
+    links = materialize(edges.select("src", "dst", "weight").union(reversed_edges))
+    total_weight = measure(links, F.sum("weight"))
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members = degrees.withColumn("community", F.col("node"))
     best, best_modularity = members, -1.0
     for sweep in range(max_sweeps if total_weight else 0):
-        members, modularity = materialize_and_measure(
-            _best_moves(members, links, total_weight, F.xxhash64(F.lit(seed + sweep), "node") > 0),
-            F.sum("modularity"),
-        )
+        coin = F.xxhash64(F.lit(seed + sweep), "node") > 0
+        members = materialize(_best_moves(members, links, total_weight, coin))
+        modularity = measure(members, F.sum("modularity"))
         gain = modularity - best_modularity
         if gain > 0:
             best, best_modularity = members, modularity
@@ -121,7 +111,7 @@ def communities(
     return best.join(names, "community").select("node", F.col("name").alias("community"))
 
 
-def _best_moves(members: DataFrame, links: DataFrame, total_weight: int, coin) -> DataFrame:
+def _best_moves(members: DataFrame, links: DataFrame, total_weight: int, coin: Column) -> DataFrame:
     """Find each node's best neighbouring community, and its part of the present modularity."""
     sized = with_group_total(members, "community", "node", "volume", "degree")
     neighbours = sized.select(F.col("node").alias("dst"), "community", "volume")
@@ -155,6 +145,12 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ordered.where("src < dst").distinct()
 
 
+def _hook_to_lowest(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src")
+    parents = ends.groupBy("node").agg(F.nullif(F.min("src"), F.col("node")).alias("parent"))
+    return follow_to_root(parents).drop("depth")
+
+
 def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     merged = rows.join(roots.withColumnRenamed("node", column), column, "left")
     return merged.withColumn(column, F.coalesce("root", column)).drop("root")

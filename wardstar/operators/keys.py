@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.running import over_earlier_rows
 
-# Ids are cut by their leading bits into sections of 2^40 and blocks of 2^16. However 64-bit ids are
-# spread, a task then numbers the rows of at most 2^16 ids or adds up at most 2^24 counts at a time.
-_ID_SHIFTS = (40, 16)
+# Ids are cut by their leading bits into ever smaller ranges. However 64-bit ids are spread, one
+# window then holds the rows of at most 2^14 ids, or at most 2^20 counts.
+_ID_SHIFTS = (54, 34, 14)
+
+# So few rows are numbered faster by one task than by cutting them up.
+_ONE_TASK_ROWS = 2**15
 
 
 def assign_keys(
@@ -22,17 +25,20 @@ def assign_keys(
     repeated load gives the same ones.
 
     Args:
+        rows: A table that is cheap to scan, as its ids are read three times.
         order_by: Columns that are unique together. The first is an integer id that only a few rows
             share.
         after: The highest key already in use.
     """
     leading_id = F.col(order_by[0]).cast("bigint")
+    size, lowest, highest = rows.agg(F.count("*"), F.min(leading_id), F.max(leading_id)).first()
+    shifts = [n for n in _ID_SHIFTS if size > _ONE_TASK_ROWS and lowest >> n != highest >> n]
     counted = over_earlier_rows(
         rows.select(F.lit(1).cast("bigint").alias(key), "*"),
         {key: F.sum},
         groups=[],
         order_by=order_by,
-        slices=[F.shiftright(leading_id, bits) for bits in _ID_SHIFTS],
+        slices=[F.shiftright(leading_id, bits) for bits in shifts],
     )
     return counted.withColumn(key, zero_if_null(key) + after + 1)
 

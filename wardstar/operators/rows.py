@@ -1,9 +1,10 @@
 """Small operations on sets of rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*nulls)
 
 
+def measure(rows: DataFrame, aggregate: Column) -> Any:
+    """Compute one aggregate of a whole table as a Python value."""
+    return rows.agg(aggregate).first()[0]
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
@@ -38,7 +44,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
-def _one_per_key(rows, keys, order_by, pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     columns = rows.columns
     rest = F.struct(*[name for name in columns if name not in keys])
     picked = rows.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("picked"))

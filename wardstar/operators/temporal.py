@@ -16,6 +16,9 @@ from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.rows import union_all
 from wardstar.operators.running import Combine, over_earlier_rows
 
+_BEYOND_ALL_HOURS = 2**40
+_UNDATED_SLICES = 4096
+
 
 def asof_join(
     rows: DataFrame,
@@ -37,21 +40,22 @@ def asof_join(
         at: The timestamp column of both sides.
         forward: Whether to look at the events strictly after the row instead.
     """
-    placed = all_present(on, at)
+    events = events.where(all_present(on, at))
     timeline = union_all(
         [rows.withColumn("_is_event", F.lit(False)), events.withColumn("_is_event", F.lit(True))]
     )
+    # Rows without a time are spread over slices that come before every real hour.
+    undated = F.pmod(F.hash(*rows.columns), F.lit(_UNDATED_SLICES)) + _BEYOND_ALL_HOURS
     # Whichever way the timeline is run through, a row precedes the events of its own instant.
     scanned = over_earlier_rows(
-        timeline.where(placed).withColumn("_tie", F.col("_is_event") != forward),
+        timeline.withColumn("_tie", F.col("_is_event") != forward),
         totals,
         groups=[on],
         order_by=[at, "_tie"],
-        slices=[hour_index(at)],
+        slices=[F.coalesce(hour_index(at), undated if forward else -undated)],
         descending=forward,
     )
-    joined = scanned.where(~F.col("_is_event")).drop("_is_event", "_tie")
-    return union_all([joined, rows.where(~placed)])
+    return scanned.where(~F.col("_is_event")).drop("_is_event", "_tie")
 
 
 def with_previous_row(

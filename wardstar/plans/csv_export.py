@@ -1,7 +1,6 @@
 """Export warehouse tables as CSV files, and prove that they read back without loss."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from wardstar.operators.rows import union_all
 from wardstar.schemas.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
-from wardstar.session import run_together
 from wardstar.sources.csv_format import LOSSLESS_CSV
 from wardstar.sources.store import Snapshot, Store
 
@@ -25,8 +23,7 @@ def export_warehouse(
         The export, which reads its files with the declared types and lists them under ``paths``.
     """
     draft = Store(warehouse.spark, target_dir, LOSSLESS_CSV).begin()
-    writes = [partial(draft.replace, table.name, warehouse[table.name]) for table in tables]
-    run_together(warehouse.spark, writes)
+    draft.replace_all({table.name: warehouse[table.name] for table in tables})
     draft.properties["warehouse_version"] = str(warehouse.version)
     return draft.publish()
 

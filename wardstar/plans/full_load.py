@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.defaults import CALENDAR_END, CALENDAR_START
 from wardstar.functions.dates import midnight
+from wardstar.plans.runs import record_run
 from wardstar.quality.error_log import error_log, review_findings, skipped_findings
 from wardstar.quality.load_rules import require_valid
 from wardstar.schemas.star import DIMENSIONS, FACT_DIMENSIONS
@@ -43,8 +44,7 @@ def build_warehouse(
         LoadWithheld: If a fact has no patient. Readers keep the earlier tables.
     """
     draft = store.begin()
-    draft.properties["high_water_mark"] = (run_date + timedelta(days=1)).isoformat()
-    draft.properties.pop("refreshed_from", None)
+    record_run(draft, run_date, high_water_mark=run_date + timedelta(days=1))
     with scratch_scope(store.spark):
         load_dimensions(draft, source, run_date, calendar=calendar)
         rejected = load_fact(draft, source, run_date, partition_by=partition_by)

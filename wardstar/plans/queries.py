@@ -11,7 +11,9 @@ from wardstar.plans import summaries
 from wardstar.plans.csv_export import export_warehouse, verify_export
 from wardstar.plans.csv_import import QUARANTINE, import_lines
 from wardstar.plans.full_load import build_warehouse
-from wardstar.plans.refresh import daily_refresh, refresh_fact, stored_high_water_mark
+from wardstar.plans.refresh import daily_refresh, refresh_fact
+from wardstar.plans.repair import repair_drift
+from wardstar.plans.runs import last_run
 from wardstar.schemas.source import CSV_LINES
 from wardstar.sources.change_log import apply_changes, read_changes, read_updated_source
 from wardstar.sources.extract import read_source, table_scan
@@ -33,6 +35,13 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.refresh_summary(before, after)
 
 
+def warehouse_drift_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and refresh the warehouse, then count what a repair still finds to change."""
+    source, store = read_updated_source(spark, source_dir), _load(spark, source_dir).store
+    refreshed = daily_refresh(source, store, REFRESH_DATE)
+    return summaries.refresh_summary(refreshed, repair_drift(source, store, REFRESH_DATE))
+
+
 def warehouse_refresh_restart(
     spark: SparkSession,
     source_dir: str,
@@ -49,7 +58,7 @@ def warehouse_refresh_restart(
         source = apply_changes(extract, changes.where(F.col("updated_date") < F.lit(run_date)))
         if run_date == interrupted:
             abandoned = store.begin()
-            refresh_fact(abandoned, source, stored_high_water_mark(abandoned), run_date)
+            refresh_fact(abandoned, source, last_run(abandoned).high_water_mark, run_date)
         daily_refresh(source, store, run_date)
     return summaries.refresh_history(store)
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardstar.plans.full_load import log_findings
+from wardstar.plans.runs import check_run_date, last_run, record_run
 from wardstar.quality.load_rules import require_valid
 from wardstar.schemas.star import DIM_DIAGNOSIS, DIM_PROCEDURE, DIMENSIONS, FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
@@ -34,20 +35,15 @@ def daily_refresh(
         LoadWithheld: If a fact has no patient. Readers keep the earlier tables and mark.
     """
     draft = store.begin()
+    mark = high_water_mark or last_run(draft).high_water_mark
     with scratch_scope(store.spark):
-        refresh_tables(draft, source, high_water_mark or stored_high_water_mark(draft), run_date)
+        refresh_tables(draft, source, mark, run_date)
     return draft.publish()
 
 
-def stored_high_water_mark(warehouse: Snapshot) -> date:
-    """Return the first day whose changes a warehouse has not seen."""
-    if "high_water_mark" not in warehouse.properties:
-        raise ValueError(f"No full load has been published in {warehouse.store.root}")
-    return date.fromisoformat(warehouse.properties["high_water_mark"])
-
-
 def refresh_tables(draft: Draft, source: Tables, mark: date, run_date: date) -> None:
     """Do all steps of a refresh except publishing."""
+    check_run_date(draft, run_date)
     rejected = refresh_fact(draft, source, mark, run_date)
     run_together(
         draft.spark,
@@ -57,8 +53,7 @@ def refresh_tables(draft: Draft, source: Tables, mark: date, run_date: date) ->
             partial(require_valid, draft, REFRESH_JOB, run_date),
         ],
     )
-    draft.properties["refreshed_from"] = mark.isoformat()
-    draft.properties["high_water_mark"] = run_date.isoformat()
+    record_run(draft, run_date, high_water_mark=run_date, refreshed_from=mark)
 
 
 def refresh_fact(draft: Draft, source: Tables, mark: date, run_date: date) -> DataFrame:

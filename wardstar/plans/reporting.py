@@ -1,8 +1,7 @@
 """Write the standard reports, and run everything from a CSV delivery to those reports."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from wardstar.reports.readmissions import oltp_readmissions, star_readmission_ra
 from wardstar.reports.revenue import oltp_revenue, star_revenue
 from wardstar.reports.volume import oltp_monthly_encounters, star_monthly_encounters
 from wardstar.schemas.table import Tables
-from wardstar.session import run_together
 from wardstar.sources.store import Snapshot, Store
 
 Report = Callable[[Tables], DataFrame]
@@ -50,18 +48,14 @@ _CONTROL_COLUMNS = {
 
 def write_reports(store: Store, source: Tables | None, warehouse: Tables | None) -> Snapshot:
     """Publish the answers to the four questions from the source, the warehouse or both."""
-    draft = store.begin()
-
-    def write(name: str, report: Report, tables: Tables) -> None:
-        draft.replace(name, report(tables))
-
-    writes = [
-        partial(write, name, report, tables)
+    answers = {
+        name: report(tables)
         for reports, tables in ((SOURCE_REPORTS, source), (STAR_REPORTS, warehouse))
         if tables is not None
         for name, report in reports.items()
-    ]
-    run_together(store.spark, writes)
+    }
+    draft = store.begin()
+    draft.replace_all(answers)
     return draft.publish()
 
 
@@ -78,7 +72,7 @@ def csv_to_reports(
     return write_reports(Store(spark, f"{output_dir}/reports"), source, warehouse)
 
 
-def control_totals(reports: Tables, names: Iterable[str] = _CONTROL_COLUMNS) -> DataFrame:
+def control_totals(reports: Tables) -> DataFrame:
     """Give each written report's number of rows and the sum of its main measure."""
     return union_all(
         reports[name].agg(
@@ -86,5 +80,5 @@ def control_totals(reports: Tables, names: Iterable[str] = _CONTROL_COLUMNS) ->
             F.count("*").alias("row_count"),
             money_total(_CONTROL_COLUMNS[name]).alias("measure_total"),
         )
-        for name in names
+        for name in reports
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import same_values
 from wardstar.functions.numbers import TOTAL, money_total
 from wardstar.operators.rows import union_all
+from wardstar.plans.runs import last_run
 from wardstar.schemas.star import FACT_ENCOUNTERS, STAR_TABLES
 from wardstar.schemas.table import Table, Tables
 from wardstar.sources.store import Snapshot, Store
@@ -60,9 +62,9 @@ def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
         if after.only_appends_to(before, table.name):
             updated = F.lit(0).cast("bigint")
         else:
-            content = F.struct(*[name for name in table.columns if name != "last_updated"])
-            pairs = new.join(old.select(table.key, content.alias("earlier")), table.key)
-            updated = _row_count(pairs.where(content != F.col("earlier")))
+            content = [name for name in table.columns[1:] if name != "last_updated"]
+            pairs = new.alias("new").join(old.alias("old"), table.key)
+            updated = _row_count(pairs.where(~same_values("new", "old", content)))
         return new.agg(F.count("*").alias("rows_after"), _revenue(table)).select(
             _name(table),
             _row_count(old).alias("rows_before"),
@@ -80,14 +82,14 @@ def refresh_history(store: Store) -> DataFrame:
     def describe(warehouse: Snapshot) -> DataFrame:
         revenue = warehouse[FACT_ENCOUNTERS.name].agg(_revenue(FACT_ENCOUNTERS))
         return revenue.select(
-            F.to_date(F.lit(warehouse.properties["high_water_mark"])).alias("run_date"),
-            F.to_date(F.lit(warehouse.properties["refreshed_from"])).alias("high_water_mark"),
+            F.lit(last_run(warehouse).run_date).alias("run_date"),
+            F.lit(last_run(warehouse).refreshed_from).alias("high_water_mark"),
             *[_row_count(warehouse[name]).alias(label) for label, name in _GROWING.items()],
             "*",
         )
 
     versions = map(store.read, store.versions())
-    return union_all(describe(v) for v in versions if "refreshed_from" in v.properties)
+    return union_all(describe(v) for v in versions if last_run(v).refreshed_from)
 
 
 def _name(table: Table) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.defaults import HIGH_WATER_MARK, LOAD_DATE, REFRESH_DATE
 from wardstar.plans import full_load, refresh
-from wardstar.quality import constraints, load_rules, reconciliation
+from wardstar.quality import constraints, load_rules, plausibility, reconciliation
 from wardstar.quality.error_log import error_log, review_findings, skipped_findings
 from wardstar.schemas.source import SOURCE_TABLES
 from wardstar.schemas.star import FACT_DIMENSIONS
@@ -30,6 +30,21 @@ def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.check_source_columns(read_source(spark, source_dir))
 
 
+def check_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits before birth, claims before their visit and procedures outside it."""
+    return plausibility.check_chronology(read_source(spark, source_dir))
+
+
+def duplicate_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits that were registered twice, each with the id of its original."""
+    return plausibility.duplicate_encounters(read_source(spark, source_dir)["encounters"])
+
+
+def duplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims that were sent twice, each with the id of its original."""
+    return plausibility.duplicate_claims(read_source(spark, source_dir)["billing"])
+
+
 def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of a freshly stored warehouse that break a declared key or a required column."""
     source = read_source(spark, source_dir)
@@ -86,6 +101,12 @@ def validate_and_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def encounter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's encounters in the source, and how many of them either report counts."""
+    resolved = facts.resolve_in_source(read_source(spark, source_dir))
+    return reconciliation.encounter_reconciliation(resolved)
+
+
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every claim accounted for by month and outcome, checked against the stored fact."""
     source = read_source(spark, source_dir)

@@ -75,6 +75,37 @@ FROM {table} WHERE length({column}) > {length}"""
     ]
 )
 
+CHECK_CHRONOLOGY = """
+SELECT 'encounters' AS table_name, encounter_id AS record_id, 'before_birth' AS rule_name,
+       (date_of_birth - encounter_date::DATE)::INT AS days_off
+FROM encounters JOIN patients USING (patient_id) WHERE days_off > 0
+UNION ALL
+SELECT 'billing', billing_id, 'before_visit', (encounter_date::DATE - claim_date)::INT AS days_off
+FROM billing JOIN encounters USING (encounter_id) WHERE days_off > 0
+UNION ALL
+SELECT 'encounter_procedures', encounter_procedure_id, 'outside_visit', greatest(
+    encounter_date::DATE - procedure_date, procedure_date - discharge_date::DATE
+)::INT AS days_off
+FROM encounter_procedures JOIN encounters USING (encounter_id) WHERE days_off > 0
+"""
+
+DUPLICATE_ENCOUNTERS = """
+SELECT encounter_id, min(encounter_id) OVER same AS original_id, patient_id, encounter_date
+FROM encounters WHERE patient_id NOTNULL AND encounter_date NOTNULL
+WINDOW same AS (
+    PARTITION BY patient_id, provider_id, department_id, encounter_type, encounter_date,
+                 discharge_date
+)
+QUALIFY encounter_id > original_id
+"""
+
+DUPLICATE_CLAIMS = """
+SELECT billing_id, min(billing_id) OVER same AS original_id, encounter_id, allowed_amount
+FROM billing WHERE encounter_id NOTNULL AND claim_date NOTNULL AND claim_amount NOTNULL
+WINDOW same AS (PARTITION BY encounter_id, claim_amount, allowed_amount, claim_date, claim_status)
+QUALIFY billing_id > original_id
+"""
+
 CHECK_WAREHOUSE_CONSTRAINTS = f"""
 WITH {FACTS}
 SELECT 'fact_encounters' AS table_name, encounter_id AS record_id, column_name,
@@ -166,6 +197,17 @@ FROM (SELECT *, missing_patient = 0 AS published FROM counts)
 UNPIVOT (violations FOR rule_name IN (missing_patient, negative_amount, discharge_before_admission))
 """
 
+ENCOUNTER_RECONCILIATION = f"""
+WITH {FACTS}
+SELECT strftime(encounter_date, '%Y-%m') AS encounter_month, count() AS source_encounters,
+       count() FILTER (
+           provider_id IN (SELECT provider_id FROM providers JOIN specialties USING (specialty_id))
+       ) AS in_source_report,
+       count() FILTER (encounter_id IN (SELECT encounter_id FROM facts)) AS in_star_report
+FROM encounters
+GROUP BY 1
+"""
+
 REVENUE_RECONCILIATION = f"""
 WITH {FACTS}
 SELECT strftime(claim_date, '%Y-%m') AS claim_month,

@@ -6,11 +6,11 @@ encounter holds or yields is therefore bounded by the code tables, however many
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.logic import all_present
+from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.rows import union_all
 from wardstar.schemas.table import Tables
 from wardstar.sources.scratch import materialize
@@ -124,22 +124,18 @@ def top_procedures_per_diagnosis(source: Tables, k: int = 3) -> DataFrame:
 def frequent_code_sets(source: Tables, at_least: int = 5, one_in: int = 1000) -> DataFrame:
     """Find all combinations of two or more codes that are common within an encounter.
 
-    A combination must occur in ``at_least`` encounters and in one of every ``one_in``. Parallel
-    FP-growth finds them at any size without enumerating an encounter's subsets.
+    A combination must occur in ``at_least`` encounters and in one of every ``one_in``.
     """
     items = union_all(
         links.select("encounter_id", F.concat(F.lit(prefix), links.columns[1]).alias("item"))
         for links, prefix in zip(coded_links(source), ("D:", "P:"), strict=True)
     ).where(all_present("item"))
-    baskets = materialize(items.groupBy("encounter_id").agg(F.collect_set("item").alias("items")))
-    encounters = baskets.count()
-    needed = max(at_least, math.ceil(encounters / one_in))
-    # FP-growth rounds its threshold up, so half a basket less keeps float error from adding one.
-    support = (needed - 0.5) / max(encounters, needed)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), "|").alias("code_set"),
+    baskets = materialize(
+        items.groupBy("encounter_id").agg(F.collect_set("item")).toDF("basket", "items")
+    )
+    found = frequent_itemsets(baskets, max(at_least, math.ceil(baskets.count() / one_in)))
+    return found.where(F.size("items") >= 2).select(
+        F.array_join("items", "|").alias("code_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("encounter_count"),
+        F.col("count").alias("encounter_count"),
     )

@@ -14,6 +14,7 @@ from wardstar.operators.rows import last_per_key
 from wardstar.schemas.source import SOURCE_CHANGES
 from wardstar.schemas.table import Table, Tables
 from wardstar.sources.extract import LazySource, read_source, table_scan
+from wardstar.sources.scratch import materialize, scratch_path
 
 
 def read_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,10 +34,15 @@ def latest_changes(changes: DataFrame, table: Table) -> DataFrame:
 
 
 def apply_changes(source: Tables, changes: DataFrame) -> Tables:
-    """Return the source with each record replaced by, or added from, its latest change."""
+    """Return the source with each record replaced by, or added from, its latest change.
+
+    A table's latest changes are worked out and stored when it is first used, as jobs read most
+    tables several times.
+    """
+    folder = scratch_path(changes.sparkSession, "changes")
 
     def updated(table: Table) -> DataFrame:
-        latest = latest_changes(changes, table).drop("change_id")
+        latest = materialize(latest_changes(changes, table).drop("change_id"), folder)
         return source[table.name].join(latest, table.key, "left_anti").unionByName(latest)
 
     return LazySource(updated)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,15 @@ from wardstar.schemas.table import Table, Tables
 
 
 class LazySource(Mapping[str, DataFrame]):
-    """The ten source tables, each opened on first use, so a job lists only the files it needs."""
+    """The ten source tables, each opened once on first use, so a job pays only for its own."""
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
         self._open_table = cache(open_table)
+        self._opening = {name: Lock() for name in SOURCE_TABLES}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(SOURCE_TABLES[name])
+        with self._opening[name]:
+            return self._open_table(SOURCE_TABLES[name])
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_TABLES)

@@ -8,10 +8,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.sources.files import TemporaryFolder
 
@@ -50,16 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and return it without its lineage."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a DataFrame once and return it without its lineage.
+
+    Args:
+        folder: A scratch path taken earlier, for a table that must outlast the current scope.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize a DataFrame, and take one aggregate of it in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]

@@ -8,6 +8,7 @@ or fails validation changes nothing for readers, and no job overwrites files tha
 import dataclasses
 import json
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardstar.operators.rows import no_rows
 from wardstar.schemas.table import Table, conform_schema
+from wardstar.session import run_together
 from wardstar.sources.files import SharedPath
 from wardstar.sources.scratch import scratch_path
 
@@ -131,10 +133,11 @@ class Snapshot(Mapping[str, DataFrame]):
         schema = StructType.fromJson(files.schema)
         rows = self._scan(name, schema, files.folders)
         if files.patches:
-            patches = self._scan(name, schema, files.patches)
-            newest_first = Window.partitionBy(files.key).orderBy(F.desc("write"))
-            newest = patches.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-            rows = rows.join(patches, files.key, "left_anti").unionByName(newest.drop("_rank"))
+            newest = patches = self._scan(name, schema, files.patches)
+            if len({_write_of(folder) for folder in files.patches}) > 1:
+                rank = F.rank().over(Window.partitionBy(files.key).orderBy(F.desc("write")))
+                newest = patches.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+            rows = rows.join(patches, files.key, "left_anti").unionByName(newest)
         return rows.select(*schema.names)
 
     def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -162,6 +165,10 @@ class Draft(Snapshot):
         folders = self._write(name, rows, partition_by)
         self.files[name] = TableFiles(rows.schema.jsonValue(), partition_by, folders)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which is created if it is new, and return them as written."""
         if name not in self:
@@ -237,6 +244,10 @@ class Draft(Snapshot):
         return folders
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -269,7 +280,7 @@ def superseded_folders(store: Store, keep_versions: int = 1) -> list[str]:
     if not snapshots:
         return []
     in_use = {
-        (name, folder.partition("/")[0])
+        (name, _write_of(folder))
         for snapshot in snapshots
         for name, files in snapshot.files.items()
         for folder in (*files.folders, *files.patches)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.operators.rows import last_per_key, no_rows
-from wardstar.plans.refresh import refresh_tables, stored_high_water_mark
+from wardstar.plans.refresh import refresh_tables
+from wardstar.plans.runs import last_run
 from wardstar.schemas.source import PROVIDERS, SOURCE_CHANGES
 from wardstar.schemas.table import Table, Tables
 from wardstar.sources.change_log import apply_changes, changes_to, latest_changes
@@ -91,8 +92,8 @@ def stream_warehouse_refresh(
         if oldest is None:
             return
         source = apply_changes(extract, draft[SOURCE_CHANGES.name])
-        mark = stored_high_water_mark(draft)
-        run_date = max(mark, newest + timedelta(days=1))
-        refresh_tables(draft, source, min(mark, oldest), run_date)
+        previous = last_run(draft)
+        run_date = max(previous.run_date, newest + timedelta(days=1))
+        refresh_tables(draft, source, min(previous.high_water_mark, oldest), run_date)
 
     return maintain(changes, store, {}, update, schedule)

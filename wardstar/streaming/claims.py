@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.logic import all_present, is_true
 from wardstar.functions.numbers import money_total
-from wardstar.operators.rows import last_per_key, no_rows, not_yet_in, union_all
+from wardstar.operators.rows import last_per_key, measure, no_rows, not_yet_in, union_all
 from wardstar.plans.csv_import import MALFORMED, QUARANTINE
 from wardstar.schemas.source import BILLING
 from wardstar.schemas.table import Tables
 from wardstar.sources.change_log import changes_to
 from wardstar.sources.csv_format import WELL_FORMED, parse_lines
 from wardstar.sources.delivery import number_lines, with_origin
-from wardstar.sources.scratch import materialize, materialize_and_measure
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft, Store
 from wardstar.streaming.runner import CATCH_UP, Schedule, maintain
 
@@ -36,12 +36,10 @@ def stream_csv_claims(folder: str, store: Store, schedule: Schedule = CATCH_UP)
 
     def update(draft: Draft, batch: DataFrame) -> None:
         lines = number_lines(batch, folder).where(F.col("line_no") > 1)
-        parsed, lowest_id = materialize_and_measure(
-            parse_lines(lines, BILLING), F.min("billing_id")
-        )
+        parsed = materialize(parse_lines(lines, BILLING))
         claims = parsed.where(WELL_FORMED).select(*BILLING.columns).distinct()
         # Ids mostly rise, so this bound lets the scan skip most of the stored files.
-        stored = draft[CLAIMS].where(F.col("billing_id") >= F.lit(lowest_id))
+        stored = draft[CLAIMS].where(F.col("billing_id") >= measure(parsed, F.min("billing_id")))
         draft.append(CLAIMS, not_yet_in(claims, stored, BILLING.columns))
         malformed = parsed.where(~F.col(WELL_FORMED)).withColumn("verdict", F.lit(MALFORMED))
         draft.append(QUARANTINE, malformed.select("file_name", "line_no", "verdict", "raw_line"))

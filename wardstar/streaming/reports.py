@@ -1,4 +1,4 @@
-"""Monthly reports that stay current. Their running totals live in Spark's state store."""
+"""Monthly reports that stay current. Months and specialties bound the size of each."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.dates import month_label, month_start
 from wardstar.functions.logic import all_present
+from wardstar.functions.numbers import TOTAL
+from wardstar.operators.joins import join_static
 from wardstar.operators.rows import no_rows, union_all
-from wardstar.reports.revenue import claims_with_specialty
-from wardstar.reports.volume import with_specialty
+from wardstar.reports.volume import provider_specialties, with_specialty
 from wardstar.schemas.table import Tables
-from wardstar.sources.store import Store
+from wardstar.sources.scratch import materialize
+from wardstar.sources.store import Draft, Store
 from wardstar.streaming.runner import CATCH_UP, Schedule, maintain
 
 MONTHLY_ENCOUNTERS = "monthly_encounters"
@@ -22,11 +24,12 @@ def stream_monthly_encounters(
 ) -> StreamingQuery:
     """Keep the encounters and exact distinct patients per month, specialty and type current.
 
-    A patient's first encounter in a group sends a second row that counts the patient. The state is
-    thus one small entry per group and patient, not one set per group.
+    A patient's first encounter in a group sends a second row that counts the patient. Spark's state
+    is thus one small entry per group and patient, not one growing set per group.
     """
     group = ["encounter_month", "specialty_name", "encounter_type"]
-    visits = with_specialty(encounters, source).withColumn(group[0], month_start("encounter_date"))
+    visits = join_static(encounters, provider_specialties(source), "provider_id", "encounter_id")
+    visits = visits.withColumn("encounter_month", month_start("encounter_date"))
     first_visits = visits.where(all_present("patient_id")).select(*group, "patient_id").distinct()
     report = (
         union_all([first_visits, visits.select(*group)])
@@ -37,25 +40,42 @@ def stream_monthly_encounters(
         )
         .withColumn("encounter_month", month_label("encounter_month"))
     )
-    return _keep_current(MONTHLY_ENCOUNTERS, report, store, schedule)
+
+    def update(draft: Draft, whole_report: DataFrame) -> None:
+        draft.replace(MONTHLY_ENCOUNTERS, whole_report)
+
+    initial = {MONTHLY_ENCOUNTERS: no_rows(store.spark, report.schema)}
+    return maintain(report, store, initial, update, schedule, "complete")
 
 
 def stream_revenue(
     claims: DataFrame, source: Tables, store: Store, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the claims and revenue per claim month and specialty current."""
-    report = (
-        claims_with_specialty(claims, source)
-        .groupBy(month_start("claim_date").alias("claim_month"), "specialty_name")
-        .agg(F.count("*").alias("claim_count"), F.sum("allowed_amount").alias("total_revenue"))
-        .withColumn("claim_month", month_label("claim_month"))
-    )
-    return _keep_current(MONTHLY_REVENUE, report, store, schedule)
+    """Keep the claims and revenue per claim month and specialty current.
+
+    A batch is summed per encounter before it meets the far larger encounter table, and its sums
+    are then added to the stored ones.
+    """
+
+    def summed(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.groupBy("claim_month", *group).agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
+        )
+
+    def by_specialty(per_encounter: DataFrame) -> DataFrame:
+        return with_specialty(per_encounter.join(source["encounters"], "encounter_id"), source)
 
+    def update(draft: Draft, batch: DataFrame) -> None:
+        arrived = by_specialty(materialize(summed(batch, "encounter_id")))
+        report = summed(union_all([draft[MONTHLY_REVENUE], arrived]), "specialty_name")
+        draft.replace(MONTHLY_REVENUE, report)
 
-def _keep_current(name: str, report: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
-    """Write the whole report after each batch; months and specialties bound its size."""
-    initial = {name: no_rows(store.spark, report.schema)}
-    return maintain(
-        report, store, initial, lambda draft, rows: draft.replace(name, rows), schedule, "complete"
+    amounts = claims.select(
+        "encounter_id",
+        month_label("claim_date").alias("claim_month"),
+        F.lit(1).alias("claim_count"),
+        F.col("allowed_amount").alias("total_revenue"),
     )
+    nothing = summed(by_specialty(no_rows(store.spark, amounts.schema)), "specialty_name")
+    return maintain(amounts, store, {MONTHLY_REVENUE: nothing}, update, schedule)

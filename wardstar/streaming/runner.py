@@ -58,8 +58,7 @@ def maintain(
     latest = store.read()
     if not latest.version:
         first = latest.edit()
-        for name, rows in initial.items():
-            first.replace(name, rows)
+        first.replace_all(initial)
         latest = first.publish()
 
     def apply(batch: DataFrame, batch_id: int) -> None:

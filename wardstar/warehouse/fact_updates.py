@@ -5,20 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.clinical import inpatient_flag
 from wardstar.functions.dates import midnight
 from wardstar.functions.logic import same_values
-from wardstar.operators.merge import overwrite_or_insert
+from wardstar.operators.joins import narrowed
+from wardstar.operators.merge import overwrite_or_insert, scd1_upsert
+from wardstar.schemas.source import ENCOUNTERS
 from wardstar.schemas.star import FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
 from wardstar.sources.change_log import changed_since
 from wardstar.sources.extract import LazySource
-from wardstar.stays.timeline import READMISSION_COLUMNS
+from wardstar.sources.scratch import materialize
+from wardstar.stays.timeline import READMISSION_COLUMNS, closed_inpatient_stays
 from wardstar.warehouse.facts import (
     BILLING_COLUMNS,
+    accepted_encounters,
     billing_rollup,
     fact_rows,
     measures_of,
     readmission_flag,
+    resolve_encounters,
 )
 
 # What an edit can change in a stored fact. Its keys, start, type and specialty stay as loaded.
@@ -30,7 +36,6 @@ UPDATABLE_COLUMNS = (
     "procedure_count",
     *BILLING_COLUMNS,
     "is_readmission",
-    "last_updated",
 )
 
 
@@ -41,15 +46,29 @@ def encounters_to_load(encounters: DataFrame, high_water_mark: date) -> DataFram
 
 def fact_upsert(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: date) -> DataFrame:
     """Insert the resolved encounters that are new, and update the measures of the stored ones."""
+    size = accepted.count()
 
     def relevant_rows(table: Table) -> DataFrame:
-        shared = "patient_id" if table.name == "encounters" else "encounter_id"
-        return source[table.name].join(accepted.select(shared), shared, "left_semi")
+        if table is not ENCOUNTERS:
+            return narrowed(source[table.name], accepted, "encounter_id", size)
+        history = closed_inpatient_stays(source[table.name])
+        stays = accepted.where(inpatient_flag("encounter_type_name"))
+        return materialize(narrowed(history, stays, "patient_id", size))
 
     fact = warehouse[FACT_ENCOUNTERS.name]
     rows = fact_rows(accepted, LazySource(relevant_rows), warehouse, as_of, measures_of(fact))
     updatable = [name for name in fact.columns if name in UPDATABLE_COLUMNS]
-    return overwrite_or_insert(fact, rows, FACT_ENCOUNTERS, updatable)
+    return overwrite_or_insert(fact, rows, FACT_ENCOUNTERS, [*updatable, "last_updated"])
+
+
+def correct_drift(warehouse: Tables, source: Tables, as_of: date) -> DataFrame:
+    """Derive every encounter again; insert the missing facts and update those that differ."""
+    fact = warehouse[FACT_ENCOUNTERS.name]
+    resolved = resolve_encounters(source["encounters"], warehouse, provider_at_start=True)
+    rows = fact_rows(accepted_encounters(resolved), source, warehouse, as_of, measures_of(fact))
+    correctable = {*UPDATABLE_COLUMNS, *READMISSION_COLUMNS}
+    tracked = [name for name in fact.columns if name in correctable]
+    return scd1_upsert(fact, rows, FACT_ENCOUNTERS, tracked, derived=["last_updated"])
 
 
 def late_billing(fact: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ provider and that provider's specialty are known.
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import inpatient_flag, length_of_stay
@@ -22,15 +22,6 @@ from wardstar.stays.timeline import READMISSION_COLUMNS, previous_discharge
 
 BILLING_COLUMNS = ("total_claim_amount", "total_allowed_amount", "billing_count")
 
-_NEEDED_FOR_A_FACT = (
-    "patient_key",
-    "provider_key",
-    "specialty_key",
-    "department_key",
-    "encounter_type_name",
-    "encounter_date",
-)
-
 # Adds a group of the fact's columns from the source tables.
 Measure = Callable[[DataFrame, Tables], DataFrame]
 
@@ -76,14 +67,20 @@ def resolve_in_source(source: Tables) -> DataFrame:
     return resolve_encounters(source["encounters"], dimensions)
 
 
+def becomes_fact() -> Column:
+    """Tell whether a resolved encounter has all that a fact needs."""
+    keys = ("patient_key", "provider_key", "specialty_key", "department_key")
+    return all_present(*keys, "encounter_type_name", "encounter_date")
+
+
 def accepted_encounters(resolved: DataFrame) -> DataFrame:
     """Keep the resolved encounters that become facts."""
-    return resolved.where(all_present(*_NEEDED_FOR_A_FACT))
+    return resolved.where(becomes_fact())
 
 
 def rejected_encounters(resolved: DataFrame) -> DataFrame:
     """List the other encounters, with a flag for each reason."""
-    return resolved.where(~all_present(*_NEEDED_FOR_A_FACT)).select(
+    return resolved.where(~becomes_fact()).select(
         "encounter_id",
         F.isnull("patient_key").alias("missing_patient"),
         F.isnull("provider_key").alias("missing_provider"),
