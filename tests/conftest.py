@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward_hospital import write_awkward_hospital
 from tests.support import start_session
+from wardstar.operators import joins, running
 from wardstar.sources.store import Store
 
 
@@ -17,6 +18,17 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A session in which nothing is small enough to broadcast, and 20 rows make a key hot."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

@@ -8,6 +8,12 @@ from tests.support import assert_matches_sql, data_dir
 
 PACKAGES = ("plans", "warehouse", "quality", "reports", "stays", "networks")
 
+# Queries that go another way when a key is hot or a table is too large to broadcast.
+SIZE_DEPENDENT = """
+    previous_discharge returns_within overlapping_stays readmission_chains provider_scorecard
+    readmission_definition_gap provider_referral_rank refresh_drift
+""".split()
+
 
 def stated_queries(*packages):
     cases = []
@@ -26,6 +32,13 @@ def test_on_the_awkward_hospital(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"), [case for case in stated_queries(*PACKAGES) if case.id in SIZE_DEPENDENT]
+)
+def test_on_the_paths_for_large_tables(as_if_large, awkward_dir, query, sql):
+    assert_matches_sql(query(as_if_large, awkward_dir), awkward_dir, sql)
+
+
 @pytest.mark.parametrize(("query", "sql"), stated_queries("reports", "stays"))
 def test_on_the_sample_hospital(spark, query, sql):
     assert_matches_sql(query(spark, data_dir("sf0.01")), data_dir("sf0.01"), sql)

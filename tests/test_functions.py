@@ -65,8 +65,7 @@ def test_calendar_attributes(evaluate):
 
 
 def test_an_hour_that_the_session_zone_skips_is_an_hour_like_any_other(evaluate):
-    skipped, later = moment("2024-03-10 02:30"), moment("2024-03-10 03:30")
-    assert evaluate(dates.hour_index(later) - dates.hour_index(skipped)) == (1,)
+    skipped = moment("2024-03-10 02:30")
     assert evaluate(dates.add_days(skipped, 30)) == (datetime(2024, 4, 9, 2, 30),)
 
 

@@ -21,6 +21,11 @@ def large_dir():
     return data_dir("sf0.1")
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample_dir(request):
+    return data_dir(request.param)
+
+
 def area_under_roc(outcomes, risks):
     positives = outcomes.sum()
     wins = risks.rank()[outcomes].sum() - positives * (positives + 1) / 2
@@ -64,10 +69,10 @@ def test_length_of_stay_beats_the_median(spark, large_dir):
     assert error <= 0.9 * (median - scored.actual_days).abs().mean()
 
 
-def test_denial_risk_separates_the_held_out_claims(spark, large_dir):
-    scored = queries.claim_denial_model(spark, large_dir).toPandas()
+def test_denial_risk_separates_the_held_out_claims(spark, sample_dir):
+    scored = queries.claim_denial_model(spark, sample_dir).toPandas()
     _, expected = run_sql(
-        large_dir,
+        sample_dir,
         """
         SELECT billing_id, claim_status = 'Denied' FROM billing JOIN encounters USING (encounter_id)
         WHERE claim_status IN ('Paid', 'Denied') AND year(claim_date) = 2025
@@ -102,10 +107,10 @@ def test_forecast_beats_each_departments_mean(spark, large_dir):
     assert error <= 0.95 * (naive - days.actual_encounters).abs().mean()
 
 
-def test_suggestions_hit_twice_as_often_as_the_most_common_procedures(spark, large_dir):
-    suggested = queries.procedure_suggestions(spark, large_dir).toPandas()
+def test_suggestions_hit_twice_as_often_as_the_most_common_procedures(spark, sample_dir):
+    suggested = queries.procedure_suggestions(spark, sample_dir).toPandas()
     _, [(encounters, naive_hits)] = run_sql(
-        large_dir,
+        sample_dir,
         """
         WITH done AS (
             SELECT DISTINCT encounter_id, procedure_id, year(encounter_date) AS done_in
@@ -131,7 +136,7 @@ def test_suggestions_hit_twice_as_often_as_the_most_common_procedures(spark, lar
     assert suggested.was_performed.sum() >= 2 * naive_hits
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "sf0.1"])
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_explain_most_of_the_variance(spark, sample):
     patients = queries.patient_segments(spark, data_dir(sample)).toPandas()
     _, expected = run_sql(

@@ -13,7 +13,7 @@ from wardstar.operators import joins
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.ranking import rank_descending, stratified_sample, with_group_total
-from wardstar.operators.running import over_earlier_rows
+from wardstar.operators.running import hot_keys, over_earlier_rows
 from wardstar.operators.temporal import asof_join
 
 
@@ -23,19 +23,15 @@ def draw():
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_sliced_running_totals_equal_a_plain_window(spark, draw, descending):
+def test_running_totals_of_hot_and_ordinary_keys(as_if_large, draw, descending):
     rows = [
-        (draw.choice([1, 1, 2, None]), place, draw.choice([None, -3, 5]))
+        (draw.choice([1, 1, None, place % 9]), place, draw.choice([None, -3, 5]))
         for place in draw.sample(range(-500, 500), 200)
     ]
-    result = over_earlier_rows(
-        spark.createDataFrame(rows, "team int, place int, points bigint"),
-        {"points": F.sum},
-        groups=["team"],
-        order_by=["place"],
-        slices=[F.shiftright("place", 7), F.shiftright("place", 4)],
-        descending=descending,
-    )
+    table = as_if_large.createDataFrame(rows, "team int, place int, points bigint")
+    assert hot_keys(table, "team") == [1, None]
+    order = F.desc("place") if descending else "place"
+    result = over_earlier_rows(table, {"points": F.sum}, key="team", order_by=[order])
     expected, totals = [], {}
     for team, place, points in sorted(rows, key=lambda row: row[1], reverse=descending):
         expected.append((team, place, totals.get(team)))
@@ -44,6 +40,14 @@ def test_sliced_running_totals_equal_a_plain_window(spark, draw, descending):
     assert rows_of(result) == in_order(expected)
 
 
+def test_a_hot_key_is_spread_over_tasks_even_if_all_its_rows_tie(as_if_large):
+    copies = as_if_large.range(20_000).withColumns(dict.fromkeys(["key", "at", "n"], F.lit(1)))
+    result = over_earlier_rows(copies, {"n": F.sum}, key="key", order_by=["at"])
+    counted = result.select("n", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(counted.n.fillna(0)) == list(range(20_000))
+    assert counted.task.value_counts().max() < 10_000
+
+
 @pytest.mark.parametrize("spread", ["id * 3", "xxhash64(id)"], ids=["dense", "all 64 bits"])
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_keys_follow_the_ids_without_gaps_however_rows_are_partitioned(spark, spread, partitions):
@@ -57,13 +61,13 @@ def test_no_rows_get_no_keys(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_is_strict_and_matches_no_nulls(spark, draw, forward):
+def test_asof_join_is_strict_and_matches_no_nulls(as_if_large, draw, forward):
     times = [None, *(datetime(1969, 12, 31) + timedelta(minutes=150 * n) for n in range(20))]
     rows = [(n, draw.choice([1, 1, 2, None]), draw.choice(times)) for n in range(120)]
     events = [(draw.choice([1, 1, 3, None]), draw.choice(times), 1) for _ in range(60)]
     result = asof_join(
-        spark.createDataFrame(rows, "id int, key int, at timestamp_ntz"),
-        spark.createDataFrame(events, "key int, at timestamp_ntz, events int"),
+        as_if_large.createDataFrame(rows, "id int, key int, at timestamp_ntz"),
+        as_if_large.createDataFrame(events, "key int, at timestamp_ntz, events int"),
         {"events": F.sum},
         on="key",
         at="at",
@@ -137,4 +141,4 @@ def test_size_checked_joins_give_the_same_matches_either_way(spark, monkeypatch,
     keys = spark.range(5, 20).select(F.col("id").alias("key"))
     matches = rows_of(rows.where("key >= 5"))
     assert rows_of(joins.join_static(rows, keys, "key", "id"), "id", "key") == matches
-    assert rows_of(joins.narrowed(rows, keys, "key", 15).where("key >= 5")) == matches
+    assert rows_of(joins.narrowed(rows, keys, "key").where("key >= 5")) == matches

@@ -13,7 +13,7 @@ from wardstar.sources.extract import read_source
 from wardstar.sources.store import Store
 from wardstar.warehouse.facts import ALL_MEASURES
 
-# The queries that write nothing on the way, so that their plan shows all of their work.
+# The queries that store no table first, so that their plan shows their work.
 SINGLE_PLANS = """
     oltp_monthly_encounters oltp_top_pairs oltp_readmissions oltp_revenue previous_discharge
     returns_within overlapping_stays readmission_definition_gap readmissions_by_diagnosis
@@ -32,14 +32,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def as_if_large(spark):
-    """A session in which no table is small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.fixture(scope="module")
 def mart(spark):
     source = read_source(spark, data_dir("sf0.001"))

@@ -70,16 +70,6 @@ def month_index(moment: Column | str) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
-def day_index(moment: Column | str) -> Column:
-    """Number the days consecutively."""
-    return F.unix_date(F.to_date(moment))
-
-
-def hour_index(moment: Column | str) -> Column:
-    """Number the hours consecutively."""
-    return day_index(moment).cast("bigint") * 24 + F.hour(moment)
-
-
 def period_index(moment: Column | str, days: int) -> Column:
     """Number back-to-back periods of ``days`` whole days."""
-    return F.floor(day_index(moment) / days)
+    return F.floor(F.unix_date(F.to_date(moment)) / days)

@@ -1,6 +1,6 @@
 """Conditions over several columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -23,6 +23,12 @@ def all_present(*columns: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """Tell whether the column holds one of the values, which may include null. It is never null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return F.isnull(column) | listed if None in values else F.isnotnull(column) & listed
+
+
 def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     """Tell whether two aliased tables or structs agree in the columns, nulls being equal."""
     return all_of(F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in columns)

@@ -21,7 +21,7 @@ from wardstar.operators.temporal import asof_join
 from wardstar.operators.versions import lookup_key
 from wardstar.reports.readmissions import primary_diagnoses
 from wardstar.schemas.table import Tables
-from wardstar.stays.timeline import orderly_stays
+from wardstar.stays.timeline import on_timeline, orderly_stays
 
 _KNOWN_AT_ADMISSION = ["age", "age_band", "diagnosis", "specialty"]
 _KNOWN_AT_DISCHARGE = [*_KNOWN_AT_ADMISSION, "nights", "past_visits", "past_stays", "time_at_home"]
@@ -58,30 +58,28 @@ def discharge_features(source: Tables) -> DataFrame:
     encounters = source["encounters"]
     stays = orderly_stays(encounters)
     start, end = F.col("encounter_date"), F.col("discharge_date")
-    ended = encounters.where(start <= end).select(
-        "patient_id",
-        end.alias("at"),
-        F.lit(1).alias("past_visits"),
-        inpatient_flag().cast("int").alias("past_stays"),
-        F.when(inpatient_flag(), end).alias("last_discharge"),
+    ended = on_timeline(
+        encounters.where(start <= end),
+        "discharge_date",
+        past_visits=F.lit(1),
+        past_stays=inpatient_flag().cast("int"),
+        last_discharge=F.when(inpatient_flag(), end),
     )
     past = asof_join(
-        stays.select("encounter_id", "patient_id", start.alias("at")),
+        on_timeline(stays, "encounter_date"),
         ended,
         {"past_visits": F.sum, "past_stays": F.sum, "last_discharge": F.max},
         on="patient_id",
-        at="at",
     ).select(
         "encounter_id",
         *[F.log1p(zero_if_null(name)).alias(name) for name in ("past_visits", "past_stays")],
         category(log_band(days_between("last_discharge", "at"))).alias("time_at_home"),
     )
     outcomes = asof_join(
-        stays.select("encounter_id", "patient_id", end.alias("at")),
-        stays.select("patient_id", start.alias("at"), start.alias("next_stay")),
+        on_timeline(stays, "discharge_date"),
+        on_timeline(stays, "encounter_date", next_stay=start),
         {"next_stay": F.min},
         on="patient_id",
-        at="at",
         forward=True,
     ).select(
         "encounter_id",

@@ -21,6 +21,7 @@ def handovers(source: Tables, days: int = READMISSION_DAYS) -> DataFrame:
     """
     visits = (
         source["encounters"]
+        .select("encounter_id", "patient_id", "provider_id", "encounter_date")
         .where(all_present("patient_id", "encounter_date"))
         .join(source["providers"], "provider_id", "left_semi")
     )

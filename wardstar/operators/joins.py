@@ -11,13 +11,16 @@ BROADCAST_ROWS = 1_000_000
 _SALTS = 32
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, on: str, key_count: int) -> DataFrame:
+def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop the rows that match none of the keys, if that can be done without a shuffle.
 
-    This is only a saving ahead of an aggregation. With too many keys all rows are kept, because
-    shuffling them to be filtered would cost more than aggregating them.
+    This is only a saving ahead of a join or an aggregation. With too many keys all rows are kept,
+    because shuffling them to be filtered would cost as much as the step that follows.
+
+    Args:
+        keys: A stored table, which is cheap to count.
     """
-    if key_count > BROADCAST_ROWS:
+    if keys.count() > BROADCAST_ROWS:
         return rows
     return rows.join(F.broadcast(keys.select(on)), on, "left_semi").select(*rows.columns)
 

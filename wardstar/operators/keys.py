@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
-from wardstar.operators.running import over_earlier_rows
+from wardstar.operators.running import over_slices
 
 # Ids are cut by their leading bits into ever smaller ranges. However 64-bit ids are spread, one
 # window then holds the rows of at most 2^14 ids, or at most 2^20 counts.
@@ -32,15 +32,14 @@ def assign_keys(
     """
     leading_id = F.col(order_by[0]).cast("bigint")
     size, lowest, highest = rows.agg(F.count("*"), F.min(leading_id), F.max(leading_id)).first()
-    shifts = [n for n in _ID_SHIFTS if size > _ONE_TASK_ROWS and lowest >> n != highest >> n]
-    counted = over_earlier_rows(
-        rows.select(F.lit(1).cast("bigint").alias(key), "*"),
-        {key: F.sum},
-        groups=[],
-        order_by=order_by,
-        slices=[F.shiftright(leading_id, bits) for bits in shifts],
-    )
-    return counted.withColumn(key, zero_if_null(key) + after + 1)
+    ranges = {
+        f"_range_{bits}": F.shiftright(leading_id, bits)
+        for bits in _ID_SHIFTS
+        if size > _ONE_TASK_ROWS and lowest >> bits != highest >> bits
+    }
+    ones = rows.select(F.lit(1).cast("bigint").alias(key), "*").withColumns(ranges)
+    counted = over_slices(ones, {key: F.sum}, groups=[], slices=list(ranges), order_by=order_by)
+    return counted.withColumn(key, zero_if_null(key) + after + 1).drop(*ranges)
 
 
 def highest_key(stored: DataFrame, key: str) -> Column:

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import narrowed
 from wardstar.operators.keys import assign_keys, highest_key
 from wardstar.operators.rows import not_yet_in, union_all
 from wardstar.operators.versions import CURRENT, END, current_versions, stamp_version
@@ -35,8 +36,9 @@ def overwrite_or_insert(
     """
     on = table.natural_key
     incoming = materialize(incoming)
-    updated = stored.drop(*overwrite).join(incoming.select(on, *overwrite), on)
-    unknown = incoming.join(stored, on, "left_anti")
+    known = narrowed(stored, incoming, on)
+    updated = known.drop(*overwrite).join(incoming.select(on, *overwrite), on)
+    unknown = incoming.join(known, on, "left_anti")
     inserted = assign_keys(unknown, [key_order or on], table.key, highest_key(stored, table.key))
     return _labelled(stored.columns, updated=updated, inserted=inserted)
 

@@ -1,9 +1,9 @@
-"""Running aggregates that never put a whole group into one task.
+"""Running aggregates that never put a large group into one task.
 
 A plain window sorts each group in a single task, which stalls a job when one patient or one
-specialty holds much of the table. Here each group is cut into consecutive slices of its order.
-Every slice is summarized in one row, the summaries are accumulated, and each slice then starts
-its own window from the total of the slices before it. The result equals the plain window's.
+specialty holds much of the table. Such a group is cut into consecutive slices of its order. Every
+slice is summarized in one row, the summaries are accumulated, and each slice then starts its own
+window from the total of the slices before it. The result equals the plain window's.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,54 +11,86 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import is_among
 from wardstar.operators.rows import union_all
+from wardstar.sources.scratch import materialize
 
 # An aggregate that can be applied again to its own results: F.sum, F.min or F.max.
 Combine = Callable[[str], Column]
 
+# A key with about this many rows is worth spreading over several tasks.
+HOT_KEY_ROWS = 5_000
+
+# A key that is not among this many most frequent ones holds less than 0.1% of the rows.
+_MOST_HOT_KEYS = 1_000
+
+# How often a key must turn up in the sample to be taken for hot.
+_SIGHTINGS = 25
+
 
 def over_earlier_rows(
     rows: DataFrame,
     totals: Mapping[str, Combine],
     *,
-    groups: Sequence[str],
-    order_by: Sequence[str],
-    slices: Sequence[Column],
-    descending: bool = False,
+    key: str,
+    order_by: Sequence[Column | str],
 ) -> DataFrame:
-    """Replace each column in ``totals`` by its aggregate over the group's earlier rows.
+    """Replace each column in ``totals`` by its aggregate over the earlier rows of the same key.
+
+    The row itself is left out, so a key's first row gets null. Ordinary keys take one shuffle and a
+    plain window. Hot keys are sliced by range partitioning, which gives even slices however their
+    rows are distributed, and splits even rows that tie in the order.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return over_slices(rows, totals, groups=[key], slices=[], order_by=order_by)
+    is_hot = is_among(key, hot)
+    ranges = rows.where(is_hot).repartitionByRange(key, *order_by, F.xxhash64(*rows.columns))
+    # The ranges come from a random sample, so they are stored before they are read twice.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return union_all(
+        over_slices(part, totals, groups=[key], slices=slices, order_by=order_by)
+        for part, slices in ((rows.where(~is_hot), []), (sliced, ["_slice"]))
+    ).drop("_slice")
 
-    The row itself is left out, so the first row of a group gets null.
+
+def over_slices(
+    rows: DataFrame,
+    totals: Mapping[str, Combine],
+    *,
+    groups: Sequence[str],
+    slices: Sequence[str],
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """Like ``over_earlier_rows``, for rows that already say which slice they are in.
 
     Args:
-        totals: The columns to accumulate, each with its aggregate.
         groups: The columns that form a group; null is a value. May be empty.
-        order_by: The order within a group.
-        slices: Ever finer cuts of that order, such as the year and the day of a timestamp. Each
-            must never fall as the order rises. One task sees one slice of the last cut, or the
-            summaries within one slice of an earlier cut.
-        descending: Whether to run through the order backwards.
+        slices: Columns with ever finer cuts of the order, such as the year and the day of a
+            timestamp. One window holds one slice of the last cut, or the summaries within one slice
+            of an earlier cut.
     """
-    levels = {f"_slice_{depth}": cut for depth, cut in enumerate(slices)}
-    direction = F.desc if descending else F.asc
-
-    def accumulate(part: DataFrame, cuts: list[str], order: Sequence[str]) -> DataFrame:
-        sort = [direction(name) for name in order]
-        if cuts:
-            summaries = part.groupBy(*groups, *cuts).agg(
-                *[combine(name).alias(name) for name, combine in totals.items()]
-            )
-            carried = accumulate(summaries, cuts[:-1], cuts[-1:])
-            part = union_all([part.withColumn("_own", F.lit(True)), carried])
-            sort.insert(0, F.asc_nulls_first("_own"))
-        earlier = (
-            Window.partitionBy(*groups, *cuts)
-            .orderBy(*sort)
-            .rowsBetween(Window.unboundedPreceding, -1)
+    if slices:
+        summaries = rows.groupBy(*groups, *slices).agg(
+            *[combine(name).alias(name) for name, combine in totals.items()]
         )
-        part = part.withColumns(
-            {name: combine(name).over(earlier) for name, combine in totals.items()}
+        carried = over_slices(
+            summaries, totals, groups=groups, slices=slices[:-1], order_by=slices[-1:]
         )
-        return part.where("_own").drop("_own") if cuts else part
+        rows = union_all([rows.withColumn("_own", F.lit(True)), carried])
+        order_by = [F.asc_nulls_first("_own"), *order_by]
+    earlier = (
+        Window.partitionBy(*groups, *slices)
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumns({name: combine(name).over(earlier) for name, combine in totals.items()})
+    return rows.where("_own").drop("_own") if slices else rows
+
 
-    return accumulate(rows.withColumns(levels), list(levels), order_by).drop(*levels)
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Find the keys with very many rows from a sample. A miss costs time, never correctness."""
+    fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]

@@ -1,8 +1,7 @@
 """Joins on time that never pair each of a key's rows with each other one.
 
 As-of joins, counts within a time window and interval overlaps are all read off running totals on
-a key's timeline. The timeline is cut by the hour, so even the busiest key is spread over
-thousands of tasks.
+a key's timeline, which for a hot key is spread over many tasks.
 """
 
 from collections.abc import Mapping
@@ -10,15 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import add_days, hour_index, period_index
+from wardstar.functions.dates import add_days, period_index
 from wardstar.functions.logic import all_present
 from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.rows import union_all
 from wardstar.operators.running import Combine, over_earlier_rows
 
-_BEYOND_ALL_HOURS = 2**40
-_UNDATED_SLICES = 4096
-
 
 def asof_join(
     rows: DataFrame,
@@ -26,7 +22,7 @@ def asof_join(
     totals: Mapping[str, Combine],
     *,
     on: str,
-    at: str,
+    at: str = "at",
     forward: bool = False,
 ) -> DataFrame:
     """Give each row an aggregate of its key's events strictly before its own time.
@@ -35,7 +31,8 @@ def asof_join(
     Rows without such events get null, as do rows without a key or a time.
 
     Args:
-        events: Has the columns ``on`` and ``at``, and those in ``totals``.
+        events: Has the columns ``on`` and ``at`` and those in ``totals``. With an id besides, a
+            great many equal events can be spread over several tasks.
         on: The key column of both sides.
         at: The timestamp column of both sides.
         forward: Whether to look at the events strictly after the row instead.
@@ -44,31 +41,18 @@ def asof_join(
     timeline = union_all(
         [rows.withColumn("_is_event", F.lit(False)), events.withColumn("_is_event", F.lit(True))]
     )
-    # Rows without a time are spread over slices that come before every real hour.
-    undated = F.pmod(F.hash(*rows.columns), F.lit(_UNDATED_SLICES)) + _BEYOND_ALL_HOURS
-    # Whichever way the timeline is run through, a row precedes the events of its own instant.
-    scanned = over_earlier_rows(
-        timeline.withColumn("_tie", F.col("_is_event") != forward),
-        totals,
-        groups=[on],
-        order_by=[at, "_tie"],
-        slices=[F.coalesce(hour_index(at), undated if forward else -undated)],
-        descending=forward,
-    )
-    return scanned.where(~F.col("_is_event")).drop("_is_event", "_tie")
+    # Undated rows come before all events, and any row before the events of its own instant.
+    in_time = F.desc_nulls_first(at) if forward else F.asc_nulls_first(at)
+    scanned = over_earlier_rows(timeline, totals, key=on, order_by=[in_time, "_is_event"])
+    return scanned.where(~F.col("_is_event")).select(*rows.columns, *totals)
 
 
 def with_previous_row(
     rows: DataFrame, value: str, *, on: str, at: str, row_id: str, name: str = "previous"
 ) -> DataFrame:
     """Add a struct with the time, id and ``value`` of the key's preceding row, like ``lag``."""
-    return over_earlier_rows(
-        rows.withColumn(name, F.struct(at, row_id, value)),
-        {name: F.max},
-        groups=[on],
-        order_by=[at, row_id],
-        slices=[hour_index(at)],
-    )
+    labelled = rows.withColumn(name, F.struct(at, row_id, value))
+    return over_earlier_rows(labelled, {name: F.max}, key=on, order_by=[at, row_id])
 
 
 def followed_within(
@@ -116,9 +100,8 @@ def count_overlaps(intervals: DataFrame, *, on: str, start: str, end: str, name:
             }
         ),
         {"_started": F.sum, "_ended": F.sum},
-        groups=[on],
+        key=on,
         order_by=["_at", "_is_start"],
-        slices=[hour_index("_at")],
     )
     term = F.when(is_start, -zero_if_null("_ended")).otherwise(F.col("_started"))
     return scanned.groupBy(*intervals.columns).agg((F.sum(term) - 1).alias(name))

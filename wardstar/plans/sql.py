@@ -1,5 +1,8 @@
 """What the whole jobs return, in plain DuckDB SQL that the tests compare with."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from wardstar.schemas.source import SOURCE_TABLES
 from wardstar.schemas.table import Field, Table
 from wardstar.sources.csv_format import as_delivered
@@ -79,28 +82,27 @@ FROM actions
 GROUP BY 1
 """
 
-# The prefixes of the tables before and after each run, its high-water mark and its date.
-_RUNS = (
-    ("loaded_", "february_", "2026-01-01", "2026-02-01"),
-    ("february_", "march_", "2026-02-01", "2026-03-01"),
-    ("march_", "april_", "2026-03-01", "2026-04-01"),
-)
-
-_RUN_TABLES = ",".join(
-    refresh(old, new, mark, day, f"(FROM source_changes WHERE updated_date < '{day}')")
-    for old, new, mark, day in _RUNS
-)
 
-WAREHOUSE_REFRESH_RESTART = f"WITH {LOADED}, {_RUN_TABLES}" + " UNION ALL ".join(
-    f"""
+def successive_refreshes(runs: Sequence[tuple[str, str]]) -> str:
+    """Describe the warehouse after each refresh, given each one's high-water mark and date."""
+    prefixes = ["loaded_", *(f"run{number}_" for number in range(len(runs)))]
+    tables, descriptions = [LOADED], []
+    for (old, new), (mark, day) in zip(pairwise(prefixes), runs, strict=True):
+        changes = f"(FROM source_changes WHERE updated_date < '{day}')"
+        tables.append(refresh(old, new, mark, day, changes))
+        descriptions.append(f"""
 SELECT DATE '{day}' AS run_date, DATE '{mark}' AS high_water_mark,
        (SELECT count() FROM {new}patient) AS patient_versions,
        (SELECT count() FROM {new}provider) AS provider_versions, count() AS facts,
        (SELECT count() FROM {new}diagnosis_links) AS diagnosis_links,
        (SELECT count() FROM {new}procedure_links) AS procedure_links,
        {_REVENUE} AS total_allowed_amount
-FROM {new}fact"""
-    for _, new, mark, day in _RUNS
+FROM {new}fact""")
+    return f"WITH {','.join(tables)} {' UNION ALL '.join(descriptions)}"
+
+
+WAREHOUSE_REFRESH_RESTART = successive_refreshes(
+    list(pairwise(["2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01"]))
 )
 
 WAREHOUSE_CSV_EXPORT = f"""

@@ -124,6 +124,6 @@ def refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.refresh_drift(draft["fact_encounters"], rebuilt)
 
 
-def claim_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+def claim_audit_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable stratified sample of claims, with weights to scale findings up."""
-    return reconciliation.claim_audit_sample(read_source(spark, source_dir)["billing"])
+    return reconciliation.claim_audit_sample(read_source(spark, source_dir)["billing"], seed)

@@ -4,6 +4,8 @@ The four ``star_*`` queries first store the part of the star that they read. Wit
 hand, pass its tables to the report functions instead.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,14 @@ def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.star_revenue(_stored_fact(spark, source_dir, billing_rollup))
 
 
-def dim_date_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_date_activity(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
     """The stored calendar, with the admissions and discharges of each day."""
-    calendar = dim_date(spark, CALENDAR_START, CALENDAR_END)
+    calendar = dim_date(spark, first_day, last_day)
     stored = full_refresh(calendar, DIM_DATE, Store.temporary(spark))
     return volume.calendar_activity(_facts(spark, source_dir), stored)
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Split a hot patient's or provider's join partition even if that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pairing codes multiplies rows, so even a small shuffle should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load compiles several hundred classes, and the next one can use them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.

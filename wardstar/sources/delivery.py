@@ -4,8 +4,9 @@ A file belongs to the table that the start of its path names: ``billing.csv``, `
 and ``billing/2026/march.csv`` all hold claims.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardstar.sources.files import SharedPath
 from wardstar.sources.scratch import materialize
@@ -16,15 +17,15 @@ _TABLE_ALIASES = {"diagnoses": "diagnosis_codes", "procedures": "procedure_codes
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``source_table``, ``file_name``, ``line_no`` and ``raw_line`` for every line."""
-    return number_lines(with_origin(spark.read.text(folder, recursiveFileLookup=True)), folder)
+    return number_lines(scan_lines(spark.read, folder), folder)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Add to the lines of a text scan or stream the file and the split that they were read from."""
-    return text.select(
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Read lines that end in LF or CRLF, each with the file and the split that it is from."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("raw_line"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )
 
 
@@ -36,10 +37,8 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     """
     name = _relative_name(F.col("uri"), SharedPath(text.sparkSession, folder).depth())
     table = F.regexp_extract(name, r"^([^/]*?)(?:_\d+)?(?:/|\.csv)", 1)
-    counted = materialize(
-        text.withColumns({"source_table": table, "counter": F.monotonically_increasing_id()})
-        .replace(_TABLE_ALIASES, subset="source_table")
-    )
+    labelled = text.withColumn("source_table", table).replace(_TABLE_ALIASES, subset="source_table")
+    counted = materialize(labelled.withColumn("counter", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split"))
     splits = (
         counted.groupBy("source_table", "uri", "split")

@@ -35,7 +35,7 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True, eq=False)
 class TableFiles:
     """Where a table's rows are, relative to the table's folder.
 
@@ -102,9 +102,13 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.files = dict(files)
         self.properties = dict(properties)
+        self._opened: dict[TableFiles, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.files[name])
+        files = self.files[name]
+        if files not in self._opened:
+            self._opened[files] = self._read(name, files)
+        return self._opened[files]
 
     def __contains__(self, name: object) -> bool:
         return name in self.files

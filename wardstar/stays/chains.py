@@ -9,7 +9,7 @@ from wardstar.operators.graph import follow_to_root
 from wardstar.operators.ranking import with_group_total
 from wardstar.operators.temporal import asof_join
 from wardstar.sources.scratch import materialize
-from wardstar.stays.timeline import orderly_stays
+from wardstar.stays.timeline import on_timeline, orderly_stays
 
 
 def readmission_chains(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
@@ -33,11 +33,10 @@ def _with_predecessor(stays: DataFrame, days: int) -> DataFrame:
     # Inverting the bits reverses the order of ids, so the highest struct holds the lowest id.
     candidate = F.struct("discharge_date", F.bitwise_not("encounter_id").alias("inverted_id"))
     joined = asof_join(
-        stays.select("encounter_id", "patient_id", F.col("encounter_date").alias("at")),
-        stays.select("patient_id", F.col("discharge_date").alias("at"), candidate.alias("latest")),
+        on_timeline(stays, "encounter_date"),
+        on_timeline(stays, "discharge_date", latest=candidate),
         {"latest": F.max},
         on="patient_id",
-        at="at",
     )
     recent = days_between("latest.discharge_date", "at") <= days
     predecessor = F.when(recent, F.bitwise_not("latest.inverted_id"))

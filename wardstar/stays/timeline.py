@@ -6,7 +6,7 @@ any kind that starts at most 720 hours after one. Under both, a stay whose dates
 follows its own discharge.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import READMISSION_DAYS, inpatient_flag
@@ -35,6 +35,12 @@ def discharges(encounters: DataFrame) -> DataFrame:
     return stays.select("encounter_id", "patient_id", "discharge_date")
 
 
+def on_timeline(encounters: DataFrame, moment: str, **values: Column) -> DataFrame:
+    """Reduce encounters to their id, their patient, one of their times as ``at``, and values."""
+    named = [value.alias(name) for name, value in values.items()]
+    return encounters.select("encounter_id", "patient_id", F.col(moment).alias("at"), *named)
+
+
 def previous_discharge(
     encounters: DataFrame, history: DataFrame | None = None, days: int = READMISSION_DAYS
 ) -> DataFrame:
@@ -45,18 +51,13 @@ def previous_discharge(
     Args:
         history: The encounters among which to look for that discharge; by default the same ones.
     """
-    ends = discharges(encounters if history is None else history).select(
-        "patient_id",
-        F.col("discharge_date").alias("encounter_date"),
-        F.col("discharge_date").alias("previous_discharge_date"),
-    )
+    earlier = discharges(encounters if history is None else history)
     stays = asof_join(
-        closed_inpatient_stays(encounters).select("encounter_id", "patient_id", "encounter_date"),
-        ends,
+        on_timeline(closed_inpatient_stays(encounters), "encounter_date"),
+        on_timeline(earlier, "discharge_date", previous_discharge_date=F.col("discharge_date")),
         {"previous_discharge_date": F.max},
         on="patient_id",
-        at="encounter_date",
-    )
+    ).withColumnRenamed("at", "encounter_date")
     gap = days_between("previous_discharge_date", "encounter_date")
     return stays.withColumns(
         {"days_since_last_discharge": gap, "is_readmission": is_true(gap <= days)}
@@ -73,49 +74,31 @@ def returns_within(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataF
     window_edges = discharges(encounters).withColumn(
         "at", F.explode(F.array(discharge, add_days(discharge, days)))
     )
-    starts = encounters.select(
-        "patient_id",
-        F.col("encounter_date").alias("at"),
-        F.lit(1).alias("later"),
-        F.struct("encounter_date", "encounter_id").alias("next"),
-    )
+    identity = F.struct("encounter_date", "encounter_id")
+    starts = on_timeline(encounters, "encounter_date", later=F.lit(1), next=identity)
     edges = asof_join(
-        window_edges,
-        starts,
-        {"later": F.sum, "next": F.min},
-        on="patient_id",
-        at="at",
-        forward=True,
+        window_edges, starts, {"later": F.sum, "next": F.min}, on="patient_id", forward=True
     )
     opens = F.col("at") == discharge
     in_time = F.col("next.encounter_date") <= add_days(discharge, days)
-    return (
-        edges.groupBy("encounter_id", "patient_id", "discharge_date")
-        .agg(
-            F.sum(F.when(opens, 1).otherwise(-1) * zero_if_null("later")).alias("return_count"),
-            F.max(F.when(in_time, F.col("next.encounter_id"))).alias("first_return_id"),
-            F.max(F.when(in_time, F.col("next.encounter_date"))).alias("first_return_date"),
-        )
+    return edges.groupBy("encounter_id", "patient_id", "discharge_date").agg(
+        F.sum(F.when(opens, 1).otherwise(-1) * zero_if_null("later")).alias("return_count"),
+        F.max(F.when(in_time, F.col("next.encounter_id"))).alias("first_return_id"),
+        F.max(F.when(in_time, F.col("next.encounter_date"))).alias("first_return_date"),
     )
 
 
 def return_flags(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Tell for each stay whether any return, and whether a readmission, follows it."""
     start = F.col("encounter_date")
-    starts = encounters.select(
-        "patient_id",
-        start.alias("discharge_date"),
-        start.alias("next_encounter"),
-        F.when(inpatient_flag() & all_present("discharge_date"), start).alias("next_stay"),
-    )
+    stay_start = F.when(inpatient_flag() & all_present("discharge_date"), start)
     stays = asof_join(
-        discharges(encounters),
-        starts,
+        on_timeline(discharges(encounters), "discharge_date"),
+        on_timeline(encounters, "encounter_date", next_encounter=start, next_stay=stay_start),
         {"next_encounter": F.min, "next_stay": F.min},
         on="patient_id",
-        at="discharge_date",
         forward=True,
-    )
+    ).withColumnRenamed("at", "discharge_date")
     window_end = add_days(F.col("discharge_date"), days)
     return stays.select(
         "encounter_id",

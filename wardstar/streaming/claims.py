@@ -14,7 +14,7 @@ from wardstar.schemas.source import BILLING
 from wardstar.schemas.table import Tables
 from wardstar.sources.change_log import changes_to
 from wardstar.sources.csv_format import WELL_FORMED, parse_lines
-from wardstar.sources.delivery import number_lines, with_origin
+from wardstar.sources.delivery import number_lines, scan_lines
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft, Store
 from wardstar.streaming.runner import CATCH_UP, Schedule, maintain
@@ -32,7 +32,7 @@ def stream_csv_claims(folder: str, store: Store, schedule: Schedule = CATCH_UP)
 
     A line is resent if all six of its values equal those of a claim that is already there.
     """
-    text = with_origin(store.spark.readStream.text(folder, recursiveFileLookup=True))
+    text = scan_lines(store.spark.readStream, folder)
 
     def update(draft: Draft, batch: DataFrame) -> None:
         lines = number_lines(batch, folder).where(F.col("line_no") > 1)

@@ -46,14 +46,13 @@ def encounters_to_load(encounters: DataFrame, high_water_mark: date) -> DataFram
 
 def fact_upsert(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: date) -> DataFrame:
     """Insert the resolved encounters that are new, and update the measures of the stored ones."""
-    size = accepted.count()
 
     def relevant_rows(table: Table) -> DataFrame:
         if table is not ENCOUNTERS:
-            return narrowed(source[table.name], accepted, "encounter_id", size)
+            return narrowed(source[table.name], accepted, "encounter_id")
         history = closed_inpatient_stays(source[table.name])
         stays = accepted.where(inpatient_flag("encounter_type_name"))
-        return materialize(narrowed(history, stays, "patient_id", size))
+        return materialize(narrowed(history, stays, "patient_id"))
 
     fact = warehouse[FACT_ENCOUNTERS.name]
     rows = fact_rows(accepted, LazySource(relevant_rows), warehouse, as_of, measures_of(fact))
@@ -83,8 +82,11 @@ def late_billing(fact: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
         .groupBy("encounter_id")
         .agg(F.max("claim_date").alias("last_claim"))
     )
-    outdated = fact.join(last_claims, "encounter_id").where("last_claim > load_date")
-    repaired = billing_rollup(outdated.drop(*BILLING_COLUMNS), {"billing": billing})
+    claimed_later = fact.join(last_claims, "encounter_id").where("last_claim > load_date")
+    outdated = materialize(claimed_later.select("encounter_id"))
+    totals = billing_rollup(outdated, {"billing": narrowed(billing, outdated, "encounter_id")})
+    stored = narrowed(fact.drop(*BILLING_COLUMNS), outdated, "encounter_id")
+    repaired = stored.join(totals, "encounter_id")
     return repaired.withColumn("last_updated", midnight(as_of)).select(*fact.columns)
 
 
