@@ -72,7 +72,7 @@ def data_dir(name: str) -> str:
 
 def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run SQL in DuckDB on a folder of tables; return its columns, typed as in Spark, and rows."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in ALL_TABLES:
             path = f"{source_dir}/{name}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path

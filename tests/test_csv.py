@@ -18,7 +18,8 @@ from wardstar.sources.store import publish_table
 
 def parsed(spark, table, lines):
     frame = spark.range(1).select(F.explode(F.lit(list(lines))).alias("raw_line"))
-    return {row[0]: row[1:-1] if row.well_formed else None for row in parse_lines(frame, table).collect()}
+    records = parse_lines(frame, table).collect()
+    return {row.raw_line: row[1:-1] if row.well_formed else None for row in records}
 
 
 def write_files(folder, files):

@@ -1,4 +1,4 @@
-"""The models are judged on held-out periods, against the simplest guess that could be made."""
+"""The models are measured on held-out periods, against the simplest guess that could be made."""
 
 from datetime import date, datetime, timedelta
 
@@ -188,7 +188,7 @@ def test_nothing_after_a_discharge_reaches_its_features(spark, awkward_dir):
     assert seen and seen == unseen
 
 
-def test_a_charge_is_judged_against_its_kind_of_visit(spark):
+def test_a_charge_is_held_against_its_kind_of_visit(spark):
     encounters = [(n, 1, None, "Inpatient" if n % 2 else None) for n in range(400)]
     billing = [(n, n, str((5000 if n % 2 else 50) * (10 + n % 7) // 10)) for n in range(400)]
     odd_claims = [(900, 0, "6500"), (901, 1, "65"), (902, 1, "-6500"), (903, 1), (904, None, "1")]

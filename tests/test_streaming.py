@@ -82,7 +82,7 @@ def test_revenue_adds_up_over_batches(inbox, source, store, finish):
 
 
 def test_an_older_change_never_overwrites_a_newer_one(inbox, source, store, finish):
-    log, often = inbox(SOURCE_CHANGES), Schedule(compact_after=2)
+    log, patients, often = inbox(SOURCE_CHANGES), source["patients"], Schedule(compact_after=2)
     newer = change(5, PATIENTS, (1, None))
     for batch in (
         [newer, change(6, PATIENTS, (None, "Keyless")), change(7, PROVIDERS, (2, "Other"))],
@@ -90,7 +90,7 @@ def test_an_older_change_never_overwrites_a_newer_one(inbox, source, store, fini
         [newer, change(8, PATIENTS, (9, "Newest"))],
     ):
         log.land(*batch)
-        tables = finish(changes.stream_mirror(log.stream, PATIENTS, source["patients"], store, often))
+        tables = finish(changes.stream_mirror(log.stream, PATIENTS, patients, store, often))
     assert rows_of(tables["patients"], "patient_id", "first_name", "last_change_id") == [
         (1, None, 5),
         *((patient, "First", None) for patient in (2, 3, 4)),
@@ -142,7 +142,7 @@ def test_a_timely_claim_counts_whenever_it_arrives(inbox, store, finish):
 
     def unbilled():
         tables = finish(claims.stream_unbilled_encounters(encounters.stream, billing.stream, store))
-        return rows_of(claims.unbilled_encounters(tables, LOADED), "encounter_id", "first_claim_date")
+        return rows_of(claims.unbilled_encounters(tables, LOADED).drop("due_date"))
 
     encounters.land((1, 1, 1, "ER", None, "2024-01-01"), (3, 1, 1, "ER", None, "2024-03-02"))
     billing.land((1, 1, None, None, "2024-02-01"), (2, 2, None, None, "2024-01-31"), (3, 1))

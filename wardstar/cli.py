@@ -70,7 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if published is not None:
         print(f"Published version {published.version} in {published.store.root}")
         for name in sorted(published):
-            print(f"  {name}")
+            folders = published.paths(name)
+            print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
 
 
 def _parser() -> ArgumentParser:

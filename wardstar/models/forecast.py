@@ -75,7 +75,8 @@ def _calendar_terms(origin: date) -> dict[str, Column]:
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
-    cells = history.groupBy("department_id", "weekday").agg(F.sum("actual_encounters").alias("seen"))
+    seen = F.sum("actual_encounters").alias("seen")
+    cells = history.groupBy("department_id", "weekday").agg(seen)
     of_department = F.sum("seen").over(Window.partitionBy("department_id"))
     on_weekday = Window.partitionBy("weekday")
     overall = ratio(F.col("of_department"), F.sum("of_department").over(on_weekday))

@@ -7,7 +7,7 @@ procedures are therefore always among the ``k`` best of some diagnosis, and only
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
@@ -63,13 +63,13 @@ def suggest_procedures(
 
 
 def _diagnosis_clues(source: Tables) -> DataFrame:
-    """Gather each encounter's distinct clues, of which there are at most two per known diagnosis."""
+    """Gather each encounter's distinct clues, which are at most two per known diagnosis."""
     links = source["encounter_diagnoses"].join(source["diagnosis_codes"], "diagnosis_id", "semi")
     clue = F.struct("diagnosis_id", is_true(F.col("diagnosis_sequence") == 1)).cast(_CLUE_TYPE)
     return links.groupBy("encounter_id").agg(F.collect_set(clue).alias("clues"))
 
 
-def _each_clue():
+def _each_clue() -> Column:
     """Explode the clues along with an empty one, whose rules stand in for unseen diagnoses."""
     empty = F.struct(F.lit(None), F.lit(None)).cast(_CLUE_TYPE)
     return F.explode(F.array_append(F.coalesce("clues", F.array()), empty))

@@ -58,10 +58,10 @@ def provider_communities(source: Tables) -> DataFrame:
 
 
 def _handover_counts(providers: DataFrame, edges: DataFrame) -> DataFrame:
-    directions = {"handovers_in": "dst", "handovers_out": "src"}
-    ends = [edges.select(end, "weight").toDF("provider_id", name) for name, end in directions.items()]
+    incoming = edges.select("dst", "weight").toDF("provider_id", "handovers_in")
+    outgoing = edges.select("src", "weight").toDF("provider_id", "handovers_out")
     return (
-        union_all([providers.select("provider_id"), *ends])
+        union_all([providers.select("provider_id"), incoming, outgoing])
         .groupBy("provider_id")
-        .agg(*[zero_if_null(F.sum(name)).alias(name) for name in directions])
+        .agg(*[zero_if_null(F.sum(name)).alias(name) for name in ("handovers_in", "handovers_out")])
     )

@@ -41,18 +41,18 @@ def follow_to_root(forest: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge from ``src`` to ``dst`` the lowest node of its ``component``.
 
-    Each phase hooks every node to its lowest neighbour and contracts the resulting trees into their
+    Each phase hooks every node to its lowest neighbour and merges the resulting trees into their
     roots. Every two phases at least halve the nodes that still have edges.
     """
     edges = materialize(_simple_edges(edges))
     roots = _hook_to_lowest(edges)
     components = roots.withColumnRenamed("root", "component")
     while True:
-        edges = materialize(_simple_edges(_contract(_contract(edges, "src", roots), "dst", roots)))
+        edges = materialize(_simple_edges(_relabel(_relabel(edges, "src", roots), "dst", roots)))
         if edges.isEmpty():
             return materialize(components.select("node", "component"))
         roots = _hook_to_lowest(edges)
-        components = _contract(components, "component", roots)
+        components = _relabel(components, "component", roots)
 
 
 def page_rank(
@@ -141,7 +141,7 @@ def _best_moves(members: DataFrame, links: DataFrame, total_weight: int, coin: C
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Drop loops and repeats, and make ``src`` the lower end."""
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     return ordered.where("src < dst").distinct()
 
 
@@ -151,6 +151,6 @@ def _hook_to_lowest(edges: DataFrame) -> DataFrame:
     return follow_to_root(parents).drop("depth")
 
 
-def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     merged = rows.join(roots.withColumnRenamed("node", column), column, "left")
     return merged.withColumn(column, F.coalesce("root", column)).drop("root")

@@ -53,7 +53,7 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[Table] = _ALL_
     draft = store.begin()
     candidates: dict[str, DataFrame] = {}
 
-    def judge(table: Table) -> None:
+    def screen(table: Table) -> None:
         unique = _first_of_each_key(parse_lines(lines_of[table], table), table)
         candidates[table.name] = materialize(_check_parents(unique, table, candidates))
 
@@ -67,7 +67,7 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[Table] = _ALL_
 
     with scratch_scope(store.spark):
         for level in sorted({_level(table) for table in tables}):
-            run_together(store.spark, [partial(judge, t) for t in tables if _level(t) == level])
+            run_together(store.spark, [partial(screen, t) for t in tables if _level(t) == level])
         run_together(store.spark, [write_quarantine, *(partial(write, t) for t in tables)])
         draft.replace(SUMMARY, _summary(data_lines, draft, tables))
     return draft.publish()
@@ -109,13 +109,13 @@ def _check_parents(records: DataFrame, table: Table, candidates: Tables) -> Data
 
 def _rejected(lines: DataFrame, table: Table, candidates: DataFrame) -> DataFrame:
     """Find the lines that were not loaded by their position, which no hot key can skew."""
-    judged = lines.join(candidates.select(*_POSITION, "has_parents"), _POSITION, "left")
+    screened = lines.join(candidates.select(*_POSITION, "has_parents"), _POSITION, "left")
     verdict = (
         F.when(~F.col(WELL_FORMED), MALFORMED)
         .when(F.isnull("has_parents"), DUPLICATE_KEY)
         .otherwise(MISSING_PARENT)
     )
-    rejected = parse_lines(judged.where(~is_true(F.col("has_parents"))), table)
+    rejected = parse_lines(screened.where(~is_true(F.col("has_parents"))), table)
     return rejected.select("source_table", *_POSITION, verdict.alias("verdict"), "raw_line")
 
 

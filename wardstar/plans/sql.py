@@ -140,7 +140,7 @@ def _acceptable(field: Field) -> str:
     return f"({text} ISNULL OR ({test}) IS TRUE)"
 
 
-def _judged_lines(table: Table) -> str:
+def _screened_lines(table: Table) -> str:
     fields = as_delivered(table).fields
     texts = ", ".join(f"texts[{n}] AS {field.name}" for n, field in enumerate(fields, 1))
     values = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
@@ -157,7 +157,7 @@ parsed_{table.name} AS (
            {values}
     FROM (SELECT *, {texts} FROM split_lines WHERE source_table = '{table.name}')
 ),
-judged_{table.name} AS (
+screened_{table.name} AS (
     SELECT *, CASE
         WHEN NOT well_formed THEN 'malformed'
         WHEN repeated OR {second_key} NOTNULL AND row_number() OVER (
@@ -175,12 +175,12 @@ judged_{table.name} AS (
 ),
 imported_{table.name} AS (
     SELECT {", ".join(field.name for field in fields)}
-    FROM judged_{table.name} WHERE verdict = 'loaded'
+    FROM screened_{table.name} WHERE verdict = 'loaded'
 )"""
 
 
 _ALL_VERDICTS = " UNION ALL ".join(
-    f"SELECT source_table, file_name, line_no, verdict, raw_line FROM judged_{name}"
+    f"SELECT source_table, file_name, line_no, verdict, raw_line FROM screened_{name}"
     for name in SOURCE_TABLES
 )
 
@@ -193,7 +193,7 @@ split_lines AS (
     ] AS texts
     FROM csv_lines WHERE line_no <> 1
 ),
-{",".join(map(_judged_lines, SOURCE_TABLES.values()))},
+{",".join(map(_screened_lines, SOURCE_TABLES.values()))},
 verdicts AS ({_ALL_VERDICTS})"""
 
 CSV_QUARANTINE = f"WITH {IMPORTED} FROM verdicts WHERE verdict <> 'loaded'"

@@ -100,7 +100,7 @@ def top_procedures_per_diagnosis(source: Tables, k: int = 3) -> DataFrame:
     the single codes and the encounters together.
     """
     sets = code_sets(*coded_links(source))
-    with_any = sets.select(*[F.array_append(name, F.lit(None)).alias(name) for name in sets.columns])
+    with_any = sets.withColumns({name: F.array_append(name, F.lit(None)) for name in sets.columns})
     counts = (
         diagnosis_procedure_pairs(with_any)
         .groupBy("icd10_code", "cpt_code")

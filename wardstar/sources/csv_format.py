@@ -8,7 +8,7 @@ delivered line is first matched against the exact shape that its table declares.
 from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.logic import all_of
@@ -68,7 +68,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     # As the output of a generator the fields are split once, not again by each filter on them.
     split = lines.select("*", F.inline(F.array(texts)))
 
-    def acceptable(field: Field):
+    def acceptable(field: Field) -> Column:
         text = F.col(field.name)
         if field.length:
             return text.isNull() | (F.length(text) <= field.length)

@@ -86,9 +86,10 @@ def stream_unbilled_encounters(
     dates per encounter, and does not care which of the two arrives first.
     """
     due_date = F.date_add(F.to_date("discharge_date"), BILLING_DEADLINE_DAYS).alias("due_date")
-    events = [encounters.select("encounter_id", due_date), claims.select("encounter_id", "claim_date")]
+    deadlines = encounters.select("encounter_id", due_date)
+    claim_dates = claims.select("encounter_id", "claim_date")
     status = (
-        union_all(rows.where(all_present(*rows.columns)) for rows in events)
+        union_all(rows.where(all_present(*rows.columns)) for rows in (deadlines, claim_dates))
         .groupBy("encounter_id")
         .agg(F.max("due_date").alias("due_date"), F.min("claim_date").alias("first_claim_date"))
     )

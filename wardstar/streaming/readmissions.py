@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.clinical import READMISSION_DAYS
 from wardstar.functions.dates import period_index
 from wardstar.functions.logic import all_present
+from wardstar.operators.joins import narrowed
 from wardstar.operators.rows import no_rows
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft, Store
@@ -56,7 +57,8 @@ def _nearby_stays(stays: DataFrame, arrived: DataFrame) -> DataFrame:
     reach = F.posexplode(F.array(starts, ends, ends + 1)).alias("position", "period")
     touched = arrived.select("patient_id", reach).select("patient_id", "period")
     return (
-        stays.select("*", reach)
+        narrowed(stays, arrived, "patient_id")
+        .select("*", reach)
         .join(materialize(touched.distinct()), ["patient_id", "period"], "left_semi")
         .groupBy(*stays.columns)
         .agg(F.bool_or(F.col("position") == 0).alias("affected"))

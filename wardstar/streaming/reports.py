@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstar.functions.dates import month_label, month_start
+from wardstar.functions.dates import month_label
 from wardstar.functions.logic import all_present
 from wardstar.functions.numbers import TOTAL
 from wardstar.operators.joins import join_static
@@ -24,28 +24,33 @@ def stream_monthly_encounters(
 ) -> StreamingQuery:
     """Keep the encounters and exact distinct patients per month, specialty and type current.
 
-    A patient's first encounter in a group sends a second row that counts the patient. Spark's state
-    is thus one small entry per group and patient, not one growing set per group.
+    Spark's state is one count per group and patient, not one growing set per group. Each batch
+    carries its own encounters and the counts that they changed. A patient whose whole count stems
+    from the batch is new to the group.
     """
     group = ["encounter_month", "specialty_name", "encounter_type"]
-    visits = join_static(encounters, provider_specialties(source), "provider_id", "encounter_id")
-    visits = visits.withColumn("encounter_month", month_start("encounter_date"))
-    first_visits = visits.where(all_present("patient_id")).select(*group, "patient_id").distinct()
-    report = (
-        union_all([first_visits, visits.select(*group)])
-        .groupBy(*group)
-        .agg(
-            F.count_if(F.isnull("patient_id")).alias("total_encounters"),
-            F.count("patient_id").alias("unique_patients"),
-        )
-        .withColumn("encounter_month", month_label("encounter_month"))
+    visits = (
+        join_static(encounters, provider_specialties(source), "provider_id", "encounter_id")
+        .withColumn("encounter_month", month_label("encounter_date"))
+        .select(*group, "patient_id")
     )
+    counts = visits.groupBy(*visits.columns).agg(F.count("*").alias("so_far"))
+    stream = union_all([visits, counts])
+
+    def increments(batch: DataFrame) -> DataFrame:
+        arrived = F.count_if(F.isnull("so_far"))
+        is_new = all_present("patient_id") & (F.max("so_far") == arrived)
+        return batch.groupBy(*group, "patient_id").agg(
+            arrived.alias("total_encounters"), is_new.cast("bigint").alias("unique_patients")
+        )
 
-    def update(draft: Draft, whole_report: DataFrame) -> None:
-        draft.replace(MONTHLY_ENCOUNTERS, whole_report)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        both = union_all([draft[MONTHLY_ENCOUNTERS], increments(batch)])
+        sums = [F.sum(name).alias(name) for name in ("total_encounters", "unique_patients")]
+        draft.replace(MONTHLY_ENCOUNTERS, both.groupBy(*group).agg(*sums))
 
-    initial = {MONTHLY_ENCOUNTERS: no_rows(store.spark, report.schema)}
-    return maintain(report, store, initial, update, schedule, "complete")
+    nothing = increments(no_rows(store.spark, stream.schema)).drop("patient_id")
+    return maintain(stream, store, {MONTHLY_ENCOUNTERS: nothing}, update, schedule, "update")
 
 
 def stream_revenue(
