@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import length_of_stay
 from wardstar.functions.dates import days_between
 from wardstar.functions.logic import all_present
-from wardstar.functions.numbers import AMOUNT
+from wardstar.functions.numbers import AMOUNT, zero_if_null
 from wardstar.models.linear import (
     category,
     fit_classifier,
@@ -48,7 +48,7 @@ def submission_features(source: Tables) -> DataFrame:
         "specialty",
         category("department_id").alias("department"),
         category(log_band(delay)).alias("delay"),
-        F.log1p(F.greatest(amount, F.lit(0))).alias("amount"),
+        zero_if_null(log_band(amount, 2) / 4).alias("amount"),
         category("encounter_type", log_band(amount)).alias("amount_band"),
     )
 

@@ -1,7 +1,8 @@
 """Ridge models on hashed features.
 
 Hashing needs no list of categories, so a missing or unseen diagnosis, specialty or type is scored
-like any other. The penalty pulls rarely seen categories toward the average.
+like any other. The penalty pulls rarely seen categories toward the average. Examples with equal
+features are merged into one weighted row, so the solver's many passes do not reread the data.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.rows import measure
 from wardstar.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**14
-_SOLVER = {"standardization": False, "maxIter": 50, "tol": 1e-4}
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-4}
 
 
 def category(*parts: Column | str) -> Column:
@@ -34,15 +36,19 @@ def fit_classifier(
     examples: DataFrame, label: str, features: Sequence[str], penalty: float
 ) -> PipelineModel:
     """Fit a logistic regression to a boolean label."""
-    learner = LogisticRegression(family="binomial", **_SOLVER)
-    return _fit(learner, examples, F.col(label), features, penalty)
+    outcome = F.col(label).cast("double").alias("label")
+    counted = examples.groupBy(outcome, *features).agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression(family="binomial", **_SOLVER), counted, features, penalty)
 
 
 def fit_regression(
     examples: DataFrame, target: Column, features: Sequence[str], penalty: float
 ) -> PipelineModel:
     """Fit a linear regression, whose estimate is the column ``prediction``."""
-    return _fit(LinearRegression(solver="l-bfgs", **_SOLVER), examples, target, features, penalty)
+    averaged = examples.groupBy(*features).agg(
+        F.avg(target).alias("label"), F.count("*").alias("weight")
+    )
+    return _fit(LinearRegression(solver="l-bfgs", **_SOLVER), averaged, features, penalty)
 
 
 def predicted_risk() -> Column:
@@ -50,23 +56,13 @@ def predicted_risk() -> Column:
     return vector_to_array("probability")[1].alias("risk")
 
 
-def training_set(examples: DataFrame) -> tuple[DataFrame, int]:
-    """Store examples for a solver's many passes, and count them.
-
-    Raises:
-        ValueError: If there are none.
-    """
-    examples = materialize(examples)
-    size = examples.count()
-    if not size:
-        raise ValueError("There is nothing to train on")
-    return examples, size
-
-
 def _fit(
-    learner: Estimator, examples: DataFrame, label: Column, features: Sequence[str], penalty: float
+    learner: Estimator, examples: DataFrame, features: Sequence[str], penalty: float
 ) -> PipelineModel:
     """The penalty is set against the summed loss, so it fades as the examples grow in number."""
-    examples, size = training_set(examples.select(label.cast("double").alias("label"), *features))
+    examples = materialize(examples)
+    size = measure(examples, F.sum("weight"))
+    if not size:
+        raise ValueError("There is nothing to train on")
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
     return Pipeline(stages=[hasher, learner.setRegParam(penalty / size)]).fit(examples)

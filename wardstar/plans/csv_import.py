@@ -12,6 +12,7 @@ All other lines are loaded. The rejected ones go to the quarantine unchanged.
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,29 +49,35 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[Table] = _ALL_
     """
     tables = _with_ancestors(tables)
     is_data = (F.col("line_no") != 1) & F.col("source_table").isin([t.name for t in tables])
-    data_lines = lines.where(is_data).select("source_table", *_POSITION, "raw_line")
-    lines_of = {table: data_lines.where(F.col("source_table") == table.name) for table in tables}
     draft = store.begin()
-    candidates: dict[str, DataFrame] = {}
+    with scratch_scope(store.spark):
+        data_lines = materialize(
+            lines.where(is_data).select(*_POSITION, "raw_line", "source_table"),
+            partition_by=["source_table"],
+        )
+        candidates = _screen(data_lines, tables)
+        loaded = {table.name: _loaded(candidates[table.name], table) for table in tables}
+        rejected = (_rejected(data_lines, table, candidates[table.name]) for table in tables)
+        draft.replace_all({QUARANTINE: union_all(rejected), **loaded})
+        draft.replace(SUMMARY, _summary(data_lines, draft, tables))
+    return draft.publish()
+
+
+def _screen(lines: DataFrame, tables: Sequence[Table]) -> Tables:
+    """Find each table's well-formed, unique records, and whether their parents were loaded."""
+    candidates = {}
 
     def screen(table: Table) -> None:
-        unique = _first_of_each_key(parse_lines(lines_of[table], table), table)
+        unique = _first_of_each_key(parse_lines(_lines_of(lines, table), table), table)
         candidates[table.name] = materialize(_check_parents(unique, table, candidates))
 
-    def write(table: Table) -> None:
-        loaded = candidates[table.name].where("has_parents").drop(*_POSITION, "has_parents")
-        draft.replace(table.name, conform_schema(loaded, table))
+    for _, same_level in groupby(sorted(tables, key=_level), key=_level):
+        run_together(lines.sparkSession, [partial(screen, table) for table in same_level])
+    return candidates
 
-    def write_quarantine() -> None:
-        rejected = (_rejected(lines_of[t], t, candidates[t.name]) for t in tables)
-        draft.replace(QUARANTINE, union_all(rejected))
 
-    with scratch_scope(store.spark):
-        for level in sorted({_level(table) for table in tables}):
-            run_together(store.spark, [partial(screen, t) for t in tables if _level(t) == level])
-        run_together(store.spark, [write_quarantine, *(partial(write, t) for t in tables)])
-        draft.replace(SUMMARY, _summary(data_lines, draft, tables))
-    return draft.publish()
+def _lines_of(lines: DataFrame, table: Table) -> DataFrame:
+    return lines.where(F.col("source_table") == table.name)
 
 
 def _with_ancestors(tables: Iterable[Table]) -> list[Table]:
@@ -107,9 +114,14 @@ def _check_parents(records: DataFrame, table: Table, candidates: Tables) -> Data
     return records
 
 
+def _loaded(candidates: DataFrame, table: Table) -> DataFrame:
+    return conform_schema(candidates.where("has_parents").drop(*_POSITION, "has_parents"), table)
+
+
 def _rejected(lines: DataFrame, table: Table, candidates: DataFrame) -> DataFrame:
     """Find the lines that were not loaded by their position, which no hot key can skew."""
-    screened = lines.join(candidates.select(*_POSITION, "has_parents"), _POSITION, "left")
+    outcomes = candidates.select(*_POSITION, "has_parents")
+    screened = _lines_of(lines, table).join(outcomes, _POSITION, "left")
     verdict = (
         F.when(~F.col(WELL_FORMED), MALFORMED)
         .when(F.isnull("has_parents"), DUPLICATE_KEY)

@@ -42,7 +42,7 @@ def apply_changes(source: Tables, changes: DataFrame) -> Tables:
     folder = scratch_path(changes.sparkSession, "changes")
 
     def updated(table: Table) -> DataFrame:
-        latest = materialize(latest_changes(changes, table).drop("change_id"), folder)
+        latest = materialize(latest_changes(changes, table).drop("change_id"), folder=folder)
         return source[table.name].join(latest, table.key, "left_anti").unionByName(latest)
 
     return LazySource(updated)

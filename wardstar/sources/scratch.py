@@ -5,7 +5,7 @@ read column by column, and its true size tells Spark whether it is small enough
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -49,13 +49,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
     """Compute a DataFrame once and return it without its lineage.
 
     Args:
+        partition_by: Columns by which the table will be filtered. They become its last columns.
         folder: A scratch path taken earlier, for a table that must outlast the current scope.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
