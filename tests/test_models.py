@@ -233,3 +233,21 @@ def test_forecast_learns_the_week_and_gives_idle_departments_nothing(spark):
 def test_training_on_nothing_is_refused(spark):
     with pytest.raises(ValueError, match="nothing to train on"):
         claims.train_claim_denial(claims.submission_features(source_of(spark, {})), date.max)
+
+
+def test_a_history_without_variety_still_gives_predictions(spark):
+    source = source_of(
+        spark,
+        {
+            "departments": [(1,)],
+            "encounters": [(1, 1, 1, "Inpatient", "2024-01-01", "2024-01-03", 1)],
+            "billing": [(1, 1, None, None, "2024-01-05", "Paid")],
+        },
+    )
+    day = date(2025, 1, 1)
+    claim, stay = claims.submission_features(source), stays.admission_features(source)
+    risks = claims.score_claim_denial(claims.train_claim_denial(claim, day), claim)
+    lengths = stays.score_length_of_stay(stays.train_length_of_stay(stay, day), stay)
+    idle = forecast.encounter_volume_forecast(source, day, date(2025, 3, 1), date(2025, 3, 2))
+    predictions = [result.first()[-1] for result in (risks, lengths, idle)]
+    assert predictions == pytest.approx([0, 2, 0])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import days_between
 from wardstar.functions.numbers import ratio, zero_if_null
+from wardstar.models.training import training_set
 from wardstar.schemas.table import Tables
 from wardstar.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def encounter_volume_forecast(
             VectorAssembler(inputCols=list(terms), outputCol="features"),
             GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4),
         ]
-    ).fit(materialize(hospital.withColumns(terms)))
+    ).fit(training_set(hospital.withColumns(terms)))
     ahead = curve.transform(daily.where(~in_training).withColumns(terms))
     return ahead.join(_weekday_shares(history), ["department_id", "weekday"], "left").select(
         "department_id",

@@ -15,8 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.models.training import training_set
 from wardstar.operators.rows import measure
-from wardstar.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**14
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-4}
@@ -60,9 +60,7 @@ def _fit(
     learner: Estimator, examples: DataFrame, features: Sequence[str], penalty: float
 ) -> PipelineModel:
     """The penalty is set against the summed loss, so it fades as the examples grow in number."""
-    examples = materialize(examples)
+    examples = training_set(examples)
     size = measure(examples, F.sum("weight"))
-    if not size:
-        raise ValueError("There is nothing to train on")
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
     return Pipeline(stages=[hasher, learner.setRegParam(penalty / size)]).fit(examples)

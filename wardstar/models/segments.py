@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import EMERGENCY, inpatient_flag
 from wardstar.functions.numbers import money_total
+from wardstar.models.training import training_set
 from wardstar.schemas.table import Tables
-from wardstar.sources.scratch import materialize
 from wardstar.warehouse.facts import billing_totals
 
 _USAGE = ("total_encounters", "inpatient_encounters", "er_encounters", "total_revenue")
@@ -34,9 +34,9 @@ def patient_usage(source: Tables) -> DataFrame:
 
 def train_segments(usage: DataFrame, segments: int = 6, starts: int = 3) -> PipelineModel:
     """Learn a scaling and the segment centres, keeping the tightest of several k-means runs."""
-    points = _with_point(usage).select("point")
+    points = training_set(_with_point(usage).select("point"))
     scaling = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points)
-    scaled = materialize(scaling.transform(points).select("features"))
+    scaled = scaling.transform(points)
     runs = [
         KMeans(k=segments, predictionCol="segment", tol=0.01, seed=seed).fit(scaled)
         for seed in range(starts)

@@ -1,6 +1,7 @@
 """Gapless surrogate keys without a global sort."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.running import over_slices
 
-# Ids are cut by their leading bits into ever smaller ranges. However 64-bit ids are spread, one
-# window then holds the rows of at most 2^14 ids, or at most 2^20 counts.
-_ID_SHIFTS = (54, 34, 14)
-
 # So few rows are numbered faster by one task than by cutting them up.
 _ONE_TASK_ROWS = 2**15
 
+# More rows are cut by the leading bits of their ids: into about 2^8 sections, each of these again
+# and again into at most 2^20 ranges, down to blocks of 2^14 ids. However 64-bit ids are spread, a
+# window then holds no more than one block of rows or 2^20 counts.
+_SECTION_BITS, _RANGE_BITS, _BLOCK_BITS = 8, 20, 14
+
 
 def assign_keys(
     rows: DataFrame, order_by: Sequence[str], key: str, after: Column | int = 0
@@ -25,23 +27,38 @@ def assign_keys(
     repeated load gives the same ones.
 
     Args:
-        rows: A table that is cheap to scan, as its ids are read three times.
-        order_by: Columns that are unique together. The first is an integer id that only a few rows
-            share.
+        rows: A table that is cheap to scan, as its ids are read several times.
+        order_by: Columns that are unique together. The first is a non-null integer id that only a
+            few rows share.
         after: The highest key already in use.
     """
-    leading_id = F.col(order_by[0]).cast("bigint")
+    leading_id = F.col(order_by[0])
     size, lowest, highest = rows.agg(F.count("*"), F.min(leading_id), F.max(leading_id)).first()
-    ranges = {
-        f"_range_{bits}": F.shiftright(leading_id, bits)
-        for bits in _ID_SHIFTS
-        if size > _ONE_TASK_ROWS and lowest >> bits != highest >> bits
-    }
-    ones = rows.select(F.lit(1).cast("bigint").alias(key), "*").withColumns(ranges)
-    counted = over_slices(ones, {key: F.sum}, groups=[], slices=list(ranges), order_by=order_by)
-    return counted.withColumn(key, zero_if_null(key) + after + 1).drop(*ranges)
+    if size <= _ONE_TASK_ROWS:
+        in_order = rows.repartition(1).sortWithinPartitions(*order_by)
+        numbered = in_order.withColumn(key, F.monotonically_increasing_id())
+    else:
+        numbered = _count_lower_rows(rows, order_by, key, lowest, highest)
+    return numbered.select((F.col(key) + after + 1).alias(key), *rows.columns)
 
 
 def highest_key(stored: DataFrame, key: str) -> Column:
     """Return the highest stored key, or 0 for an empty table, as a scalar subquery."""
     return stored.select(zero_if_null(F.max(key))).scalar()
+
+
+def _count_lower_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, lowest: int, highest: int
+) -> DataFrame:
+    top = max(_BLOCK_BITS, (highest - lowest).bit_length() - _SECTION_BITS)
+    cuts = {
+        f"_ids_by_{bits}": F.shiftright(F.col(order_by[0]).cast("bigint"), bits)
+        for bits in (*range(top, _BLOCK_BITS, -_RANGE_BITS), _BLOCK_BITS)
+    }
+    section, *slices = cuts
+    ones = rows.withColumns(cuts | {name: F.lit(1)})
+    sizes = dict(ones.groupBy(section).count().collect())
+    sections = range(lowest >> top, highest >> top)
+    starts = F.lit(list(accumulate((sizes.get(number, 0) for number in sections), initial=0)))
+    counted = over_slices(ones, {name: F.sum}, groups=[section], slices=slices, order_by=order_by)
+    return counted.withColumn(name, starts[F.col(section) - sections.start] + zero_if_null(name))

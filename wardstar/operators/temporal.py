@@ -58,28 +58,25 @@ def with_previous_row(
 def followed_within(
     rows: DataFrame, events: DataFrame, *, on: str, at: str, kind: str, days: int
 ) -> DataFrame:
-    """Return each row once for every ``kind`` of event in the ``days`` x 24 hours after it.
+    """Return each distinct row once per ``kind`` of event in the ``days`` x 24 hours after it.
 
     Time is cut into periods as long as the window, so the window covers the rest of the row's
     period and the beginning of the next. Only the last event of the one and the first event of the
-    other can decide, and the events are reduced to these two before the join.
+    other can decide, so each period's events are reduced to those two before the join.
     """
-    sides = events.where(all_present(on, at)).select(
-        on, kind, at, F.explode(F.array(F.lit(0), F.lit(1))).alias("periods_ahead")
-    )
-    ahead = F.col("periods_ahead")
-    deciders = sides.groupBy(on, (period_index(at, days) - ahead).alias("_period"), kind).agg(
-        F.max(F.when(ahead == 0, F.col(at))).alias("_last_in_period"),
-        F.min(F.when(ahead == 1, F.col(at))).alias("_first_in_next"),
+    period = period_index(at, days)
+    deciders = (
+        events.where(all_present(on, at))
+        .groupBy(on, period.alias("_period"), kind)
+        .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
     )
+    in_window = (F.col("_last") > F.col(at)) & (F.col("_first") <= add_days(F.col(at), days))
     return (
-        rows.withColumn("_period", period_index(at, days))
+        rows.withColumn("_period", F.explode(F.array(period, period + 1)))
         .join(deciders, [on, "_period"])
-        .where(
-            (F.col("_last_in_period") > F.col(at))
-            | (F.col("_first_in_next") <= add_days(F.col(at), days))
-        )
+        .where(in_window)
         .select(*rows.columns, kind)
+        .distinct()
     )
 
 

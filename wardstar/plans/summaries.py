@@ -83,13 +83,13 @@ def refresh_history(store: Store) -> DataFrame:
         revenue = warehouse[FACT_ENCOUNTERS.name].agg(_revenue(FACT_ENCOUNTERS))
         return revenue.select(
             F.lit(last_run(warehouse).run_date).alias("run_date"),
-            F.lit(last_run(warehouse).refreshed_from).alias("high_water_mark"),
+            F.lit(last_run(warehouse).refreshed_from).cast("date").alias("high_water_mark"),
             *[_row_count(warehouse[name]).alias(label) for label, name in _GROWING.items()],
             "*",
         )
 
-    versions = map(store.read, store.versions())
-    return union_all(describe(v) for v in versions if last_run(v).refreshed_from)
+    runs = union_all(describe(store.read(version)) for version in store.versions())
+    return runs.where(F.isnotnull("high_water_mark"))
 
 
 def _name(table: Table) -> Column:
