@@ -86,6 +86,8 @@ class _Hospital:
         for name, table in SOURCE_TABLES.items():
             keys = self.random.choices([*self.ids[name], None], k=_SIZES[name] // 2 + 4)
             edits = [self.record(table, key) for key in [*keys, *self.ids[name][:1] * 6]]
+            for edit in edits[::10]:
+                edit["encounter_type"] = "Home visit"
             unchanged = self.random.choices(extract[name], k=4)
             log += [record | {"source_table": name} for record in edits + unchanged]
         self.random.shuffle(log)

@@ -135,10 +135,17 @@ def test_a_basket_with_every_frequent_item_is_handled(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 100], ids=["too large to broadcast", "small"])
-def test_size_checked_joins_give_the_same_matches_either_way(spark, monkeypatch, limit):
+def test_a_static_join_gives_the_same_matches_either_way(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
     rows = spark.range(300).withColumn("key", F.least("id", F.lit(9)))
     keys = spark.range(5, 20).select(F.col("id").alias("key"))
     matches = rows_of(rows.where("key >= 5"))
     assert rows_of(joins.join_static(rows, keys, "key", "id"), "id", "key") == matches
-    assert rows_of(joins.narrowed(rows, keys, "key").where("key >= 5")) == matches
+
+
+@pytest.mark.parametrize("key", ["id - 100", "xxhash64(id)", "concat('type ', id)"])
+def test_narrowing_keeps_every_match_and_little_else(spark, key):
+    rows = spark.range(20_000).withColumn("key", F.expr(key))
+    kept = joins.narrowed(rows, rows.where("id < 5000"), "key")
+    assert kept.where("id < 5000").count() == 5000
+    assert kept.count() < 5010

@@ -161,6 +161,12 @@ def test_a_refresh_rewrites_only_the_months_it_touches(refreshed):
     assert refreshed.only_appends_to(loaded, "bridge_encounter_diagnoses")
 
 
+def test_deferring_the_rewrite_gives_readers_the_same_rows(later, loaded, refreshed, store):
+    deferred = refresh.daily_refresh(later, copy_of(loaded, store), REFRESHED, compact_after=10)
+    assert set(store.read(1).paths("fact_encounters")) < set(deferred.paths("fact_encounters"))
+    assert contents(deferred) == contents(refreshed)
+
+
 def test_repeating_a_refresh_changes_nothing(later, loaded, refreshed, store):
     mark = last_run(loaded).high_water_mark
     again = refresh.daily_refresh(later, copy_of(refreshed, store), REFRESHED, mark)

@@ -56,6 +56,7 @@ _OPTIONS = {
     "--since": {"type": date.fromisoformat, "help": "use this mark instead of the stored one"},
     "--changes": {"help": "folder of a source_changes.parquet to apply to the source first"},
     "--every": {"help": "keep running, with this time between batches, such as '5 minutes'"},
+    "--defer": {"type": int, "default": 1, "help": "rewrite a table only after so many upserts"},
     "--by-month": {"action": "store_true", "help": "partition the fact by month, not by year"},
     "--csv": {"action": "store_true", "help": "write CSV files rather than Parquet"},
     "--name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -80,7 +81,7 @@ def _parser() -> ArgumentParser:
     for name, job, required, optional in (
         ("import", _import, "--delivery --output", ""),
         ("load", _load, "--source --warehouse --run-date", "--by-month"),
-        ("refresh", _refresh, "--source --warehouse --run-date", "--changes --since"),
+        ("refresh", _refresh, "--source --warehouse --run-date", "--changes --since --defer"),
         ("repair", _repair, "--source --warehouse --run-date", "--changes"),
         ("follow", _follow, "--landing --source --warehouse", "--every"),
         ("report", _report, "--output", "--source --warehouse --changes --csv"),
@@ -118,8 +119,8 @@ def _load(spark: SparkSession, options: Namespace) -> Snapshot:
 
 def _refresh(spark: SparkSession, options: Namespace) -> Snapshot:
     """Bring the warehouse up to date with what changed since its high-water mark."""
-    store = Store(spark, options.warehouse)
-    return daily_refresh(_source(spark, options), store, options.run_date, options.since)
+    source, store = _source(spark, options), Store(spark, options.warehouse)
+    return daily_refresh(source, store, options.run_date, options.since, options.defer)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> Snapshot:

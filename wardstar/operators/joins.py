@@ -1,4 +1,4 @@
-"""Joins that broadcast a side only after counting it, and take another way if it is too large."""
+"""The library's only broadcast hints: one of a fixed size, and one behind a row count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +10,23 @@ BROADCAST_ROWS = 1_000_000
 
 _SALTS = 32
 
+# 2^28 bits. Ten million keys let through 4% of the other rows.
+_BITMAP_WORDS = 2**22
 
-def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Drop the rows that match none of the keys, if that can be done without a shuffle.
 
-    This is only a saving ahead of a join or an aggregation. With too many keys all rows are kept,
-    because shuffling them to be filtered would cost as much as the step that follows.
+def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose ``on`` is not among the keys.
 
-    Args:
-        keys: A stored table, which is cheap to count.
+    The keys are folded into a bitmap of fixed size, which can be broadcast however many they are.
+    Values that share a bit with a key stay too, so this is only a saving ahead of an exact join.
     """
-    if keys.count() > BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(keys.select(on)), on, "left_semi").select(*rows.columns)
+    # Ids are not hashed, so that consecutive ones share a word and keep the bitmap short.
+    number = F.col(on) if dict(keys.dtypes)[on] == "bigint" else F.xxhash64(on)
+    word = F.pmod(F.shiftright(number, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def join_static(stream: DataFrame, static: DataFrame, on: str, row_id: str) -> DataFrame:

@@ -20,7 +20,11 @@ REFRESH_JOB = "refresh_fact_encounters"
 
 
 def daily_refresh(
-    source: Tables, store: Store, run_date: date, high_water_mark: date | None = None
+    source: Tables,
+    store: Store,
+    run_date: date,
+    high_water_mark: date | None = None,
+    compact_after: int = 1,
 ) -> Snapshot:
     """Repair late claims, merge dimensions, upsert the fact, extend the bridges and publish.
 
@@ -30,6 +34,9 @@ def daily_refresh(
     Args:
         source: The source tables as they are now.
         high_water_mark: The first day whose changes are taken; by default the stored mark.
+        compact_after: The number of upserts after which a table's touched partitions are rewritten.
+            By default every run does so, and reports need no join. With more, a run writes only the
+            rows it changes, and readers merge them in.
 
     Raises:
         LoadWithheld: If a fact has no patient. Readers keep the earlier tables and mark.
@@ -37,14 +44,17 @@ def daily_refresh(
     draft = store.begin()
     mark = high_water_mark or last_run(draft).high_water_mark
     with scratch_scope(store.spark):
-        refresh_tables(draft, source, mark, run_date)
+        refresh_tables(draft, source, mark, run_date, compact_after)
     return draft.publish()
 
 
-def refresh_tables(draft: Draft, source: Tables, mark: date, run_date: date) -> None:
+def refresh_tables(
+    draft: Draft, source: Tables, mark: date, run_date: date, compact_after: int
+) -> None:
     """Do all steps of a refresh except publishing."""
     check_run_date(draft, run_date)
     rejected = refresh_fact(draft, source, mark, run_date)
+    draft.compact_all(compact_after)
     run_together(
         draft.spark,
         [
@@ -66,7 +76,6 @@ def refresh_fact(draft: Draft, source: Tables, mark: date, run_date: date) -> Da
         ],
     )
     _, rejected = upsert_fact(draft, source, mark, run_date)
-    draft.compact(FACT_ENCOUNTERS.name)
     return rejected
 
 
@@ -95,20 +104,13 @@ def merge_dimensions(
     }
 
     def merge(table: Table) -> DataFrame:
-        return write_merge(draft, table, merges[table.name](draft[table.name]))
+        return draft.upsert(table.name, merges[table.name](draft[table.name]), table.key)
 
     tables = [table for table in DIMENSIONS if table.name in merges and table.name in draft]
     written = run_together(draft.spark, [partial(merge, table) for table in tables])
     return {table.name: rows for table, rows in zip(tables, written, strict=True)}
 
 
-def write_merge(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Write a merge's rows into a table, and return them as written."""
-    written = draft.upsert(table.name, rows, table.key)
-    draft.compact(table.name)
-    return written
-
-
 def upsert_fact(
     draft: Draft, source: Tables, mark: date, run_date: date
 ) -> tuple[DataFrame, DataFrame]:

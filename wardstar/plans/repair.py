@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from wardstar.plans.refresh import extend_bridges, merge_dimensions, write_merge
+from wardstar.plans.refresh import extend_bridges, merge_dimensions
 from wardstar.plans.runs import check_run_date, last_run, record_run
 from wardstar.quality.load_rules import require_valid
 from wardstar.schemas.star import FACT_ENCOUNTERS
@@ -35,7 +35,9 @@ def repair_drift(source: Tables, store: Store, run_date: date) -> Snapshot:
     record_run(draft, run_date, last_run(draft).high_water_mark)
     with scratch_scope(store.spark):
         merge_dimensions(draft, source, _THE_BEGINNING, run_date)
-        write_merge(draft, FACT_ENCOUNTERS, correct_drift(draft, source, run_date))
+        corrections = correct_drift(draft, source, run_date)
+        draft.upsert(FACT_ENCOUNTERS.name, corrections, FACT_ENCOUNTERS.key)
+        draft.compact_all()
         run_together(
             store.spark,
             [

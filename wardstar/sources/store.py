@@ -50,6 +50,11 @@ class TableFiles:
     patches: Sequence[str] = ()
     key: str | None = None
 
+    @property
+    def pending_upserts(self) -> int:
+        """The number of upserts that readers have to merge in."""
+        return len({_write_of(folder) for folder in self.patches})
+
 
 @dataclasses.dataclass(frozen=True)
 class Store:
@@ -138,7 +143,7 @@ class Snapshot(Mapping[str, DataFrame]):
         rows = self._scan(name, schema, files.folders)
         if files.patches:
             newest = patches = self._scan(name, schema, files.patches)
-            if len({_write_of(folder) for folder in files.patches}) > 1:
+            if files.pending_upserts > 1:
                 rank = F.rank().over(Window.partitionBy(files.key).orderBy(F.desc("write")))
                 newest = patches.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
             rows = rows.join(patches, files.key, "left_anti").unionByName(newest)
@@ -215,6 +220,11 @@ class Draft(Snapshot):
         fresh = self._write(name, merged, files.partition_by)
         self.files[name] = TableFiles(files.schema, files.partition_by, [*kept, *fresh])
 
+    def compact_all(self, after_upserts: int = 1) -> None:
+        """Compact, side by side, the tables with at least so many pending upserts."""
+        due = [name for name in self if self.files[name].pending_upserts >= after_upserts]
+        run_together(self.spark, [partial(self.compact, name) for name in due])
+
     def publish(self) -> Snapshot:
         """Show all tables and properties to readers in one step.
 

@@ -94,6 +94,7 @@ def stream_warehouse_refresh(
         source = apply_changes(extract, draft[SOURCE_CHANGES.name])
         previous = last_run(draft)
         run_date = max(previous.run_date, newest + timedelta(days=1))
-        refresh_tables(draft, source, min(previous.high_water_mark, oldest), run_date)
+        mark = min(previous.high_water_mark, oldest)
+        refresh_tables(draft, source, mark, run_date, schedule.compact_after)
 
     return maintain(changes, store, {}, update, schedule)

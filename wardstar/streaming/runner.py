@@ -70,9 +70,7 @@ def maintain(
         draft = latest.edit()
         with scratch_scope(store.spark):
             update(draft, batch)
-        for name, files in list(draft.files.items()):
-            if len(files.patches) >= schedule.compact_after:
-                draft.compact(name)
+        draft.compact_all(schedule.compact_after)
         draft.properties["batch_id"] = str(batch_id)
         latest = draft.publish()
 
