@@ -149,3 +149,13 @@ def test_narrowing_keeps_every_match_and_little_else(spark, key):
     kept = joins.narrowed(rows, rows.where("id < 5000"), "key")
     assert kept.where("id < 5000").count() == 5000
     assert kept.count() < 5010
+
+
+def test_matches_and_misses_stay_exact_when_ids_share_a_bit(as_if_large):
+    key = F.when(F.col("id") > 0, F.shiftleft("id", 28))
+    rows = as_if_large.range(50).withColumn("key", key)
+    keys = rows.where("id < 10")
+    assert rows_of(joins.matching(rows, keys, "key"), "id") == [(n,) for n in range(1, 10)]
+    assert rows_of(joins.without_keys(rows, keys, "key"), "id") == [
+        (n,) for n in (0, *range(10, 50))
+    ]

@@ -1,4 +1,8 @@
-"""The library's only broadcast hints: one of a fixed size, and one behind a row count."""
+"""Joins that spare a large table its shuffle.
+
+These hold the library's only broadcast hints. What they broadcast is either a bitmap of fixed size,
+or a table whose rows have just been counted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +12,36 @@ from wardstar.sources.scratch import materialize
 # The most rows of an id and a short text that are sent to every executor, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
-_SALTS = 32
-
 # 2^28 bits. Ten million keys let through 4% of the other rows.
 _BITMAP_WORDS = 2**22
 
+_SALTS = 32
+
 
 def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose ``on`` is not among the keys.
 
-    The keys are folded into a bitmap of fixed size, which can be broadcast however many they are.
-    Values that share a bit with a key stay too, so this is only a saving ahead of an exact join.
+    The keys are folded into a bitmap, which can be broadcast however many they are. Values that
+    share a bit with a key stay too, so this is only a saving ahead of an exact join.
     """
-    # Ids are not hashed, so that consecutive ones share a word and keep the bitmap short.
-    number = F.col(on) if dict(keys.dtypes)[on] == "bigint" else F.xxhash64(on)
-    word = F.pmod(F.shiftright(number, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _join_bitmap(rows, keys, on, "left_semi")
+
+
+def matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Keep exactly the rows whose ``on`` is among the keys, shuffling few others."""
+    return narrowed(rows, keys, on).join(keys, on, "left_semi").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Drop exactly the rows whose ``on`` is among the keys, which must be cheap to count.
+
+    With too many keys to broadcast, only the rows that their bitmap cannot clear are shuffled.
+    """
+    keys = keys.select(on)
+    if keys.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), on, "left_anti").select(*rows.columns)
+    doubtful = narrowed(rows, keys, on).join(keys, on, "left_anti")
+    return _join_bitmap(rows, keys, on, "left_anti").unionByName(doubtful)
 
 
 def join_static(stream: DataFrame, static: DataFrame, on: str, row_id: str) -> DataFrame:
@@ -41,3 +56,13 @@ def join_static(stream: DataFrame, static: DataFrame, on: str, row_id: str) -> D
     repeated = static.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
     salted = stream.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     return salted.join(repeated, [on, "_salt"]).drop("_salt")
+
+
+def _join_bitmap(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
+    # Ids are not hashed, so that consecutive ones share a word and keep the bitmap short.
+    number = F.col(on) if dict(keys.dtypes)[on] == "bigint" else F.xxhash64(on)
+    word = F.pmod(F.shiftright(number, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)

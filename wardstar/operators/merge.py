@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import narrowed
+from wardstar.operators.joins import matching, narrowed
 from wardstar.operators.keys import assign_keys, highest_key
 from wardstar.operators.rows import not_yet_in, union_all
 from wardstar.operators.versions import CURRENT, END, current_versions, stamp_version
@@ -38,7 +38,7 @@ def overwrite_or_insert(
     incoming = materialize(incoming)
     known = narrowed(stored, incoming, on)
     updated = known.drop(*overwrite).join(incoming.select(on, *overwrite), on)
-    unknown = incoming.join(known, on, "left_anti")
+    unknown = materialize(incoming.join(known, on, "left_anti"))
     inserted = assign_keys(unknown, [key_order or on], table.key, highest_key(stored, table.key))
     return _labelled(stored.columns, updated=updated, inserted=inserted)
 
@@ -71,9 +71,7 @@ def scd2_merge(
     on = table.natural_key
     current = current_versions(stored)
     changed = materialize(not_yet_in(incoming, current, [on, *tracked]))
-    closed = current.join(changed, on, "left_semi").withColumns(
-        {END: F.lit(as_of), CURRENT: F.lit(False)}
-    )
+    closed = matching(current, changed, on).withColumns({END: F.lit(as_of), CURRENT: F.lit(False)})
     opened = assign_keys(changed, [on], table.key, highest_key(stored, table.key))
     return _labelled(stored.columns, updated=closed, inserted=stamp_version(opened, as_of))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.logic import any_of
+from wardstar.operators.joins import without_keys
 from wardstar.operators.rows import last_per_key
 from wardstar.schemas.source import SOURCE_CHANGES
 from wardstar.schemas.table import Table, Tables
@@ -43,7 +44,7 @@ def apply_changes(source: Tables, changes: DataFrame) -> Tables:
 
     def updated(table: Table) -> DataFrame:
         latest = materialize(latest_changes(changes, table).drop("change_id"), folder=folder)
-        return source[table.name].join(latest, table.key, "left_anti").unionByName(latest)
+        return without_keys(source[table.name], latest, table.key).unionByName(latest)
 
     return LazySource(updated)
 

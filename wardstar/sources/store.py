@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardstar.operators.joins import without_keys
 from wardstar.operators.rows import no_rows
 from wardstar.schemas.table import Table, conform_schema
 from wardstar.session import run_together
@@ -146,7 +147,7 @@ class Snapshot(Mapping[str, DataFrame]):
             if files.pending_upserts > 1:
                 rank = F.rank().over(Window.partitionBy(files.key).orderBy(F.desc("write")))
                 newest = patches.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-            rows = rows.join(patches, files.key, "left_anti").unionByName(newest)
+            rows = without_keys(rows, patches, files.key).unionByName(newest)
         return rows.select(*schema.names)
 
     def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:

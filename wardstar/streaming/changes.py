@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardstar.operators.joins import matching
 from wardstar.operators.rows import last_per_key, no_rows
 from wardstar.plans.refresh import refresh_tables
 from wardstar.plans.runs import last_run
@@ -62,8 +63,7 @@ def stream_provider_history(
         daily = last_per_key(batch, ["provider_id", "updated_date"], ["change_id"])
         arrived = draft.append(PROVIDER_CHANGES, daily)
         extract, log = (
-            rows.join(arrived, "provider_id", "left_semi")
-            for rows in (providers, draft[PROVIDER_CHANGES])
+            matching(rows, arrived, "provider_id") for rows in (providers, draft[PROVIDER_CHANGES])
         )
         draft.upsert(PROVIDER_HISTORY, provider_history(extract, log, load_date), "provider_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.logic import all_present, is_true
 from wardstar.functions.numbers import money_total
+from wardstar.operators.joins import matching
 from wardstar.operators.rows import last_per_key, measure, no_rows, not_yet_in, union_all
 from wardstar.plans.csv_import import MALFORMED, QUARANTINE
 from wardstar.schemas.source import BILLING
@@ -60,11 +61,11 @@ def stream_billing_totals(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(last_per_key(batch, ["billing_id"], ["change_id"]))
-        before = materialize(draft[CLAIMS].join(arrived, "billing_id", "left_semi"))
+        before = materialize(matching(draft[CLAIMS], arrived, "billing_id"))
         latest = last_per_key(before.unionByName(arrived), ["billing_id"], ["change_id"])
         after = draft.upsert(CLAIMS, latest, "billing_id")
         moves = _totals(_contributions(after, 1).unionByName(_contributions(before, -1)))
-        affected = draft[BILLING_TOTALS].join(moves, "encounter_id", "left_semi")
+        affected = matching(draft[BILLING_TOTALS], moves, "encounter_id")
         draft.upsert(BILLING_TOTALS, _totals(affected.unionByName(moves)), "encounter_id")
 
     claims = billing.withColumn("change_id", F.lit(None).cast("bigint")).select(*columns)

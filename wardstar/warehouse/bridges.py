@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import narrowed
 from wardstar.operators.keys import assign_keys, highest_key
 from wardstar.operators.rows import not_yet_in
 from wardstar.schemas.source import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
@@ -30,7 +31,8 @@ class Bridge:
 
     def all_rows(self, source: Tables, warehouse: Tables) -> DataFrame:
         """Return each distinct link between a fact and a known code."""
-        links = self._distinct_links(source, warehouse["fact_encounters"], warehouse)
+        fact = warehouse["fact_encounters"]
+        links = self._distinct_links(source[self.links.name], fact, warehouse)
         keyed = assign_keys(materialize(links), [self.links.key], self.table.key)
         return keyed.select(*self.table.columns)
 
@@ -40,8 +42,9 @@ class Bridge:
         recent = changed_since(warehouse["fact_encounters"], ["load_date"], high_water_mark)
         # Later loads get higher keys, so this bound lets the scan skip the older bridge files.
         first_recent = recent.select(F.min("encounter_key")).scalar()
+        links = narrowed(source[self.links.name], recent, "encounter_id")
         missing = not_yet_in(
-            self._distinct_links(source, recent, warehouse),
+            self._distinct_links(links, recent, warehouse),
             stored.where(F.col("encounter_key") >= first_recent),
             ["encounter_key", self.dimension.key, self.detail],
         )
@@ -49,12 +52,11 @@ class Bridge:
         keyed = assign_keys(materialize(missing), [self.links.key], self.table.key, after)
         return keyed.select(*self.table.columns)
 
-    def _distinct_links(self, source: Tables, facts: DataFrame, warehouse: Tables) -> DataFrame:
+    def _distinct_links(self, links: DataFrame, facts: DataFrame, warehouse: Tables) -> DataFrame:
         code_id = self.dimension.natural_key
         codes = warehouse[self.dimension.name].select(code_id, self.dimension.key)
         return (
-            source[self.links.name]
-            .groupBy("encounter_id", code_id, self.detail)
+            links.groupBy("encounter_id", code_id, self.detail)
             .agg(F.min(self.links.key).alias(self.links.key))
             .join(facts.select("encounter_id", "encounter_key"), "encounter_id")
             .join(codes, code_id)

@@ -74,7 +74,7 @@ def late_billing(fact: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
     """Recompute, from all their claims, the facts that have a claim dated after their load.
 
     Claims carry no arrival time, so back-dated, undated and edited ones go unnoticed. The drift
-    report finds them and a full load repairs them.
+    report finds them and ``correct_drift`` takes them in.
     """
     first_load = fact.select(F.min("load_date")).scalar()
     last_claims = (
