@@ -8,9 +8,10 @@ change, new ones continue from the highest, and nothing is deleted.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import same_values
 from wardstar.operators.joins import matching, narrowed
 from wardstar.operators.keys import assign_keys, highest_key
 from wardstar.operators.rows import not_yet_in, union_all
@@ -21,28 +22,6 @@ from wardstar.sources.scratch import materialize
 MERGE_ACTION = "merge_action"
 
 
-def overwrite_or_insert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    table: Table,
-    overwrite: Sequence[str],
-    key_order: str | None = None,
-) -> DataFrame:
-    """Overwrite some columns of the known members, also with null, and insert the others.
-
-    Args:
-        key_order: The unique integer column of ``incoming`` in whose order new members get their
-            keys. By default it is the natural key.
-    """
-    on = table.natural_key
-    incoming = materialize(incoming)
-    known = narrowed(stored, incoming, on)
-    updated = known.drop(*overwrite).join(incoming.select(on, *overwrite), on)
-    unknown = materialize(incoming.join(known, on, "left_anti"))
-    inserted = assign_keys(unknown, [key_order or on], table.key, highest_key(stored, table.key))
-    return _labelled(stored.columns, updated=updated, inserted=inserted)
-
-
 def scd1_upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -51,14 +30,37 @@ def scd1_upsert(
     *,
     derived: Sequence[str] = (),
     key_order: str | None = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Merge without history: insert new members, and overwrite the tracked columns that differ.
 
+    A null overwrites like any other value. A known member keeps all its other columns.
+
     Args:
         derived: Columns that are overwritten along with a change but do not count as one.
+        key_order: The unique integer column of ``incoming`` in whose order new members get their
+            keys. By default it is the natural key.
+        members: A table with the incoming natural keys that is cheap to scan. It is used to thin
+            out a large stored table before the join.
     """
-    changed = not_yet_in(incoming, stored, [table.natural_key, *tracked])
-    return overwrite_or_insert(stored, changed, table, [*tracked, *derived], key_order)
+    on, key = table.natural_key, table.key
+    known = stored if members is None else narrowed(stored, members, on)
+    is_new = F.isnull(f"old.{key}")
+    frozen = set(stored.columns) - {on, *tracked, *derived}
+
+    def merged(name: str) -> Column:
+        value = F.col(f"new.{name}")
+        return F.when(is_new, value).otherwise(F.col(f"old.{name}")) if name in frozen else value
+
+    changed = materialize(
+        incoming.alias("new")
+        .join(known.alias("old"), on, "left")
+        .where(is_new | ~same_values("new", "old", tracked))
+        .select(key, *[merged(name).alias(name) for name in incoming.columns])
+    )
+    unknown = changed.where(F.isnull(key)).drop(key)
+    inserted = assign_keys(unknown, [key_order or on], key, highest_key(stored, key))
+    return _labelled(stored.columns, updated=changed.where(F.isnotnull(key)), inserted=inserted)
 
 
 def scd2_merge(

@@ -9,7 +9,7 @@ from wardstar.functions.clinical import inpatient_flag
 from wardstar.functions.dates import midnight
 from wardstar.functions.logic import same_values
 from wardstar.operators.joins import narrowed
-from wardstar.operators.merge import overwrite_or_insert, scd1_upsert
+from wardstar.operators.merge import scd1_upsert
 from wardstar.schemas.source import ENCOUNTERS
 from wardstar.schemas.star import FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
@@ -56,8 +56,8 @@ def fact_upsert(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: d
 
     fact = warehouse[FACT_ENCOUNTERS.name]
     rows = fact_rows(accepted, LazySource(relevant_rows), warehouse, as_of, measures_of(fact))
-    updatable = [name for name in fact.columns if name in UPDATABLE_COLUMNS]
-    return overwrite_or_insert(fact, rows, FACT_ENCOUNTERS, [*updatable, "last_updated"])
+    tracked = [name for name in fact.columns if name in (*UPDATABLE_COLUMNS, "last_updated")]
+    return scd1_upsert(fact, rows, FACT_ENCOUNTERS, tracked, members=accepted)
 
 
 def correct_drift(warehouse: Tables, source: Tables, as_of: date) -> DataFrame:
