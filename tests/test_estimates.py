@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
-from tests.support import data_dir, run_sql
+from tests.support import data_dir, run_sql, source_of
 from wardstar.quality.queries import claim_audit_sample
 from wardstar.reports import queries
+from wardstar.reports.estimates import approx_frequent_pairs
 from wardstar.reports.sql import EXACT_PAIR_COUNTS, REVENUE_SUBTOTALS
 from wardstar.warehouse.sql import FACTS
 
@@ -54,11 +55,11 @@ def test_quantiles_are_revenues_near_their_rank(spark, source_dir):
             assert any(abs(rank - share * size) <= 0.002 * size + 1 for rank in ranks)
 
 
-def test_no_dominant_pair_is_missed_and_no_rare_one_reported(spark, source_dir):
+def test_no_dominant_pair_is_missed_and_no_rare_one_reported(as_if_large, source_dir):
     _, counts = run_sql(source_dir, EXACT_PAIR_COUNTS)
     exact = Counter({(diagnosis, procedure): count for diagnosis, procedure, count in counts})
     total = exact.total()
-    reported = queries.approx_frequent_pairs(spark, source_dir).collect()
+    reported = queries.approx_frequent_pairs(as_if_large, source_dir).collect()
     dominant = {pair for pair, count in exact.items() if count >= total / 1000}
     assert dominant and dominant <= {row[:2] for row in reported}
     for row in reported:
@@ -67,6 +68,10 @@ def test_no_dominant_pair_is_missed_and_no_rare_one_reported(spark, source_dir):
         assert abs(row.estimated_count - exact[row[:2]]) <= total / 2000
 
 
+def test_without_links_no_pair_is_reported(spark):
+    assert approx_frequent_pairs(source_of(spark, {})).collect() == []
+
+
 def test_the_audit_sample_fills_every_quota_and_its_weights_add_up(spark, source_dir):
     _, strata = run_sql(
         source_dir, "SELECT claim_status, year(claim_date), count() FROM billing GROUP BY ALL"

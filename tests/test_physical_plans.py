@@ -13,7 +13,7 @@ from wardstar.sources.extract import read_source
 from wardstar.sources.store import Store
 from wardstar.warehouse.facts import ALL_MEASURES
 
-# The queries that store no table first, so that their plan shows their work.
+# The queries whose final plan shows their main work.
 SINGLE_PLANS = """
     oltp_monthly_encounters oltp_top_pairs oltp_readmissions oltp_revenue previous_discharge
     returns_within overlapping_stays readmission_definition_gap readmissions_by_diagnosis

@@ -103,7 +103,7 @@ def unusual_claims(model: PipelineModel, features: DataFrame, limit: float = 3.5
         (F.log("claim_amount") - F.col("prediction")).alias("deviation"),
     )
     residuals = materialize(residuals)
-    median = measure(residuals, F.percentile_approx(F.abs("deviation"), 0.5))
+    median = measure(residuals, F.percentile_approx(F.abs("deviation"), 0.5, accuracy=1000))
     spread = max((median or 0) / _NORMAL_MAD, _LEAST_SPREAD)
     scaled = residuals.withColumn("deviation", F.col("deviation") / spread)
     return scaled.where(F.abs("deviation") > limit)

@@ -11,6 +11,9 @@ from wardstar.schemas.table import Tables
 # 2^14 registers take 8 KB and give a standard error below 1%.
 _HLL_REGISTER_BITS = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+_SKETCH_MERGERS = 256
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -62,11 +65,22 @@ def approx_frequent_pairs(source: Tables, one_in: int = 1000) -> DataFrame:
     """
     # The sketch counts single strings. The leading length tells where the diagnosis code ends.
     pair = F.concat(F.length("icd10_code").cast("string"), F.lit(":"), "icd10_code", "cpt_code")
-    sketch = F.call_function("approx_top_k", pair, F.lit(2 * one_in), F.lit(10 * one_in))
+    counters = F.lit(10 * one_in)
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     candidates = (
         diagnosis_procedure_pairs(code_sets(*coded_links(source)))
-        .agg(sketch.alias("top"), F.count("*").alias("total_pairings"))
-        .select(F.inline("top"), "total_pairings")
+        .select(merger, pair.alias("pair"))
+        .groupBy("merger")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("pair"), counters).alias("sketch"),
+            F.count("*").alias("pairings"),
+        )
+        # Without a group, a task that has no sketch would try to combine nothing, and fail.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("pairings").alias("total_pairings"))
+        .select(F.inline(top), "total_pairings")
     )
     parts = F.split("item", ":", 2)
     length, codes = parts[0].cast("int"), parts[1]
