@@ -121,7 +121,7 @@ def test_rejections_cascade_and_importing_again_changes_nothing(tmp_path, store)
         "wards.csv": ["header", "1"],
     }
     folder = write_files(tmp_path / "delivery", files)
-    first, second = csv_ingest(folder, store), csv_ingest(folder, store)
+    first, second = csv_ingest(folder, store), csv_ingest(folder, store, received_on=date.max)
     assert rows_of(second[QUARANTINE], "file_name", "line_no", "verdict") == [
         ("billing.csv", 3, "missing_parent"),
         ("billing.csv", 4, "malformed"),
@@ -136,6 +136,7 @@ def test_rejections_cascade_and_importing_again_changes_nothing(tmp_path, store)
     summary = rows_of(second[SUMMARY])
     assert {("patients", 6, 0, 2, 0, 4), ("departments", 0, 0, 0, 0, 0)} < set(summary)
     assert summary == rows_of(first[SUMMARY])
+    assert rows_of(second[ENCOUNTERS.name], "updated_date") == [(date.max,), (date.max,)]
     assert rows_of(second[PROVIDERS.name]) == [(1, "a", "b", "MD", 1, None)]
 
 

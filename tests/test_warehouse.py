@@ -229,6 +229,11 @@ def test_a_repair_removes_the_drift_and_keeps_the_keys(later, refreshed, store):
     assert last_run(repaired).high_water_mark == REFRESHED
 
 
+def test_a_repair_takes_in_patients_without_an_edit_date(spark, source, loaded, store):
+    build_warehouse(source_of(spark, SMALL_HOSPITAL | {"patients": []}), store, LOADED)
+    assert contents(repair_drift(source, store, LOADED)) == contents(loaded)
+
+
 def test_the_audit_finds_each_kind_of_damage(loaded):
     specialties, fact = loaded["dim_specialty"], loaded["fact_encounters"]
     damaged = dict(loaded) | {

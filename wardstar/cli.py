@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.defaults import CALENDAR_END, CALENDAR_START
 from wardstar.models import queries as model_queries
 from wardstar.networks import queries as network_queries
 from wardstar.plans import full_load, reporting
@@ -58,6 +59,13 @@ _OPTIONS = {
     "--every": {"help": "keep running, with this time between batches, such as '5 minutes'"},
     "--defer": {"type": int, "default": 1, "help": "rewrite a table only after so many upserts"},
     "--by-month": {"action": "store_true", "help": "partition the fact by month, not by year"},
+    "--calendar": {
+        "type": date.fromisoformat,
+        "nargs": 2,
+        "default": (CALENDAR_START, CALENDAR_END),
+        "metavar": ("FIRST", "LAST"),
+        "help": "the days that the calendar dimension spans",
+    },
     "--csv": {"action": "store_true", "help": "write CSV files rather than Parquet"},
     "--name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--text": {"help": "a Spark SQL query; every table is a view under its own name"},
@@ -79,8 +87,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardstar", description="A hospital encounter warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job, required, optional in (
-        ("import", _import, "--delivery --output", ""),
-        ("load", _load, "--source --warehouse --run-date", "--by-month"),
+        ("import", _import, "--delivery --output", "--run-date"),
+        ("load", _load, "--source --warehouse --run-date", "--by-month --calendar"),
         ("refresh", _refresh, "--source --warehouse --run-date", "--changes --since --defer"),
         ("repair", _repair, "--source --warehouse --run-date", "--changes"),
         ("follow", _follow, "--landing --source --warehouse", "--every"),
@@ -102,7 +110,8 @@ def _parser() -> ArgumentParser:
 
 def _import(spark: SparkSession, options: Namespace) -> Snapshot:
     """Import a CSV delivery into typed source tables, quarantining bad lines."""
-    imported = csv_ingest(options.delivery, Store(spark, options.output))
+    store = Store(spark, options.output)
+    imported = csv_ingest(options.delivery, store, received_on=options.run_date)
     imported[SUMMARY].orderBy("table_name").show(truncate=False)
     return imported
 
@@ -113,6 +122,7 @@ def _load(spark: SparkSession, options: Namespace) -> Snapshot:
         _source(spark, options),
         Store(spark, options.warehouse),
         options.run_date,
+        calendar=tuple(options.calendar),
         partition_by=full_load.BY_MONTH if options.by_month else full_load.BY_YEAR,
     )
 

@@ -11,6 +11,7 @@ All other lines are loaded. The rejected ones go to the quarantine unchanged.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import partial
 from itertools import groupby
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.logic import all_present, is_true
 from wardstar.operators.rows import first_per_key, union_all
 from wardstar.schemas.source import SOURCE_TABLES
-from wardstar.schemas.table import Table, Tables, conform_schema
+from wardstar.schemas.table import Table, Tables
 from wardstar.session import run_together
 from wardstar.sources.csv_format import WELL_FORMED, as_delivered, parse_lines
 from wardstar.sources.delivery import read_delivery
@@ -36,16 +37,30 @@ _POSITION = ["file_name", "line_no"]
 _ALL_TABLES = tuple(SOURCE_TABLES.values())
 
 
-def csv_ingest(delivery_dir: str, store: Store, tables: Sequence[Table] = _ALL_TABLES) -> Snapshot:
+def csv_ingest(
+    delivery_dir: str,
+    store: Store,
+    tables: Sequence[Table] = _ALL_TABLES,
+    received_on: date | None = None,
+) -> Snapshot:
     """Import a folder of CSV files; see ``import_lines``."""
     with scratch_scope(store.spark):
-        return import_lines(read_delivery(store.spark, delivery_dir), store, tables)
+        return import_lines(read_delivery(store.spark, delivery_dir), store, tables, received_on)
 
 
-def import_lines(lines: DataFrame, store: Store, tables: Sequence[Table] = _ALL_TABLES) -> Snapshot:
+def import_lines(
+    lines: DataFrame,
+    store: Store,
+    tables: Sequence[Table] = _ALL_TABLES,
+    received_on: date | None = None,
+) -> Snapshot:
     """Publish the chosen tables, those they refer to, the quarantine and a summary, all at once.
 
     They replace the tables of an earlier import, so running it again adds no row twice.
+
+    Args:
+        received_on: The edit date to give patients and encounters, which a delivery lacks. With it,
+            the next refresh looks at all of them.
     """
     tables = _with_ancestors(tables)
     is_data = (F.col("line_no") != 1) & F.col("source_table").isin([t.name for t in tables])
@@ -56,7 +71,7 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[Table] = _ALL_
             partition_by=["source_table"],
         )
         candidates = _screen(data_lines, tables)
-        loaded = {table.name: _loaded(candidates[table.name], table) for table in tables}
+        loaded = {t.name: _loaded(candidates[t.name], t, received_on) for t in tables}
         rejected = (_rejected(data_lines, table, candidates[table.name]) for table in tables)
         draft.replace_all({QUARANTINE: union_all(rejected), **loaded})
         draft.replace(SUMMARY, _summary(data_lines, draft, tables))
@@ -114,8 +129,9 @@ def _check_parents(records: DataFrame, table: Table, candidates: Tables) -> Data
     return records
 
 
-def _loaded(candidates: DataFrame, table: Table) -> DataFrame:
-    return conform_schema(candidates.where("has_parents").drop(*_POSITION, "has_parents"), table)
+def _loaded(candidates: DataFrame, table: Table, received_on: date | None) -> DataFrame:
+    dated = candidates.withColumn("updated_date", F.lit(received_on).cast("date"))
+    return dated.where("has_parents").select(*table.columns)
 
 
 def _rejected(lines: DataFrame, table: Table, candidates: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def repair_late_claims(draft: Draft, source: Tables, run_date: date) -> DataFram
 
 
 def merge_dimensions(
-    draft: Draft, source: Tables, mark: date, run_date: date
+    draft: Draft, source: Tables, mark: date | None, run_date: date
 ) -> dict[str, DataFrame]:
     """Merge the source into the draft's dimensions; return the rows written to each by name."""
     merges = {
@@ -128,7 +128,7 @@ def upsert_fact(
     return written, facts.rejected_encounters(resolved)
 
 
-def extend_bridges(draft: Draft, source: Tables, mark: date) -> None:
+def extend_bridges(draft: Draft, source: Tables, mark: date | None) -> None:
     """Append to the draft's bridges the missing links of the facts loaded since the mark."""
 
     def extend(bridge: Bridge) -> None:

@@ -15,9 +15,6 @@ from wardstar.warehouse.fact_updates import correct_drift
 
 REPAIR_JOB = "repair_fact_encounters"
 
-# A high-water mark before any edit or load.
-_THE_BEGINNING = date(1900, 1, 1)
-
 
 def repair_drift(source: Tables, store: Store, run_date: date) -> Snapshot:
     """Compare the whole warehouse with the source, and write only what differs.
@@ -34,14 +31,14 @@ def repair_drift(source: Tables, store: Store, run_date: date) -> Snapshot:
     check_run_date(draft, run_date)
     record_run(draft, run_date, last_run(draft).high_water_mark)
     with scratch_scope(store.spark):
-        merge_dimensions(draft, source, _THE_BEGINNING, run_date)
+        merge_dimensions(draft, source, mark=None, run_date=run_date)
         corrections = correct_drift(draft, source, run_date)
         draft.upsert(FACT_ENCOUNTERS.name, corrections, FACT_ENCOUNTERS.key)
         draft.compact_all()
         run_together(
             store.spark,
             [
-                partial(extend_bridges, draft, source, _THE_BEGINNING),
+                partial(extend_bridges, draft, source, mark=None),
                 partial(require_valid, draft, REPAIR_JOB, run_date),
             ],
         )

@@ -6,7 +6,7 @@ from itertools import pairwise
 from wardstar.schemas.source import SOURCE_TABLES
 from wardstar.schemas.table import Field, Table
 from wardstar.sources.csv_format import as_delivered
-from wardstar.warehouse.sql import LOADED, OVERWRITTEN, WITH_REFRESHED, refresh
+from wardstar.warehouse.sql import LOADED, OVERWRITTEN, UPDATED_MEASURES, WITH_REFRESHED, refresh
 
 _REVENUE = "coalesce(sum(total_allowed_amount), 0)::DECIMAL(22, 2)"
 
@@ -41,48 +41,70 @@ SELECT *, row_count AS distinct_keys,
 FROM sizes
 """
 
-_ACTIONS = " UNION ALL ".join(
-    [f"SELECT '{name}', merge_action FROM ({rows})" for name, rows in OVERWRITTEN.items()]
-    + [
+_ALL_TYPES = """(
+        SELECT DISTINCT encounter_type AS name
+        FROM (FROM encounters UNION ALL FROM updated_encounters) WHERE name NOTNULL
+    )"""
+
+# What the refresh does with each row of the dimensions that keep no history.
+_OVERWRITTEN_ROWS = f"""
+    SELECT 'dim_encounter_type' AS table_name,
+           if(name IN (SELECT encounter_type_name FROM loaded_type), 'unchanged', 'inserted')
+    FROM {_ALL_TYPES}
+    UNION ALL SELECT 'dim_date', 'unchanged' FROM range(2557)""" + "".join(
+    f" UNION ALL SELECT '{name}', merge_action FROM ({rows})" for name, rows in OVERWRITTEN.items()
+)
+
+
+def _changes_between(old: str, new: str, overwritten_rows: str) -> str:
+    compared = "".join(
         f"""
+    UNION ALL
     SELECT '{name}', CASE WHEN was.{key} ISNULL THEN 'inserted'
                           WHEN was IS DISTINCT FROM fresh THEN 'updated' ELSE 'unchanged' END
-    FROM updated_{member} fresh LEFT JOIN loaded_{member} was ON was.{key} = fresh.{key}"""
+    FROM {new}{member} fresh LEFT JOIN {old}{member} was ON was.{key} = fresh.{key}"""
         for name, member, key in (
             ("dim_patient", "patient", "patient_key"),
             ("dim_provider", "provider", "provider_key"),
             ("fact_encounters", "fact", "encounter_key"),
         )
-    ]
-)
-
-WAREHOUSE_DAILY_REFRESH = f"""{WITH_REFRESHED},
-appended(table_name, is_new) AS (
-    SELECT 'dim_date', false FROM range(2557)
-    UNION ALL SELECT 'bridge_encounter_diagnoses', is_new FROM updated_diagnosis_links
-    UNION ALL SELECT 'bridge_encounter_procedures', is_new FROM updated_procedure_links
-    UNION ALL
-    SELECT 'dim_encounter_type', name NOT IN (SELECT encounter_type_name FROM loaded_type)
-    FROM (
-        SELECT encounter_type AS name FROM encounters
-        UNION SELECT encounter_type FROM updated_encounters
     )
-    WHERE name NOTNULL
-),
-actions(table_name, outcome) AS (
-    SELECT table_name, if(is_new, 'inserted', 'unchanged') FROM appended
-    UNION ALL {_ACTIONS}
-)
+    return f"""
 SELECT table_name, count() FILTER (outcome <> 'inserted') AS rows_before,
        count() FILTER (outcome = 'inserted') AS rows_inserted,
        count() FILTER (outcome = 'updated') AS rows_updated, count() AS rows_after,
-       if(table_name = 'fact_encounters', (SELECT {_REVENUE} FROM updated_fact), NULL)
+       if(table_name = 'fact_encounters', (SELECT {_REVENUE} FROM {new}fact), NULL)
            AS total_allowed_amount
-FROM actions
+FROM (
+    {overwritten_rows}{compared}
+    UNION ALL
+    SELECT 'bridge_encounter_diagnoses', if(is_new, 'inserted', 'unchanged')
+    FROM {new}diagnosis_links
+    UNION ALL
+    SELECT 'bridge_encounter_procedures', if(is_new, 'inserted', 'unchanged')
+    FROM {new}procedure_links
+) outcomes(table_name, outcome)
 GROUP BY 1
 """
 
 
+WAREHOUSE_DAILY_REFRESH = WITH_REFRESHED + _changes_between(
+    "loaded_", "updated_", _OVERWRITTEN_ROWS
+)
+
+_REPAIRED = refresh(
+    "updated_",
+    "mended_",
+    mark="-infinity",
+    late_claims=False,
+    measures=f"{UPDATED_MEASURES}, previous_discharge_date, days_since_last_discharge",
+)
+
+WAREHOUSE_DRIFT_REPAIR = f"{WITH_REFRESHED}, {_REPAIRED}" + _changes_between(
+    "updated_", "mended_", f"SELECT table_name, 'unchanged' FROM ({_OVERWRITTEN_ROWS})"
+)
+
+
 def successive_refreshes(runs: Sequence[tuple[str, str]]) -> str:
     """Describe the warehouse after each refresh, given each one's high-water mark and date."""
     prefixes = ["loaded_", *(f"run{number}_" for number in range(len(runs)))]

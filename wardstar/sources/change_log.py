@@ -54,8 +54,15 @@ def read_updated_source(spark: SparkSession, source_dir: str) -> Tables:
     return apply_changes(read_source(spark, source_dir), read_changes(spark, source_dir))
 
 
-def changed_since(rows: DataFrame, columns: Sequence[str], high_water_mark: date) -> DataFrame:
-    """Keep the rows in which any of the date or timestamp columns is on or after the mark."""
+def changed_since(
+    rows: DataFrame, columns: Sequence[str], high_water_mark: date | None
+) -> DataFrame:
+    """Keep the rows in which any of the date or timestamp columns is on or after the mark.
+
+    Without a mark all rows are kept, also the undated ones.
+    """
+    if high_water_mark is None:
+        return rows
     types = dict(rows.dtypes)
     mark = F.lit(high_water_mark)
     return rows.where(any_of(F.col(name) >= mark.cast(types[name]) for name in columns))

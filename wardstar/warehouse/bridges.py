@@ -36,10 +36,10 @@ class Bridge:
         keyed = assign_keys(materialize(links), [self.links.key], self.table.key)
         return keyed.select(*self.table.columns)
 
-    def new_rows(self, source: Tables, warehouse: Tables, high_water_mark: date) -> DataFrame:
+    def new_rows(self, source: Tables, warehouse: Tables, mark: date | None) -> DataFrame:
         """Return the links that the bridge lacks for the facts loaded since the mark."""
         stored = warehouse[self.table.name]
-        recent = changed_since(warehouse["fact_encounters"], ["load_date"], high_water_mark)
+        recent = changed_since(warehouse["fact_encounters"], ["load_date"], mark)
         # Later loads get higher keys, so this bound lets the scan skip the older bridge files.
         first_recent = recent.select(F.min("encounter_key")).scalar()
         links = narrowed(source[self.links.name], recent, "encounter_id")

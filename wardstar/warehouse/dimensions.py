@@ -128,7 +128,7 @@ def seed_encounter_types(stored: DataFrame) -> DataFrame:
 
 
 def scd1_patient(
-    stored: DataFrame, patients: DataFrame, high_water_mark: date, as_of: date
+    stored: DataFrame, patients: DataFrame, high_water_mark: date | None, as_of: date
 ) -> DataFrame:
     """Overwrite the demographics of patients edited since the mark, for use without history."""
     edited = _edited_patients(patients, high_water_mark, as_of)
@@ -142,7 +142,7 @@ def scd1_patient(
 
 
 def scd2_patient(
-    stored: DataFrame, patients: DataFrame, high_water_mark: date, as_of: date
+    stored: DataFrame, patients: DataFrame, high_water_mark: date | None, as_of: date
 ) -> DataFrame:
     """Open a version for each patient edited since the mark who is new or has changed."""
     edited = _edited_patients(patients, high_water_mark, as_of)
@@ -168,8 +168,8 @@ def _keyed(members: DataFrame, table: Table) -> DataFrame:
     return conform_schema(assign_keys(members, [table.natural_key], table.key), table)
 
 
-def _edited_patients(patients: DataFrame, high_water_mark: date, as_of: date) -> DataFrame:
-    edited = changed_since(patients, ["updated_date"], high_water_mark)
+def _edited_patients(patients: DataFrame, mark: date | None, as_of: date) -> DataFrame:
+    edited = changed_since(patients, ["updated_date"], mark)
     return with_age(edited.drop("updated_date"), as_of)
 
 
