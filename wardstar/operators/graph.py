@@ -83,7 +83,7 @@ def page_rank(
 
 
 def communities(
-    edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.02, seed: int = 0
+    edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01, seed: int = 0
 ) -> DataFrame:
     """Group the nodes of a weighted graph by modularity; give each ``node`` its ``community``.
 

@@ -79,36 +79,29 @@ def refresh_fact(draft: Draft, source: Tables, mark: date, run_date: date) -> Da
     return rejected
 
 
-def repair_late_claims(draft: Draft, source: Tables, run_date: date) -> DataFrame:
-    """Correct the billing totals of facts with claims dated after their load; return them."""
+def repair_late_claims(draft: Draft, source: Tables, run_date: date) -> None:
+    """Correct the billing totals of the facts that have claims dated after their load."""
     repaired = fact_updates.late_billing(draft[FACT_ENCOUNTERS.name], source["billing"], run_date)
-    return draft.upsert(FACT_ENCOUNTERS.name, repaired, FACT_ENCOUNTERS.key)
+    draft.upsert(FACT_ENCOUNTERS.name, repaired, FACT_ENCOUNTERS.key)
 
 
-def merge_dimensions(
-    draft: Draft, source: Tables, mark: date | None, run_date: date
-) -> dict[str, DataFrame]:
-    """Merge the source into the draft's dimensions; return the rows written to each by name."""
+def merge_dimensions(draft: Draft, source: Tables, mark: date | None, run_date: date) -> None:
+    """Merge the source into the dimensions that the draft has, side by side."""
     merges = {
         "dim_specialty": lambda dim: dimensions.scd1_specialty(dim, source["specialties"]),
         "dim_department": lambda dim: dimensions.scd1_department(dim, source["departments"]),
         "dim_encounter_type": lambda dim: dimensions.add_encounter_types(dim, source["encounters"]),
-        "dim_diagnosis": lambda dim: dimensions.code_upsert(
-            dim, source["diagnosis_codes"], DIM_DIAGNOSIS
-        ),
-        "dim_procedure": lambda dim: dimensions.code_upsert(
-            dim, source["procedure_codes"], DIM_PROCEDURE
-        ),
+        "dim_diagnosis": lambda dim: dimensions.code_upsert(dim, source, DIM_DIAGNOSIS),
+        "dim_procedure": lambda dim: dimensions.code_upsert(dim, source, DIM_PROCEDURE),
         "dim_patient": lambda dim: dimensions.scd2_patient(dim, source["patients"], mark, run_date),
         "dim_provider": lambda dim: dimensions.scd2_provider(dim, source, run_date),
     }
 
-    def merge(table: Table) -> DataFrame:
-        return draft.upsert(table.name, merges[table.name](draft[table.name]), table.key)
+    def merge(table: Table) -> None:
+        draft.upsert(table.name, merges[table.name](draft[table.name]), table.key)
 
     tables = [table for table in DIMENSIONS if table.name in merges and table.name in draft]
-    written = run_together(draft.spark, [partial(merge, table) for table in tables])
-    return {table.name: rows for table, rows in zip(tables, written, strict=True)}
+    run_together(draft.spark, [partial(merge, table) for table in tables])
 
 
 def upsert_fact(

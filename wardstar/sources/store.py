@@ -127,7 +127,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def edit(self) -> "Draft":
         """Start the version that follows this one."""
-        return Draft(self.store, self.version + 1, self.files, self.properties)
+        return Draft(self)
 
     def paths(self, name: str) -> list[str]:
         """List the folders that hold a table."""
@@ -166,8 +166,8 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, *args):
-        super().__init__(*args)
+    def __init__(self, base: Snapshot):
+        super().__init__(base.store, base.version + 1, base.files, base.properties)
         self._write_numbers = count(1)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

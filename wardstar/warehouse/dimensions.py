@@ -103,10 +103,13 @@ def scd1_department(stored: DataFrame, departments: DataFrame) -> DataFrame:
     return scd1_upsert(stored, departments, DIM_DEPARTMENT, tracked)
 
 
-def code_upsert(stored: DataFrame, codes: DataFrame, table: Table) -> DataFrame:
+def code_upsert(stored: DataFrame, source: Tables, table: Table) -> DataFrame:
     """Add new diagnoses or procedures. A known id takes the new description but keeps its code."""
-    description = table.columns[-1]
-    return scd1_upsert(stored, codes, table, [description])
+    codes, description = {
+        DIM_DIAGNOSIS: ("diagnosis_codes", "icd10_description"),
+        DIM_PROCEDURE: ("procedure_codes", "cpt_description"),
+    }[table]
+    return scd1_upsert(stored, source[codes], table, [description])
 
 
 def add_encounter_types(stored: DataFrame, encounters: DataFrame) -> DataFrame:

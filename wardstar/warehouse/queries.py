@@ -18,6 +18,7 @@ from wardstar.operators.rows import union_all
 from wardstar.operators.versions import CURRENT, END, START
 from wardstar.plans import full_load, refresh
 from wardstar.schemas import star
+from wardstar.schemas.source import ENCOUNTERS, PATIENTS
 from wardstar.schemas.table import Table
 from wardstar.sources import change_log
 from wardstar.sources.change_log import read_changes, read_updated_source
@@ -68,22 +69,28 @@ def fact_encounters(spark: SparkSession, source_dir: str, run_date: date = LOAD_
 
 def bridge_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct links between facts and diagnoses."""
-    return _load_bridge(spark, source_dir, bridges.DIAGNOSES)[star.BRIDGE_DIAGNOSES.name]
+    return _load_mart(spark, source_dir, [], [bridges.DIAGNOSES])[star.BRIDGE_DIAGNOSES.name]
 
 
 def bridge_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct links between facts and procedures."""
-    return _load_bridge(spark, source_dir, bridges.PROCEDURES)[star.BRIDGE_PROCEDURES.name]
+    return _load_mart(spark, source_dir, [], [bridges.PROCEDURES])[star.BRIDGE_PROCEDURES.name]
 
 
 def scd1_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     """The specialty dimension after its changes are written over it."""
-    return _merge_dimensions(spark, source_dir, [star.DIM_SPECIALTY])[0]
+    stored = _load_dimensions(spark, source_dir, [star.DIM_SPECIALTY])
+    specialties = read_updated_source(spark, source_dir)["specialties"]
+    rows = dimensions.scd1_specialty(stored["dim_specialty"], specialties)
+    return _merge(stored, star.DIM_SPECIALTY, rows)
 
 
 def scd1_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """The department dimension after its changes are written over it."""
-    return _merge_dimensions(spark, source_dir, [star.DIM_DEPARTMENT])[0]
+    stored = _load_dimensions(spark, source_dir, [star.DIM_DEPARTMENT])
+    departments = read_updated_source(spark, source_dir)["departments"]
+    rows = dimensions.scd1_department(stored["dim_department"], departments)
+    return _merge(stored, star.DIM_DEPARTMENT, rows)
 
 
 def code_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,10 +99,14 @@ def code_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         star.DIM_DIAGNOSIS: {"icd10_code": "code", "icd10_description": "description"},
         star.DIM_PROCEDURE: {"cpt_code": "code", "cpt_description": "description"},
     }
-    merged = _merge_dimensions(spark, source_dir, list(code_and_description))
+    stored = _load_dimensions(spark, source_dir, list(code_and_description))
+    updated = read_updated_source(spark, source_dir)
+
+    def merged(table: Table) -> DataFrame:
+        return _merge(stored, table, dimensions.code_upsert(stored[table.name], updated, table))
+
     return union_all(
-        _listed(rows, table, names)
-        for rows, (table, names) in zip(merged, code_and_description.items(), strict=True)
+        _listed(merged(table), table, names) for table, names in code_and_description.items()
     )
 
 
@@ -103,7 +114,7 @@ def seed_encounter_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The encounter type dimension after the standard types get their categories."""
     table = star.DIM_ENCOUNTER_TYPE
     stored = _load_dimensions(spark, source_dir, [table])
-    return _publish_merge(stored, table, dimensions.seed_encounter_types(stored[table.name]))
+    return _merge(stored, table, dimensions.seed_encounter_types(stored[table.name]))
 
 
 def scd1_patient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,17 +122,17 @@ def scd1_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = _load_dimensions(spark, source_dir, [star.DIM_PATIENT])
     patients = read_updated_source(spark, source_dir)["patients"]
     rows = dimensions.scd1_patient(stored["dim_patient"], patients, HIGH_WATER_MARK, REFRESH_DATE)
-    return _publish_merge(stored, star.DIM_PATIENT, rows).drop(START, END, CURRENT)
+    return _merge(stored, star.DIM_PATIENT, rows).drop(START, END, CURRENT)
 
 
 def scd2_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """The patient dimension after changed patients get a new version."""
-    return _merge_dimensions(spark, source_dir, [star.DIM_PATIENT])[0].drop(MERGE_ACTION)
+    return _add_versions(spark, source_dir, star.DIM_PATIENT)
 
 
 def scd2_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     """The provider dimension after providers who moved get a new version."""
-    return _merge_dimensions(spark, source_dir, [star.DIM_PROVIDER])[0].drop(MERGE_ACTION)
+    return _add_versions(spark, source_dir, star.DIM_PROVIDER)
 
 
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,14 +197,14 @@ def changed_since(
     patients = change_log.changed_since(source["patients"], ["updated_date"], high_water_mark)
     encounters = fact_updates.encounters_to_load(source["encounters"], high_water_mark)
 
-    def records(rows: DataFrame, table: str, *dates: str) -> DataFrame:
-        record_id = F.col(rows.columns[0]).alias("record_id")
-        return rows.select(F.lit(table).alias("table_name"), record_id, *dates)
+    def records(rows: DataFrame, table: Table, *dates: str) -> DataFrame:
+        record_id = F.col(table.key).alias("record_id")
+        return rows.select(F.lit(table.name).alias("table_name"), record_id, *dates)
 
     return union_all(
         [
-            records(patients, "patients", "updated_date"),
-            records(encounters, "encounters", "updated_date", "encounter_date"),
+            records(patients, PATIENTS, "updated_date"),
+            records(encounters, ENCOUNTERS, "updated_date", "encounter_date"),
         ]
     )
 
@@ -253,28 +264,22 @@ def _load_mart(
     return full_load.build_mart(source, Store.temporary(spark), LOAD_DATE, measures, with_bridges)
 
 
-def _load_bridge(spark: SparkSession, source_dir: str, bridge: bridges.Bridge) -> Snapshot:
-    return _load_mart(spark, source_dir, [], [bridge])
+def _merge(stored: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """Publish a merge's rows, and read the table back with what happened to each row."""
+    draft = stored.store.begin()
+    written = draft.upsert(table.name, rows, table.key)
+    return with_merge_action(draft.publish()[table.name], written, table.key)
 
 
-def _merge_dimensions(
-    spark: SparkSession, source_dir: str, tables: Sequence[Table]
-) -> list[DataFrame]:
-    draft = _load_dimensions(spark, source_dir, tables).edit()
+def _add_versions(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
+    draft = _load_dimensions(spark, source_dir, [table]).edit()
     updated = read_updated_source(spark, source_dir)
-    written = refresh.merge_dimensions(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
-    merged = draft.publish()
-    return [with_merge_action(merged[t.name], written[t.name], t.key) for t in tables]
-
-
-def _publish_merge(stored: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
-    draft = stored.edit()
-    written = draft.upsert(table.name, rows, table.key)
-    return with_merge_action(draft.publish()[table.name], written, table.key)
+    refresh.merge_dimensions(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
+    return draft.publish()[table.name]
 
 
 def _extend_bridge(spark: SparkSession, source_dir: str, bridge: bridges.Bridge) -> DataFrame:
-    before = _load_bridge(spark, source_dir, bridge)
+    before = _load_mart(spark, source_dir, [], [bridge])
     draft, updated = before.edit(), read_updated_source(spark, source_dir)
     refresh.merge_dimensions(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
     refresh.upsert_fact(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
