@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_hospital import write_awkward_hospital
 from tests.support import start_session
-from wardstar.operators import joins, running
+from wardstar.operators import joins, skew
 from wardstar.sources.store import Store
 
 
@@ -22,7 +22,7 @@ def store(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """A session in which nothing is small enough to broadcast, and 20 rows make a key hot."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(running, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

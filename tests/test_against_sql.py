@@ -11,7 +11,8 @@ PACKAGES = ("plans", "warehouse", "quality", "reports", "stays", "networks")
 # Queries that go another way when a key is hot or a table is too large to broadcast.
 SIZE_DEPENDENT = """
     previous_discharge returns_within overlapping_stays readmission_chains provider_scorecard
-    readmission_definition_gap provider_referral_rank refresh_drift
+    readmission_definition_gap provider_referral_rank refresh_drift oltp_top_pairs star_top_pairs
+    top_procedures_per_diagnosis
 """.split()
 
 

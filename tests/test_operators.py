@@ -13,7 +13,8 @@ from wardstar.operators import joins
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.ranking import rank_descending, stratified_sample, with_group_total
-from wardstar.operators.running import hot_keys, over_earlier_rows
+from wardstar.operators.running import over_earlier_rows
+from wardstar.operators.skew import hot_keys
 from wardstar.operators.temporal import asof_join
 
 

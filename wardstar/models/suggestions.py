@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
 from wardstar.functions.logic import all_present, is_true
+from wardstar.operators.skew import spread_hot_keys
+from wardstar.reports.coding import hot_encounters
 from wardstar.schemas.table import Tables
 
 _CLUE_TYPE = "struct<diagnosis_id: bigint, is_primary: boolean>"
@@ -30,6 +32,7 @@ def train_procedure_rules(source: Tables, before: date, k: int = 5) -> DataFrame
         .join(done.toDF("encounter_id", "procedures"), "encounter_id", "left")
         .withColumn("clue", _each_clue())
     )
+    examples = spread_hot_keys(examples, "encounter_id", hot_encounters(source), by="clue")
     # The null among the procedures counts the encounters that have the clue at all.
     procedures = F.array_append(F.coalesce("procedures", F.array()), F.lit(None))
     counts = examples.select("clue", F.explode(procedures).alias("procedure_id"))

@@ -7,6 +7,7 @@ or a table whose rows have just been counted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.skew import salted_join
 from wardstar.sources.scratch import materialize
 
 # The most rows of an id and a short text that are sent to every executor, some tens of megabytes.
@@ -15,8 +16,6 @@ BROADCAST_ROWS = 1_000_000
 # 2^28 bits. Ten million keys let through 4% of the other rows.
 _BITMAP_WORDS = 2**22
 
-_SALTS = 32
-
 
 def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose ``on`` is not among the keys.
@@ -53,9 +52,7 @@ def join_static(stream: DataFrame, static: DataFrame, on: str, row_id: str) -> D
     static = materialize(static)
     if static.count() <= BROADCAST_ROWS:
         return stream.join(F.broadcast(static), on)
-    repeated = static.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    salted = stream.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
-    return salted.join(repeated, [on, "_salt"]).drop("_salt")
+    return salted_join(stream, static, on, is_hot=F.lit(True), by=row_id)
 
 
 def _join_bitmap(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:

@@ -13,19 +13,14 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import is_among
 from wardstar.operators.rows import union_all
+from wardstar.operators.skew import hot_keys
 from wardstar.sources.scratch import materialize
 
 # An aggregate that can be applied again to its own results: F.sum, F.min or F.max.
 Combine = Callable[[str], Column]
 
-# A key with about this many rows is worth spreading over several tasks.
-HOT_KEY_ROWS = 5_000
-
-# A key that is not among this many most frequent ones holds less than 0.1% of the rows.
-_MOST_HOT_KEYS = 1_000
-
-# How often a key must turn up in the sample to be taken for hot.
-_SIGHTINGS = 25
+# One window of a hot key holds 2^10 rows.
+_BLOCK_BITS = 10
 
 
 def over_earlier_rows(
@@ -46,12 +41,17 @@ def over_earlier_rows(
         return over_slices(rows, totals, groups=[key], slices=[], order_by=order_by)
     is_hot = is_among(key, hot)
     ranges = rows.where(is_hot).repartitionByRange(key, *order_by, F.xxhash64(*rows.columns))
+    # Whole ranges are too few to be hashed evenly over the tasks, so each is cut into blocks.
+    cuts = {
+        "_range": F.spark_partition_id(),
+        "_block": F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS),
+    }
     # The ranges come from a random sample, so they are stored before they are read twice.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranges.sortWithinPartitions(key, *order_by).withColumns(cuts))
     return union_all(
         over_slices(part, totals, groups=[key], slices=slices, order_by=order_by)
-        for part, slices in ((rows.where(~is_hot), []), (sliced, ["_slice"]))
-    ).drop("_slice")
+        for part, slices in ((rows.where(~is_hot), []), (sliced, list(cuts)))
+    ).drop(*cuts)
 
 
 def over_slices(
@@ -86,11 +86,3 @@ def over_slices(
     )
     rows = rows.withColumns({name: combine(name).over(earlier) for name, combine in totals.items()})
     return rows.where("_own").drop("_own") if slices else rows
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Find the keys with very many rows from a sample. A miss costs time, never correctness."""
-    fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]

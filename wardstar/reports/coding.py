@@ -1,17 +1,20 @@
 """Which diagnoses and procedures are recorded together.
 
 An encounter's links are reduced to its distinct codes before diagnoses meet procedures. What one
-encounter holds or yields is therefore bounded by the code tables, however many links it has.
+encounter holds or yields is therefore bounded by the code tables, however many links it has, and
+the pairs of an encounter with very many are formed by many tasks.
 """
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.logic import all_present
+from wardstar.functions.logic import all_present, is_among
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.rows import union_all
+from wardstar.operators.skew import hot_keys, salted_join, spread_hot_keys
 from wardstar.schemas.table import Tables
 from wardstar.sources.scratch import materialize
 
@@ -29,26 +32,40 @@ def coded_links(source: Tables) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def code_sets(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Return the distinct non-null codes of each encounter that has both kinds, as two arrays.
+def diagnosis_procedure_pairs(
+    diagnoses: DataFrame, procedures: DataFrame, hot: Collection, with_any: bool = False
+) -> DataFrame:
+    """Return one row per encounter, distinct diagnosis and distinct procedure.
 
-    Each side has the encounter as its first column and a code as its second.
+    Each side has two columns, the encounter and a code. Null codes are ignored.
+
+    Args:
+        hot: The encounters whose pairs are formed by many tasks.
+        with_any: Whether each side also gets a null that stands for any code.
     """
+    (encounter, diagnosis), (_, procedure) = diagnoses.columns, procedures.columns
+
+    def code_sets(links: DataFrame, code: str) -> DataFrame:
+        codes = F.collect_set(code)
+        if with_any:
+            codes = F.array_append(codes, F.lit(None))
+        return links.where(all_present(code)).groupBy(encounter).agg(codes.alias(code))
+
+    both = code_sets(diagnoses, diagnosis).join(code_sets(procedures, procedure), encounter)
+    by_diagnosis = both.withColumn(diagnosis, F.explode(diagnosis))
+    spread = spread_hot_keys(by_diagnosis, encounter, hot, by=diagnosis)
+    return spread.withColumn(procedure, F.explode(procedure))
 
-    def per_encounter(links: DataFrame) -> DataFrame:
-        encounter, code = links.columns
-        coded = links.where(all_present(code))
-        return coded.groupBy(encounter).agg(F.collect_set(code).alias(code))
 
-    encounter = diagnoses.columns[0]
-    return per_encounter(diagnoses).join(per_encounter(procedures), encounter).drop(encounter)
+def source_code_pairs(source: Tables, with_any: bool = False) -> DataFrame:
+    """Return the distinct pairs of an ``icd10_code`` and a ``cpt_code`` in each encounter."""
+    return diagnosis_procedure_pairs(*coded_links(source), hot_encounters(source), with_any)
 
 
-def diagnosis_procedure_pairs(sets: DataFrame) -> DataFrame:
-    """Turn each encounter's code sets into one row per diagnosis and procedure."""
-    diagnosis, procedure = sets.columns
-    by_diagnosis = sets.withColumn(diagnosis, F.explode(diagnosis))
-    return by_diagnosis.withColumn(procedure, F.explode(procedure))
+def hot_encounters(source: Tables) -> list:
+    """Find the encounters with so many links that they may have most codes."""
+    links = source["encounter_diagnoses"].where(all_present("encounter_id"))
+    return hot_keys(links, "encounter_id")
 
 
 def oltp_top_pairs(source: Tables) -> DataFrame:
@@ -57,8 +74,9 @@ def oltp_top_pairs(source: Tables) -> DataFrame:
         links.groupBy(*links.columns).agg(F.count("*").alias(name))
         for links, name in zip(coded_links(source), ("diagnosed", "performed"), strict=True)
     )
+    is_hot = is_among("encounter_id", hot_encounters(source))
     return (
-        diagnoses.join(procedures, "encounter_id")
+        salted_join(diagnoses, procedures, "encounter_id", is_hot, by="icd10_code")
         .groupBy("icd10_code", "cpt_code")
         .agg(F.sum(F.col("diagnosed") * F.col("performed")).alias("encounter_count"))
         .orderBy(F.desc("encounter_count"), "icd10_code", "cpt_code")
@@ -81,8 +99,9 @@ def star_top_pairs(warehouse: Tables, k: int = 20) -> DataFrame:
         links = warehouse[bridge].join(merged, key)
         sides.append(links.select("encounter_key", F.col("lowest").alias(key)))
         labels.append(warehouse[dimension].select(key, *label))
+    hot = hot_keys(warehouse["bridge_encounter_diagnoses"], "encounter_key")
     return (
-        diagnosis_procedure_pairs(code_sets(*sides))
+        diagnosis_procedure_pairs(*sides, hot)
         .groupBy("diagnosis_key", "procedure_key")
         .agg(F.count("*").alias("encounter_count"))
         .join(labels[0], "diagnosis_key")
@@ -96,13 +115,11 @@ def star_top_pairs(warehouse: Tables, k: int = 20) -> DataFrame:
 def top_procedures_per_diagnosis(source: Tables, k: int = 3) -> DataFrame:
     """List each diagnosis code's ``k`` most common procedures, with confidence and lift.
 
-    A null is added to both code sets to stand for "any". One aggregation then counts the pairs,
-    the single codes and the encounters together.
+    With a null standing for any code, one aggregation counts the pairs, the single codes and the
+    encounters together.
     """
-    sets = code_sets(*coded_links(source))
-    with_any = sets.withColumns({name: F.array_append(name, F.lit(None)) for name in sets.columns})
     counts = (
-        diagnosis_procedure_pairs(with_any)
+        source_code_pairs(source, with_any=True)
         .groupBy("icd10_code", "cpt_code")
         .agg(F.count("*").alias("encounter_count"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_label, month_start
 from wardstar.functions.numbers import AMOUNT
-from wardstar.reports.coding import code_sets, coded_links, diagnosis_procedure_pairs
+from wardstar.reports.coding import source_code_pairs
 from wardstar.schemas.table import Tables
 
 # 2^14 registers take 8 KB and give a standard error below 1%.
@@ -70,7 +70,7 @@ def approx_frequent_pairs(source: Tables, one_in: int = 1000) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     candidates = (
-        diagnosis_procedure_pairs(code_sets(*coded_links(source)))
+        source_code_pairs(source)
         .select(merger, pair.alias("pair"))
         .groupBy("merger")
         .agg(
