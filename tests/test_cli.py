@@ -68,6 +68,24 @@ def test_a_refresh_takes_only_the_changes_before_its_day(spark, root, tmp_path):
     assert rows_of(fact.where("encounter_id = 3"), "total_allowed_amount") == [(1,)]
 
 
+def test_the_jobs_can_be_run_one_by_one(spark, root, tmp_path):
+    back_dated = {"billing_id": 8, "encounter_id": 3, "allowed_amount": "1.00"}
+    log = [back_dated | {"change_id": 1, "source_table": "billing", "updated_date": "2024-04-01"}]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(arrow_table(SOURCE_CHANGES, log), landing / "source_changes.parquet")
+    places = f"--source {tmp_path}/source --warehouse {tmp_path}/star"
+    run(f"import --delivery {root}/delivery --output {tmp_path}/source")
+    run(f"load {places} --run-date 2024-03-31 --calendar 2024-01-01 2024-12-31")
+    run(f"follow {places} --landing {landing}")
+    run(f"repair {places} --run-date 2024-04-07 --changes {landing}")
+    run(f"report --warehouse {tmp_path}/star --output {tmp_path}/reports")
+    star = Store(spark, f"{tmp_path}/star")
+    assert (star.versions(), star.read()["dim_date"].count()) == ([1, 2, 3], 366)
+    revenue = Store(spark, f"{tmp_path}/reports").read()["star_revenue"]
+    assert rows_of(revenue.where("encounter_month = 3"), "total_revenue") == [(1,)]
+
+
 def test_a_ready_made_query_can_be_run_by_name(spark, tmp_path):
     run(f"query --name oltp_revenue --source {data_dir('sf0.001')} --output {tmp_path}/revenue")
     assert spark.read.parquet(f"{tmp_path}/revenue").columns[-1] == "total_revenue"
