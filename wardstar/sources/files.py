@@ -41,6 +41,10 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Write a small UTF-8 file that appears whole or not at all."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Write a small file that appears whole or not at all.
 
         Raises:
@@ -49,7 +53,7 @@ class SharedPath:
         pending = SharedPath(self._spark, f"{self._path.getParent().toString()}/_{uuid4().hex}")
         stream = self._system.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)
