@@ -58,7 +58,7 @@ class _Vocabulary:
         self._is_gap = np.ones((256, 256), bool)
         self._is_gap[:, 0x80:0xC0] = False
         self._is_gap[*zip(*{pair for piece in scores for pair in pairwise(piece.encode())})] = False
-        self._words = WordCache(self._may_cut, partial(map, self._word_ids))
+        self._words = WordCache(self._may_cut, self._word_ids)
 
     def normalize(self, texts: pa.Array) -> list[str]:
         """Apply the model's normalization, which also marks spaces."""

@@ -5,9 +5,10 @@ row of a Parquet file, beside its place in the stream and its documents' ids and
 commits the files and retries their tasks, and a reader can find a document without decoding.
 """
 
+import codecs
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +28,17 @@ from wardstar.llm.word_cache import WordCache
 BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 
 _BLOCKS_PER_FILE = 32
-_WORDS_AT_ONCE = 2**12
+
+# Latin letters are never split by the byte-level pattern, so they can go straight to the merges.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# A byte-level vocabulary writes a visible byte as itself, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SIGNS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_ids: int = 2**21
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, block_ids: int = 2**22
 ) -> None:
     """Encode each ``text``, append ``end_id``, and write all ids in ascending order of ``doc_id``.
 
@@ -104,21 +111,29 @@ def _documents(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for row in (row for batch in slices for row in batch.to_pylist()):
         offsets = offsets_of(row["lengths"])
         starts = row["earlier"] + row["offset"] + offsets[:-1]
-        yield row["doc_ids"], starts, row["lengths"], binaries_of(decode_block(row["block"]), offsets)
+        ids = binaries_of(decode_block(row["block"]), offsets)
+        yield row["doc_ids"], starts, row["lengths"], ids
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCache:
+    """Load a tokenizer. A byte-level one is asked word by word, any other for whole texts."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def text_ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        for some in batched(words, _WORDS_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def word_ids(word: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(word):
+            return text_ids(word)
+        return [token.id for token in merge(codecs.charmap_decode(word.encode(), None, _SIGNS)[0])]
 
-    return WordCache(_ends_word if _splits_like_gpt2(tokenizer) else _ends_nothing, encode_words)
+    if _splits_like_gpt2(tokenizer):
+        return WordCache(_ends_word, word_ids)
+    return WordCache(_ends_nothing, text_ids)
 
 
 def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:
@@ -128,7 +143,7 @@ def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not (splitter.add_prefix_space or tokenizer.normalizer)
         and not any(token.rstrip or token.single_word for token in added)
-        and not any(sign in token.content for token in added for sign in " \n.,")
+        and all(re.fullmatch(r"<[^\s.,]*>", token.content) for token in added)
     )
 
 

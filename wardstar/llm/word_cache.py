@@ -1,7 +1,8 @@
 """Tokenize texts word by word, and each distinct word only once."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -29,15 +30,13 @@ class WordCache:
     Args:
         may_cut: Tells for the bytes of a text after which of them a new word begins. No token may
             span such a place or depend on what lies beyond it.
-        encode_words: Gives the ids of each word.
+        encode_word: Gives the ids of a word.
     """
 
     def __init__(
-        self,
-        may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
+        self, may_cut: Callable[[np.ndarray], np.ndarray], encode_word: Callable[[str], list[int]]
     ):
-        self._may_cut, self._encode_words = may_cut, encode_words
+        self._may_cut, self._encode_word = may_cut, encode_word
         self._known: dict[bytes, bytes] = {}
         self._room = _CACHE_BYTES
 
@@ -49,19 +48,16 @@ class WordCache:
         is_start[text_starts] = True
         word_starts = np.flatnonzero(is_start)
         words = pc.dictionary_encode(binaries_of(data, word_starts))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(self._ids(distinct), pa.large_binary())
+        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known.get
+        ids = pa.array([known(w) or self._encode_new(w) for w in distinct], pa.large_binary())
         packed, offsets = flat_bytes(ids.take(words.indices))
         text_offsets = offsets[np.searchsorted(word_starts, text_starts)]
         return packed.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
-    def _ids(self, words: Sequence[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_words([words[place].decode() for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = packed = np.array(ids, TOKEN_ID).tobytes()
-            if self._room > 0:
-                self._known[words[place]] = packed
-                self._room -= len(words[place]) + len(packed) + _ENTRY_BYTES
-        return found
+    def _encode_new(self, word: bytes) -> bytes:
+        ids = self._encode_word(word.decode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if self._room > 0:
+            self._known[word] = packed
+            self._room -= len(word) + len(packed) + _ENTRY_BYTES
+        return packed
