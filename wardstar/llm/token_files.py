@@ -90,7 +90,7 @@ def _tokenized(
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in slices:
         ids, offsets = _encoder(definition.value).encode(batch["text"])
-        ends = offsets[1:] + np.arange(1, len(offsets))
+        ends = offsets[1:-1] + np.arange(1, len(batch))
         documents = np.split(np.insert(ids, offsets[1:], end_id), ends)
         yield from zip(batch["doc_id"].to_pylist(), documents, strict=True)
 
