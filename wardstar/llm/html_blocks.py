@@ -55,6 +55,9 @@ _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class _Setting(NamedTuple):
     """What an open element and those around it say of its text.
@@ -122,6 +125,10 @@ class _Flattener(HTMLParser):
         if setting.linked:
             self._linked += len(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The inherited method fails on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
             density = min(self._linked / len(words), 1)
@@ -154,7 +161,7 @@ class _Flattener(HTMLParser):
 def text_blocks(html: str) -> list[Block]:
     """Return a page's visible blocks in order, with character references decoded."""
     parser = _Flattener()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     parser.close()
     parser.end_block()
     return parser.blocks
