@@ -13,6 +13,8 @@ DOCUMENT_KEY = "struct<id: bigint, variant: int>"
 # What stands for a null id in a document key, so that it sorts last.
 NO_ID = 2**63 - 1
 
+_FEWEST_SALTS = 128
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,9 +53,9 @@ def restore(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def salt_of(rows: DataFrame, row_id: Column | str) -> Column:
-    """Deal rows out by their id to as many salts as there are shuffle partitions."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(row_id), F.lit(salts))
+    """Deal rows out by their id to at least as many salts as there are shuffle partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(row_id), F.lit(max(partitions, _FEWEST_SALTS)))
 
 
 def with_group_stats(
