@@ -70,6 +70,9 @@ def cut_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()
     at the end of a text with that before it. Repeats within one document stay. A null id counts as
     the highest, rows that are equal in id and text are one document, and a null text stays null.
 
+    A passage is aligned with the first document that has its seeds. Where that one lacks the last
+    few words at an end, fewer than a seed, these stay even if a later document has them.
+
     Returns:
         Every row, with the ``passages`` found (source, first word, words and edits), and the number
         of ``removed_words``.
