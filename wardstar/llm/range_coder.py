@@ -21,9 +21,9 @@ MAX_ID = 2**21 - 1
 # The format's name, the number of ids, their checksum, and the bytes of the list of distinct ids.
 _HEADER, _MAGIC = struct.Struct("<4sQII"), b"WTB1"
 
-_STEPS = 512
+_STEPS, _REBUILD_STEPS = 512, 64
 _WEIGHT_BITS = 8
-_PAIR_SLOT_BITS = 18
+_PAIR_SLOT_BITS = 16
 
 # A guess is stored as its symbol followed by three bits of confidence.
 _CONFIDENCE_BITS, _SUREST = 3, 7
@@ -56,43 +56,43 @@ class _Mixture:
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return where each symbol's share of the total begins, and its width."""
-        width = self._weights[0] * self._frequencies.take(symbols)
+        index = symbols.astype(np.intp)
+        start = self._weights[0] * self._starts.take(index)
+        width = self._weights[0] * self._frequencies.take(index)
         for guess, weight in zip(self._guesses, self._weights[1:]):
+            start += weight * (guess < symbols)
             width += weight * (guess == symbols)
-        return self._below(symbols).astype(np.uint64), width.astype(np.uint64)
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """Invert ``interval``: take out the guesses' shares, and look up the rest in order 0."""
         (first, second), (base, first_weight, second_weight) = self._guesses, self._weights
-        into_first = points - self._below(first)
-        into_second = points - self._below(second) - first_weight * (first == second)
-        points = points - np.minimum(np.maximum(into_first, 0), first_weight)
-        points -= np.minimum(np.maximum(into_second, 0), second_weight)
-        return self._owners.take(points // base)
+        into_first = points - base * self._starts.take(first) - second_weight * (second < first)
+        into_second = points - base * self._starts.take(second) - first_weight * (first <= second)
+        for into, weight in ((into_first, first_weight), (into_second, second_weight)):
+            points -= np.minimum(into & ~(into >> 31), weight)
+        return self._owners.take((points / base).astype(np.intp))
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came, and predict the next ones."""
         hits = [guess == symbols for guess in self._guesses]
-        np.add.at(self._counts, symbols, 1)
-        np.add.at(self._outcomes.ravel(), (self._state * 2 + hits[1]) * 2 + hits[0], 1)
+        # Once the frequencies and weights have settled, a part of the steps keeps them current.
+        if self._steps < _REBUILD_STEPS or self._steps % 8 == 0:
+            np.add.at(self._counts, symbols, 1)
+            np.add.at(self._outcomes.ravel(), (self._state * 2 + hits[1]) * 2 + hits[0], 1)
+        newcomers = symbols << _CONFIDENCE_BITS
         for table, slot, entry, hit in zip(self._guess_tables, self._slots, self._entries, hits):
             confidence = entry & _SUREST
-            adjusted = entry + (hit & (confidence < _SUREST)) - ~hit
-            table.put(slot, np.where(hit | (confidence > 0), adjusted, symbols << _CONFIDENCE_BITS))
+            entry += (hit & (confidence < _SUREST)).view(np.int8) - (~hit).view(np.int8)
+            table[slot] = entry + (newcomers - entry) * (~hit & (confidence == 0))
         pair = (self._last.view(np.uint32) * 40_503 + symbols.view(np.uint32)) * 2_654_435_761
         self._slots = [slot.astype(np.intp) for slot in (symbols, pair >> 32 - _PAIR_SLOT_BITS)]
         self._last = symbols
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % 64 == 0:
+        if self._steps.bit_count() == 1 or self._steps % _REBUILD_STEPS == 0:
             self._rebuild()
         self._predict()
 
-    def _below(self, symbols: np.ndarray) -> np.ndarray:
-        start = self._weights[0] * self._starts.take(symbols)
-        for guess, weight in zip(self._guesses, self._weights[1:]):
-            start += weight * (guess < symbols)
-        return start
-
     def _predict(self) -> None:
         self._entries = [table.take(slot) for table, slot in zip(self._guess_tables, self._slots)]
         self._guesses = [entry >> _CONFIDENCE_BITS for entry in self._entries]

@@ -22,7 +22,7 @@ from wardstar.llm.arrays import lists_of
 from wardstar.llm.frames import numbered, restore, stored
 from wardstar.llm.lattice import Lattice, boundary_states
 from wardstar.llm.tasks import Columns, column_function, map_partitions
-from wardstar.llm.word_cache import WordCache
+from wardstar.llm.word_cache import WordCache, pack_ids
 
 # What stands for a space inside pieces.
 _SPACE = "▁"
@@ -58,7 +58,7 @@ class _Vocabulary:
         self._is_gap = np.ones((256, 256), bool)
         self._is_gap[:, 0x80:0xC0] = False
         self._is_gap[*zip(*{pair for piece in scores for pair in pairwise(piece.encode())})] = False
-        self._words = WordCache(self._may_cut, self._word_ids)
+        self._words = WordCache(self._may_cut, self._encode_words)
 
     def normalize(self, texts: pa.Array) -> list[str]:
         """Apply the model's normalization, which also marks spaces."""
@@ -99,6 +99,9 @@ class _Vocabulary:
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        return [pack_ids(self._word_ids(word)) for word in words.to_numpy(zero_copy_only=False)]
+
     def _word_ids(self, word: str) -> list[int]:
         ids = []
         for piece in self.lattice.segment(word):
@@ -137,7 +140,8 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 2**16) ->
         chunk_chars: The length of a chunk. It changes where the work is done, not the result.
     """
     model = _SharedModel(docs.sparkSession, model_path)
-    rows = docs.selectExpr("struct(* EXCEPT (text)) AS row", "text")
+    with_result = docs.withColumn("ids", F.lit(0))
+    rows = with_result.selectExpr("struct(* EXCEPT (text)) AS row", "text")
     is_giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     whole = model.apply(_Vocabulary.encode, _ENCODED, "text")
     ordinary = rows.where(~is_giant).select("row", whole.alias("encoded"))

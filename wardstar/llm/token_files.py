@@ -6,23 +6,26 @@ commits the files and retries their tasks, and a reader can find a document with
 """
 
 import codecs
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wardstar.llm.arrays import binaries_of, offsets_of
+from wardstar.llm.arrays import binaries_of, flat_bytes, offsets_of
 from wardstar.llm.frames import with_lookup
 from wardstar.llm.range_coder import decode_block, encode_block
 from wardstar.llm.tasks import Columns, map_partitions
-from wardstar.llm.word_cache import WordCache
+from wardstar.llm.word_cache import TOKEN_ID, WordCache, pack_ids
 
 # A shard is what one task wrote. ``offset`` counts the ids of that shard's earlier blocks.
 BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
@@ -30,7 +33,8 @@ BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>
 _BLOCKS_PER_FILE = 32
 
 # Latin letters are never split by the byte-level pattern, so they can go straight to the merges.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_FENCE, _WORDS_PER_CALL = 0xFF, 16
 
 # A byte-level vocabulary writes a visible byte as itself, and the others from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -118,22 +122,40 @@ def _documents(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCache:
     """Load a tokenizer. A byte-level one is asked word by word, any other for whole texts."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
 
-    def text_ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def encode_texts(texts: pa.Array) -> list[bytes]:
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return [pack_ids(encode(text).ids) for text in texts.to_pylist()]
 
-    def word_ids(word: str) -> list[int]:
-        if not _PLAIN_WORD.fullmatch(word):
-            return text_ids(word)
-        return [token.id for token in merge(codecs.charmap_decode(word.encode(), None, _SIGNS)[0])]
+    if not _splits_like_gpt2(tokenizer):
+        return WordCache(_ends_nothing, encode_texts)
+    merges = Tokenizer(tokenizer.model)
 
-    if _splits_like_gpt2(tokenizer):
-        return WordCache(_ends_word, word_ids)
-    return WordCache(_ends_nothing, text_ids)
+    def encode_words(words: pa.Array) -> np.ndarray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        packed = np.empty(len(words), object)
+        packed[is_plain] = _merge_words(merges, words.filter(is_plain))
+        packed[~is_plain] = np.array(encode_texts(words.filter(~is_plain)), object)
+        return packed
+
+    return WordCache(_ends_word, encode_words)
+
+
+def _merge_words(merges: Tokenizer, words: pa.Array) -> np.ndarray:
+    """Apply the merges to many words in one call, fenced off by a byte that no text holds."""
+    data, offsets = flat_bytes(words)
+    signs, _ = codecs.charmap_decode(np.insert(data, offsets[1:], _FENCE).tobytes(), None, _SIGNS)
+    cuts = [*(offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL], len(signs)]
+    encodings = merges.encode_batch_fast([signs[start:end] for start, end in pairwise(cuts)])
+    ids = np.frombuffer(b"".join(pack_ids(encoding.ids) for encoding in encodings), TOKEN_ID)
+    is_fence = ids == merges.token_to_id(_SIGNS[_FENCE])
+    ends = np.flatnonzero(is_fence) - np.arange(len(words))
+    return binaries_of(ids[~is_fence], np.append(0, ends)).to_numpy(zero_copy_only=False)
 
 
 def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:
@@ -144,6 +166,7 @@ def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:
         and not (splitter.add_prefix_space or tokenizer.normalizer)
         and not any(token.rstrip or token.single_word for token in added)
         and all(re.fullmatch(r"<[^\s.,]*>", token.content) for token in added)
+        and sum(_SIGNS[_FENCE] in token for token in tokenizer.get_vocab()) == 1
     )
 
 

@@ -2,7 +2,7 @@
 
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from wardstar.llm.arrays import binaries_of, flat_bytes
 TOKEN_ID = np.dtype("<u4")
 
 # The memory for remembered words, and what Python needs for one beyond its own bytes and ids.
-_CACHE_BYTES, _ENTRY_BYTES = 2**27, 130
+_CACHE_BYTES, _ENTRY_BYTES = 2**27, 110
 
 
 def tokenizer_file(name: str) -> str:
@@ -22,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Return ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordCache:
     """Encodes texts as the concatenation of their words' ids.
 
@@ -30,13 +35,15 @@ class WordCache:
     Args:
         may_cut: Tells for the bytes of a text after which of them a new word begins. No token may
             span such a place or depend on what lies beyond it.
-        encode_word: Gives the ids of a word.
+        encode_words: Gives the packed ids of each of many words.
     """
 
     def __init__(
-        self, may_cut: Callable[[np.ndarray], np.ndarray], encode_word: Callable[[str], list[int]]
+        self,
+        may_cut: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[pa.Array], Sequence[bytes]],
     ):
-        self._may_cut, self._encode_word = may_cut, encode_word
+        self._may_cut, self._encode_words = may_cut, encode_words
         self._known: dict[bytes, bytes] = {}
         self._room = _CACHE_BYTES
 
@@ -48,16 +55,16 @@ class WordCache:
         is_start[text_starts] = True
         word_starts = np.flatnonzero(is_start)
         words = pc.dictionary_encode(binaries_of(data, word_starts))
-        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        ids = pa.array([known(w) or self._encode_new(w) for w in distinct], pa.large_binary())
-        packed, offsets = flat_bytes(ids.take(words.indices))
+        packed, offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         text_offsets = offsets[np.searchsorted(word_starts, text_starts)]
         return packed.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
-    def _encode_new(self, word: bytes) -> bytes:
-        ids = self._encode_word(word.decode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        is_new = known.is_null()
+        fresh = self._encode_words(distinct.filter(is_new).cast(pa.large_string()))
         if self._room > 0:
-            self._known[word] = packed
-            self._room -= len(word) + len(packed) + _ENTRY_BYTES
-        return packed
+            self._known.update(zip(words[is_new.to_numpy(zero_copy_only=False)], fresh))
+            self._room -= 2 * sum(map(len, fresh)) + _ENTRY_BYTES * len(fresh)
+        return pc.replace_with_mask(known, is_new, pa.array(fresh, pa.large_binary()))
