@@ -52,6 +52,7 @@ _COLUMN_NAMES = set("content main".split())
 
 # A class such as "has-sidebar" or "tag-menu" describes the page, not the element.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -162,7 +163,9 @@ def text_blocks(html: str) -> list[Block]:
     """Return a page's visible blocks in order, with character references decoded."""
     parser = _Flattener()
     parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
-    parser.close()
+    # What is left is text that may end in a reference, or else a tag that was cut off.
+    if not _TAG_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
