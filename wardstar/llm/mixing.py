@@ -48,7 +48,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Add each row's ``size``, its ``source_size`` and ``target``, and the words ``taken`` from it.
+    """Replace ``text`` by its ``size``, ``source_size``, ``target`` and the words ``taken``.
 
     Targets follow the weights. What a source cannot supply is shared among the others by weight.
     Null is a source like any other, and repeated rows count as separate documents. The plan depends
@@ -57,7 +57,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Args:
         weights: A ``weight`` per ``source``. A source without a positive one gives nothing.
     """
-    return restore(_selections(docs, weights, mix), "size", "source_size", "target", "taken")
+    rows = _measured(docs, mix).withColumn("row", F.col("row").dropFields("text"))
+    return restore(_selections(rows, weights, mix), "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -69,7 +70,7 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Da
     spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD_PATTERN}[{WHITE_SPACE}]*"), 0)
     part = F.array_join(F.slice(spaced_words, F.col("skipped") + 1, F.col("extra")), "")
     copies = F.col("passes") + (F.col("extra") > 0).cast("int")
-    taken = _selections(docs, weights, mix).where("taken > 0")
+    taken = _selections(_measured(docs, mix), weights, mix).where("taken > 0")
     repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     text = F.when((F.col("copy") <= F.col("passes")) | is_whole, F.col("row.text"))
     return restore(repeated.withColumn("text", text.otherwise(part)), "text")
@@ -107,14 +108,17 @@ def sainte_lague(
     )
 
 
-def _selections(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Give each row its whole ``passes``, and the ``extra`` words taken after those ``skipped``."""
-    rows = set_aside(
+def _measured(docs: DataFrame, mix: Mix) -> DataFrame:
+    return set_aside(
         docs,
         origin=F.struct("source"),
         size=zero_if_null(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint"),
         ticket=F.xxhash64(F.lit(mix.seed), "doc_id", "text"),
     )
+
+
+def _selections(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Give each row its whole ``passes``, and the ``extra`` words taken after those ``skipped``."""
     counts = rows.groupBy("origin").agg(F.ceil(F.count("*") / mix.shard_rows).alias("shards"))
     rows = with_lookup(rows, counts, ["origin"], "ticket")
     rows = rows.withColumn("shard", F.pmod("ticket", "shards"))
