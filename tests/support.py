@@ -3,8 +3,11 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -73,10 +76,9 @@ def data_dir(name: str) -> str:
 def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run SQL in DuckDB on a folder of tables; return its columns, typed as in Spark, and rows."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
-        for name in ALL_TABLES:
-            path = f"{source_dir}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.execute(sql)
         types = [(column[0], str(column[1]).lower()) for column in result.description]
         return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types], result.fetchall()
@@ -97,9 +99,19 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(result.select(*columns or "*").collect())
 
 
-def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
+def plan_of(result: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def assert_matches_sql(
+    result: DataFrame, source_dir: str, sql: str, allow_empty: bool = False
+) -> None:
     """Check column names, types and rows against DuckDB. Only doubles may differ, by rounding."""
     types, expected = run_sql(source_dir, sql)
+    assert expected or allow_empty, "Two empty results prove nothing"
     assert result.dtypes == types
     found = rows_of(result)
     assert len(found) == len(expected)
