@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from wardstar.schemas.table import Field, Table, conform_schema
 from wardstar.session import run_together
-from wardstar.sources.scratch import materialize, scratch_scope, shared_folder
+from wardstar.sources.scratch import Iterations, materialize, scratch_scope, shared_folder
 from wardstar.sources.store import (
     full_refresh,
     insert_select,
@@ -70,6 +70,60 @@ def test_the_latest_upsert_wins_and_compaction_spares_other_partitions(spark, st
     assert len(set(draft.paths("t")) & set(loaded.paths("t"))) == 2
 
 
+def test_folders_are_named_to_outsiders_only_when_they_hold_just_the_rows(spark, store):
+    draft = store.begin()
+    draft.replace("t", values(spark, range(3), "loaded"))
+    draft.upsert("t", values(spark, [1], "new"), "id", removed=values(spark, [2], "loaded"))
+    with pytest.raises(ValueError, match="pending upserts"):
+        draft.paths("t")
+    draft.compact_all()
+    outside = spark.read.parquet(*draft.paths("t"))
+    assert rows_of(outside, "id", "value") == [(0, "loaded"), (1, "new")]
+
+
+def test_a_removed_key_can_be_appended_again(spark, store):
+    draft = store.begin()
+    draft.replace("t", values(spark, [0, 1], "loaded"))
+    draft.upsert("t", draft["t"].limit(0), "id", removed=draft["t"].where("id = 1"))
+    draft.append("t", values(spark, [1], "again"))
+    assert rows_of(draft["t"], "id", "value") == [(0, "loaded"), (1, "again")]
+
+
+def test_a_table_is_rewritten_only_once_its_upserts_are_a_fair_part_of_it(spark, store):
+    def rows(count):
+        return spark.range(count, numPartitions=1).withColumn("value", F.xxhash64("id"))
+
+    draft = store.begin()
+    draft.replace("t", rows(20_000))
+    for count, pending in ((0, 0), (10, 1), (5_000, 0)):
+        draft.upsert("t", rows(count), "id")
+        draft.compact_all(after_upserts=None)
+        assert draft.files["t"].pending_upserts == pending
+
+
+def test_appends_that_pile_up_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("wardstar.sources.store.MOST_PENDING_WRITES", 3)
+    for number in range(5):
+        table = insert_select(spark.range(number, number + 1), CHARGES, store)
+    assert rows_of(table, "id") == [(number,) for number in range(5)]
+    assert len(store.read().paths(CHARGES.name)) == 3
+
+
+def test_a_partitions_files_follow_its_size_and_not_the_tasks(spark, store):
+    draft = store.begin()
+    scattered = values(spark, range(300), "x").repartition(32, "id")
+    draft.replace("t", scattered, partition_by=["part"], cluster_by="id")
+    assert len(draft["t"].inputFiles()) == 3
+
+
+def test_an_iteration_frees_the_table_before_it(spark):
+    tables = Iterations(spark)
+    first = tables.materialize(spark.range(3))
+    old_file = Path(urlparse(first.inputFiles()[0]).path)
+    assert tables.materialize(first.where("id > 0")).count() == 2
+    assert not old_file.exists()
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     nothing = values(spark, [1], "x").where("id < 0")
     draft = store.begin()

@@ -32,6 +32,10 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """Return the bytes of all files at or under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -62,6 +66,7 @@ class SharedPath:
         """Rename in one step, never over something that exists."""
         if target.exists():
             raise FileExistsError(str(target))
+        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 

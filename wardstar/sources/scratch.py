@@ -5,7 +5,7 @@ read column by column, and its true size tells Spark whether it is small enough
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -62,3 +62,27 @@ def materialize(
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``work`` returns, and remove the working tables that it made on the way."""
+    folder = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return materialize(work(), folder=folder)
+
+
+class Iterations:
+    """The state of an iterative job, of which only the last few tables take up space."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark, self._keep = spark, keep
+        self._parent = scratch_path(spark, "iterations")
+        self._folders: list[TemporaryFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next table, and remove the oldest if there are now too many."""
+        self._folders.append(TemporaryFolder(self._spark, self._parent, "iteration"))
+        stored = materialize(rows, folder=str(self._folders[-1]))
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored

@@ -10,6 +10,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import count
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.operators.joins import without_keys
-from wardstar.operators.rows import no_rows
+from wardstar.operators.rows import no_rows, union_all
 from wardstar.schemas.table import Table, conform_schema
 from wardstar.session import run_together
 from wardstar.sources.files import SharedPath
@@ -35,6 +36,14 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# A table is rewritten at the latest after so many upserts or appends.
+MOST_PENDING_WRITES = 100
+
+# Rewriting pays once the upserts have this share of the bytes of the partitions that they touch.
+_WORTHWHILE_SHARE = 0.1
+
+_REMOVED = "_removed"
+
 
 @dataclasses.dataclass(frozen=True, eq=False)
 class TableFiles:
@@ -43,6 +52,7 @@ class TableFiles:
     Attributes:
         folders: One per write and partition.
         patches: Folders of upserted rows, which take the place of earlier rows with their ``key``.
+        cluster_by: The column by whose ranges a partition is cut into files.
     """
 
     schema: dict
@@ -50,12 +60,19 @@ class TableFiles:
     folders: Sequence[str]
     patches: Sequence[str] = ()
     key: str | None = None
+    cluster_by: str | None = None
 
     @property
     def pending_upserts(self) -> int:
         """The number of upserts that readers have to merge in."""
         return len({_write_of(folder) for folder in self.patches})
 
+    @property
+    def patched_folders(self) -> list[str]:
+        """The folders of the partitions that have patches."""
+        touched = {_partition_of(folder) for folder in self.patches}
+        return [folder for folder in self.folders if _partition_of(folder) in touched]
+
 
 @dataclasses.dataclass(frozen=True)
 class Store:
@@ -130,24 +147,32 @@ class Snapshot(Mapping[str, DataFrame]):
         return Draft(self)
 
     def paths(self, name: str) -> list[str]:
-        """List the folders that hold a table."""
-        files = self.files[name]
-        return [f"{self.store.root}/{name}/{folder}" for folder in (*files.folders, *files.patches)]
+        """List the folders from which any Parquet or CSV reader gets exactly a table's rows.
+
+        Raises:
+            ValueError: If upserts are pending, so that the folders hold outdated rows.
+        """
+        if self.files[name].patches:
+            raise ValueError(f"{name} has pending upserts; compact it before reading its files")
+        return [f"{self.store.root}/{name}/{folder}" for folder in self.files[name].folders]
 
     def only_appends_to(self, earlier: "Snapshot", name: str) -> bool:
         """Tell whether a table provably still has all rows of an earlier version unchanged."""
-        unpatched = not self.files[name].patches
-        return unpatched and set(earlier.paths(name)) <= set(self.paths(name))
+        old, new = earlier.files[name], self.files[name]
+        return not new.patches and {*old.folders, *old.patches} <= set(new.folders)
 
     def _read(self, name: str, files: TableFiles) -> DataFrame:
         schema = StructType.fromJson(files.schema)
         rows = self._scan(name, schema, files.folders)
         if files.patches:
-            newest = patches = self._scan(name, schema, files.patches)
+            flagged = StructType(list(schema)).add(_REMOVED, "boolean")
+            newest = patches = self._scan(name, flagged, files.patches)
             if files.pending_upserts > 1:
-                rank = F.rank().over(Window.partitionBy(files.key).orderBy(F.desc("write")))
-                newest = patches.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-            rows = without_keys(rows, patches, files.key).unionByName(newest)
+                same_key = Window.partitionBy(*files.partition_by, files.key)
+                rank = F.rank().over(same_key.orderBy(F.desc("write")))
+                newest = patches.withColumn("_rank", rank).where("_rank = 1")
+            rows = without_keys(rows, patches, files.key)
+            rows = union_all([rows, newest.where(F.isnull(_REMOVED))])
         return rows.select(*schema.names)
 
     def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -170,31 +195,40 @@ class Draft(Snapshot):
         super().__init__(base.store, base.version + 1, base.files, base.properties)
         self._write_numbers = count(1)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        cluster_by: str | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of a table."""
-        folders = self._write(name, rows, partition_by)
-        self.files[name] = TableFiles(rows.schema.jsonValue(), partition_by, folders)
+        folders = self._write(name, rows, partition_by, cluster_by)
+        schema = rows.schema.jsonValue()
+        self.files[name] = TableFiles(schema, partition_by, folders, cluster_by=cluster_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
         run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which is created if it is new, and return them as written."""
+        """Add rows with new keys to a table, creating it if need be, and return them as written."""
         if name not in self:
             self.replace(name, rows)
             return self[name]
-        files = self.files[name]
-        self._check_types(name, rows)
-        added = self._write(name, rows, files.partition_by)
-        self.files[name] = dataclasses.replace(files, folders=[*files.folders, *added])
-        return self._scan(name, rows.schema, added).select(*rows.columns)
+        # Among the folders, a pending removal would hide a new row that is given the same key.
+        return self._add(name, rows, "patches" if self.files[name].patches else "folders")
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: str, removed: DataFrame | None = None
+    ) -> DataFrame:
         """Let rows take the place of all stored rows with the same non-null key.
 
         Only the given rows are written. They must not move a stored row to another partition.
 
+        Args:
+            removed: Stored rows that go without a replacement.
+
         Returns:
             The rows as written, with any extra columns, which do not become part of the table.
         """
@@ -203,28 +237,43 @@ class Draft(Snapshot):
             return self[name]
         if self.files[name].key != key:
             self.compact(name)
-        files = self.files[name]
-        self._check_types(name, rows)
-        added = self._write(name, rows, files.partition_by)
-        self.files[name] = dataclasses.replace(files, patches=[*files.patches, *added], key=key)
-        return self._scan(name, rows.schema, added).select(*rows.columns)
+            self.files[name] = dataclasses.replace(self.files[name], key=key)
+        if removed is None:
+            return self._add(name, rows, "patches")
+        both = union_all([rows, removed.withColumn(_REMOVED, F.lit(True))])
+        return self._add(name, both, "patches").where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def compact(self, name: str) -> None:
-        """Fold upserted rows into the partitions they touch, so that reading needs no join."""
+        """Fold upserts into the partitions they touch, and merge appends that have piled up."""
         files = self.files[name]
-        touched = {_partition_of(folder) for folder in files.patches}
-        if not touched:
+        writes = sorted({_write_of(folder) for folder in files.folders})
+        piled_up = writes[1:] if len(writes) > MOST_PENDING_WRITES else []
+        stale = {*files.patched_folders, *(f for f in files.folders if _write_of(f) in piled_up)}
+        if not stale and not files.patches:
             return
-        stale = [folder for folder in files.folders if _partition_of(folder) in touched]
-        kept = [folder for folder in files.folders if _partition_of(folder) not in touched]
-        merged = self._read(name, dataclasses.replace(files, folders=stale))
-        fresh = self._write(name, merged, files.partition_by)
-        self.files[name] = TableFiles(files.schema, files.partition_by, [*kept, *fresh])
+        merged = self._read(name, dataclasses.replace(files, folders=sorted(stale)))
+        fresh = self._write(name, merged, files.partition_by, files.cluster_by)
+        kept = [folder for folder in files.folders if folder not in stale]
+        self.files[name] = dataclasses.replace(files, folders=[*kept, *fresh], patches=())
+
+    def compact_all(self, after_upserts: int | None = 1) -> None:
+        """Compact, side by side, the tables that are due.
+
+        Args:
+            after_upserts: The number of pending upserts that make a table due. With ``None`` it is
+                their size that does, so that rewriting costs a fixed multiple of the changes.
+        """
 
-    def compact_all(self, after_upserts: int = 1) -> None:
-        """Compact, side by side, the tables with at least so many pending upserts."""
-        due = [name for name in self if self.files[name].pending_upserts >= after_upserts]
-        run_together(self.spark, [partial(self.compact, name) for name in due])
+        def is_due(name: str) -> bool:
+            files = self.files[name]
+            if len({*map(_write_of, (*files.folders, *files.patches))}) > MOST_PENDING_WRITES:
+                return True
+            if after_upserts or not files.patches:
+                return files.pending_upserts >= (after_upserts or 1)
+            patched = self._size(name, files.patched_folders)
+            return self._size(name, files.patches) >= _WORTHWHILE_SHARE * patched
+
+        run_together(self.spark, [partial(self.compact, name) for name in filter(is_due, self)])
 
     def publish(self) -> Snapshot:
         """Show all tables and properties to readers in one step.
@@ -243,7 +292,29 @@ class Draft(Snapshot):
             if supplied.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"Rows for {name} need the column {field.simpleString()}")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def _size(self, name: str, folders: Sequence[str]) -> int:
+        base = f"{self.store.root}/{name}"
+        return sum(SharedPath(self.spark, f"{base}/{folder}").size() for folder in folders)
+
+    def _add(self, name: str, rows: DataFrame, kind: Literal["folders", "patches"]) -> DataFrame:
+        """Write rows beside a table's files. Without any rows, the table stays as it is."""
+        files = self.files[name]
+        self._check_types(name, rows)
+        added = self._write(name, rows, files.partition_by)
+        written = self._scan(name, rows.schema, added).select(*rows.columns)
+        if added and (files.partition_by or not written.isEmpty()):
+            self.files[name] = dataclasses.replace(files, **{kind: [*getattr(files, kind), *added]})
+        return written
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], cluster_by: str | None = None
+    ) -> list[str]:
+        # Either way a partition's number of files follows its size, not the number of tasks.
+        if cluster_by:
+            order = [*partition_by, cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif partition_by:
+            rows = rows.hint("rebalance", *partition_by)
         base = f"{self.store.root}/{name}"
         folder = f"write={self.version:010d}-{next(self._write_numbers):04d}-{uuid4().hex[:12]}"
         file_format = self.store.file_format
@@ -283,6 +354,7 @@ def insert_select(rows: DataFrame, table: Table, store: Store) -> DataFrame:
     """Append a batch to a declared table, and read the whole table back."""
     draft = store.begin()
     draft.append(table.name, conform_schema(rows, table))
+    draft.compact(table.name)
     return draft.publish()[table.name]
 
 
