@@ -14,7 +14,7 @@ from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.ranking import rank_descending, stratified_sample, with_group_total
 from wardstar.operators.running import over_earlier_rows
-from wardstar.operators.skew import hot_keys
+from wardstar.operators.skew import hot_keys, under_every_salt
 from wardstar.operators.temporal import asof_join
 
 
@@ -84,7 +84,7 @@ def test_asof_join_is_strict_and_matches_no_nulls(as_if_large, draw, forward):
 
 def test_ties_share_a_rank_at_any_magnitude(spark, draw):
     values = [-(10**12), -101, -100, -1, 0, 1, 1000, 1001, 10**12]
-    rows = [(n, n % 3 == 0, draw.choice(values)) for n in range(80)]
+    rows = [(n, [True, False, None][n % 3], draw.choice(values)) for n in range(80)]
     ranked = rank_descending(
         spark.createDataFrame(rows, "id int, team boolean, value bigint"), "team", "value", "rank"
     )
@@ -136,12 +136,17 @@ def test_a_basket_with_every_frequent_item_is_handled(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 100], ids=["too large to broadcast", "small"])
-def test_a_static_join_gives_the_same_matches_either_way(spark, monkeypatch, limit):
+def test_a_static_join_gives_the_same_matches_either_way(as_if_large, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
-    rows = spark.range(300).withColumn("key", F.least("id", F.lit(9)))
-    keys = spark.range(5, 20).select(F.col("id").alias("key"))
+    rows = as_if_large.range(300).withColumn("key", F.least("id", F.lit(9)))
+    keys = as_if_large.range(5, 20).select(F.col("id").alias("key"))
     matches = rows_of(rows.where("key >= 5"))
-    assert rows_of(joins.join_static(rows, keys, "key", "id"), "id", "key") == matches
+    assert rows_of(joins.join_static(rows, keys, "key", "id", rows), "id", "key") == matches
+
+
+def test_only_hot_keys_are_repeated_under_salts(spark):
+    repeated = under_every_salt(spark.range(100), F.col("id") == 7)
+    assert Counter(row.id for row in repeated.collect()) == dict.fromkeys(range(100), 1) | {7: 32}
 
 
 @pytest.mark.parametrize("key", ["id - 100", "xxhash64(id)", "concat('type ', id)"])

@@ -4,13 +4,18 @@ Every iteration ends in a written table, which keeps plans short and survives lo
 node's neighbours are ever gathered in one row, so a hub costs no more than its edges.
 """
 
+from collections.abc import Collection
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import is_among
 from wardstar.functions.numbers import zero_if_null
 from wardstar.operators.ranking import with_group_total
 from wardstar.operators.rows import measure, union_all
-from wardstar.sources.scratch import materialize
+from wardstar.operators.skew import SALT, hot_keys, salted_join, under_every_salt, with_salt
+from wardstar.sources.scratch import Iterations, materialize, materialize_result
 
 
 def follow_to_root(forest: DataFrame) -> DataFrame:
@@ -44,15 +49,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each phase hooks every node to its lowest neighbour and merges the resulting trees into their
     roots. Every two phases at least halve the nodes that still have edges.
     """
-    edges = materialize(_simple_edges(edges))
-    roots = _hook_to_lowest(edges)
-    components = roots.withColumnRenamed("root", "component")
-    while True:
-        edges = materialize(_simple_edges(_relabel(_relabel(edges, "src", roots), "dst", roots)))
-        if edges.isEmpty():
-            return materialize(components.select("node", "component"))
-        roots = _hook_to_lowest(edges)
-        components = _relabel(components, "component", roots)
+
+    def merge_trees() -> DataFrame:
+        phases = Iterations(edges.sparkSession)
+        left = phases.materialize(_simple_edges(edges))
+        roots = _hook_to_lowest(left)
+        components = roots.withColumnRenamed("root", "component")
+        while True:
+            merged = _relabel(_relabel(left, "src", roots), "dst", roots)
+            left = phases.materialize(_simple_edges(merged))
+            if left.isEmpty():
+                return components.select("node", "component")
+            roots = _hook_to_lowest(left)
+            components = _relabel(components, "component", roots)
+
+    return materialize_result(edges.sparkSession, merge_trees)
 
 
 def page_rank(
@@ -62,66 +73,77 @@ def page_rank(
 
     A score is what the node receives along edges plus a share that is equal for all: the random
     jump and whatever nodes without outgoing edges spread. As the scores sum to 1, that share
-    follows from the total received, so each iteration is one join and one aggregation.
+    follows from the total received, so each iteration is one join and one aggregation. The edges
+    are partitioned for that join once. Spark rebuilds a lost part of them from their stored table.
     """
     size = nodes.count()
     outgoing = with_group_total(edges, "src", "dst", "outgoing", "weight")
     passed_on = (damping * F.col("weight") / F.col("outgoing")).alias("passed_on")
     links = materialize(outgoing.select(F.col("src").alias("node"), "dst", passed_on))
+    hubs = hot_keys(links, "node")
+    is_hub, source = is_among("node", hubs), ["node", SALT] if hubs else ["node"]
+    links = with_salt(links, is_hub, by="dst").repartition(*source).sortWithinPartitions(*source)
     nothing = nodes.select("node", F.lit(0.0).alias("received"))
-    received, total = nothing, 0.0
+    received, total, tables = nothing, 0.0, Iterations(nodes.sparkSession)
 
     def score() -> Column:
         return F.col("received") + (1 - total) / max(size, 1)
 
-    for _ in range(iterations):
-        flow = links.join(received, "node").select("dst", F.col("passed_on") * score())
-        arriving = nothing.union(flow).groupBy("node").agg(F.sum("received").alias("received"))
-        received = materialize(arriving)
-        total = measure(received, zero_if_null(F.sum("received")))
+    links.persist()
+    try:
+        for _ in range(iterations):
+            senders = links.join(under_every_salt(received, is_hub), source)
+            flow = nothing.union(senders.select("dst", F.col("passed_on") * score()))
+            received = tables.materialize(flow.groupBy("node").sum("received").toDF(*flow.columns))
+            total = measure(received, zero_if_null(F.sum("received")))
+    finally:
+        links.unpersist()
     return received.select("node", score().alias("score"))
 
 
-def communities(
-    edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01, seed: int = 0
-) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
     """Group the nodes of a weighted graph by modularity; give each ``node`` its ``community``.
 
     This is the local moving of the Louvain method, done for all nodes at once. It stops when a
-    sweep raises modularity by less than ``min_gain``. Edge directions are ignored, and a community
-    is named after its lowest node.
+    sweep raises modularity by no more than ``min_gain``. Edge directions are ignored, and a
+    community is named after its lowest node.
     """
     reversed_edges = edges.select("dst", "src", "weight")
     links = materialize(edges.select("src", "dst", "weight").union(reversed_edges))
-    total_weight = measure(links, F.sum("weight"))
+    total_weight, hubs = measure(links, F.sum("weight")), hot_keys(links, "src")
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members = degrees.withColumn("community", F.col("node"))
-    best, best_modularity = members, -1.0
-    for sweep in range(max_sweeps if total_weight else 0):
+    best, best_modularity, sweeps = members, -1.0, Iterations(edges.sparkSession, keep=2)
+    for sweep in count() if total_weight else ():
         coin = F.xxhash64(F.lit(seed + sweep), "node") > 0
-        members = materialize(_best_moves(members, links, total_weight, coin))
+        members = sweeps.materialize(_best_moves(members, links, hubs, total_weight, coin))
         modularity = measure(members, F.sum("modularity"))
         gain = modularity - best_modularity
         if gain > 0:
             best, best_modularity = members, modularity
-        if gain < min_gain:
+        if gain <= max(min_gain, 0):
             break
         members = members.select("node", "degree", F.col("move_to").alias("community"))
     names = materialize(best.groupBy("community").agg(F.min("node").alias("name")))
     return best.join(names, "community").select("node", F.col("name").alias("community"))
 
 
-def _best_moves(members: DataFrame, links: DataFrame, total_weight: int, coin: Column) -> DataFrame:
-    """Find each node's best neighbouring community, and its part of the present modularity."""
+def _best_moves(
+    members: DataFrame, links: DataFrame, hubs: Collection, total_weight: int, coin: Column
+) -> DataFrame:
+    """Find each node's best neighbouring community, and its part of the present modularity.
+
+    A hub's options are weighed by many tasks, and only the best of each meet.
+    """
     sized = with_group_total(members, "community", "node", "volume", "degree")
     neighbours = sized.select(F.col("node").alias("dst"), "community", "volume")
-    offers = links.join(neighbours, "dst").withColumnRenamed("src", "node")
+    offers = salted_join(links, neighbours, "dst", hubs, by="src").withColumnRenamed("src", "node")
     options = (
         union_all([offers, sized.select("node", "community", "volume")])
         .groupBy("node", F.col("community").alias("option"), "volume")
         .agg(zero_if_null(F.sum("weight")).alias("weight"))
-        .join(members, "node")
     )
+    options = salted_join(options, members, "node", hubs, by="option")
     degree, volume = F.col("degree"), F.col("volume")
     is_own = F.col("option") == F.col("community")
     others = volume - F.when(is_own, degree).otherwise(0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.rows import union_all
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import Iterations, materialize
 
 
 def frequent_itemsets(baskets: DataFrame, at_least: int) -> DataFrame:
@@ -20,7 +20,7 @@ def frequent_itemsets(baskets: DataFrame, at_least: int) -> DataFrame:
     Args:
         baskets: One row per ``basket``, with its distinct ``items`` as an array.
     """
-    found = []
+    found, levels = [], Iterations(baskets.sparkSession)
     nothing = F.slice("items", 1, 0).alias("prefix")
     candidates = baskets.select("basket", nothing, F.explode("items").alias("item"))
     while True:
@@ -29,11 +29,11 @@ def frequent_itemsets(baskets: DataFrame, at_least: int) -> DataFrame:
         found.append(frequent)
         if frequent.isEmpty():
             break
-        candidates = _extend(candidates.join(frequent, ["prefix", "item"], "left_semi"))
+        candidates = _extend(candidates.join(frequent, ["prefix", "item"], "left_semi"), levels)
     return union_all(found).select(F.array_append("prefix", F.col("item")).alias("items"), "count")
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
+def _extend(occurrences: DataFrame, levels: Iterations) -> DataFrame:
     siblings = (
         occurrences.groupBy("basket", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -41,7 +41,7 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     )
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        materialize(siblings)
+        levels.materialize(siblings)
         .select("*", F.posexplode("items").alias("position", "last"))
         .select(
             "basket",

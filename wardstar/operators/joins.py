@@ -1,13 +1,12 @@
 """Joins that spare a large table its shuffle.
 
-These hold the library's only broadcast hints. What they broadcast is either a bitmap of fixed size,
-or a table whose rows have just been counted.
+What they broadcast is either a bitmap of fixed size, or a table whose rows have just been counted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.skew import salted_join
+from wardstar.operators.skew import hot_keys, salted_join
 from wardstar.sources.scratch import materialize
 
 # The most rows of an id and a short text that are sent to every executor, some tens of megabytes.
@@ -16,6 +15,9 @@ BROADCAST_ROWS = 1_000_000
 # 2^28 bits. Ten million keys let through 4% of the other rows.
 _BITMAP_WORDS = 2**22
 
+ID_RANGE = "id_range"
+_RANGE_BITS, _RANGES = 16, 1_024
+
 
 def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose ``on`` is not among the keys.
@@ -43,16 +45,30 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return _join_bitmap(rows, keys, on, "left_anti").unionByName(doubtful)
 
 
-def join_static(stream: DataFrame, static: DataFrame, on: str, row_id: str) -> DataFrame:
+def join_static(
+    stream: DataFrame, static: DataFrame, on: str, row_id: str, history: DataFrame
+) -> DataFrame:
     """Inner-join a stream to a narrow lookup table, which is computed once for all batches.
 
-    Spark does not split skewed joins in a stateful stream. So a table too large to broadcast is
-    repeated under several salts, and each key's rows are spread over them by ``row_id``.
+    Spark does not split skewed joins in a stateful stream. So where the table is too large to
+    broadcast, the keys that are hot in the stream's ``history`` are spread by ``row_id``.
     """
     static = materialize(static)
     if static.count() <= BROADCAST_ROWS:
         return stream.join(F.broadcast(static), on)
-    return salted_join(stream, static, on, is_hot=F.lit(True), by=row_id)
+    return salted_join(stream, static, on, hot_keys(history, on), by=row_id)
+
+
+def with_id_range(rows: DataFrame, on: str) -> DataFrame:
+    """Add the partition of each id. Runs of consecutive ids are dealt to the partitions in turn."""
+    run = F.shiftright(F.col(on), _RANGE_BITS)
+    return rows.withColumn(ID_RANGE, F.pmod(run, F.lit(_RANGES)).cast("int"))
+
+
+def in_ranges_of(stored: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Read, of a table that is partitioned by id range, only the partitions of the keys."""
+    ranges = with_id_range(keys, on).select(ID_RANGE).distinct().collect()
+    return stored.where(F.col(ID_RANGE).isin([row[ID_RANGE] for row in ranges])).drop(ID_RANGE)
 
 
 def _join_bitmap(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:

@@ -16,7 +16,10 @@ _MOST_HOT_KEYS = 1_000
 # How often a key must turn up in the sample to be taken for hot.
 _SIGHTINGS = 25
 
-_SALTS = 32
+# A hot key gets as many salts as there are shuffle partitions, within these bounds.
+_FEWEST_SALTS, _MOST_SALTS = 32, 1_024
+
+SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -35,9 +38,28 @@ def spread_hot_keys(rows: DataFrame, key: str, hot: Collection, by: str) -> Data
     return rows.where(~is_hot).unionByName(rows.where(is_hot).repartition(by))
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str, is_hot: Column, by: str) -> DataFrame:
-    """Inner-join, spreading a hot key's left rows by a column and repeating its right rows."""
-    salt = F.when(is_hot, F.pmod(F.hash(by), F.lit(_SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    repeated = right.withColumn("_salt", every_salt)
-    return left.withColumn("_salt", salt).join(repeated, [on, "_salt"]).drop("_salt")
+def with_salt(rows: DataFrame, is_hot: Column, by: str) -> DataFrame:
+    """Add a salt that deals out the rows of hot keys by another column, and is 0 for the rest."""
+    return rows.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(by), _salts(rows))).otherwise(0))
+
+
+def under_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Repeat the rows of hot keys under each salt that ``with_salt`` can give."""
+    last = F.when(is_hot, _salts(rows) - 1).otherwise(0)
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str, hot: Collection, by: str, how: str = "inner"
+) -> DataFrame:
+    """Join, spreading a hot key's left rows by a column and repeating its right rows."""
+    if not hot:
+        return left.join(right, on, how)
+    is_hot = is_among(on, hot)
+    spread = with_salt(left, is_hot, by)
+    return spread.join(under_every_salt(right, is_hot), [on, SALT], how).drop(SALT)
+
+
+def _salts(rows: DataFrame) -> Column:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.lit(min(max(partitions, _FEWEST_SALTS), _MOST_SALTS))

@@ -1,12 +1,14 @@
 """Tables that keep several dated versions of each member, and lookups in them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import is_among
 from wardstar.operators.rows import first_per_key, union_all
+from wardstar.operators.skew import SALT, salted_join, under_every_salt, with_salt
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -25,20 +27,24 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return versions.where(CURRENT)
 
 
-def lookup_key(rows: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
+def lookup_key(
+    rows: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str], hot: Collection = ()
+) -> DataFrame:
     """Add a dimension's ``columns`` by natural key; they are null where there is no member.
 
-    There is no broadcast hint. Spark broadcasts a dimension whose stored size allows it, and
-    otherwise shuffles and splits the partitions of hot members.
+    There is no broadcast hint. Spark broadcasts a dimension whose stored size allows it.
+
+    Args:
+        hot: The members, null among them, whose rows are spread over tasks by ``encounter_id``.
     """
-    return rows.join(dimension.select(on, *columns), on, "left")
+    return salted_join(rows, dimension.select(on, *columns), on, hot, "encounter_id", "left")
 
 
 def lookup_current(
-    rows: DataFrame, versions: DataFrame, on: str, columns: Sequence[str]
+    rows: DataFrame, versions: DataFrame, on: str, columns: Sequence[str], hot: Collection = ()
 ) -> DataFrame:
     """Add ``columns`` from each member's current version."""
-    return lookup_key(rows, current_versions(versions), on, columns)
+    return lookup_key(rows, current_versions(versions), on, columns, hot)
 
 
 def lookup_as_of(
@@ -49,6 +55,7 @@ def lookup_as_of(
     *,
     at: str,
     version_order: str = START,
+    hot: Collection = (),
 ) -> DataFrame:
     """Add ``columns`` from the version that was valid at each row's time ``at``.
 
@@ -61,11 +68,16 @@ def lookup_as_of(
             versions.select(on, *columns, F.col(START).alias("_from"), F.col(END).alias("_until")),
             first.select(on, *columns, F.col(START).alias("_until")),
         ]
-    ).withColumnRenamed(on, "_member")
+    )
     day, since, until = F.to_date(at), F.col("_from"), F.col("_until")
     valid = (since.isNull() | (since <= day)) & (until.isNull() | (day < until))
-    joined = rows.join(spans, (F.col(on) == F.col("_member")) & valid, "left")
-    return joined.drop("_member", "_from", "_until")
+    if hot:
+        rows = with_salt(rows, is_among(on, hot), "encounter_id")
+        spans = under_every_salt(spans, is_among(on, hot)).withColumnRenamed(SALT, "_copy")
+        valid &= F.col(SALT) == F.col("_copy")
+    is_member = F.col(on) == F.col("_member")
+    joined = rows.join(spans.withColumnRenamed(on, "_member"), is_member & valid, "left")
+    return joined.drop("_member", "_from", "_until", "_copy", SALT)
 
 
 def version_history(states: DataFrame, on: str, tracked: Sequence[str]) -> DataFrame:

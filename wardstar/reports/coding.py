@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.logic import all_present, is_among
+from wardstar.functions.logic import all_present
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.rows import union_all
 from wardstar.operators.skew import hot_keys, salted_join, spread_hot_keys
@@ -74,9 +74,8 @@ def oltp_top_pairs(source: Tables) -> DataFrame:
         links.groupBy(*links.columns).agg(F.count("*").alias(name))
         for links, name in zip(coded_links(source), ("diagnosed", "performed"), strict=True)
     )
-    is_hot = is_among("encounter_id", hot_encounters(source))
     return (
-        salted_join(diagnoses, procedures, "encounter_id", is_hot, by="icd10_code")
+        salted_join(diagnoses, procedures, "encounter_id", hot_encounters(source), by="icd10_code")
         .groupBy("icd10_code", "cpt_code")
         .agg(F.sum(F.col("diagnosed") * F.col("performed")).alias("encounter_count"))
         .orderBy(F.desc("encounter_count"), "icd10_code", "cpt_code")

@@ -6,6 +6,7 @@ provider and that provider's specialty are known.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from wardstar.functions.dates import date_key, midnight, month_name
 from wardstar.functions.logic import all_present
 from wardstar.functions.numbers import AMOUNT, checked_cast, zero_if_null
 from wardstar.operators.keys import assign_keys
+from wardstar.operators.skew import hot_keys
 from wardstar.operators.versions import CURRENT, lookup_as_of, lookup_current, lookup_key
 from wardstar.schemas.star import FACT_ENCOUNTERS
 from wardstar.schemas.table import Tables
+from wardstar.session import run_together
 from wardstar.stays.timeline import READMISSION_COLUMNS, previous_discharge
 
 BILLING_COLUMNS = ("total_claim_amount", "total_allowed_amount", "billing_count")
@@ -27,7 +30,11 @@ Measure = Callable[[DataFrame, Tables], DataFrame]
 
 
 def resolve_encounters(
-    encounters: DataFrame, dimensions: Tables, *, provider_at_start: bool = False
+    encounters: DataFrame,
+    dimensions: Tables,
+    *,
+    provider_at_start: bool = False,
+    spread_hot: bool = True,
 ) -> DataFrame:
     """Look up each encounter's patient, provider, specialty and department; unknown ones are null.
 
@@ -36,16 +43,22 @@ def resolve_encounters(
     Args:
         provider_at_start: Whether to take the provider version that was valid when the encounter
             started, rather than the current one.
+        spread_hot: Whether to sample the encounters for hot patients and providers, and spread
+            these over many tasks. Otherwise splitting them is left to adaptive execution.
     """
+    samples = [partial(hot_keys, encounters, key) for key in ("patient_id", "provider_id")]
+    hot = run_together(encounters.sparkSession, samples) if spread_hot else [(), ()]
     rows = encounters.drop("updated_date").withColumnRenamed(
         "encounter_type", "encounter_type_name"
     )
-    rows = lookup_current(rows, dimensions["dim_patient"], "patient_id", ["patient_key"])
+    rows = lookup_current(rows, dimensions["dim_patient"], "patient_id", ["patient_key"], hot[0])
     provider = (dimensions["dim_provider"], "provider_id", ["provider_key", "specialty_id"])
     if provider_at_start:
-        rows = lookup_as_of(rows, *provider, at="encounter_date", version_order="provider_key")
+        rows = lookup_as_of(
+            rows, *provider, at="encounter_date", version_order="provider_key", hot=hot[1]
+        )
     else:
-        rows = lookup_current(rows, *provider)
+        rows = lookup_current(rows, *provider, hot[1])
     specialty_columns = ["specialty_key", "specialty_name"]
     rows = lookup_key(rows, dimensions["dim_specialty"], "specialty_id", specialty_columns)
     return lookup_key(rows, dimensions["dim_department"], "department_id", ["department_key"])
@@ -64,7 +77,7 @@ def resolve_in_source(source: Tables) -> DataFrame:
         "dim_specialty": stand_in("specialties", "specialty"),
         "dim_department": stand_in("departments", "department"),
     }
-    return resolve_encounters(source["encounters"], dimensions)
+    return resolve_encounters(source["encounters"], dimensions, spread_hot=False)
 
 
 def becomes_fact() -> Column:
