@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, rows_of, run_sql, source_of
-from wardstar.models import claims, forecast, queries, stays, suggestions
+from wardstar.models import claims, forecast, linear, queries, stays, suggestions
 from wardstar.sources.extract import read_source
 
 STAYS = """
@@ -230,6 +230,13 @@ def test_forecast_learns_the_week_and_gives_idle_departments_nothing(spark):
     assert all(row.forecast == pytest.approx(row.actual_encounters, abs=0.1) for row in rows)
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MOST_ITERATIONS", 1)
+    examples = spark.range(90).selectExpr("string(id % 9) AS kind", "id % 9 < id % 7 AS outcome")
+    with pytest.warns(linear.NotConverged):
+        linear.fit_classifier(examples, "outcome", ["kind"], penalty=1.0)
+
+
 def test_training_on_nothing_is_refused(spark):
     with pytest.raises(ValueError, match="nothing to train on"):
         claims.train_claim_denial(claims.submission_features(source_of(spark, {})), date.max)

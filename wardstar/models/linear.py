@@ -5,6 +5,7 @@ like any other. The penalty pulls rarely seen categories toward the average. Exa
 features are merged into one weighted row, so the solver's many passes do not reread the data.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -19,7 +20,13 @@ from wardstar.models.training import training_set
 from wardstar.operators.rows import measure
 
 _HASHED_FEATURES = 2**14
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-4}
+_SOLVER = {"weightCol": "weight", "standardization": False, "tol": 1e-4}
+
+MOST_ITERATIONS = 200
+
+
+class NotConverged(RuntimeWarning):
+    """A fit was ended by its limit on iterations while it was still improving."""
 
 
 def category(*parts: Column | str) -> Column:
@@ -63,4 +70,9 @@ def _fit(
     examples = training_set(examples)
     size = measure(examples, F.sum("weight"))
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
-    return Pipeline(stages=[hasher, learner.setRegParam(penalty / size)]).fit(examples)
+    learner = learner.setRegParam(penalty / size).setMaxIter(MOST_ITERATIONS)
+    model = Pipeline(stages=[hasher, learner]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        message = f"{type(learner).__name__} had not converged after {MOST_ITERATIONS} iterations"
+        warnings.warn(message, NotConverged, stacklevel=3)
+    return model
