@@ -4,13 +4,16 @@ import re
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import data_dir, plan_of
 from wardstar.cli import QUERIES
 from wardstar.defaults import LOAD_DATE
+from wardstar.operators import keys
 from wardstar.plans.full_load import build_mart
 from wardstar.plans.reporting import STAR_REPORTS
 from wardstar.sources.extract import read_source
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Store
+from wardstar.warehouse.bridges import DIAGNOSES
 from wardstar.warehouse.facts import ALL_MEASURES
 
 # The queries whose final plan shows their main work.
@@ -23,23 +26,14 @@ SINGLE_PLANS = """
 """.split()
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def mart(spark):
     source = read_source(spark, data_dir("sf0.001"))
-    return build_mart(source, Store.temporary(spark), LOAD_DATE, ALL_MEASURES)
+    return build_mart(source, Store.temporary(spark), LOAD_DATE, ALL_MEASURES, [DIAGNOSES])
 
 
 @pytest.mark.parametrize("name", SINGLE_PLANS)
-def test_nothing_forces_a_broadcast_a_single_task_or_python(as_if_large, plan_of, name):
+def test_nothing_forces_a_broadcast_a_single_task_or_python(as_if_large, name):
     plan = plan_of(QUERIES[name](as_if_large, data_dir("sf0.001")))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
@@ -47,22 +41,34 @@ def test_nothing_forces_a_broadcast_a_single_task_or_python(as_if_large, plan_of
 @pytest.mark.parametrize(
     "name", ["star_monthly_encounters", "star_readmission_rate", "star_revenue"]
 )
-def test_fact_reports_need_no_join_and_read_only_their_columns(mart, plan_of, name):
+def test_fact_reports_need_no_join_and_read_only_their_columns(mart, name):
     plan = plan_of(STAR_REPORTS[name](mart))
     assert "Join" not in plan
     assert re.search("ReadSchema: struct<(.*)>", plan)[1].count(":") <= 5
 
 
-def test_a_filter_on_the_year_prunes_partitions(mart, plan_of):
+def test_a_filter_on_the_year_prunes_partitions(mart):
     plan = plan_of(mart["fact_encounters"].where("encounter_year = 2024"))
     assert re.search(r"PartitionFilters: .*encounter_year#\d+ = 2024", plan)
 
 
-def test_the_high_water_mark_reaches_the_scan(spark, plan_of):
+def test_the_high_water_mark_reaches_the_scan(spark):
     plan = plan_of(QUERIES["changed_since"](spark, data_dir("sf0.001")))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(updated_date", plan)) == 2
 
 
 @pytest.mark.parametrize("name", ["previous_discharge", "returns_within", "overlapping_stays"])
-def test_timelines_are_not_self_joins(spark, plan_of, name):
+def test_timelines_are_not_self_joins(spark, name):
     assert "Join" not in plan_of(QUERIES[name](spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("table", ["ids of all 64 bits", "a bridge"])
+def test_numbering_takes_one_shuffle(spark, mart, monkeypatch, table):
+    plans = []
+    monkeypatch.setattr(keys, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    if table == "a bridge":
+        plans.append(DIAGNOSES.all_rows(read_source(spark, data_dir("sf0.001")), mart))
+    else:
+        sparse = spark.range(40_000).selectExpr("xxhash64(id) AS id")
+        plans.append(keys.assign_keys(sparse, ["id"], "key"))
+    assert [len(re.findall(r"- Exchange", plan_of(rows))) for rows in plans] == [1, 0]

@@ -1,5 +1,6 @@
-"""Gapless surrogate keys without a global sort."""
+"""Gapless surrogate keys, without one task that numbers everything."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -7,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
-from wardstar.operators.running import over_slices
+from wardstar.sources.scratch import materialize
 
 # So few rows are numbered faster by one task than by cutting them up.
 _ONE_TASK_ROWS = 2**15
 
-# More rows are cut by the leading bits of their ids: into about 2^8 sections, each of these again
-# and again into at most 2^20 ranges, down to blocks of 2^14 ids. However 64-bit ids are spread, a
-# window then holds no more than one block of rows or 2^20 counts.
-_SECTION_BITS, _RANGE_BITS, _BLOCK_BITS = 8, 20, 14
+# The low bits of Spark's increasing ids count the rows of a task, and the high bits name the task.
+_ROW_BITS = 33
 
 
 def assign_keys(
@@ -24,41 +23,38 @@ def assign_keys(
     """Number rows ``after + 1``, ``after + 2`` and so on, in a new first column.
 
     The keys depend on nothing but the order, so a retried task, another partition count or a
-    repeated load gives the same ones.
+    repeated load gives the same ones. It takes one shuffle, however the values are spread.
 
     Args:
-        rows: A table that is cheap to scan, as its ids are read several times.
-        order_by: Columns that are unique together. The first is a non-null integer id that only a
-            few rows share.
+        rows: A table that is cheap to scan, as it is counted and sampled first.
+        order_by: Columns that are unique together.
         after: The highest key already in use.
     """
-    leading_id = F.col(order_by[0])
-    size, lowest, highest = rows.agg(F.count("*"), F.min(leading_id), F.max(leading_id)).first()
-    if size <= _ONE_TASK_ROWS:
-        in_order = rows.repartition(1).sortWithinPartitions(*order_by)
-        numbered = in_order.withColumn(key, F.monotonically_increasing_id())
-    else:
-        numbered = _count_lower_rows(rows, order_by, key, lowest, highest)
+    if rows.count() > _ONE_TASK_ROWS:
+        return number_ranges(rows.repartitionByRange(*order_by), order_by, key, after)
+    in_order = rows.repartition(1).sortWithinPartitions(*order_by)
+    numbered = in_order.withColumn(key, F.monotonically_increasing_id())
     return numbered.select((F.col(key) + after + 1).alias(key), *rows.columns)
 
 
+def number_ranges(
+    ranges: DataFrame, order_by: Sequence[str], key: str, after: Column | int = 0
+) -> DataFrame:
+    """Like ``assign_keys`` but without a shuffle, for rows already partitioned by range.
+
+    Each task counts its own rows as it stores them. The sizes of the ranges before it are added on
+    reading.
+    """
+    in_order = ranges.sortWithinPartitions(*order_by)
+    counted = materialize(in_order.withColumn(key, F.monotonically_increasing_id()))
+    task = F.shiftright(key, _ROW_BITS)
+    sizes = dict(counted.groupBy(task).count().collect())
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    start = F.from_json(F.lit(json.dumps([0, *accumulate(earlier)])), "array<bigint>")[task]
+    place = start + F.col(key).bitwiseAND(2**_ROW_BITS - 1)
+    return counted.select((place + after + 1).alias(key), *ranges.columns)
+
+
 def highest_key(stored: DataFrame, key: str) -> Column:
     """Return the highest stored key, or 0 for an empty table, as a scalar subquery."""
     return stored.select(zero_if_null(F.max(key))).scalar()
-
-
-def _count_lower_rows(
-    rows: DataFrame, order_by: Sequence[str], name: str, lowest: int, highest: int
-) -> DataFrame:
-    top = max(_BLOCK_BITS, (highest - lowest).bit_length() - _SECTION_BITS)
-    cuts = {
-        f"_ids_by_{bits}": F.shiftright(F.col(order_by[0]).cast("bigint"), bits)
-        for bits in (*range(top, _BLOCK_BITS, -_RANGE_BITS), _BLOCK_BITS)
-    }
-    section, *slices = cuts
-    ones = rows.withColumns(cuts | {name: F.lit(1)})
-    sizes = dict(ones.groupBy(section).count().collect())
-    sections = range(lowest >> top, highest >> top)
-    starts = F.lit(list(accumulate((sizes.get(number, 0) for number in sections), initial=0)))
-    counted = over_slices(ones, {name: F.sum}, groups=[section], slices=slices, order_by=order_by)
-    return counted.withColumn(name, starts[F.col(section) - sections.start] + zero_if_null(name))

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import narrowed
-from wardstar.operators.keys import assign_keys, highest_key
+from wardstar.operators.joins import matching, narrowed
+from wardstar.operators.keys import highest_key, number_ranges
 from wardstar.operators.rows import not_yet_in
 from wardstar.schemas.source import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
 from wardstar.schemas.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, DIM_DIAGNOSIS, DIM_PROCEDURE
@@ -32,36 +32,58 @@ class Bridge:
     def all_rows(self, source: Tables, warehouse: Tables) -> DataFrame:
         """Return each distinct link between a fact and a known code."""
         fact = warehouse["fact_encounters"]
-        links = self._distinct_links(source[self.links.name], fact, warehouse)
-        keyed = assign_keys(materialize(links), [self.links.key], self.table.key)
-        return keyed.select(*self.table.columns)
+        return self._keyed(self._known_links(source[self.links.name], fact, warehouse), after=0)
 
-    def new_rows(self, source: Tables, warehouse: Tables, mark: date | None) -> DataFrame:
+    def new_rows(self, source: Tables, warehouse: Tables, mark: date) -> DataFrame:
         """Return the links that the bridge lacks for the facts loaded since the mark."""
         stored = warehouse[self.table.name]
-        recent = changed_since(warehouse["fact_encounters"], ["load_date"], mark)
+        loaded = changed_since(warehouse["fact_encounters"], ["load_date"], mark)
+        recent = materialize(loaded.select("encounter_id", "encounter_key"))
         # Later loads get higher keys, so this bound lets the scan skip the older bridge files.
         first_recent = recent.select(F.min("encounter_key")).scalar()
         links = narrowed(source[self.links.name], recent, "encounter_id")
         missing = not_yet_in(
-            self._distinct_links(links, recent, warehouse),
+            self._known_links(links, recent, warehouse),
             stored.where(F.col("encounter_key") >= first_recent),
-            ["encounter_key", self.dimension.key, self.detail],
+            self._identity,
         )
-        after = highest_key(stored, self.table.key)
-        keyed = assign_keys(materialize(missing), [self.links.key], self.table.key, after)
-        return keyed.select(*self.table.columns)
+        return self._keyed(missing, highest_key(stored, self.table.key))
+
+    def corrections(
+        self, source: Tables, warehouse: Tables, encounters: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the links that the bridge lacks, and its rows that the source no longer has.
+
+        Args:
+            encounters: The ids of the encounters to compare; by default all.
+        """
+        tables = source[self.links.name], warehouse["fact_encounters"], warehouse[self.table.name]
+        after = highest_key(tables[-1], self.table.key)
+        if encounters is not None:
+            tables = (matching(rows, encounters, "encounter_id") for rows in tables)
+        links, fact, stored = tables
+        wanted = materialize(self._known_links(links, fact, warehouse))
+        missing = self._keyed(not_yet_in(wanted, stored, self._identity), after)
+        return missing, not_yet_in(stored, wanted, self._identity)
 
-    def _distinct_links(self, links: DataFrame, facts: DataFrame, warehouse: Tables) -> DataFrame:
+    @property
+    def _identity(self) -> list[str]:
+        return ["encounter_id", self.dimension.natural_key, self.detail]
+
+    def _known_links(self, links: DataFrame, facts: DataFrame, warehouse: Tables) -> DataFrame:
         code_id = self.dimension.natural_key
-        codes = warehouse[self.dimension.name].select(code_id, self.dimension.key)
         return (
-            links.groupBy("encounter_id", code_id, self.detail)
-            .agg(F.min(self.links.key).alias(self.links.key))
+            links.select(*self._identity)
             .join(facts.select("encounter_id", "encounter_key"), "encounter_id")
-            .join(codes, code_id)
+            .join(warehouse[self.dimension.name].select(code_id, self.dimension.key), code_id)
         )
 
+    def _keyed(self, links: DataFrame, after: Column | int) -> DataFrame:
+        """Drop repeated links and number the rest. One shuffle by range serves both."""
+        distinct = links.repartitionByRange(*self._identity).distinct()
+        keyed = number_ranges(distinct, self._identity, self.table.key, after)
+        return keyed.select(*self.table.columns)
+
 
 DIAGNOSES = Bridge(BRIDGE_DIAGNOSES, ENCOUNTER_DIAGNOSES, DIM_DIAGNOSIS, "diagnosis_sequence")
 PROCEDURES = Bridge(BRIDGE_PROCEDURES, ENCOUNTER_PROCEDURES, DIM_PROCEDURE, "procedure_date")
