@@ -8,14 +8,14 @@ change, new ones continue from the highest, and nothing is deleted.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.logic import same_values
 from wardstar.operators.joins import matching, narrowed
 from wardstar.operators.keys import assign_keys, highest_key
-from wardstar.operators.rows import not_yet_in, union_all
-from wardstar.operators.versions import CURRENT, END, current_versions, stamp_version
+from wardstar.operators.rows import union_all
+from wardstar.operators.versions import CURRENT, END, START, current_versions, stamp_version
 from wardstar.schemas.table import Table
 from wardstar.sources.scratch import materialize
 
@@ -64,20 +64,60 @@ def scd1_upsert(
 
 
 def scd2_merge(
-    stored: DataFrame, incoming: DataFrame, table: Table, tracked: Sequence[str], as_of: date
+    stored: DataFrame,
+    incoming: DataFrame,
+    table: Table,
+    tracked: Sequence[str],
+    as_of: date,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Merge with history: a change in a tracked column ends the current version on ``as_of``.
 
     Changed and new members get a version that starts that day. Other differences change nothing.
+
+    Args:
+        members: As for ``scd1_upsert``.
     """
-    on = table.natural_key
-    current = current_versions(stored)
-    changed = materialize(not_yet_in(incoming, current, [on, *tracked]))
-    closed = matching(current, changed, on).withColumns({END: F.lit(as_of), CURRENT: F.lit(False)})
-    opened = assign_keys(changed, [on], table.key, highest_key(stored, table.key))
+    on, key = table.natural_key, table.key
+    current = current_versions(stored if members is None else narrowed(stored, members, on))
+    changed = materialize(
+        incoming.alias("new")
+        .join(current.select(on, F.struct("*").alias("old")), on, "left")
+        .where(F.isnull("old") | ~same_values("new", "old", tracked))
+    )
+    outdated = changed.where(F.isnotnull("old")).select("old.*")
+    closed = outdated.withColumns({END: F.lit(as_of), CURRENT: F.lit(False)})
+    opened = assign_keys(changed.drop("old"), [on], key, highest_key(stored, key))
     return _labelled(stored.columns, updated=closed, inserted=stamp_version(opened, as_of))
 
 
+def scd2_replay(
+    stored: DataFrame, states: DataFrame, table: Table, tracked: Sequence[str]
+) -> DataFrame:
+    """Merge with history from dated states, as if each day's had been merged on that day.
+
+    A state dated before the member's current version takes effect when that version starts.
+
+    Args:
+        states: At most one row per member and ``effective_start_date``.
+    """
+    on, key = table.natural_key, table.key
+    current = matching(current_versions(stored), states, on)
+    timeline = union_all([current, states.withColumn("_day", F.col(START))])
+    in_order, values = Window.partitionBy(on).orderBy("_day"), F.struct(*tracked)
+    repeats = values.eqNullSafe(F.lag(values).over(in_order))
+    versions = materialize(
+        timeline.withColumns({START: F.max(START).over(in_order), "_repeats": repeats})
+        .where("NOT _repeats")
+        .withColumn(END, F.lead(START).over(in_order))
+        .withColumn(CURRENT, F.isnull(END))
+    )
+    closed = versions.where(F.isnotnull(key) & ~F.col(CURRENT))
+    unknown = versions.where(F.isnull(key)).drop(key)
+    opened = assign_keys(unknown, [on, "_day"], key, highest_key(stored, key))
+    return _labelled(stored.columns, updated=closed, inserted=opened)
+
+
 def with_merge_action(
     merged: DataFrame, written: DataFrame, key: str, otherwise: str = "unchanged"
 ) -> DataFrame:

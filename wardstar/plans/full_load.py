@@ -1,17 +1,15 @@
 """Load the whole star schema from the source tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardstar.defaults import CALENDAR_END, CALENDAR_START
-from wardstar.functions.dates import midnight
 from wardstar.plans.runs import record_run
-from wardstar.quality.error_log import error_log, review_findings, skipped_findings
-from wardstar.quality.load_rules import require_valid
+from wardstar.quality import load_rules
+from wardstar.quality.error_log import error_log, skipped_findings
 from wardstar.schemas.star import DIMENSIONS, FACT_DIMENSIONS
 from wardstar.schemas.table import Table, Tables
 from wardstar.session import run_together
@@ -48,14 +46,7 @@ def build_warehouse(
     with scratch_scope(store.spark):
         load_dimensions(draft, source, run_date, calendar=calendar)
         rejected = load_fact(draft, source, run_date, partition_by=partition_by)
-        run_together(
-            store.spark,
-            [
-                partial(load_bridges, draft, source),
-                partial(log_findings, draft, rejected, LOAD_JOB, run_date),
-                partial(require_valid, draft, LOAD_JOB, run_date),
-            ],
-        )
+        finish_load(draft, rejected, partial(load_bridges, draft, source), LOAD_JOB, run_date)
     return draft.publish()
 
 
@@ -115,7 +106,7 @@ def load_fact(
     resolved = materialize(facts.resolve_encounters(source["encounters"], draft))
     accepted = facts.accepted_encounters(resolved)
     fact = facts.fact_encounters(accepted, source, draft, run_date, measures)
-    draft.replace("fact_encounters", fact, partition_by)
+    draft.replace("fact_encounters", fact, partition_by, cluster_by="encounter_id")
     return facts.rejected_encounters(resolved)
 
 
@@ -130,6 +121,34 @@ def load_bridges(draft: Draft, source: Tables, bridges: Sequence[Bridge] = BRIDG
 
 def log_findings(draft: Draft, rejected: DataFrame, job: str, run_date: date) -> None:
     """Log the encounters that a run skipped, and warnings about the facts that it wrote."""
-    written = draft["fact_encounters"].where(F.col("last_updated") == midnight(run_date))
-    findings = skipped_findings(rejected).unionByName(review_findings(written))
+    written = load_rules.written_on(draft["fact_encounters"], run_date)
+    findings = skipped_findings(rejected).unionByName(load_rules.review_findings(written))
     error_log(findings, draft.store, job, run_date)
+
+
+def finish_load(
+    draft: Draft,
+    rejected: DataFrame,
+    write_bridges: Callable[[], None],
+    job: str,
+    run_date: date,
+    only_upserts: bool = False,
+) -> None:
+    """Once the fact is written: write the bridges, log the findings and validate, side by side.
+
+    Raises:
+        LoadWithheld: If a fact has no patient. Each such fact is logged as critical.
+    """
+    checked = load_rules.facts_to_validate(draft, run_date if only_upserts else None)
+    *_, verdict = run_together(
+        draft.spark,
+        [
+            write_bridges,
+            partial(log_findings, draft, rejected, job, run_date),
+            partial(load_rules.validate, draft, checked, job, run_date),
+        ],
+    )
+    if not verdict.passed:
+        error_log(load_rules.violation_findings(checked), draft.store, job, run_date)
+        message = f"{job} of {run_date} was not published: {verdict.violations}"
+        raise load_rules.LoadWithheld(message)

@@ -1,30 +1,36 @@
 """Bring a stored warehouse up to date with the source tables."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from wardstar.plans.full_load import log_findings
+from wardstar.plans.full_load import finish_load
 from wardstar.plans.runs import check_run_date, last_run, record_run
-from wardstar.quality.load_rules import require_valid
 from wardstar.schemas.star import DIM_DIAGNOSIS, DIM_PROCEDURE, DIMENSIONS, FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
 from wardstar.session import run_together
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.sources.scratch import scratch_scope
 from wardstar.sources.store import Draft, Snapshot, Store
 from wardstar.warehouse import dimensions, fact_updates, facts
 from wardstar.warehouse.bridges import BRIDGES, Bridge
 
 REFRESH_JOB = "refresh_fact_encounters"
 
+# Whether an edited patient gets a new version or is overwritten.
+PatientMode = Literal["history", "overwrite"]
+_PATIENT_MERGES = {"history": dimensions.scd2_patient, "overwrite": dimensions.scd1_patient}
+
 
 def daily_refresh(
     source: Tables,
     store: Store,
     run_date: date,
     high_water_mark: date | None = None,
-    compact_after: int = 1,
+    compact_after: int | None = None,
+    patients: PatientMode = "history",
 ) -> Snapshot:
     """Repair late claims, merge dimensions, upsert the fact, extend the bridges and publish.
 
@@ -35,48 +41,37 @@ def daily_refresh(
         source: The source tables as they are now.
         high_water_mark: The first day whose changes are taken; by default the stored mark.
         compact_after: The number of upserts after which a table's touched partitions are rewritten.
-            By default every run does so, and reports need no join. With more, a run writes only the
-            rows it changes, and readers merge them in.
+            Until then a run writes only the rows it changes, and readers merge them in. By default
+            partitions are rewritten once the changes have a tenth of their size.
 
     Raises:
         LoadWithheld: If a fact has no patient. Readers keep the earlier tables and mark.
     """
     draft = store.begin()
     mark = high_water_mark or last_run(draft).high_water_mark
+    check_run_date(draft, run_date)
     with scratch_scope(store.spark):
-        refresh_tables(draft, source, mark, run_date, compact_after)
+        rejected = refresh_fact(draft, source, mark, run_date, patients)
+        draft.compact_all(compact_after)
+        bridges = partial(extend_bridges, draft, source, mark)
+        finish_load(draft, rejected, bridges, REFRESH_JOB, run_date, only_upserts=True)
+    record_run(draft, run_date, high_water_mark=run_date, refreshed_from=mark)
     return draft.publish()
 
 
-def refresh_tables(
-    draft: Draft, source: Tables, mark: date, run_date: date, compact_after: int
-) -> None:
-    """Do all steps of a refresh except publishing."""
-    check_run_date(draft, run_date)
-    rejected = refresh_fact(draft, source, mark, run_date)
-    draft.compact_all(compact_after)
-    run_together(
-        draft.spark,
-        [
-            partial(extend_bridges, draft, source, mark),
-            partial(log_findings, draft, rejected, REFRESH_JOB, run_date),
-            partial(require_valid, draft, REFRESH_JOB, run_date),
-        ],
-    )
-    record_run(draft, run_date, high_water_mark=run_date, refreshed_from=mark)
+def refresh_fact(
+    draft: Draft, source: Tables, mark: date, run_date: date, patients: PatientMode = "history"
+) -> DataFrame:
+    """Do the steps that come before the bridges; return the encounters that were skipped."""
 
+    def resolve() -> DataFrame:
+        merge_dimensions(draft, source, mark, run_date, patients)
+        return resolve_since(draft, source, mark)
 
-def refresh_fact(draft: Draft, source: Tables, mark: date, run_date: date) -> DataFrame:
-    """Do the steps that come before the bridges; return the encounters that were skipped."""
-    run_together(
-        draft.spark,
-        [
-            partial(repair_late_claims, draft, source, run_date),
-            partial(merge_dimensions, draft, source, mark, run_date),
-        ],
-    )
-    _, rejected = upsert_fact(draft, source, mark, run_date)
-    return rejected
+    late_claims = partial(repair_late_claims, draft, source, run_date)
+    resolved, _ = run_together(draft.spark, [resolve, late_claims])
+    upsert_fact(draft, source, resolved, run_date)
+    return facts.rejected_encounters(resolved)
 
 
 def repair_late_claims(draft: Draft, source: Tables, run_date: date) -> None:
@@ -85,43 +80,54 @@ def repair_late_claims(draft: Draft, source: Tables, run_date: date) -> None:
     draft.upsert(FACT_ENCOUNTERS.name, repaired, FACT_ENCOUNTERS.key)
 
 
-def merge_dimensions(draft: Draft, source: Tables, mark: date | None, run_date: date) -> None:
-    """Merge the source into the dimensions that the draft has, side by side."""
+def merge_dimensions(
+    draft: Draft,
+    source: Tables,
+    mark: date | None,
+    run_date: date,
+    patients: PatientMode = "history",
+    tables: Collection[Table] = DIMENSIONS,
+) -> None:
+    """Merge the source into those of the chosen dimensions that the draft has, side by side."""
+    merge_patients = _PATIENT_MERGES[patients]
     merges = {
         "dim_specialty": lambda dim: dimensions.scd1_specialty(dim, source["specialties"]),
         "dim_department": lambda dim: dimensions.scd1_department(dim, source["departments"]),
         "dim_encounter_type": lambda dim: dimensions.add_encounter_types(dim, source["encounters"]),
         "dim_diagnosis": lambda dim: dimensions.code_upsert(dim, source, DIM_DIAGNOSIS),
         "dim_procedure": lambda dim: dimensions.code_upsert(dim, source, DIM_PROCEDURE),
-        "dim_patient": lambda dim: dimensions.scd2_patient(dim, source["patients"], mark, run_date),
+        "dim_patient": lambda dim: merge_patients(dim, source["patients"], mark, run_date),
         "dim_provider": lambda dim: dimensions.scd2_provider(dim, source, run_date),
     }
 
     def merge(table: Table) -> None:
         draft.upsert(table.name, merges[table.name](draft[table.name]), table.key)
 
-    tables = [table for table in DIMENSIONS if table.name in merges and table.name in draft]
+    tables = [table for table in tables if table.name in merges and table.name in draft]
     run_together(draft.spark, [partial(merge, table) for table in tables])
 
 
-def upsert_fact(
-    draft: Draft, source: Tables, mark: date, run_date: date
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert the encounters that started or were edited since the mark.
+def resolve_since(draft: Draft, source: Tables, mark: date) -> DataFrame:
+    """Resolve the encounters that started or were edited since the mark."""
+    changed = fact_updates.encounters_to_load(source["encounters"], mark)
+    return fact_updates.resolve_changed(changed, draft)
 
-    New facts get their patient's current version and the provider version of their own time.
 
-    Returns:
-        The fact rows as written, and the encounters that were skipped.
-    """
-    changed = fact_updates.encounters_to_load(source["encounters"], mark)
-    resolved = materialize(facts.resolve_encounters(changed, draft, provider_at_start=True))
-    rows = fact_updates.fact_upsert(draft, facts.accepted_encounters(resolved), source, run_date)
-    written = draft.upsert(FACT_ENCOUNTERS.name, rows, FACT_ENCOUNTERS.key)
-    return written, facts.rejected_encounters(resolved)
+def upsert_fact(
+    draft: Draft,
+    source: Tables,
+    resolved: DataFrame,
+    run_date: date,
+    compared: Collection[str] = fact_updates.UPDATABLE_COLUMNS,
+    removed: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert the resolved encounters that are new or differ; return the fact rows as written."""
+    accepted = facts.accepted_encounters(resolved)
+    rows = fact_updates.fact_upsert(draft, accepted, source, run_date, compared)
+    return draft.upsert(FACT_ENCOUNTERS.name, rows, FACT_ENCOUNTERS.key, removed)
 
 
-def extend_bridges(draft: Draft, source: Tables, mark: date | None) -> None:
+def extend_bridges(draft: Draft, source: Tables, mark: date) -> None:
     """Append to the draft's bridges the missing links of the facts loaded since the mark."""
 
     def extend(bridge: Bridge) -> None:
@@ -129,3 +135,14 @@ def extend_bridges(draft: Draft, source: Tables, mark: date | None) -> None:
 
     bridges = [bridge for bridge in BRIDGES if bridge.table.name in draft]
     run_together(draft.spark, [partial(extend, bridge) for bridge in bridges])
+
+
+def correct_bridges(draft: Draft, source: Tables, encounters: DataFrame | None = None) -> None:
+    """Give the facts of some encounters, by default all, exactly the links that the source has."""
+
+    def correct(bridge: Bridge) -> None:
+        missing, stale = bridge.corrections(source, draft, encounters)
+        draft.upsert(bridge.table.name, missing, bridge.table.key, removed=stale)
+
+    bridges = [bridge for bridge in BRIDGES if bridge.table.name in draft]
+    run_together(draft.spark, [partial(correct, bridge) for bridge in bridges])

@@ -3,26 +3,28 @@
 from datetime import date
 from functools import partial
 
-from wardstar.plans.refresh import extend_bridges, merge_dimensions
+from wardstar.plans.full_load import finish_load
+from wardstar.plans.refresh import PatientMode, correct_bridges, merge_dimensions
 from wardstar.plans.runs import check_run_date, last_run, record_run
-from wardstar.quality.load_rules import require_valid
 from wardstar.schemas.star import FACT_ENCOUNTERS
 from wardstar.schemas.table import Tables
-from wardstar.session import run_together
-from wardstar.sources.scratch import scratch_scope
+from wardstar.sources.scratch import materialize, scratch_scope
 from wardstar.sources.store import Snapshot, Store
+from wardstar.warehouse import facts
 from wardstar.warehouse.fact_updates import correct_drift
 
 REPAIR_JOB = "repair_fact_encounters"
 
 
-def repair_drift(source: Tables, store: Store, run_date: date) -> Snapshot:
-    """Compare the whole warehouse with the source, and write only what differs.
+def repair_drift(
+    source: Tables, store: Store, run_date: date, patients: PatientMode = "history"
+) -> Snapshot:
+    """Compare the whole warehouse with the source, write what differs, and log the findings.
 
-    A refresh goes by edit dates. It misses back-dated claims, links added to older visits, visits
-    whose patient arrived after them, and stays that became readmissions through another stay's
-    edit. This job reads as much as a full load and is meant to run weekly. It deletes nothing and
-    leaves the high-water mark alone.
+    A refresh goes by edit dates. It misses back-dated claims, links of older visits that were added
+    or edited, visits whose patient arrived after them, and stays that became readmissions through
+    another stay's edit. This job reads as much as a full load and is meant to run weekly. It
+    removes nothing but links that the source no longer has, and leaves the high-water mark alone.
 
     Raises:
         LoadWithheld: If a fact has no patient. Readers keep the earlier tables.
@@ -31,15 +33,13 @@ def repair_drift(source: Tables, store: Store, run_date: date) -> Snapshot:
     check_run_date(draft, run_date)
     record_run(draft, run_date, last_run(draft).high_water_mark)
     with scratch_scope(store.spark):
-        merge_dimensions(draft, source, mark=None, run_date=run_date)
-        corrections = correct_drift(draft, source, run_date)
+        merge_dimensions(draft, source, None, run_date, patients)
+        encounters = source["encounters"]
+        resolved = materialize(facts.resolve_encounters(encounters, draft, provider_at_start=True))
+        corrections = correct_drift(draft, facts.accepted_encounters(resolved), source, run_date)
         draft.upsert(FACT_ENCOUNTERS.name, corrections, FACT_ENCOUNTERS.key)
         draft.compact_all()
-        run_together(
-            store.spark,
-            [
-                partial(extend_bridges, draft, source, mark=None),
-                partial(require_valid, draft, REPAIR_JOB, run_date),
-            ],
-        )
+        bridges = partial(correct_bridges, draft, source)
+        finish_load(draft, facts.rejected_encounters(resolved), bridges, REPAIR_JOB, run_date)
+        draft.compact_all()
     return draft.publish()

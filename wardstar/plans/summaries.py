@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import same_values
 from wardstar.functions.numbers import TOTAL, money_total
+from wardstar.operators.keys import highest_key
 from wardstar.operators.rows import union_all
 from wardstar.plans.runs import last_run
 from wardstar.schemas.star import FACT_ENCOUNTERS, STAR_TABLES
@@ -51,7 +52,7 @@ def load_summary(source: Tables, warehouse: Tables) -> DataFrame:
 
 
 def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Count each table's rows before and after, and those inserted and updated in between.
+    """Count each table's rows before and after, and those inserted, updated and removed.
 
     A row is updated if any column but ``last_updated`` differs. Where all earlier files are still
     in use and none is patched, no row can differ, and the comparison is spared.
@@ -65,11 +66,13 @@ def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
             content = [name for name in table.columns[1:] if name != "last_updated"]
             pairs = new.alias("new").join(old.alias("old"), table.key)
             updated = _row_count(pairs.where(~same_values("new", "old", content)))
+        inserted = _row_count(new.where(F.col(table.key) > highest_key(old, table.key)))
         return new.agg(F.count("*").alias("rows_after"), _revenue(table)).select(
             _name(table),
             _row_count(old).alias("rows_before"),
-            (F.col("rows_after") - _row_count(old)).alias("rows_inserted"),
+            inserted.alias("rows_inserted"),
             updated.alias("rows_updated"),
+            (_row_count(old) + inserted - F.col("rows_after")).alias("rows_removed"),
             "*",
         )
 

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import midnight
-from wardstar.functions.logic import any_of, is_true
+from wardstar.functions.logic import any_of, is_true, names_where_true
+from wardstar.operators.joins import narrowed
 from wardstar.operators.rows import not_yet_in
-from wardstar.schemas.table import Tables
+from wardstar.quality.error_log import CRITICAL, WARNING, as_findings, error_log
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft, Store
 
-WARNING, ERROR, CRITICAL = "WARNING", "ERROR", "CRITICAL"
-
 # Breaking a critical rule withholds the load. Warnings never block or remove rows.
 LOAD_RULES = {
     "missing_patient": CRITICAL,
@@ -24,6 +23,9 @@ LOAD_RULES = {
 
 ALERTS = "load_alerts"
 
+# The property that names the last version in which every fact was known to have its patient.
+_VALID_VERSION = "valid_version"
+
 
 class LoadWithheld(RuntimeError):
     """A load broke a critical rule, and the earlier warehouse stays live."""
@@ -57,49 +59,101 @@ def review_queue(fact: DataFrame) -> DataFrame:
     return fact.where(any_of(flags.values())).select("encounter_id", *evidence).withColumns(flags)
 
 
-def count_violations(warehouse: Tables) -> DataFrame:
-    """Count the facts that break each load rule, in one pass over the fact."""
-    known = warehouse["dim_patient"].select("patient_key", F.lit(True).alias("known_patient"))
-    breaks = review_flags() | {"missing_patient": F.isnull("known_patient")}
+def review_findings(fact: DataFrame) -> DataFrame:
+    """Give each fact one warning for every review flag that it raises."""
+    return _findings(fact, review_flags())
+
+
+def written_on(fact: DataFrame, run_date: date) -> DataFrame:
+    """Keep the facts that the runs of a day inserted or updated."""
+    return fact.where(F.col("last_updated") == midnight(run_date))
+
+
+def facts_to_validate(draft: Draft, changed_on: date | None = None) -> DataFrame:
+    """Return the draft's facts, with ``known_patient`` where the dimension has theirs.
+
+    Args:
+        changed_on: The date of a run that only upserts. If it started from a validated version,
+            just the facts that it wrote are returned.
+    """
+    fact, patients = draft["fact_encounters"], draft["dim_patient"]
+    if changed_on and draft.properties.get(_VALID_VERSION) == str(draft.version - 1):
+        fact = written_on(fact, changed_on)
+        patients = narrowed(patients, fact, "patient_key")
+    known = patients.select("patient_key", F.lit(True).alias("known_patient"))
+    return fact.join(known, "patient_key", "left")
+
+
+def count_violations(facts: DataFrame) -> DataFrame:
+    """Count the facts that break each load rule, in one pass."""
     counts = [
         F.struct(
             F.lit(rule).alias("rule_name"),
-            F.lit(severity).alias("severity"),
-            F.count_if(breaks[rule]).alias("violations"),
+            F.lit(LOAD_RULES[rule]).alias("severity"),
+            F.count_if(breaks).alias("violations"),
         )
-        for rule, severity in LOAD_RULES.items()
+        for rule, breaks in _rule_flags().items()
     ]
-    facts = warehouse["fact_encounters"].join(known, "patient_key", "left")
     return facts.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def violation_findings(facts: DataFrame) -> DataFrame:
+    """Give each fact one finding for every load rule that it breaks, with the rule's severity."""
+    return _findings(facts, _rule_flags())
+
+
 def alert_store(warehouse: Store) -> Store:
     """Return where a warehouse's alerts are kept. It is apart, so they outlive a withheld load."""
     return Store(warehouse.spark, f"{warehouse.root}/logs/alerts")
 
 
-def validate(draft: Draft, job: str, run_date: date) -> Verdict:
+def validate(draft: Draft, facts: DataFrame, job: str, run_date: date) -> Verdict:
     """Count the violations of each load rule, and record an alert for every broken one."""
-    counts = materialize(count_violations(draft))
+    counts = materialize(count_violations(facts))
     alerts = counts.where(F.col("violations") > 0).select(
         F.lit(job).alias("etl_job_name"), midnight(run_date).alias("alert_timestamp"), "*"
     )
     log = alert_store(draft.store).begin()
     log.append(ALERTS, not_yet_in(alerts, log[ALERTS], alerts.columns) if ALERTS in log else alerts)
+    log.compact_all()
     log.publish()
-    return Verdict({row.rule_name: row.violations for row in counts.collect()})
-
-
-def require_valid(draft: Draft, job: str, run_date: date) -> None:
-    """Validate a draft warehouse, and raise ``LoadWithheld`` if it must not be published."""
-    verdict = validate(draft, job, run_date)
-    if not verdict.passed:
-        raise LoadWithheld(f"{job} of {run_date} was not published: {verdict.violations}")
+    verdict = Verdict({row.rule_name: row.violations for row in counts.collect()})
+    if verdict.passed:
+        draft.properties[_VALID_VERSION] = str(draft.version)
+    return verdict
 
 
 def validate_and_publish(draft: Draft, job: str, run_date: date) -> Verdict:
-    """Publish a draft warehouse unless one of its facts breaks a critical rule."""
-    verdict = validate(draft, job, run_date)
+    """Log each fact that breaks a rule, and publish the draft unless the rule is critical."""
+    facts = facts_to_validate(draft)
+    verdict = validate(draft, facts, job, run_date)
+    error_log(violation_findings(facts), draft.store, job, run_date)
     if verdict.passed:
         draft.publish()
     return verdict
+
+
+def _rule_flags() -> dict[str, Column]:
+    flags = review_flags() | {"missing_patient": F.isnull("known_patient")}
+    return {rule: flags[rule] for rule in LOAD_RULES}
+
+
+def _findings(facts: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    rule = F.col("rule_name")
+    message = (
+        F.when(
+            rule == "negative_amount",
+            F.concat(F.lit("Allowed amounts sum to "), "total_allowed_amount"),
+        )
+        .when(
+            rule == "discharge_before_admission",
+            F.concat(F.lit("Admitted "), "encounter_date", F.lit(", left "), "discharge_date"),
+        )
+        .when(rule == "missing_billing", "No claim was found")
+        .when(rule == "missing_patient", "The patient is unknown")
+    )
+    is_critical = rule.isin([name for name, level in LOAD_RULES.items() if level == CRITICAL])
+    severity = F.when(is_critical, CRITICAL).otherwise(WARNING)
+    flagged = facts.where(any_of(flags.values()))
+    raised = flagged.withColumn("rule_name", F.explode(names_where_true(flags)))
+    return as_findings(raised, "fact_encounters", F.col("encounter_id"), rule, message, severity)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.defaults import HIGH_WATER_MARK, LOAD_DATE, REFRESH_DATE
 from wardstar.plans import full_load, refresh
+from wardstar.plans.trial_load import try_loads
 from wardstar.quality import constraints, load_rules, plausibility, reconciliation
-from wardstar.quality.error_log import error_log, review_findings, skipped_findings
+from wardstar.quality.error_log import error_log, skipped_findings
 from wardstar.schemas.source import SOURCE_TABLES
-from wardstar.schemas.star import FACT_DIMENSIONS
 from wardstar.sources.change_log import read_updated_source
 from wardstar.sources.extract import read_source
-from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Store, publish_table
 from wardstar.warehouse import facts
 
@@ -68,37 +67,15 @@ def etl_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The error log after one fact load: its skipped encounters and its warnings."""
     source = read_source(spark, source_dir)
     skipped = skipped_findings(facts.rejected_encounters(facts.resolve_in_source(source)))
-    warnings = review_findings(facts.source_facts(source, facts.billing_rollup))
+    warnings = load_rules.review_findings(facts.source_facts(source, facts.billing_rollup))
     findings = skipped.unionByName(warnings)
-    return error_log(findings, Store.temporary(spark), full_load.LOAD_JOB, LOAD_DATE)
+    log = error_log(findings, Store.temporary(spark), full_load.LOAD_JOB, LOAD_DATE)
+    return log.drop("location")
 
 
 def validate_and_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the load rules make of a screened fact load, and then of one with every encounter.
-
-    ``live_rows`` is the size of the fact that readers see after each attempt.
-    """
-    source, store = read_source(spark, source_dir), Store.temporary(spark)
-    dimensions = store.begin()
-    full_load.load_dimensions(dimensions, source, LOAD_DATE, FACT_DIMENSIONS)
-    resolved = materialize(facts.resolve_encounters(source["encounters"], dimensions.publish()))
-    candidates = {"screened": facts.accepted_encounters(resolved), "unscreened": resolved}
-    outcomes = []
-    for candidate, encounters in candidates.items():
-        draft = store.begin()
-        fact = facts.fact_encounters(encounters, source, draft, LOAD_DATE, [facts.billing_rollup])
-        draft.replace("fact_encounters", fact, full_load.BY_YEAR)
-        verdict = load_rules.validate_and_publish(draft, f"load_{candidate}_fact", LOAD_DATE)
-        live_rows = store.read()["fact_encounters"].count()
-        outcomes += [
-            (candidate, rule, severity, verdict.violations[rule], verdict.passed, live_rows)
-            for rule, severity in load_rules.LOAD_RULES.items()
-        ]
-    return spark.createDataFrame(
-        outcomes,
-        "candidate string, rule_name string, severity string, violations bigint,"
-        " published boolean, live_rows bigint",
-    )
+    """What the load rules make of a screened fact load, and then of one with every encounter."""
+    return try_loads(read_source(spark, source_dir), Store.temporary(spark), LOAD_DATE)
 
 
 def encounter_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

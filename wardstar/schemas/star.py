@@ -215,6 +215,7 @@ ERROR_LOG = Table(
         Field("error_timestamp", "timestamp_ntz"),
         Field("source_table", "string", 100),
         Field("source_record_id", "bigint"),
+        Field("location", "string"),
         Field("rule_name", "string"),
         Field("error_message", "string"),
         Field("error_severity", "string", 20),

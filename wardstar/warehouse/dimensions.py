@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import age_group, age_years, provider_full_name
 from wardstar.functions.dates import date_key, date_names, date_parts, week_parts
 from wardstar.operators.keys import assign_keys
-from wardstar.operators.merge import scd1_upsert, scd2_merge
+from wardstar.operators.merge import scd1_upsert, scd2_merge, scd2_replay
 from wardstar.operators.versions import lookup_key, stamp_version
 from wardstar.schemas.star import (
     DIM_DATE,
@@ -40,6 +40,9 @@ STANDARD_ENCOUNTER_TYPES = {
     "Telemedicine": "Virtual",
 }
 
+# How many known types are ruled out by a filter. Any others are ruled out by the merge.
+_USUAL_TYPES = 100
+
 
 def date_series(spark: SparkSession, start: date, end: date) -> DataFrame:
     """Return every ``calendar_date`` from ``start`` to ``end``, both included."""
@@ -113,8 +116,10 @@ def code_upsert(stored: DataFrame, source: Tables, table: Table) -> DataFrame:
 
 
 def add_encounter_types(stored: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add the encounter types that the dimension has not seen."""
-    types = _types_in_use(encounters)
+    """Add the encounter types that the dimension has not seen. The scan drops the usual ones."""
+    usual = stored.orderBy(DIM_ENCOUNTER_TYPE.key).take(_USUAL_TYPES)
+    is_usual = F.col("encounter_type").isin([row.encounter_type_name for row in usual])
+    types = _types_in_use(encounters.where(~is_usual))
     return scd1_upsert(stored, types, DIM_ENCOUNTER_TYPE, [], key_order="position")
 
 
@@ -141,6 +146,7 @@ def scd1_patient(
         DIM_PATIENT,
         PATIENT_TRACKED,
         derived=["age", "age_group"],
+        members=edited,
     )
 
 
@@ -149,7 +155,7 @@ def scd2_patient(
 ) -> DataFrame:
     """Open a version for each patient edited since the mark who is new or has changed."""
     edited = _edited_patients(patients, high_water_mark, as_of)
-    return scd2_merge(stored, edited, DIM_PATIENT, PATIENT_TRACKED, as_of)
+    return scd2_merge(stored, edited, DIM_PATIENT, PATIENT_TRACKED, as_of, members=edited)
 
 
 def scd2_provider(stored: DataFrame, source: Tables, as_of: date) -> DataFrame:
@@ -161,6 +167,12 @@ def scd2_provider(stored: DataFrame, source: Tables, as_of: date) -> DataFrame:
     return scd2_merge(stored, providers, DIM_PROVIDER, PROVIDER_TRACKED, as_of)
 
 
+def replay_providers(stored: DataFrame, states: DataFrame, source: Tables) -> DataFrame:
+    """Like ``scd2_provider``, for states of providers that each have their own first day."""
+    described = _describe_providers(states, source)
+    return scd2_replay(stored, described, DIM_PROVIDER, PROVIDER_TRACKED)
+
+
 def with_age(patients: DataFrame, as_of: date) -> DataFrame:
     """Add each patient's ``age`` and ``age_group`` on a day."""
     aged = patients.withColumn("age", age_years("date_of_birth", as_of))

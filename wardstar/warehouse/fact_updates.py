@@ -1,5 +1,6 @@
 """Changes to a stored fact. Each function returns the rows to upsert, not the whole table."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from wardstar.functions.dates import midnight
 from wardstar.functions.logic import same_values
 from wardstar.operators.joins import narrowed
 from wardstar.operators.merge import scd1_upsert
+from wardstar.operators.rows import measure
 from wardstar.schemas.source import ENCOUNTERS
-from wardstar.schemas.star import FACT_ENCOUNTERS
+from wardstar.schemas.star import FACT_DIMENSIONS, FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
 from wardstar.sources.change_log import changed_since
 from wardstar.sources.extract import LazySource
@@ -19,7 +21,6 @@ from wardstar.sources.scratch import materialize
 from wardstar.stays.timeline import READMISSION_COLUMNS, closed_inpatient_stays
 from wardstar.warehouse.facts import (
     BILLING_COLUMNS,
-    accepted_encounters,
     billing_rollup,
     fact_rows,
     measures_of,
@@ -38,14 +39,39 @@ UPDATABLE_COLUMNS = (
     "is_readmission",
 )
 
+# The same, and what an edit of another stay can change.
+CORRECTABLE_COLUMNS = frozenset({*UPDATABLE_COLUMNS, *READMISSION_COLUMNS})
+
 
 def encounters_to_load(encounters: DataFrame, high_water_mark: date) -> DataFrame:
     """Keep the encounters that started or were edited on or after the mark."""
     return changed_since(encounters, ["encounter_date", "updated_date"], high_water_mark)
 
 
-def fact_upsert(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: date) -> DataFrame:
-    """Insert the resolved encounters that are new, and update the measures of the stored ones."""
+def resolve_changed(encounters: DataFrame, warehouse: Tables) -> DataFrame:
+    """Resolve a few encounters and store them, without a shuffle of the whole patient dimension.
+
+    They get their patient's current version and the provider version of their own time.
+    """
+    encounters = materialize(encounters)
+    dimensions = {table.name: warehouse[table.name] for table in FACT_DIMENSIONS}
+    dimensions["dim_patient"] = narrowed(dimensions["dim_patient"], encounters, "patient_id")
+    return materialize(resolve_encounters(encounters, dimensions, provider_at_start=True))
+
+
+def fact_upsert(
+    warehouse: Tables,
+    accepted: DataFrame,
+    source: Tables,
+    as_of: date,
+    compared: Collection[str] = UPDATABLE_COLUMNS,
+) -> DataFrame:
+    """Insert the resolved encounters that are new, and update the stored ones that differ.
+
+    Args:
+        compared: The columns to update. With ``last_updated`` among them, a fact is stamped anew
+            even if nothing else differs.
+    """
 
     def relevant_rows(table: Table) -> DataFrame:
         if table is not ENCOUNTERS:
@@ -54,40 +80,30 @@ def fact_upsert(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: d
         stays = accepted.where(inpatient_flag("encounter_type_name"))
         return materialize(narrowed(history, stays, "patient_id"))
 
-    fact = warehouse[FACT_ENCOUNTERS.name]
-    rows = fact_rows(accepted, LazySource(relevant_rows), warehouse, as_of, measures_of(fact))
-    tracked = [name for name in fact.columns if name in (*UPDATABLE_COLUMNS, "last_updated")]
-    return scd1_upsert(fact, rows, FACT_ENCOUNTERS, tracked, members=accepted)
+    return _merge_facts(warehouse, accepted, LazySource(relevant_rows), as_of, compared, accepted)
 
 
-def correct_drift(warehouse: Tables, source: Tables, as_of: date) -> DataFrame:
-    """Derive every encounter again; insert the missing facts and update those that differ."""
-    fact = warehouse[FACT_ENCOUNTERS.name]
-    resolved = resolve_encounters(source["encounters"], warehouse, provider_at_start=True)
-    rows = fact_rows(accepted_encounters(resolved), source, warehouse, as_of, measures_of(fact))
-    correctable = {*UPDATABLE_COLUMNS, *READMISSION_COLUMNS}
-    tracked = [name for name in fact.columns if name in correctable]
-    return scd1_upsert(fact, rows, FACT_ENCOUNTERS, tracked, derived=["last_updated"])
+def correct_drift(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: date) -> DataFrame:
+    """Derive all resolved encounters again; insert missing facts and update those that differ."""
+    return _merge_facts(warehouse, accepted, source, as_of, CORRECTABLE_COLUMNS, members=None)
 
 
 def late_billing(fact: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
     """Recompute, from all their claims, the facts that have a claim dated after their load.
 
-    Claims carry no arrival time, so back-dated, undated and edited ones go unnoticed. The drift
-    report finds them and ``correct_drift`` takes them in.
+    A fact that has been updated since its load is returned only if its totals differ. Claims carry
+    no arrival time, so back-dated, undated and edited ones go unnoticed. The drift report finds
+    them and ``correct_drift`` takes them in.
     """
-    first_load = fact.select(F.min("load_date")).scalar()
-    last_claims = (
-        billing.where(F.col("claim_date") > first_load)
-        .groupBy("encounter_id")
-        .agg(F.max("claim_date").alias("last_claim"))
-    )
-    claimed_later = fact.join(last_claims, "encounter_id").where("last_claim > load_date")
-    outdated = materialize(claimed_later.select("encounter_id"))
-    totals = billing_rollup(outdated, {"billing": narrowed(billing, outdated, "encounter_id")})
-    stored = narrowed(fact.drop(*BILLING_COLUMNS), outdated, "encounter_id")
-    repaired = stored.join(totals, "encounter_id")
-    return repaired.withColumn("last_updated", midnight(as_of)).select(*fact.columns)
+    recent = billing.where(F.col("claim_date") > measure(fact, F.min("load_date")))
+    last_claims = recent.groupBy("encounter_id").agg(F.max("claim_date").alias("last_claim"))
+    claimed = narrowed(fact, recent, "encounter_id").join(last_claims, "encounter_id")
+    outdated = materialize(claimed.where("last_claim > load_date"))
+    stored = outdated.withColumn("old", F.struct(*BILLING_COLUMNS)).drop(*BILLING_COLUMNS)
+    repaired = billing_rollup(stored, {"billing": narrowed(billing, outdated, "encounter_id")})
+    never_updated = F.col("last_updated") <= F.col("load_date").cast("timestamp_ntz")
+    needed = repaired.where(never_updated | (F.col("old") != F.struct(*BILLING_COLUMNS)))
+    return needed.withColumn("last_updated", midnight(as_of)).select(*fact.columns)
 
 
 def restate_readmissions(fact: DataFrame, encounters: DataFrame, as_of: date) -> DataFrame:
@@ -105,3 +121,19 @@ def restate_readmissions(fact: DataFrame, encounters: DataFrame, as_of: date) ->
     )
     corrected = fact.drop(*READMISSION_COLUMNS).join(corrections, "encounter_id")
     return corrected.withColumn("last_updated", midnight(as_of)).select(*fact.columns, "old")
+
+
+def _merge_facts(
+    warehouse: Tables,
+    accepted: DataFrame,
+    source: Tables,
+    as_of: date,
+    compared: Collection[str],
+    members: DataFrame | None,
+) -> DataFrame:
+    fact = warehouse[FACT_ENCOUNTERS.name]
+    rows = fact_rows(accepted, source, warehouse, as_of, measures_of(fact))
+    tracked = [name for name in fact.columns if name in compared]
+    return scd1_upsert(
+        fact, rows, FACT_ENCOUNTERS, tracked, derived=["last_updated"], members=members
+    )

@@ -140,7 +140,10 @@ def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     draft = _load_mart(spark, source_dir, facts.ALL_MEASURES).edit()
     updated = read_updated_source(spark, source_dir)
     refresh.merge_dimensions(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
-    written, rejected = refresh.upsert_fact(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
+    resolved = refresh.resolve_since(draft, updated, HIGH_WATER_MARK)
+    even_if_equal = [*fact_updates.UPDATABLE_COLUMNS, "last_updated"]
+    written = refresh.upsert_fact(draft, updated, resolved, REFRESH_DATE, even_if_equal)
+    rejected = facts.rejected_encounters(resolved)
     full_load.log_findings(draft, rejected, refresh.REFRESH_JOB, REFRESH_DATE)
     fact = with_merge_action(draft.publish()[_FACT.name], written, _FACT.key, otherwise="kept")
     first = ["encounter_key", "encounter_id", MERGE_ACTION]
@@ -282,7 +285,8 @@ def _extend_bridge(spark: SparkSession, source_dir: str, bridge: bridges.Bridge)
     before = _load_mart(spark, source_dir, [], [bridge])
     draft, updated = before.edit(), read_updated_source(spark, source_dir)
     refresh.merge_dimensions(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
-    refresh.upsert_fact(draft, updated, HIGH_WATER_MARK, REFRESH_DATE)
+    resolved = refresh.resolve_since(draft, updated, HIGH_WATER_MARK)
+    refresh.upsert_fact(draft, updated, resolved, REFRESH_DATE)
     refresh.extend_bridges(draft, updated, HIGH_WATER_MARK)
     name, key = bridge.table.name, bridge.table.key
     links = draft.publish()[name].drop("encounter_key", bridge.dimension.key)
