@@ -6,15 +6,28 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_hospital import SMALL_HOSPITAL
-from tests.support import arrow_table, rows_of, source_of
+from tests.support import arrow_table, rows_of, source_of, table_of
+from wardstar.plans.change_batch import refresh_from_changes
 from wardstar.plans.csv_import import QUARANTINE
 from wardstar.plans.full_load import build_warehouse
+from wardstar.plans.runs import last_run
 from wardstar.plans.summaries import refresh_history
+from wardstar.quality.error_log import error_store
 from wardstar.reports.revenue import oltp_revenue
 from wardstar.reports.volume import oltp_monthly_encounters
-from wardstar.schemas.source import BILLING, ENCOUNTERS, PATIENTS, PROVIDERS, SOURCE_CHANGES
+from wardstar.schemas.source import (
+    BILLING,
+    DIAGNOSIS_CODES,
+    ENCOUNTER_DIAGNOSES,
+    ENCOUNTERS,
+    PATIENTS,
+    PROVIDERS,
+    SOURCE_CHANGES,
+    SPECIALTIES,
+)
 from wardstar.streaming import changes, claims, readmissions, reports
 from wardstar.streaming.runner import Schedule, read_landing
 
@@ -178,3 +191,91 @@ def test_the_warehouse_takes_in_a_change_that_arrives_after_its_day(inbox, sourc
         (11, date(2024, 4, 1), date(2024, 4, 10)),
         (12, date(2024, 4, 2), date(2024, 4, 10)),
     ]
+
+
+def test_a_log_gives_the_same_facts_and_links_in_one_batch_as_in_several(spark, source, store):
+    def visit(number, patient=1, provider=1, start="2024-04-01"):
+        return number, patient, provider, "ER", start, None, 1
+
+    children_first = [
+        change(1, ENCOUNTERS, visit(20, patient=50)),
+        change(2, ENCOUNTERS, visit(21, provider=7)),
+        change(3, PROVIDERS, (7, "New", "Doctor", "MD", 9, 1)),
+        change(4, ENCOUNTERS, visit(22)),
+        change(5, ENCOUNTER_DIAGNOSES, (30, 1, 8, 1)),
+        change(6, ENCOUNTER_DIAGNOSES, (31, 23, 1, 1)),
+        change(7, ENCOUNTER_DIAGNOSES, (32, 3, 1, 1)),
+        change(8, ENCOUNTER_DIAGNOSES, (33, 22, 1, 1)),
+        change(9, ENCOUNTERS, visit(24, provider=2, start="2024-05-01")),
+    ]
+    parents_and_edits = [
+        change(number, table, record, "2024-04-02")
+        for number, table, record in (
+            (10, PATIENTS, (50,)),
+            (11, PATIENTS, (99,)),
+            (12, SPECIALTIES, (9, "Delta")),
+            (13, DIAGNOSIS_CODES, (8, "J45")),
+            (14, ENCOUNTERS, visit(23)),
+            (15, ENCOUNTERS, visit(22, patient=None)),
+            (16, ENCOUNTER_DIAGNOSES, (32, 4, 1, 1)),
+            (17, PROVIDERS, (2, "Be", "Ta", "MD", None, 1)),
+        )
+    ]
+    loaded = build_warehouse(source, store, LOADED)
+    for batches in ([children_first + parents_and_edits], [children_first, parents_and_edits]):
+        draft = loaded.edit()
+        for batch in batches:
+            refresh_from_changes(draft, source, table_of(spark, SOURCE_CHANGES, batch), date.max)
+        facts = rows_of(draft["fact_encounters"], "encounter_id")
+        assert facts == [(number,) for number in (*range(1, 12), 20, 21, 23)]
+        links = rows_of(draft["bridge_encounter_diagnoses"], "encounter_id", "diagnosis_id")
+        assert links == [(1, 1), (1, 1), (1, 8), (2, 1), (4, 1), (23, 1)]
+
+
+def test_a_change_dated_years_ahead_is_applied_and_logged_but_moves_no_date(inbox, source, store):
+    build_warehouse(source, store, LOADED)
+    log = inbox(SOURCE_CHANGES)
+    log.land(change(1, BILLING, (8, 3, "1.00"), "2034-04-03"), change(2, BILLING, (9, 3, "2.00")))
+    stream = changes.stream_warehouse_refresh(
+        log.stream, source, store, today=lambda: date(2024, 4, 5)
+    )
+    stream.awaitTermination()
+    run, fact = last_run(store.read()), store.read()["fact_encounters"]
+    assert (run.run_date, run.high_water_mark) == (date(2024, 4, 2), date(2024, 4, 1))
+    written = fact.where("last_updated = '2024-04-02'")
+    assert rows_of(written, "encounter_id", "total_claim_amount") == [(3, 3)]
+    logged = error_store(store).read()["etl_error_log"].where(F.col("rule_name") == "dated_ahead")
+    assert rows_of(logged, "source_record_id") == [(1,)]
+
+
+@pytest.mark.parametrize("stream", ["revenue", "billing totals", "readmissions"])
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, inbox, store, stream):
+    far = 5 * 2**16
+    stays = [(n, n, 1, "Inpatient", "2024-01-01", "2024-01-02") for n in (far, 1)]
+    source = source_of(spark, SMALL_HOSPITAL | {"encounters": stays, "billing": [(far, far)]})
+    table, start, batches = {
+        "revenue": (
+            BILLING,
+            lambda rows: reports.stream_revenue(rows, source, store),
+            [(far, far), (1, 1)],
+        ),
+        "billing totals": (
+            SOURCE_CHANGES,
+            lambda rows: claims.stream_billing_totals(rows, source["billing"], store),
+            [change(n, BILLING, (n, 1)) for n in (1, 2)],
+        ),
+        "readmissions": (
+            ENCOUNTERS,
+            lambda rows: readmissions.stream_readmission_alerts(rows, store),
+            stays,
+        ),
+    }[stream]
+    landing = inbox(table)
+    for row in batches:
+        landing.land(row)
+        start(landing.stream).awaitTermination()
+        # The other range's files are spoilt on purpose, so that reading them would fail.
+        others = list(Path(store.root).glob("*/*/id_range=5/*.parquet"))
+        assert others
+        for file in others:
+            file.write_bytes(bytes(file.stat().st_size))

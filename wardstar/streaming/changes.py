@@ -1,6 +1,7 @@
 """Streams of the change log: a mirrored table, the provider history and the whole warehouse."""
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.operators.joins import matching
 from wardstar.operators.rows import last_per_key, no_rows
-from wardstar.plans.refresh import refresh_tables
-from wardstar.plans.runs import last_run
-from wardstar.schemas.source import PROVIDERS, SOURCE_CHANGES
+from wardstar.plans.change_batch import refresh_from_changes
+from wardstar.plans.refresh import PatientMode
+from wardstar.schemas.source import PROVIDERS
 from wardstar.schemas.table import Table, Tables
-from wardstar.sources.change_log import apply_changes, changes_to, latest_changes
+from wardstar.sources.change_log import changes_to, latest_changes
 from wardstar.sources.store import Draft, Store
 from wardstar.streaming.runner import CATCH_UP, Schedule, maintain
 from wardstar.warehouse.dimensions import PROVIDER_TRACKED
@@ -72,29 +73,25 @@ def stream_provider_history(
 
 
 def stream_warehouse_refresh(
-    changes: DataFrame, extract: Tables, store: Store, schedule: Schedule = CATCH_UP
+    changes: DataFrame,
+    extract: Tables,
+    store: Store,
+    schedule: Schedule = CATCH_UP,
+    today: Callable[[], date] = date.today,
+    patients: PatientMode = "history",
 ) -> StreamingQuery:
-    """Run a refresh of a loaded warehouse for each batch of the change log.
+    """Refresh a loaded warehouse from each batch of the change log; see ``refresh_from_changes``.
 
-    The changes so far are published along with the star, so that the two always match. A run is
-    dated the day after its newest change, and reaches back to its oldest one even if that lies
-    before the high-water mark. A batch that fails validation stops the stream unpublished.
+    A batch that fails validation stops the stream unpublished.
 
     Args:
         extract: The source tables that the warehouse was loaded from.
+        today: Gives the latest date that a run may have. It is asked for each batch.
     """
     if not store.versions():
         raise ValueError(f"No full load has been published in {store.root}")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(SOURCE_CHANGES.name, batch)
-        oldest, newest = arrived.agg(F.min("updated_date"), F.max("updated_date")).first()
-        if oldest is None:
-            return
-        source = apply_changes(extract, draft[SOURCE_CHANGES.name])
-        previous = last_run(draft)
-        run_date = max(previous.run_date, newest + timedelta(days=1))
-        mark = min(previous.high_water_mark, oldest)
-        refresh_tables(draft, source, mark, run_date, schedule.compact_after)
+        refresh_from_changes(draft, extract, batch, today(), patients)
 
     return maintain(changes, store, {}, update, schedule)

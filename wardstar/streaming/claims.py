@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.logic import all_present, is_true
 from wardstar.functions.numbers import money_total
-from wardstar.operators.joins import matching
+from wardstar.operators.joins import ID_RANGE, in_ranges_of, matching, with_id_range
 from wardstar.operators.rows import last_per_key, measure, no_rows, not_yet_in, union_all
 from wardstar.plans.csv_import import MALFORMED, QUARANTINE
 from wardstar.schemas.source import BILLING
@@ -36,7 +36,7 @@ def stream_csv_claims(folder: str, store: Store, schedule: Schedule = CATCH_UP)
     text = scan_lines(store.spark.readStream, folder)
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        lines = number_lines(batch, folder).where(F.col("line_no") > 1)
+        lines = number_lines(batch, folder).where(F.col("line_no") != 1)
         parsed = materialize(parse_lines(lines, BILLING))
         claims = parsed.where(WELL_FORMED).select(*BILLING.columns).distinct()
         # Ids mostly rise, so this bound lets the scan skip most of the stored files.
@@ -55,27 +55,31 @@ def stream_billing_totals(
     """Keep each encounter's billing totals current from new, late and corrected claims.
 
     A changed claim withdraws what it contributed before and adds what it contributes now. The other
-    claims of its encounter are not summed again, however many there are.
+    claims of its encounter are not summed again, however many there are, and a batch reads only
+    the id ranges that it touches.
     """
     columns = ["billing_id", "encounter_id", "claim_amount", "allowed_amount", "change_id"]
 
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(last_per_key(batch, ["billing_id"], ["change_id"]))
-        before = materialize(matching(draft[CLAIMS], arrived, "billing_id"))
+        before = materialize(_look_up(draft[CLAIMS], arrived, "billing_id"))
         latest = last_per_key(before.unionByName(arrived), ["billing_id"], ["change_id"])
-        after = draft.upsert(CLAIMS, latest, "billing_id")
-        moves = _totals(_contributions(after, 1).unionByName(_contributions(before, -1)))
-        affected = matching(draft[BILLING_TOTALS], moves, "encounter_id")
-        draft.upsert(BILLING_TOTALS, _totals(affected.unionByName(moves)), "encounter_id")
+        after = draft.upsert(CLAIMS, with_id_range(latest, "billing_id"), "billing_id")
+        moves = _contributions(after, 1).unionByName(_contributions(before, -1))
+        totals = _totals(_look_up(draft[BILLING_TOTALS], moves, "encounter_id").unionByName(moves))
+        draft.upsert(BILLING_TOTALS, with_id_range(totals, "encounter_id"), "encounter_id")
 
     claims = billing.withColumn("change_id", F.lit(None).cast("bigint")).select(*columns)
-    initial = {CLAIMS: claims, BILLING_TOTALS: _totals(_contributions(claims, 1))}
+    initial = {
+        CLAIMS: with_id_range(claims, "billing_id"),
+        BILLING_TOTALS: with_id_range(_totals(_contributions(claims, 1)), "encounter_id"),
+    }
     return maintain(changes_to(changes, BILLING).select(*columns), store, initial, update, schedule)
 
 
 def current_billing_totals(tables: Tables) -> DataFrame:
     """Read the totals, without the encounters whose claims have all moved to others."""
-    return tables[BILLING_TOTALS].where(F.col("billing_count") > 0)
+    return tables[BILLING_TOTALS].where(F.col("billing_count") > 0).drop(ID_RANGE)
 
 
 def stream_unbilled_encounters(
@@ -108,6 +112,10 @@ def unbilled_encounters(tables: Tables, as_of: date) -> DataFrame:
     return tables[BILLING_STATUS].where((F.col("due_date") <= F.lit(as_of)) & ~on_time)
 
 
+def _look_up(stored: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    return matching(in_ranges_of(stored, keys, on), keys, on)
+
+
 def _contributions(claims: DataFrame, sign: int) -> DataFrame:
     return claims.where(all_present("encounter_id")).select(
         "encounter_id",

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.clinical import READMISSION_DAYS
 from wardstar.functions.dates import period_index
 from wardstar.functions.logic import all_present
-from wardstar.operators.joins import narrowed
+from wardstar.operators.joins import in_ranges_of, narrowed, with_id_range
 from wardstar.operators.rows import no_rows
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft, Store
@@ -33,12 +33,16 @@ def stream_readmission_alerts(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(STAYS, batch)
-        nearby = materialize(_nearby_stays(draft[STAYS], arrived))
+        arrived = draft.append(STAYS, with_id_range(batch, "patient_id"))
+        history = in_ranges_of(draft[STAYS], arrived, "patient_id")
+        nearby = materialize(_nearby_stays(history, arrived))
         draft.upsert(READMISSION_ALERTS, _alerts(nearby.where("affected"), nearby), "encounter_id")
 
     nothing = no_rows(store.spark, stays.schema)
-    initial = {READMISSION_ALERTS: _alerts(nothing, nothing)}
+    initial = {
+        STAYS: with_id_range(nothing, "patient_id"),
+        READMISSION_ALERTS: _alerts(nothing, nothing),
+    }
     return maintain(stays, store, initial, update, schedule)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.dates import month_label
 from wardstar.functions.logic import all_present
 from wardstar.functions.numbers import TOTAL
-from wardstar.operators.joins import join_static
+from wardstar.operators.joins import in_ranges_of, join_static, narrowed, with_id_range
 from wardstar.operators.rows import no_rows, union_all
 from wardstar.reports.volume import provider_specialties, with_specialty
 from wardstar.schemas.table import Tables
@@ -17,6 +17,7 @@ from wardstar.streaming.runner import CATCH_UP, Schedule, maintain
 
 MONTHLY_ENCOUNTERS = "monthly_encounters"
 MONTHLY_REVENUE = "monthly_revenue"
+ENCOUNTER_SPECIALTIES = "encounter_specialties"
 
 
 def stream_monthly_encounters(
@@ -29,8 +30,9 @@ def stream_monthly_encounters(
     from the batch is new to the group.
     """
     group = ["encounter_month", "specialty_name", "encounter_type"]
+    specialties, history = provider_specialties(source), source["encounters"]
     visits = (
-        join_static(encounters, provider_specialties(source), "provider_id", "encounter_id")
+        join_static(encounters, specialties, "provider_id", "encounter_id", history)
         .withColumn("encounter_month", month_label("encounter_date"))
         .select(*group, "patient_id")
     )
@@ -58,8 +60,8 @@ def stream_revenue(
 ) -> StreamingQuery:
     """Keep the claims and revenue per claim month and specialty current.
 
-    A batch is summed per encounter before it meets the far larger encounter table, and its sums
-    are then added to the stored ones.
+    Each encounter's specialty is stored once, by id range. A batch is summed per encounter, reads
+    only the ranges that it touches, and adds its sums to the stored ones.
     """
 
     def summed(rows: DataFrame, *group: str) -> DataFrame:
@@ -68,11 +70,10 @@ def stream_revenue(
             F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
         )
 
-    def by_specialty(per_encounter: DataFrame) -> DataFrame:
-        return with_specialty(per_encounter.join(source["encounters"], "encounter_id"), source)
-
     def update(draft: Draft, batch: DataFrame) -> None:
-        arrived = by_specialty(materialize(summed(batch, "encounter_id")))
+        sums = materialize(summed(batch, "encounter_id"))
+        nearby = in_ranges_of(draft[ENCOUNTER_SPECIALTIES], sums, "encounter_id")
+        arrived = sums.join(narrowed(nearby, sums, "encounter_id"), "encounter_id")
         report = summed(union_all([draft[MONTHLY_REVENUE], arrived]), "specialty_name")
         draft.replace(MONTHLY_REVENUE, report)
 
@@ -82,5 +83,10 @@ def stream_revenue(
         F.lit(1).alias("claim_count"),
         F.col("allowed_amount").alias("total_revenue"),
     )
-    nothing = summed(by_specialty(no_rows(store.spark, amounts.schema)), "specialty_name")
-    return maintain(amounts, store, {MONTHLY_REVENUE: nothing}, update, schedule)
+    known = with_specialty(source["encounters"], source).select("encounter_id", "specialty_name")
+    nothing = no_rows(store.spark, amounts.schema).join(known, "encounter_id")
+    initial = {
+        ENCOUNTER_SPECIALTIES: with_id_range(known, "encounter_id"),
+        MONTHLY_REVENUE: summed(nothing, "specialty_name"),
+    }
+    return maintain(amounts, store, initial, update, schedule)

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardstar.operators.joins import ID_RANGE
 from wardstar.schemas.table import Table, Tables
+from wardstar.session import run_together
 from wardstar.sources.scratch import scratch_scope
-from wardstar.sources.store import Draft, Store
+from wardstar.sources.store import MOST_PENDING_WRITES, Draft, Store
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,7 @@ class Schedule:
     """
 
     every: str | None = None
-    compact_after: int = 100
+    compact_after: int = MOST_PENDING_WRITES
 
 
 CATCH_UP = Schedule()
@@ -32,7 +35,10 @@ CATCH_UP = Schedule()
 def read_landing(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under a folder, with the declared schema."""
+    """Stream the Parquet files that appear anywhere under a folder, with the declared schema.
+
+    ``files_per_batch`` bounds the work of one batch. Further files wait for the next.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.schema(table.ddl).parquet(folder)
 
@@ -52,13 +58,19 @@ def maintain(
     checkpoint lies in the store, so the two cannot be mixed up with another stream's.
 
     Args:
-        initial: The tables to start from. They are ignored once the store has a version.
+        initial: The tables to start from. They are ignored once the store has a version. Those
+            with an id range are partitioned by it.
         update: Applies one batch to the next version.
     """
     latest = store.read()
     if not latest.version:
         first = latest.edit()
-        first.replace_all(initial)
+
+        def start(name: str) -> None:
+            rows = initial[name]
+            first.replace(name, rows, partition_by=[ID_RANGE] if ID_RANGE in rows.columns else [])
+
+        run_together(store.spark, [partial(start, name) for name in initial])
         latest = first.publish()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
