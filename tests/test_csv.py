@@ -101,6 +101,15 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     ]
 
 
+def test_the_pieces_of_a_file_are_reported_under_its_name_and_line_numbers(spark, tmp_path):
+    file = "source_table=billing/file_name=2026%2Fmarch+é.csv"
+    pieces = {f"{file}/first_line=1/a.txt": ["header", "x"], f"{file}/first_line=900/a.txt": ["y"]}
+    assert rows_of(read_delivery(spark, write_files(tmp_path, pieces))) == [
+        ("billing", "2026/march+é.csv", number, line)
+        for number, line in ((1, "header"), (2, "x"), (900, "y"))
+    ]
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "patients.csv.gz").write_bytes(gzip.compress(b"header\r\nrecord\r\n"))
     lines = read_delivery(spark, str(tmp_path))
@@ -148,3 +157,19 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, store, t
     for _ in range(2):
         export = export_warehouse(store.read(), str(tmp_path / "export"), [ENCOUNTERS])
     assert rows_of(export[ENCOUNTERS.name]) == rows_of(stored)
+
+
+def test_a_plain_reader_sees_only_the_latest_export(spark, store, tmp_path):
+    for ids in ([1, 2, 3], [4, 5]):
+        publish_table(store, BILLING.name, table_of(spark, BILLING, [(n,) for n in ids]))
+        export_warehouse(store.read(), str(tmp_path / "export"), [BILLING])
+    plain = spark.read.csv(str(tmp_path / "export" / BILLING.name), header=True)
+    assert rows_of(plain, "billing_id") == [("4",), ("5",)]
+
+
+def test_an_export_leaves_a_folder_of_someone_else_alone(spark, store, tmp_path):
+    folder = write_files(tmp_path / "export", {"billing/notes.txt": ["mine"]})
+    publish_table(store, BILLING.name, table_of(spark, BILLING, [(1,)]))
+    with pytest.raises(FileExistsError, match="not written by an export"):
+        export_warehouse(store.read(), folder, [BILLING])
+    assert (tmp_path / "export/billing/notes.txt").read_text() == "mine\n"

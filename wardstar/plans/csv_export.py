@@ -1,31 +1,65 @@
 """Export warehouse tables as CSV files, and prove that they read back without loss."""
 
 from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.rows import union_all
 from wardstar.schemas.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT_ENCOUNTERS
 from wardstar.schemas.table import Table, Tables
+from wardstar.session import run_together
 from wardstar.sources.csv_format import LOSSLESS_CSV
-from wardstar.sources.store import Snapshot, Store
+from wardstar.sources.files import SharedPath
+from wardstar.sources.store import Snapshot
 
 EXPORTED_TABLES = (FACT_ENCOUNTERS, BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)
 
+# Marks a folder as one that an export wrote. Readers skip names with a leading underscore.
+_MARKER = "_WARDSTAR_EXPORT"
+
 
 def export_warehouse(
     warehouse: Snapshot, target_dir: str, tables: Sequence[Table] = EXPORTED_TABLES
-) -> Snapshot:
-    """Write one folder of CSV files per table, taking the place of any earlier export.
+) -> Tables:
+    """Write ``<target_dir>/<table>/`` as CSV files that any tool can read, and read them back.
+
+    All tables are written aside first and then moved into place. An earlier export's folder is not
+    deleted but kept under ``_previous``.
 
-    Returns:
-        The export, which reads its files with the declared types and lists them under ``paths``.
+    Raises:
+        FileExistsError: If a table's folder is there, and no export wrote it.
     """
-    draft = Store(warehouse.spark, target_dir, LOSSLESS_CSV).begin()
-    draft.replace_all({table.name: warehouse[table.name] for table in tables})
-    draft.properties["warehouse_version"] = str(warehouse.version)
-    return draft.publish()
+
+    def path(*parts: str) -> SharedPath:
+        return SharedPath(warehouse.spark, "/".join([target_dir, *parts]))
+
+    names, run = [table.name for table in tables], uuid4().hex
+    for name in names:
+        if path(name).exists() and not path(name, _MARKER).exists():
+            raise FileExistsError(f"{path(name)} was not written by an export")
+
+    def write(name: str) -> None:
+        writer = warehouse[name].write.options(**LOSSLESS_CSV.write_options)
+        writer.csv(str(path("_pending", f"{name}-{run}")))
+        path("_pending", f"{name}-{run}", _MARKER).create_text(f"version {warehouse.version}\n")
+
+    run_together(warehouse.spark, [partial(write, name) for name in names])
+    for name in names:
+        if path(name).exists():
+            path(name).move_to(path("_previous", f"{name}-{run}"))
+        path("_pending", f"{name}-{run}").move_to(path(name))
+    return read_export(warehouse.spark, target_dir, tables)
+
+
+def read_export(
+    spark: SparkSession, folder: str, tables: Sequence[Table] = EXPORTED_TABLES
+) -> Tables:
+    """Read exported tables with their declared types."""
+    reader = spark.read.options(**LOSSLESS_CSV.read_options)
+    return {table.name: reader.csv(f"{folder}/{table.name}", table.ddl) for table in tables}
 
 
 def verify_export(export: Tables, warehouse: Tables) -> DataFrame:

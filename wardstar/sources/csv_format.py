@@ -42,10 +42,11 @@ _DIALECT = {
 _FILES = _DIALECT | {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Exports write null as an empty field and empty text as "". The reader keeps the two apart only if
-# its marker for null is not the empty text, so it is given one that no file can contain.
+# its marker for null is not the empty text, so it is given one that no file can contain. A text
+# may span lines, which leaves each file to one reader, so files are kept short.
 LOSSLESS_CSV = FileFormat(
     "csv",
-    write_options=_FILES,
+    write_options=_FILES | {"maxRecordsPerFile": "1000000"},
     read_options=_FILES | {"mode": "FAILFAST", "multiLine": "true", "nullValue": uuid4().hex},
 )
 

@@ -1,19 +1,24 @@
 """Read a folder of CSV files as numbered lines, so that a rejected line can be pointed to.
 
 A file belongs to the table that the start of its path names: ``billing.csv``, ``billing_0007.csv``
-and ``billing/2026/march.csv`` all hold claims.
+and ``billing/2026/march.csv`` all hold claims. A long file may come in pieces, each under
+``source_table=<table>/file_name=<name>/first_line=<number>/``. Their lines are reported under that
+name, and numbered as in the whole file.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardstar.functions.numbers import zero_if_null
 from wardstar.sources.files import SharedPath
 from wardstar.sources.scratch import materialize
 
 # Other names that senders use for a table.
 _TABLE_ALIASES = {"diagnoses": "diagnosis_codes", "procedures": "procedure_codes"}
 
+_PIECE = r"(?:^|/)source_table=([^/]*)/file_name=([^/]*)/first_line=(-?\d+)/"
+
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``source_table``, ``file_name``, ``line_no`` and ``raw_line`` for every line."""
@@ -36,17 +41,21 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     counts are stored first, because another scan might cut the files differently.
     """
     name = _relative_name(F.col("uri"), SharedPath(text.sparkSession, folder).depth())
-    table = F.regexp_extract(name, r"^([^/]*?)(?:_\d+)?(?:/|\.csv)", 1)
+    of_table, of_file, first_line = (
+        F.nullif(F.regexp_extract(name, _PIECE, part), F.lit("")) for part in (1, 2, 3)
+    )
+    table = F.coalesce(of_table, F.regexp_extract(name, r"^([^/]*?)(?:_\d+)?(?:/|\.csv)", 1))
     labelled = text.withColumn("source_table", table).replace(_TABLE_ALIASES, subset="source_table")
     counted = materialize(labelled.withColumn("counter", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split"))
+    earlier_pieces = zero_if_null(first_line.cast("bigint") - 1)
     splits = (
         counted.groupBy("source_table", "uri", "split")
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
         .withColumns(
             {
-                "file_name": F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))),
-                "offset": lines_so_far - F.col("last_counter"),
+                "file_name": _unescaped(F.coalesce(_unescaped(of_file), name)),
+                "offset": earlier_pieces + lines_so_far - F.col("last_counter"),
             }
         )
     )
@@ -55,5 +64,9 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     return numbered.select("source_table", "file_name", line_no, "raw_line")
 
 
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _relative_name(uri: Column, folder_depth: int) -> Column:
     return F.regexp_replace(uri, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/", "")
