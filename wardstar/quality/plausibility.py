@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import days_between
-from wardstar.functions.logic import all_present
+from wardstar.functions.logic import all_present, names_where_true
 from wardstar.operators.copies import later_copies
 from wardstar.operators.rows import union_all
 from wardstar.operators.versions import CURRENT, END, START
@@ -15,15 +15,27 @@ from wardstar.schemas.table import Table, Tables
 
 
 def duplicate_encounters(encounters: DataFrame) -> DataFrame:
-    """List the visits that were registered again under a higher id, and so are counted twice."""
+    """List the visits that were registered again under a higher id, and so are counted twice.
+
+    A visit is known by its patient, provider and start, of which only the provider may be null.
+    ``differences`` names the other columns in which a copy departs from its original.
+    """
     identified = encounters.where(all_present("patient_id", "encounter_date"))
-    return _repeats(identified, ENCOUNTERS, ["patient_id", "encounter_date"])
+    copies = _repeats(identified, ENCOUNTERS, ["patient_id", "provider_id", "encounter_date"])
+    shown = "original_id", "patient_id", "encounter_date", "differences"
+    return copies.select("encounter_id", *shown)
 
 
 def duplicate_claims(billing: DataFrame) -> DataFrame:
-    """List the claims that were sent again under a higher id, with the revenue they overstate."""
-    identified = billing.where(all_present("encounter_id", "claim_date", "claim_amount"))
-    return _repeats(identified, BILLING, ["encounter_id", "allowed_amount"])
+    """List the claims that were sent again under a higher id, with the revenue they overstate.
+
+    A claim is known by its encounter, date and two amounts, nulls being equal. ``differences``
+    tells whether a copy has another status than its original.
+    """
+    identity = ["encounter_id", "claim_date", "claim_amount", "allowed_amount"]
+    copies = _repeats(billing, BILLING, identity)
+    shown = "original_id", "encounter_id", "allowed_amount", "differences"
+    return copies.select("billing_id", *shown)
 
 
 def check_chronology(source: Tables) -> DataFrame:
@@ -73,7 +85,11 @@ def check_versions(dimension: DataFrame, table: Table) -> DataFrame:
     return unsound.select(table.key, table.natural_key, START, END, CURRENT, "next_start")
 
 
-def _repeats(records: DataFrame, table: Table, shown: Sequence[str]) -> DataFrame:
-    content = F.struct(*[name for name in table.columns[1:] if name != "updated_date"])
-    copies = later_copies(records.withColumn("content", content), "content", table.key)
-    return copies.select(table.key, "original_id", *shown)
+def _repeats(records: DataFrame, table: Table, identity: Sequence[str]) -> DataFrame:
+    others = [name for name in table.columns[1:] if name not in (*identity, "updated_date")]
+    labelled = records.withColumn("content", F.struct(*identity))
+    copies = later_copies(labelled, "content", table.key)
+    originals = records.select(table.key, F.struct(*others)).toDF("original_id", "was")
+    differs = {name: ~F.equal_null(name, f"was.{name}") for name in sorted(others)}
+    compared = copies.join(originals, "original_id")
+    return compared.withColumn("differences", F.array_join(names_where_true(differs), ", "))

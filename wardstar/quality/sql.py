@@ -89,20 +89,27 @@ SELECT 'encounter_procedures', encounter_procedure_id, 'outside_visit', greatest
 FROM encounter_procedures JOIN encounters USING (encounter_id) WHERE days_off > 0
 """
 
-DUPLICATE_ENCOUNTERS = """
-SELECT encounter_id, min(encounter_id) OVER same AS original_id, patient_id, encounter_date
+
+def _differences(*columns: str) -> str:
+    named = (f"if({c} IS DISTINCT FROM first({c}) OVER same, '{c}', NULL)" for c in columns)
+    return f"concat_ws(', ', {', '.join(named)}) AS differences"
+
+
+DUPLICATE_ENCOUNTERS = f"""
+SELECT encounter_id, min(encounter_id) OVER same AS original_id, patient_id, encounter_date,
+       {_differences("department_id", "discharge_date", "encounter_type")}
 FROM encounters WHERE patient_id NOTNULL AND encounter_date NOTNULL
-WINDOW same AS (
-    PARTITION BY patient_id, provider_id, department_id, encounter_type, encounter_date,
-                 discharge_date
-)
+WINDOW same AS (PARTITION BY patient_id, provider_id, encounter_date ORDER BY encounter_id)
 QUALIFY encounter_id > original_id
 """
 
-DUPLICATE_CLAIMS = """
-SELECT billing_id, min(billing_id) OVER same AS original_id, encounter_id, allowed_amount
-FROM billing WHERE encounter_id NOTNULL AND claim_date NOTNULL AND claim_amount NOTNULL
-WINDOW same AS (PARTITION BY encounter_id, claim_amount, allowed_amount, claim_date, claim_status)
+DUPLICATE_CLAIMS = f"""
+SELECT billing_id, min(billing_id) OVER same AS original_id, encounter_id, allowed_amount,
+       {_differences("claim_status")}
+FROM billing
+WINDOW same AS (
+    PARTITION BY encounter_id, claim_amount, allowed_amount, claim_date ORDER BY billing_id
+)
 QUALIFY billing_id > original_id
 """
 
