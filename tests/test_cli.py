@@ -9,6 +9,8 @@ import pytest
 from tests.small_hospital import SMALL_HOSPITAL
 from tests.support import arrow_table, data_dir, rows_of
 from wardstar.cli import main
+from wardstar.plans.csv_export import read_export
+from wardstar.quality.error_log import error_store
 from wardstar.schemas.source import SOURCE_CHANGES, SOURCE_TABLES
 from wardstar.sources.csv_format import LOSSLESS_CSV, as_delivered
 from wardstar.sources.store import Store
@@ -51,6 +53,9 @@ def test_audit_findings_can_be_written_as_csv(spark, root):
     reversed_stays = findings["fact_review_queue"].where("discharge_before_admission")
     assert rows_of(reversed_stays, "discharge_date") == [(datetime(2024, 1, 18, 8),)]
     assert findings["refresh_drift"].isEmpty()
+    log = error_store(Store(spark, f"{root}/warehouse")).read()["etl_error_log"]
+    repeated = log.where("etl_job_name = 'check_unique'")
+    assert rows_of(repeated, "source_table", "source_record_id") == [("encounter_diagnoses", 1)]
 
 
 def test_a_refresh_takes_only_the_changes_before_its_day(spark, root, tmp_path):
@@ -62,9 +67,9 @@ def test_a_refresh_takes_only_the_changes_before_its_day(spark, root, tmp_path):
     pq.write_table(arrow_table(SOURCE_CHANGES, log), tmp_path / "source_changes.parquet")
     places = f"--source {root}/source --warehouse {tmp_path}/star"
     run(f"load {places} --run-date 2024-03-31")
-    run(f"refresh {places} --run-date 2024-04-02 --changes {tmp_path}")
+    run(f"refresh {places} --run-date 2024-04-02 --changes {tmp_path} --patients overwrite")
     run(f"export --warehouse {tmp_path}/star --output {tmp_path}/export")
-    fact = Store(spark, f"{tmp_path}/export", LOSSLESS_CSV).read()["fact_encounters"]
+    fact = read_export(spark, f"{tmp_path}/export")["fact_encounters"]
     assert rows_of(fact.where("encounter_id = 3"), "total_allowed_amount") == [(1,)]
 
 
@@ -78,12 +83,14 @@ def test_the_jobs_can_be_run_one_by_one(spark, root, tmp_path):
     run(f"import --delivery {root}/delivery --output {tmp_path}/source")
     run(f"load {places} --run-date 2024-03-31 --calendar 2024-01-01 2024-12-31")
     run(f"follow {places} --landing {landing}")
+    run(f"compact --warehouse {tmp_path}/star")
     run(f"repair {places} --run-date 2024-04-07 --changes {landing}")
     run(f"report --warehouse {tmp_path}/star --output {tmp_path}/reports")
     star = Store(spark, f"{tmp_path}/star")
-    assert (star.versions(), star.read()["dim_date"].count()) == ([1, 2, 3], 366)
-    revenue = Store(spark, f"{tmp_path}/reports").read()["star_revenue"]
-    assert rows_of(revenue.where("encounter_month = 3"), "total_revenue") == [(1,)]
+    assert (star.versions(), star.read()["dim_date"].count()) == ([1, 2, 3, 4], 366)
+    reports = Store(spark, f"{tmp_path}/reports").read()
+    assert len(reports) == 14
+    assert rows_of(reports["star_revenue"].where("encounter_month = 3"), "total_revenue") == [(1,)]
 
 
 def test_a_ready_made_query_can_be_run_by_name(spark, tmp_path):

@@ -12,12 +12,12 @@ from tests.small_hospital import SMALL_HOSPITAL, small_hospital_with
 from tests.support import rows_of, source_of
 from wardstar.plans import refresh
 from wardstar.plans.full_load import BY_MONTH, build_warehouse
-from wardstar.plans.repair import repair_drift
-from wardstar.plans.reporting import SOURCE_REPORTS, STAR_REPORTS
+from wardstar.plans.repair import REPAIR_JOB, repair_drift
+from wardstar.plans.reporting import SOURCE_REPORTS, STAR_REPORTS, refresh_to_reports
 from wardstar.plans.runs import last_run
 from wardstar.quality.constraints import check_warehouse_constraints
 from wardstar.quality.error_log import error_store
-from wardstar.quality.load_rules import ALERTS, LoadWithheld, alert_store
+from wardstar.quality.load_rules import ALERTS, LoadWithheld, alert_store, facts_to_validate
 from wardstar.quality.plausibility import check_versions
 from wardstar.quality.reconciliation import RevenueMismatch, refresh_drift, verified_reconciliation
 from wardstar.schemas.star import DIM_PATIENT, DIM_PROVIDER
@@ -163,10 +163,47 @@ def test_a_refresh_rewrites_only_the_months_it_touches(refreshed):
 
 def test_deferring_the_rewrite_gives_readers_the_same_rows(later, loaded, refreshed, store):
     deferred = refresh.daily_refresh(later, copy_of(loaded, store), REFRESHED, compact_after=10)
-    assert set(store.read(1).paths("fact_encounters")) < set(deferred.paths("fact_encounters"))
+    assert deferred.files["fact_encounters"].folders == loaded.files["fact_encounters"].folders
     assert contents(deferred) == contents(refreshed)
 
 
+def test_a_refresh_without_new_changes_writes_to_no_table(later, refreshed, store):
+    before = copy_of(refreshed, store).read()
+    after = refresh.daily_refresh(later, store, date(2024, 4, 11))
+    assert all(after.paths(name) == before.paths(name) for name in before)
+
+
+def test_a_refresh_validates_only_the_facts_that_it_wrote(refreshed):
+    checked = facts_to_validate(refreshed.edit(), REFRESHED)
+    assert rows_of(checked, "encounter_id", "known_patient") == [(n, True) for n in (1, 9, 12, 13)]
+
+
+def test_an_encounter_is_skipped_if_its_new_patient_is_stamped_before_the_mark(spark, loaded):
+    edits = small_hospital_with(
+        patients=[(50, "Stamped", "Early", None, None, None, "2024-03-30")],
+        encounters=[(20, 50, 1, "ER", "2024-04-02", None, 1, "2024-04-02")],
+    )
+    skipped = refresh.refresh_fact(loaded.edit(), source_of(spark, edits), LOADED, REFRESHED)
+    assert rows_of(skipped, "encounter_id", "missing_patient") == [(20, True)]
+
+
+def test_the_daily_job_overwrites_patients_and_reports_from_the_stored_tables(
+    spark, later, loaded, store
+):
+    reports = refresh_to_reports(later, copy_of(loaded, store), Store.temporary(spark), REFRESHED)
+    patients = rows_of(store.read()["dim_patient"], "patient_key", "last_name")
+    assert (store.versions(), len(patients), patients[0]) == ([1, 2], 5, (1, "Married"))
+    assert len(reports) == 14
+    scores = reports["provider_scorecard"]
+    assert rows_of(scores, "provider_id", "specialty_id", "total_encounters", "revenue_rank") == [
+        (1, 2, 9, 1),
+        (2, 2, 3, 2),
+    ]
+    last_days = reports["department_daily_census"].where("calendar_date >= '2024-04-02'")
+    beds = dict(rows_of(last_days, "calendar_date", "occupied_beds"))
+    assert list(beds.values()) == [1, *[0] * 8]
+
+
 def test_repeating_a_refresh_changes_nothing(later, loaded, refreshed, store):
     mark = last_run(loaded).high_water_mark
     again = refresh.daily_refresh(later, copy_of(refreshed, store), REFRESHED, mark)
@@ -197,6 +234,8 @@ def test_a_fact_without_its_patient_withholds_the_refresh(source, loaded, store)
     assert store.versions() == [1, 2]
     critical = alert_store(store).read()[ALERTS].where("severity = 'CRITICAL'")
     assert rows_of(critical, "rule_name", "violations") == [("missing_patient", 10)]
+    logged = error_store(store).read()["etl_error_log"].where("error_severity = 'CRITICAL'")
+    assert rows_of(logged, "source_record_id") == rows_of(loaded["fact_encounters"], "encounter_id")
 
 
 def test_a_refresh_needs_a_loaded_warehouse(source, store):
@@ -229,6 +268,18 @@ def test_a_repair_removes_the_drift_and_keeps_the_keys(later, refreshed, store):
     assert last_run(repaired).high_water_mark == REFRESHED
 
 
+def test_a_repair_replaces_edited_links_and_logs_its_findings(spark, loaded, store):
+    edits = small_hospital_with(
+        encounter_diagnoses=[(4, 3, 1, 1)], billing=[(3, 2, "200.00", "-1.00", "2024-02-07")]
+    )
+    repaired = repair_drift(source_of(spark, edits), copy_of(loaded, store), REFRESHED)
+    links = repaired["bridge_encounter_diagnoses"]
+    assert rows_of(links, "bridge_diagnosis_key", "encounter_id") == [(1, 1), (2, 1), (4, 3)]
+    log = error_store(store).read()["etl_error_log"].where(F.col("etl_job_name") == REPAIR_JOB)
+    findings = rows_of(log, "rule_name", "source_record_id")
+    assert findings == [("missing_billing", 3), ("negative_amount", 2), ("skipped", 10)]
+
+
 def test_a_repair_takes_in_patients_without_an_edit_date(spark, source, loaded, store):
     build_warehouse(source_of(spark, SMALL_HOSPITAL | {"patients": []}), store, LOADED)
     assert contents(repair_drift(source, store, LOADED)) == contents(loaded)

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from wardstar.models import queries as model_queries
 from wardstar.networks import queries as network_queries
 from wardstar.plans import full_load, reporting
 from wardstar.plans import queries as plan_queries
-from wardstar.plans.audit import write_audits
+from wardstar.plans.audit import log_constraint_audits, write_audits
 from wardstar.plans.csv_export import export_warehouse
-from wardstar.plans.csv_import import SUMMARY, csv_ingest
-from wardstar.plans.refresh import daily_refresh
+from wardstar.plans.csv_import import SUMMARY, csv_ingest, log_quarantine
+from wardstar.plans.refresh import PatientMode, daily_refresh
 from wardstar.plans.repair import repair_drift
+from wardstar.plans.runs import last_run
 from wardstar.quality import queries as quality_queries
 from wardstar.reports import queries as report_queries
 from wardstar.schemas.source import SOURCE_CHANGES
@@ -57,7 +59,12 @@ _OPTIONS = {
     "--since": {"type": date.fromisoformat, "help": "use this mark instead of the stored one"},
     "--changes": {"help": "folder of a source_changes.parquet to apply to the source first"},
     "--every": {"help": "keep running, with this time between batches, such as '5 minutes'"},
-    "--defer": {"type": int, "default": 1, "help": "rewrite a table only after so many upserts"},
+    "--defer": {"type": int, "help": "rewrite a table after so many upserts, not by their size"},
+    "--patients": {
+        "choices": get_args(PatientMode),
+        "default": "history",
+        "help": "whether an edited patient gets a new version or is overwritten",
+    },
     "--by-month": {"action": "store_true", "help": "partition the fact by month, not by year"},
     "--calendar": {
         "type": date.fromisoformat,
@@ -79,21 +86,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if published is not None:
         print(f"Published version {published.version} in {published.store.root}")
         for name in sorted(published):
-            folders = published.paths(name)
-            print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
+            print(f"  {name}: {_whereabouts(published, name)}")
+
+
+def _whereabouts(published: Snapshot, name: str) -> str:
+    if pending := published.files[name].pending_upserts:
+        return f"{pending} pending upserts"
+    folders = published.paths(name)
+    return folders[0] if len(folders) == 1 else f"{len(folders)} folders"
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardstar", description="A hospital encounter warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    dated_run = "--source --warehouse --run-date"
     for name, job, required, optional in (
-        ("import", _import, "--delivery --output", "--run-date"),
-        ("load", _load, "--source --warehouse --run-date", "--by-month --calendar"),
-        ("refresh", _refresh, "--source --warehouse --run-date", "--changes --since --defer"),
-        ("repair", _repair, "--source --warehouse --run-date", "--changes"),
-        ("follow", _follow, "--landing --source --warehouse", "--every"),
+        ("import", _import, "--delivery --output", "--run-date --warehouse"),
+        ("load", _load, dated_run, "--by-month --calendar"),
+        ("refresh", _refresh, dated_run, "--changes --since --defer --patients --output --csv"),
+        ("repair", _repair, dated_run, "--changes --patients"),
+        ("follow", _follow, "--landing --source --warehouse", "--every --run-date --patients"),
+        ("compact", _compact, "--warehouse", ""),
         ("report", _report, "--output", "--source --warehouse --changes --csv"),
-        ("audit", _audit, "--output", "--source --warehouse --changes --csv"),
+        ("audit", _audit, "--output", "--source --warehouse --changes --csv --run-date"),
         ("export", _export, "--warehouse --output", ""),
         ("run", _run, "--delivery --output --run-date", ""),
         ("query", _query, "--name --source", "--output"),
@@ -110,8 +125,12 @@ def _parser() -> ArgumentParser:
 
 def _import(spark: SparkSession, options: Namespace) -> Snapshot:
     """Import a CSV delivery into typed source tables, quarantining bad lines."""
+    if options.warehouse and not options.run_date:
+        raise SystemExit("Logging to a warehouse needs --run-date")
     store = Store(spark, options.output)
     imported = csv_ingest(options.delivery, store, received_on=options.run_date)
+    if options.warehouse:
+        log_quarantine(imported, Store(spark, options.warehouse), options.run_date)
     imported[SUMMARY].orderBy("table_name").show(truncate=False)
     return imported
 
@@ -128,37 +147,57 @@ def _load(spark: SparkSession, options: Namespace) -> Snapshot:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> Snapshot:
-    """Bring the warehouse up to date with what changed since its high-water mark."""
+    """Take in what changed since the high-water mark; with --output, write the reports too."""
     source, store = _source(spark, options), Store(spark, options.warehouse)
-    return daily_refresh(source, store, options.run_date, options.since, options.defer)
+    refreshed = daily_refresh(
+        source, store, options.run_date, options.since, options.defer, options.patients
+    )
+    if not options.output:
+        return refreshed
+    return reporting.write_reports(_output(spark, options), None, refreshed)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> Snapshot:
     """Take in what refreshes have missed, such as back-dated claims and late links."""
-    return repair_drift(_source(spark, options), Store(spark, options.warehouse), options.run_date)
+    source, store = _source(spark, options), Store(spark, options.warehouse)
+    return repair_drift(source, store, options.run_date, options.patients)
 
 
 def _follow(spark: SparkSession, options: Namespace) -> Snapshot:
     """Refresh the warehouse from each batch of the change log that arrives."""
     store, schedule = Store(spark, options.warehouse), Schedule(options.every)
     changes = read_landing(spark, SOURCE_CHANGES, options.landing)
-    stream_warehouse_refresh(changes, _source(spark, options), store, schedule).awaitTermination()
+    today = (lambda: options.run_date) if options.run_date else date.today
+    source, patients = _source(spark, options), options.patients
+    stream_warehouse_refresh(changes, source, store, schedule, today, patients).awaitTermination()
     return store.read()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> Snapshot:
+    """Fold all pending upserts in, so that other tools can read the warehouse's files."""
+    draft = _warehouse(spark, options).edit()
+    draft.compact_all()
+    return draft.publish()
+
+
 def _report(spark: SparkSession, options: Namespace) -> Snapshot:
     """Write the volume, coding, readmission and revenue reports."""
     return reporting.write_reports(_output(spark, options), *_inputs(spark, options))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> Snapshot:
-    """Write the findings of every data quality audit."""
-    return write_audits(_output(spark, options), *_inputs(spark, options))
+    """Write the findings of every audit, and log broken constraints in the warehouse."""
+    source, warehouse = _inputs(spark, options)
+    findings = write_audits(_output(spark, options), source, warehouse)
+    if warehouse is not None:
+        run_date = options.run_date or last_run(warehouse).run_date
+        log_constraint_audits(findings, warehouse.store, run_date)
+    return findings
 
 
-def _export(spark: SparkSession, options: Namespace) -> Snapshot:
+def _export(spark: SparkSession, options: Namespace) -> None:
     """Export the fact and the bridges as CSV files."""
-    return export_warehouse(_warehouse(spark, options), options.output)
+    export_warehouse(_warehouse(spark, options), options.output)
 
 
 def _run(spark: SparkSession, options: Namespace) -> Snapshot:
@@ -179,7 +218,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.text), options.output)
 
 
-def _inputs(spark: SparkSession, options: Namespace) -> tuple[Tables | None, Tables | None]:
+def _inputs(spark: SparkSession, options: Namespace) -> tuple[Tables | None, Snapshot | None]:
     if not (options.source or options.warehouse):
         raise SystemExit("Give --source, --warehouse or both")
     return (

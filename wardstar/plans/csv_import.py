@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import all_present, is_true
 from wardstar.operators.rows import first_per_key, union_all
+from wardstar.quality.error_log import as_findings, error_log
 from wardstar.schemas.source import SOURCE_TABLES
 from wardstar.schemas.table import Table, Tables
 from wardstar.session import run_together
@@ -28,6 +29,7 @@ from wardstar.sources.delivery import read_delivery
 from wardstar.sources.scratch import materialize, scratch_scope
 from wardstar.sources.store import Snapshot, Store
 
+IMPORT_JOB = "source_csv_import"
 QUARANTINE = "csv_quarantine"
 SUMMARY = "csv_import_summary"
 
@@ -78,6 +80,15 @@ def import_lines(
     return draft.publish()
 
 
+def log_quarantine(imported: Tables, warehouse: Store, run_date: date) -> DataFrame:
+    """Add an import's rejected lines to a warehouse's error log, and return the whole log."""
+    verdict = F.col("verdict")
+    message = F.concat(F.lit("Line rejected: "), verdict)
+    described = F.col("source_table"), F.col("line_no"), verdict, message
+    findings = as_findings(imported[QUARANTINE], *described, location=F.col("file_name"))
+    return error_log(findings, warehouse, IMPORT_JOB, run_date)
+
+
 def _screen(lines: DataFrame, tables: Sequence[Table]) -> Tables:
     """Find each table's well-formed, unique records, and whether their parents were loaded."""
     candidates = {}

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.defaults import LOAD_DATE, REFRESH_DATE
-from wardstar.plans import summaries
+from wardstar.plans import reporting, summaries
+from wardstar.plans.audit import constraint_audits, log_constraint_audits
 from wardstar.plans.csv_export import export_warehouse, verify_export
-from wardstar.plans.csv_import import QUARANTINE, import_lines
+from wardstar.plans.csv_import import QUARANTINE, import_lines, log_quarantine
 from wardstar.plans.full_load import build_warehouse
 from wardstar.plans.refresh import daily_refresh, refresh_fact
 from wardstar.plans.repair import repair_drift
 from wardstar.plans.runs import last_run
+from wardstar.plans.trial_load import try_loads
 from wardstar.schemas.source import CSV_LINES
+from wardstar.session import run_together
 from wardstar.sources.change_log import apply_changes, read_changes, read_updated_source
 from wardstar.sources.extract import read_source, table_scan
 from wardstar.sources.scratch import scratch_path
@@ -32,7 +36,7 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, refresh it from the change log, and count what that did to each table."""
     before = _load(spark, source_dir)
     after = daily_refresh(read_updated_source(spark, source_dir), before.store, REFRESH_DATE)
-    return summaries.refresh_summary(before, after)
+    return summaries.refresh_summary(before, after).drop("rows_removed")
 
 
 def warehouse_drift_repair(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +67,29 @@ def warehouse_refresh_restart(
     return summaries.refresh_history(store)
 
 
+def refresh_to_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh with patients overwritten, and total the fourteen reports of the stored warehouse."""
+    source, store = read_updated_source(spark, source_dir), _load(spark, source_dir).store
+    reports = reporting.refresh_to_reports(source, store, Store.temporary(spark), REFRESH_DATE)
+    return reporting.control_totals(reports, star_monthly_encounters="unique_patients")
+
+
+def etl_incident_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one error log that a trial load, a CSV import and the constraint audits append to."""
+    source, store = read_source(spark, source_dir), Store.temporary(spark)
+    lines = table_scan(spark, CSV_LINES, source_dir)
+    _, imported, warehouse = run_together(
+        spark,
+        [
+            partial(try_loads, source, store, LOAD_DATE),
+            partial(import_lines, lines, Store.temporary(spark)),
+            partial(_load, spark, source_dir),
+        ],
+    )
+    log_constraint_audits(constraint_audits(source, warehouse), store, LOAD_DATE)
+    return log_quarantine(imported, store, LOAD_DATE)
+
+
 def warehouse_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the fact and bridges as CSV files, and compare what reads back with the tables."""
     warehouse = _load(spark, source_dir)

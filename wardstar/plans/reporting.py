@@ -1,36 +1,75 @@
 """Write the standard reports, and run everything from a CSV delivery to those reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import money_total
-from wardstar.operators.rows import union_all
-from wardstar.plans.csv_import import csv_ingest
+from wardstar.operators.rows import measure, union_all
+from wardstar.operators.versions import lookup_current
+from wardstar.plans.csv_import import csv_ingest, log_quarantine
 from wardstar.plans.full_load import build_warehouse
-from wardstar.reports.coding import oltp_top_pairs, star_top_pairs
-from wardstar.reports.readmissions import oltp_readmissions, star_readmission_rate
-from wardstar.reports.revenue import oltp_revenue, star_revenue
-from wardstar.reports.volume import oltp_monthly_encounters, star_monthly_encounters
+from wardstar.plans.refresh import PatientMode, daily_refresh
+from wardstar.plans.runs import last_run
+from wardstar.reports import coding, estimates, readmissions, revenue, volume
 from wardstar.schemas.table import Tables
+from wardstar.session import run_together
+from wardstar.sources.scratch import materialize, scratch_scope
 from wardstar.sources.store import Snapshot, Store
 
 Report = Callable[[Tables], DataFrame]
 
+
+def _of_fact(report: Callable[..., DataFrame], *others: str) -> Report:
+    return lambda star: report(star["fact_encounters"], *(star[name] for name in others))
+
+
+def _census(star: Snapshot) -> DataFrame:
+    days = measure(star["dim_date"], F.min("calendar_date")), last_run(star).run_date
+    return volume.department_daily_census(star["fact_encounters"], star["dim_department"], *days)
+
+
+def _scorecard(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """Score each provider once, under the specialty that they have now."""
+    restated = lookup_current(fact.drop("specialty_id"), providers, "provider_id", ["specialty_id"])
+    return revenue.provider_scorecard(restated)
+
+
+def _unique_patients(fact: DataFrame) -> DataFrame:
+    return estimates.approx_unique_patients(materialize(estimates.monthly_patient_sketches(fact)))
+
+
 SOURCE_REPORTS: dict[str, Report] = {
-    "oltp_monthly_encounters": oltp_monthly_encounters,
-    "oltp_top_pairs": oltp_top_pairs,
-    "oltp_readmissions": oltp_readmissions,
-    "oltp_revenue": oltp_revenue,
+    "oltp_monthly_encounters": volume.oltp_monthly_encounters,
+    "oltp_top_pairs": coding.oltp_top_pairs,
+    "oltp_readmissions": readmissions.oltp_readmissions,
+    "oltp_revenue": revenue.oltp_revenue,
 }
 
 STAR_REPORTS: dict[str, Report] = {
-    "star_monthly_encounters": lambda star: star_monthly_encounters(star["fact_encounters"]),
-    "star_top_pairs": star_top_pairs,
-    "star_readmission_rate": lambda star: star_readmission_rate(star["fact_encounters"]),
-    "star_revenue": lambda star: star_revenue(star["fact_encounters"]),
+    "star_monthly_encounters": _of_fact(volume.star_monthly_encounters),
+    "star_top_pairs": coding.star_top_pairs,
+    "star_readmission_rate": _of_fact(readmissions.star_readmission_rate),
+    "star_revenue": _of_fact(revenue.star_revenue),
+}
+
+# The further reports that a stored warehouse answers without the source.
+ANALYST_REPORTS: dict[str, Report] = {
+    "dim_date_activity": _of_fact(volume.calendar_activity, "dim_date"),
+    "encounters_by_age_group": _of_fact(volume.encounters_by_age_group, "dim_patient"),
+    "department_daily_census": _census,
+    "length_of_stay_profile": _of_fact(volume.length_of_stay_profile),
+    "readmissions_by_diagnosis": _of_fact(
+        readmissions.readmissions_by_diagnosis, "bridge_encounter_diagnoses", "dim_diagnosis"
+    ),
+    "revenue_subtotals": _of_fact(revenue.revenue_subtotals),
+    "revenue_trend": _of_fact(revenue.revenue_trend),
+    "provider_scorecard": _of_fact(_scorecard, "dim_provider"),
+    "approx_unique_patients": _of_fact(_unique_patients),
+    "approx_revenue_quantiles": _of_fact(estimates.approx_revenue_quantiles),
 }
 
 # The column whose sum serves as each report's control total.
@@ -43,22 +82,54 @@ _CONTROL_COLUMNS = {
     "star_readmission_rate": "readmission_count",
     "oltp_revenue": "total_revenue",
     "star_revenue": "total_revenue",
+    "dim_date_activity": "discharges",
+    "encounters_by_age_group": "unique_patients",
+    "department_daily_census": "occupied_beds",
+    "length_of_stay_profile": "p90_days",
+    "readmissions_by_diagnosis": "readmission_count",
+    "revenue_subtotals": "unique_patients",
+    "revenue_trend": "year_to_date_revenue",
+    "provider_scorecard": "revenue_rank",
+    "approx_unique_patients": "total_encounters",
+    "approx_revenue_quantiles": "encounter_count",
 }
 
 
-def write_reports(store: Store, source: Tables | None, warehouse: Tables | None) -> Snapshot:
-    """Publish the answers to the four questions from the source, the warehouse or both."""
-    answers = {
-        name: report(tables)
-        for reports, tables in ((SOURCE_REPORTS, source), (STAR_REPORTS, warehouse))
+def write_reports(
+    store: Store,
+    source: Tables | None,
+    warehouse: Snapshot | None,
+    from_warehouse: Mapping[str, Report] = STAR_REPORTS | ANALYST_REPORTS,
+) -> Snapshot:
+    """Publish the four reports of the source, the fourteen of the warehouse, or both."""
+    draft = store.begin()
+
+    def write(name: str, report: Report, tables: Tables) -> None:
+        draft.replace(name, report(tables))
+
+    steps = [
+        partial(write, name, report, tables)
+        for reports, tables in ((SOURCE_REPORTS, source), (from_warehouse, warehouse))
         if tables is not None
         for name, report in reports.items()
-    }
-    draft = store.begin()
-    draft.replace_all(answers)
+    ]
+    with scratch_scope(store.spark):
+        run_together(store.spark, steps)
     return draft.publish()
 
 
+def refresh_to_reports(
+    source: Tables,
+    warehouse: Store,
+    reports: Store,
+    run_date: date,
+    patients: PatientMode = "overwrite",
+) -> Snapshot:
+    """Refresh and publish the warehouse, then write its fourteen reports from the stored tables."""
+    refreshed = daily_refresh(source, warehouse, run_date, patients=patients)
+    return write_reports(reports, None, refreshed)
+
+
 def csv_to_reports(
     spark: SparkSession, delivery_dir: str, output_dir: str, run_date: date
 ) -> Snapshot:
@@ -69,16 +140,18 @@ def csv_to_reports(
     """
     source = csv_ingest(delivery_dir, Store(spark, f"{output_dir}/source"))
     warehouse = build_warehouse(source, Store(spark, f"{output_dir}/warehouse"), run_date)
-    return write_reports(Store(spark, f"{output_dir}/reports"), source, warehouse)
+    log_quarantine(source, warehouse.store, run_date)
+    return write_reports(Store(spark, f"{output_dir}/reports"), source, warehouse, STAR_REPORTS)
 
 
-def control_totals(reports: Tables) -> DataFrame:
-    """Give each written report's number of rows and the sum of its main measure."""
+def control_totals(reports: Tables, **other_measures: str) -> DataFrame:
+    """Give each written report's number of rows and the sum of its main measure, or of another."""
+    measures = _CONTROL_COLUMNS | other_measures
     return union_all(
         reports[name].agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            money_total(_CONTROL_COLUMNS[name]).alias("measure_total"),
+            money_total(measures[name]).alias("measure_total"),
         )
         for name in reports
     )

@@ -3,10 +3,20 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
+from wardstar.quality import sql as quality
+from wardstar.reports import sql as reports
 from wardstar.schemas.source import SOURCE_TABLES
 from wardstar.schemas.table import Field, Table
 from wardstar.sources.csv_format import as_delivered
-from wardstar.warehouse.sql import LOADED, OVERWRITTEN, UPDATED_MEASURES, WITH_REFRESHED, refresh
+from wardstar.warehouse.sql import (
+    FACTS,
+    LOADED,
+    OVERWRITTEN,
+    OVERWRITTEN_PATIENTS,
+    UPDATED_MEASURES,
+    WITH_REFRESHED,
+    refresh,
+)
 
 _REVENUE = "coalesce(sum(total_allowed_amount), 0)::DECIMAL(22, 2)"
 
@@ -56,7 +66,7 @@ _OVERWRITTEN_ROWS = f"""
 )
 
 
-def _changes_between(old: str, new: str, overwritten_rows: str) -> str:
+def _changes_between(old: str, new: str, overwritten_rows: str, more: str = "") -> str:
     compared = "".join(
         f"""
     UNION ALL
@@ -69,20 +79,23 @@ def _changes_between(old: str, new: str, overwritten_rows: str) -> str:
             ("fact_encounters", "fact", "encounter_key"),
         )
     )
+    links = "".join(
+        f"""
+    UNION ALL
+    SELECT 'bridge_encounter_{name}',
+           CASE fresh.is_new WHEN true THEN 'inserted' WHEN false THEN 'kept' ELSE 'removed' END
+    FROM {new}{kind}_links fresh FULL JOIN {old}{kind}_links USING (bridge_{kind}_key)"""
+        for name, kind in (("diagnoses", "diagnosis"), ("procedures", "procedure"))
+    )
     return f"""
 SELECT table_name, count() FILTER (outcome <> 'inserted') AS rows_before,
        count() FILTER (outcome = 'inserted') AS rows_inserted,
-       count() FILTER (outcome = 'updated') AS rows_updated, count() AS rows_after,
+       count() FILTER (outcome = 'updated') AS rows_updated, {more}
+       count() FILTER (outcome <> 'removed') AS rows_after,
        if(table_name = 'fact_encounters', (SELECT {_REVENUE} FROM {new}fact), NULL)
            AS total_allowed_amount
 FROM (
-    {overwritten_rows}{compared}
-    UNION ALL
-    SELECT 'bridge_encounter_diagnoses', if(is_new, 'inserted', 'unchanged')
-    FROM {new}diagnosis_links
-    UNION ALL
-    SELECT 'bridge_encounter_procedures', if(is_new, 'inserted', 'unchanged')
-    FROM {new}procedure_links
+    {overwritten_rows}{compared}{links}
 ) outcomes(table_name, outcome)
 GROUP BY 1
 """
@@ -101,9 +114,70 @@ _REPAIRED = refresh(
 )
 
 WAREHOUSE_DRIFT_REPAIR = f"{WITH_REFRESHED}, {_REPAIRED}" + _changes_between(
-    "updated_", "mended_", f"SELECT table_name, 'unchanged' FROM ({_OVERWRITTEN_ROWS})"
+    "updated_",
+    "mended_",
+    f"SELECT table_name, 'unchanged' FROM ({_OVERWRITTEN_ROWS})",
+    more="count() FILTER (outcome = 'removed') AS rows_removed,",
 )
 
+_PERIODS = "unnest([strftime(encounter_date, '%Y-%m'), encounter_year::VARCHAR, 'all'])"
+
+# Each report of the warehouse with the column that is totalled. The estimates' groups are exact.
+_WAREHOUSE_REPORTS = {
+    "star_monthly_encounters": (reports.STAR_MONTHLY_ENCOUNTERS, "unique_patients"),
+    "star_top_pairs": (reports.STAR_TOP_PAIRS, "encounter_count"),
+    "star_readmission_rate": (reports.STAR_READMISSION_RATE, "readmission_count"),
+    "star_revenue": (reports.STAR_REVENUE, "total_revenue"),
+    "dim_date_activity": (reports.DIM_DATE_ACTIVITY, "discharges"),
+    "encounters_by_age_group": (
+        reports.ENCOUNTERS_BY_AGE_GROUP.replace(reports.AGED_PATIENTS, OVERWRITTEN_PATIENTS),
+        "unique_patients",
+    ),
+    "department_daily_census": (
+        reports.DEPARTMENT_DAILY_CENSUS.replace("2025-12-31", "2026-04-01"),
+        "occupied_beds",
+    ),
+    "length_of_stay_profile": (reports.LENGTH_OF_STAY_PROFILE, "p90_days"),
+    "readmissions_by_diagnosis": (reports.READMISSIONS_BY_DIAGNOSIS, "readmission_count"),
+    "revenue_subtotals": (reports.REVENUE_SUBTOTALS, "unique_patients"),
+    "revenue_trend": (reports.REVENUE_TREND, "year_to_date_revenue"),
+    "provider_scorecard": (reports.PROVIDER_SCORECARD, "revenue_rank"),
+    "approx_unique_patients": (
+        f"SELECT count() AS n FROM (SELECT specialty_name, {_PERIODS} AS period FROM facts)"
+        " GROUP BY specialty_name, period",
+        "n",
+    ),
+    "approx_revenue_quantiles": (
+        "SELECT count() AS n FROM facts GROUP BY specialty_name, encounter_type_name",
+        "n",
+    ),
+}
+
+_REPORT_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report, count() AS row_count,
+           coalesce(sum({column}), 0)::DECIMAL(22, 2) AS measure_total
+    FROM ({sql.replace(FACTS, "facts AS (FROM stored_facts)")})"""
+    for name, (sql, column) in _WAREHOUSE_REPORTS.items()
+)
+
+# The reports' own SQL, with the refreshed tables standing in for the source.
+REFRESH_TO_REPORTS = f"""{WITH_REFRESHED},
+stored_facts AS (
+    SELECT fact.* REPLACE (provider.specialty_id AS specialty_id)
+    FROM updated_fact fact JOIN updated_provider provider USING (provider_id) WHERE is_current
+)
+FROM (
+    WITH facts AS (FROM stored_facts),
+    departments AS ({OVERWRITTEN["dim_department"]}),
+    diagnosis_codes AS ({OVERWRITTEN["dim_diagnosis"]}),
+    procedure_codes AS ({OVERWRITTEN["dim_procedure"]}),
+    encounter_diagnoses AS (FROM updated_diagnosis_links),
+    encounter_procedures AS (FROM updated_procedure_links)
+    {_REPORT_TOTALS}
+)
+"""
+
 
 def successive_refreshes(runs: Sequence[tuple[str, str]]) -> str:
     """Describe the warehouse after each refresh, given each one's high-water mark and date."""
@@ -219,3 +293,55 @@ split_lines AS (
 verdicts AS ({_ALL_VERDICTS})"""
 
 CSV_QUARANTINE = f"WITH {IMPORTED} FROM verdicts WHERE verdict <> 'loaded'"
+
+ETL_INCIDENT_LOG = f"""
+WITH {FACTS},
+visits AS (
+    SELECT *, encounter_id NOT IN (SELECT encounter_id FROM facts) AS unscreened
+    FROM encounters LEFT JOIN (
+        SELECT encounter_id, sum(allowed_amount) AS revenue FROM billing GROUP BY 1
+    ) USING (encounter_id)
+),
+violations AS (
+    SELECT unscreened, encounter_id, 'missing_patient' AS rule_name,
+           'The patient is unknown' AS message, 'CRITICAL' AS severity
+    FROM visits ANTI JOIN patients USING (patient_id)
+    UNION ALL
+    SELECT unscreened, encounter_id, 'negative_amount', 'Allowed amounts sum to ' || revenue,
+           'WARNING'
+    FROM visits WHERE revenue < 0
+    UNION ALL
+    SELECT unscreened, encounter_id, 'discharge_before_admission',
+           'Admitted ' || encounter_date || ', left ' || discharge_date, 'WARNING'
+    FROM visits WHERE discharge_date < encounter_date
+),
+broken(step, job, table_name, record_id, column_name, rule_name) AS (
+    SELECT 2, 'check_columns', * EXCLUDE (actual_length) FROM ({quality.CHECK_COLUMNS})
+    UNION ALL
+    SELECT 3, 'check_source_foreign_keys', * EXCLUDE (missing_id), 'foreign_key'
+    FROM ({quality.CHECK_SOURCE_FOREIGN_KEYS})
+    UNION ALL
+    SELECT 4, 'check_unique', table_name, first_record_id, NULL, 'unique'
+    FROM ({quality.CHECK_UNIQUE})
+    UNION ALL
+    SELECT 5, 'check_warehouse_constraints', * FROM ({quality.CHECK_WAREHOUSE_CONSTRAINTS})
+),
+findings AS (
+    SELECT unscreened::INT AS step, 'validate_and_publish' AS etl_job_name,
+           'fact_encounters' AS source_table, encounter_id AS source_record_id,
+           NULL::VARCHAR AS location, rule_name, message AS error_message,
+           severity AS error_severity
+    FROM violations
+    UNION ALL
+    SELECT *, 'Constraint broken: ' || rule_name, 'ERROR' FROM broken
+    UNION ALL
+    SELECT 6, 'source_csv_import', source_table, line_no, file_name, verdict,
+           'Line rejected: ' || verdict, 'ERROR'
+    FROM ({CSV_QUARANTINE})
+)
+SELECT row_number() OVER (
+           ORDER BY step, source_record_id, source_table, rule_name, location NULLS FIRST
+       ) AS error_id,
+       etl_job_name, TIMESTAMP '2025-12-31' AS error_timestamp, * EXCLUDE (step, etl_job_name)
+FROM findings
+"""
