@@ -33,8 +33,9 @@ _STEM_LETTERS = 5
 # The shared distribution is kept by word hash, in this many slots.
 _SHARED_SLOTS = 2**18
 
-# The likelihood-ratio statistic from which an expression tells the classes apart; p is 1e-5.
-_SIGNIFICANT = 19.5
+# An expression tells the classes apart if it moves the odds by more than this factor, with a
+# likelihood-ratio statistic this high (p is 1e-4). Smaller shifts come from languages and topics.
+_LEAST_ODDS_RATIO, _SIGNIFICANT = 2, 15
 
 # Margins are measured in hundredths of a nat per word, and make no difference beyond this size.
 _MARGIN_SCALE, _WIDEST_MARGIN = 100, 100
@@ -49,7 +50,7 @@ class KneserNey:
         contexts: By a word's own hash, the probability that each class spends on pairs after it.
         words: By the key of a telling word, its discounted probability in each class, and its
             probability in the shared distribution.
-        stems: By telling stem, the further weight that each class gives to its shared counts.
+        stems: By telling stem, how much more weight each class gives to its words' shared counts.
         backoff: The weight that each class gives to the shared distribution.
         shared: The shared distribution of all other words.
     """
@@ -197,12 +198,15 @@ def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
     shared[slots.iloc[:, 0]] += slots.iloc[:, 1]
     np.subtract.at(shared, words.index % _SHARED_SLOTS, words.sum(axis=1).round())
     left_of_words = (words - own_words).sum(axis=1)
-    shared_total, totals = shared.sum() + left_of_words.sum(), totals + 1
+    shared_total = shared.sum() + left_of_words.sum() - own_stems.to_numpy().sum()
+    totals += 1
+    backoff = 1 - (own_words.sum() + own_stems.sum()).to_numpy() / totals
+    own_part = own_stems.div(stems.sum(axis=1), axis=0)
     return KneserNey(
         *_pair_level(counts, vocabulary, max_expressions),
         words=(own_words / totals).assign(shared=left_of_words / shared_total),
-        stems=(own_stems / totals).div(stems.sum(axis=1) / shared_total, axis=0),
-        backoff=1 - (own_words.sum() + own_stems.sum()).to_numpy() / totals,
+        stems=own_part * shared_total / totals - np.outer(own_part.sum(axis=1), backoff),
+        backoff=backoff,
         shared=shared / shared_total,
     )
 
@@ -222,12 +226,17 @@ def _pair_level(
 
 
 def _evidence(toxic_part: Column, size: Column, toxic_share: float) -> Column:
-    """Return the G statistic of an expression's toxic part against that of all text."""
+    """Return the G statistic of an expression's toxic part against the nearest harmless one."""
+    low, high = (
+        toxic_share * ratio / (1 + toxic_share * (ratio - 1))
+        for ratio in (1 / _LEAST_ODDS_RATIO, _LEAST_ODDS_RATIO)
+    )
+    harmless = F.least(F.greatest(toxic_part, F.lit(low)), F.lit(high))
 
-    def term(part: Column, expected: float) -> Column:
+    def term(part: Column, expected: Column) -> Column:
         return F.when(part > 0, part * F.log(part / expected)).otherwise(0)
 
-    return 2 * size * (term(toxic_part, toxic_share) + term(1 - toxic_part, 1 - toxic_share))
+    return 2 * size * (term(toxic_part, harmless) + term(1 - toxic_part, 1 - harmless))
 
 
 def _fit_logistic(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:
