@@ -64,7 +64,7 @@ class _Setting(NamedTuple):
     """What an open element and those around it say of its text.
 
     ``rank`` is 2 in an article, 1 in a main column and else 0. ``container`` numbers the element
-    that holds a paragraph together with its neighbours.
+    that holds a paragraph together with its neighbours, and ``outer_container`` the one around it.
     """
 
     tag: str = ""
@@ -73,6 +73,7 @@ class _Setting(NamedTuple):
     furniture: bool = False
     rank: int = 0
     container: int = 0
+    outer_container: int = 0
     headline: bool = False
     labelled_main: bool = False
 
@@ -154,6 +155,7 @@ class _Flattener(HTMLParser):
             furniture=(outer.furniture or is_furniture) and not is_redeemed,
             rank=max(outer.rank, rank if tag in _CONTAINERS else 0),
             container=self._containers if tag in _CONTAINERS else outer.container,
+            outer_container=outer.container if tag in _CONTAINERS else outer.outer_container,
             headline=outer.headline or tag == "h1",
             labelled_main=outer.labelled_main or "data-main" in attributes,
         )
@@ -175,10 +177,16 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     prose = [block for block in blocks if not block.setting.furniture and block.link_density < 0.5]
     headline = next((block.setting for block in prose if block.setting.headline), None)
     article_rank = _article_rank(prose, headline)
+    company = Counter(block.setting.container for block in blocks)
+
+    def holder(setting: _Setting) -> int:
+        is_paragraph = setting.tag != "td" and company[setting.container] == 1
+        return setting.outer_container if is_paragraph else setting.container
+
     words = Counter()
     for block in prose:
-        words[block.setting.container] += block.words
-    total = max(words.total(), 1)
+        words[holder(block.setting)] += block.words
+    most, title_holder = max(words.values(), default=1), headline and holder(headline)
     shapes = [(0, 1), *((block.words, block.link_density) for block in blocks), (0, 1)]
     return [
         (
@@ -186,8 +194,8 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.link_density,
             block.words,
             block.setting.headline,
-            headline is not None and block.setting.container == headline.container,
-            words[block.setting.container] / total,
+            holder(block.setting) == title_holder,
+            words[holder(block.setting)] / most,
             *previous,
             *following,
         )

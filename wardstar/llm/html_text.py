@@ -40,7 +40,7 @@ def train_block_classifier(labelled: DataFrame, max_pages: int = 1_000) -> Tree:
     is_marked = features[:, zone] != UNMARKED
     marked = grow_tree(features[is_marked], labels[is_marked], depth=6, least_leaf=2)
     features[:, zone] = UNMARKED
-    return Split(zone, UNMARKED, grow_tree(features, labels, depth=4, least_leaf=6), marked)
+    return Split(zone, UNMARKED, grow_tree(features, labels, depth=5, least_leaf=3), marked)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
