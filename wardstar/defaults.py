@@ -1,6 +1,6 @@
 """Dates that the ready-made queries assume unless they are given others.
 
-No job reads the clock, so a run can always be repeated with the same result.
+No query reads the clock, so a run can always be repeated with the same result.
 """
 
 from datetime import date
