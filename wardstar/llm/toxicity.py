@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
+from wardstar.llm.arrays import scramble
 from wardstar.llm.frames import restore, set_aside, stored, with_lookup
 from wardstar.llm.tasks import Columns, column_function, map_slices
 from wardstar.llm.words import Words
@@ -30,6 +31,10 @@ _USES = ["ordinary_uses", "toxic_uses"]
 _DISCOUNT = 0.75
 _STEM_LETTERS = 5
 
+# A word's key is a hash of its stem followed by one of itself. As a context it is known by the low
+# bits of that key.
+_STEM_BITS, _WORD_BITS, _CONTEXT_BITS = 28, 20, 24
+
 # The shared distribution is kept by word hash, in this many slots.
 _SHARED_SLOTS = 2**18
 
@@ -43,11 +48,11 @@ _MARGIN_SCALE, _WIDEST_MARGIN = 100, 100
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Both language models. A word's key is its stem's 32-bit hash followed by its own.
+    """Both language models.
 
     Attributes:
         pairs: By the key of a telling pair, its discounted probability in each class.
-        contexts: By a word's own hash, the probability that each class spends on pairs after it.
+        contexts: By context, the probability that each class spends on pairs after it.
         words: By the key of a telling word, its discounted probability in each class, and its
             probability in the shared distribution.
         stems: By telling stem, how much more weight each class gives to its words' shared counts.
@@ -66,14 +71,14 @@ class KneserNey:
         """Return the probability of each word after the one before, with a column per class."""
         own, shared = np.split(_look_up(self.words, word), [2], axis=1)
         shared = np.where(shared > 0, shared, self.shared[word % _SHARED_SLOTS, None])
-        alone = own + (self.backoff + _look_up(self.stems, word >> 32)) * shared
+        alone = own + (self.backoff + _look_up(self.stems, word >> _WORD_BITS)) * shared
         in_pair = _look_up(self.pairs, _pair_key(previous, word))
         return in_pair + (1 - _look_up(self.contexts, previous)) * alone
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         """Return each text's number of words and its mean log-probability in each class."""
         words, keys = _word_keys(texts)
-        logs = np.log(self.probabilities(_before(keys.astype(np.int32), words), keys))
+        logs = np.log(self.probabilities(_contexts(keys, words), keys))
         text = np.repeat(np.arange(len(texts)), words.counts)
         means = [np.bincount(text, log, len(texts)) / np.maximum(words.counts, 1) for log in logs.T]
         return pa.StructArray.from_arrays([words.counts, *means], ["words", *_CLASSES])
@@ -185,10 +190,10 @@ def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
         ranked = rows.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), key)
         return _fetch(ranked.limit(max_expressions)).set_index(key)[_CLASSES]
 
-    by_stem = vocabulary.groupBy(F.shiftright("word", 32).alias("stem"))
+    by_stem = vocabulary.groupBy(F.shiftright("word", _WORD_BITS).alias("stem"))
     words, stems = most_telling(vocabulary, "word"), most_telling(by_stem.agg(*sums), "stem")
     own_words = _discounted(words)
-    spent_on_words = own_words.groupby(words.index.to_numpy() >> 32).sum()
+    spent_on_words = own_words.groupby(words.index.to_numpy() >> _WORD_BITS).sum()
     stems -= spent_on_words.reindex(stems.index, fill_value=0)
     own_stems = _discounted(stems)
 
@@ -214,9 +219,8 @@ def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
 def _pair_level(
     counts: DataFrame, vocabulary: DataFrame, max_expressions: int
 ) -> tuple[pd.DataFrame, pd.DataFrame]:
-    contexts = vocabulary.groupBy(
-        F.shiftright(F.shiftleft("word", 32), 32).cast("int").alias("previous")
-    ).agg(*[F.greatest(F.sum(uses), F.lit(1)).alias(name) for uses, name in zip(_USES, _CLASSES)])
+    totals = [F.greatest(F.sum(uses), F.lit(1)).alias(name) for uses, name in zip(_USES, _CLASSES)]
+    contexts = vocabulary.groupBy((F.col("word") % 2**_CONTEXT_BITS).alias("previous")).agg(*totals)
     telling = counts.select("previous", "word", *_USES).join(contexts, "previous")
     ranked = telling.orderBy(-F.col("ordinary_uses") - F.col("toxic_uses"), "previous", "word")
     found = _fetch(ranked.limit(max_expressions))
@@ -258,8 +262,8 @@ def _word_pairs(batch: pa.RecordBatch) -> Columns:
     """List every pair of words. The word before a pair sets one of its class's 32 bits."""
     words, keys = _word_keys(batch["text"])
     toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), words.counts)
-    previous = _before(keys.astype(np.int32), words)
-    return keys, previous, toxic, np.int64(1) << (_before(previous, words) % 32 + 32 * toxic)
+    previous = _contexts(keys, words)
+    return keys, previous, toxic, np.int64(1) << (_contexts(previous, words) % 32 + 32 * toxic)
 
 
 def _word_keys(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -269,8 +273,8 @@ def _word_keys(texts: pa.Array) -> tuple[Words, np.ndarray]:
         lead = words.data[stem_ends]
         width = np.uint8(1) + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
         stem_ends = np.minimum(stem_ends + width, words.ends)
-    keys = replace(words, ends=stem_ends).hashes() << 32 | words.hashes() >> 32
-    return words, keys.view(np.int64)
+    stems = replace(words, ends=stem_ends).hashes() >> 64 - _STEM_BITS
+    return words, (stems << _WORD_BITS | words.hashes() >> 64 - _WORD_BITS).view(np.int64)
 
 
 def _is_in_word(data: np.ndarray) -> np.ndarray:
@@ -281,15 +285,15 @@ def _is_in_word(data: np.ndarray) -> np.ndarray:
     return accepted
 
 
-def _before(values: np.ndarray, words: Words) -> np.ndarray:
-    """Return the value of each word's predecessor, and 0 for the first word of a text."""
-    shifted = np.insert(values, 0, 0)
+def _contexts(keys: np.ndarray, words: Words) -> np.ndarray:
+    """Return the context that each word's predecessor gives it, and 0 at the start of a text."""
+    shifted = np.insert(keys % 2**_CONTEXT_BITS, 0, 0).astype(np.int32)
     shifted[words.offsets] = 0
     return shifted[:-1]
 
 
 def _pair_key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return word ^ (previous.astype(np.int64) << 16)
+    return word ^ scramble(previous.astype(np.uint64)).view(np.int64)
 
 
 def _look_up(table: pd.DataFrame, keys: np.ndarray) -> np.ndarray:
