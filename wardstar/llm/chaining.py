@@ -125,31 +125,37 @@ def align(
 
 def _edit_distance(words: list, source: list) -> float:
     diagonal = len(words) - len(source)
-    for edits, front in enumerate(islice(_wavefronts(words, source), _MOST_GAP_EDITS + 1)):
-        if front.get(diagonal) == len(words):
-            return edits
+    if abs(diagonal) <= _MOST_GAP_EDITS:
+        for edits, front in enumerate(islice(_wavefronts(words, source), _MOST_GAP_EDITS + 1)):
+            if front.get(diagonal) == len(words):
+                return edits
     return float("inf")
 
 
 def _extend(words: list, source: list, min_identity: float) -> tuple[int, int]:
     """Return the words and edits of the best common start, where edits must earn their keep."""
-    length, edits = 0, 0
-    for tried, front in enumerate(_wavefronts(words, source)):
-        if tried > edits + _PATIENCE:
-            break
+    fronts = _wavefronts(words, source)
+    length, edits = next(fronts)[0], 0
+    # An edit takes at least two equal words in a row to pay for it. Mostly none are near.
+    near = slice(length, length + 2 * _PATIENCE + 1)
+    if set(pairwise(words[near])).isdisjoint(pairwise(source[near])):
+        return length, edits
+    for tried, front in enumerate(fronts, 1):
         furthest = max(front.values())
-        if tried == 0 or (furthest - length) * (1 - min_identity) > tried - edits:
+        if (furthest - length) * (1 - min_identity) > tried - edits:
             length, edits = furthest, tried
+        elif tried == edits + _PATIENCE:
+            break
     return length, edits
 
 
 def _wavefronts(words: list, source: list) -> Iterator[dict[int, int]]:
     """For 0, 1, 2 and more edits, yield how many words can be aligned on each diagonal."""
-    starts = {0: 0}
+    starts, size, source_size = {0: 0}, len(words), len(source)
     while starts:
         front = {}
         for diagonal, at in starts.items():
-            limit = min(len(words), len(source) + diagonal)
+            limit = min(size, source_size + diagonal)
             while at < limit and words[at] == source[at - diagonal]:
                 at += 1
             front[diagonal] = at
@@ -157,5 +163,5 @@ def _wavefronts(words: list, source: list) -> Iterator[dict[int, int]]:
         starts = {}
         for diagonal, at in front.items():
             for onto, moved in ((diagonal, at + 1), (diagonal + 1, at + 1), (diagonal - 1, at)):
-                if starts.get(onto, -1) < moved <= len(words) and moved - onto <= len(source):
+                if starts.get(onto, -1) < moved <= size and moved - onto <= source_size:
                     starts[onto] = moved

@@ -54,8 +54,8 @@ class Repetition:
     def __post_init__(self):
         if not 2 <= 2 * self.seed_words - 2 <= self.min_words:
             raise ValueError("seed_words must lie between 2 and half of min_words plus one")
-        if not 0 < self.min_identity <= 1:
-            raise ValueError("min_identity must lie above 0, and not above 1")
+        if not 0.5 <= self.min_identity <= 1:
+            raise ValueError("min_identity must lie between 0.5 and 1")
 
     @property
     def reach(self) -> int:
@@ -173,7 +173,7 @@ def _excerpts(repetition: Repetition, slices: Iterator[pa.RecordBatch]) -> Itera
     """Keep the source's words within reach of a seed, and renumber the seeds to suit."""
     for batch in slices:
         words = Words.of(batch["text"])
-        sources = np.split(words.hashes(), words.offsets[1:-1])
+        sources = np.split(words.hashes().astype(np.uint32), words.offsets[1:-1])
         seeds, excerpts = [], []
         for source, requests in zip(sources, batch["requests"], strict=True):
             for request in requests.values.field("seeds"):
@@ -195,7 +195,7 @@ def _around(seeds: np.ndarray, size: int, repetition: Repetition) -> np.ndarray:
 def _cut(repetition: Repetition, texts: pa.Array, evidence: pa.Array) -> list[tuple]:
     """Return each text after the cut, or null if it is untouched, its passages and their words."""
     words = Words.of(texts)
-    hashes, results = words.hashes(), []
+    hashes, results = words.hashes().astype(np.uint32), []
     for row, sources in enumerate(evidence.to_pylist()):
         own = slice(words.offsets[row], words.offsets[row + 1])
         removed, passages = np.zeros(own.stop - own.start, bool), []
@@ -215,7 +215,7 @@ def _alignments(
     words = hashes.tolist() if sources else []
     for source, seeds, excerpt in sorted(tuple(found.values()) for found in sources or ()):
         seeds = np.frombuffer(seeds, np.int32).reshape(-1, 2).tolist()
-        excerpt = np.frombuffer(excerpt, np.uint64).tolist()
+        excerpt = np.frombuffer(excerpt, np.uint32).tolist()
         for chain in chains(merge_seeds(seeds, repetition.seed_words)):
             nearby = slice(max(chain[0].at - repetition.reach, 0), chain[-1].end + repetition.reach)
             if removed[nearby].all():
