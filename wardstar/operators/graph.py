@@ -52,12 +52,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def merge_trees() -> DataFrame:
         phases = Iterations(edges.sparkSession)
-        left = phases.materialize(_simple_edges(edges))
+        left = phases.materialize(_upward(edges))
         roots = _hook_to_lowest(left)
         components = roots.withColumnRenamed("root", "component")
         while True:
             merged = _relabel(_relabel(left, "src", roots), "dst", roots)
-            left = phases.materialize(_simple_edges(merged))
+            left = phases.materialize(_upward(merged).distinct())
             if left.isEmpty():
                 return components.select("node", "component")
             roots = _hook_to_lowest(left)
@@ -161,10 +161,10 @@ def _best_moves(
     return choices.select("node", "degree", "community", move_to.alias("move_to"), "modularity")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeats, and make ``src`` the lower end."""
+def _upward(edges: DataFrame) -> DataFrame:
+    """Drop loops, and make ``src`` the lower end."""
     ordered = edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
-    return ordered.where("src < dst").distinct()
+    return ordered.where("src < dst")
 
 
 def _hook_to_lowest(edges: DataFrame) -> DataFrame:
