@@ -66,7 +66,7 @@ def near_duplicate_vectors(
     digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(half), "embedding") for half in (0, 1)]))
     rows = numbered(vectors.select("vec_id", "embedding", digest.alias("digest")))
     content = F.coalesce("digest", F.array("node")).alias("content")
-    nodes = stored(with_originals(rows.select("node", "vec_id", content), "content"))
+    nodes = stored(with_originals(rows.select("node", "vec_id", content), "content", "vec_id"))
     usable = rows.where("digest IS NOT NULL")
     distinct = without_keys(usable, nodes.where("node != original"), "node")
     summaries = vectors.sparkSession.createDataFrame([], LINK_SUMMARY)

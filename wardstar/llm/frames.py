@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators import joins
@@ -70,18 +70,15 @@ def with_group_stats(
     Args:
         rows: A table that is cheap to scan twice.
         keys: Columns without nulls.
-        row_id: What a group is salted by, both to aggregate it and to join the result back.
+        row_id: What rows are salted by. A group's result goes to each salt that it has.
         having: A condition on the aggregates. The rows of other groups are left out.
-        stats: For each new column, ``F.sum``, ``F.min`` or ``F.max`` and the value it takes.
+        stats: For each new column, an aggregate function and the value that it takes.
     """
     salted = rows.withColumn("_salt", salt_of(rows, row_id))
-    group = Window.partitionBy(*keys)
-    results = (
-        salted.groupBy(*keys, "_salt")
-        .agg(*[combine(value).alias(name) for name, (combine, value) in stats.items()])
-        .withColumns({name: combine(name).over(group) for name, (combine, _) in stats.items()})
-    )
-    return salted.join(results.where(having), [*keys, "_salt"]).select(*rows.columns, *stats)
+    aggregates = [combine(value).alias(name) for name, (combine, value) in stats.items()]
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    results = groups.where(having).withColumn("_salt", F.explode("_salt"))
+    return salted.join(results, [*keys, "_salt"]).select(*rows.columns, *stats)
 
 
 def with_lookup(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import columns_of, offsets_of, ragged, run_starts
-from wardstar.llm.frames import stored, with_group_stats
+from wardstar.llm.frames import stored, with_group_stats, with_lookup
 from wardstar.llm.tasks import Columns
 from wardstar.operators.graph import connected_components
 
@@ -25,11 +25,10 @@ BLOCK_ROWS = 1024
 _PAIRS_AT_ONCE = 2**16
 
 
-def with_originals(nodes: DataFrame, content: str) -> DataFrame:
-    """Add the ``original`` node that stands for all with the same content, and their ``copies``."""
-    return with_group_stats(
-        nodes, [content], "node", original=(F.min, "node"), copies=(F.sum, F.lit(1))
-    )
+def with_originals(nodes: DataFrame, content: str, row_id: str) -> DataFrame:
+    """Of the rows with one content, add the ``original`` node, ``copies`` and ``lowest_id``."""
+    stats = {"original": (F.min, "node"), "copies": (F.count, "node"), "lowest_id": (F.min, row_id)}
+    return with_group_stats(nodes, [content], "node", **stats)
 
 
 def tiles(entries: DataFrame, weight: Column | None = None) -> DataFrame:
@@ -126,7 +125,7 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def name_components(nodes: DataFrame, row_id: str) -> DataFrame:
     """Add each ``component``'s lowest id as ``component_id``, and whether a row is ``kept``."""
     named = with_group_stats(nodes, ["component"], "node", component_id=(F.min, row_id))
-    return named.withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id")))
+    return _with_kept(named, row_id)
 
 
 def with_links(nodes: DataFrame, summaries: DataFrame, row_id: str) -> DataFrame:
@@ -137,10 +136,15 @@ def with_links(nodes: DataFrame, summaries: DataFrame, row_id: str) -> DataFrame
         summaries: The output of ``summarize_links``.
     """
     summaries = stored(summaries)
-    edges = summaries.select("node", "root").union(nodes.select("node", "original"))
+    components = connected_components(summaries.select("node", "root").toDF("src", "dst"))
     totals = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = with_component(nodes, connected_components(edges.toDF("src", "dst")))
-    placed = stored(placed.join(totals, "node", "left").fillna({"links": 0}))
-    shared = with_group_stats(placed, ["original"], "node", outside=(F.max, "links"))
-    counted = shared.select("node", (F.col("outside") + F.col("copies") - 1).alias("n_links"))
-    return name_components(placed, row_id).join(counted, "node")
+    originals = nodes.where("node = original").select("node", "copies", "lowest_id")
+    placed = with_component(originals, components).join(totals, "node", "left")
+    results = with_group_stats(
+        stored(placed), ["component"], "node", component_id=(F.min, "lowest_id")
+    ).selectExpr("node AS original", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+    return _with_kept(with_lookup(nodes, results, ["original"], "node"), row_id)
+
+
+def _with_kept(named: DataFrame, row_id: str) -> DataFrame:
+    return named.withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id")))

@@ -149,7 +149,7 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = docs.select("doc_id", document_key().alias("key"), "text")
     sketches = numbered(map_slices(texts, partial(_sketch, resemblance), _SKETCH))
     worded = sketches.where("n_shingles > 0")
-    copies = with_originals(worded.select("node", "digest"), "digest").where("node != original")
+    copies = with_originals(worded, "digest", "doc_id").where("node != original")
     copies = stored(copies.select("node", "original"))
     entries = stored(_bucket_entries(without_keys(worded, copies, "node"), resemblance))
 

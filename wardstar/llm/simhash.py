@@ -71,7 +71,7 @@ def with_neighbours(docs: DataFrame, radius: int = 6) -> DataFrame:
     high, low = _halves(F.coalesce("fingerprint", F.lit("0" * (BITS // 4))))
     bits = F.struct(high.alias("high"), low.alias("low"))
     rows = numbered(set_aside(docs, id=F.col("doc_id"), bits=bits))
-    nodes = stored(with_originals(rows.drop("row"), "bits"))
+    nodes = stored(with_originals(rows, "bits", "id"))
     distinct = nodes.where("node = original").select("node", "copies", "bits.*")
 
     masks = table_masks(radius, distinct.count())
@@ -87,9 +87,8 @@ def with_neighbours(docs: DataFrame, radius: int = 6) -> DataFrame:
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         yield summarize_links(batch, _links(batch, offsets, masks.view(np.uint64), radius))
 
-    linked = with_links(nodes.drop("bits"), map_groups(placed, TILE, compare, LINK_SUMMARY), "id")
-    whole = linked.join(rows.select("node", "row"), "node")
-    return restore(whole, "n_links", "component_id", "kept")
+    linked = with_links(nodes, map_groups(placed, TILE, compare, LINK_SUMMARY), "id")
+    return restore(linked, "n_links", "component_id", "kept")
 
 
 def table_masks(radius: int, fingerprints: int) -> np.ndarray:
