@@ -70,6 +70,17 @@ def test_the_two_definitions_of_coming_back(answer):
     ]
 
 
+def test_a_late_stay_restates_the_one_after_it(answer):
+    late = (12, 1, 1, "Inpatient", "2024-02-20 08:00", "2024-02-21 08:00", 1)
+    found = rows_of(answer("readmission_restatement", [("encounters", "2026-01-05", late)]))
+    assert found == [(3, datetime(2024, 2, 6, 9), datetime(2024, 2, 21, 8), 31, 16, False, True)]
+
+
+def test_only_the_source_report_counts_the_visit_of_an_unknown_patient(answer):
+    found = rows_of(answer("encounter_reconciliation"))
+    assert found == [("2024-01", 8, 8, 7), ("2024-02", 2, 2, 2), ("2024-03", 1, 1, 1)]
+
+
 def test_a_readmission_counts_under_its_own_diagnosis(answer):
     found = rows_of(answer("readmissions_by_diagnosis"))
     assert found == [(None, 6, 2, Decimal("33.33")), ("I10", 2, 1, 50)]
