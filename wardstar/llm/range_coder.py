@@ -43,7 +43,7 @@ class _Mixture:
     """
 
     def __init__(self, symbols: int, lanes: int):
-        self._table_bits = min(max(symbols.bit_length() + 5, 12), 22)
+        self._table_bits = min(max(symbols.bit_length() + 4, 12), 22)
         self.total_bits = self._table_bits + _WEIGHT_BITS
         self._counts = np.zeros(symbols, np.int64)
         self._outcomes = np.ones((2 << 2 * _CONFIDENCE_BITS, 4), np.int64)
@@ -76,15 +76,12 @@ class _Mixture:
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came, and predict the next ones."""
         hits = [guess == symbols for guess in self._guesses]
-        # Once the frequencies and weights have settled, a part of the steps keeps them current.
+        # Once the low orders and the weights have settled, a part of the steps keeps them current.
         if self._steps < _REBUILD_STEPS or self._steps % 8 == 0:
             np.add.at(self._counts, symbols, 1)
             np.add.at(self._outcomes.ravel(), (self._state * 2 + hits[1]) * 2 + hits[0], 1)
-        newcomers = symbols << _CONFIDENCE_BITS
-        for table, slot, entry, hit in zip(self._guess_tables, self._slots, self._entries, hits):
-            confidence = entry & _SUREST
-            entry += (hit & (confidence < _SUREST)).view(np.int8) - (~hit).view(np.int8)
-            table[slot] = entry + (newcomers - entry) * (~hit & (confidence == 0))
+            self._vote(0, symbols, hits[0])
+        self._vote(1, symbols, hits[1])
         pair = (self._last.view(np.uint32) * 40_503 + symbols.view(np.uint32)) * 2_654_435_761
         self._slots = [slot.astype(np.intp) for slot in (symbols, pair >> 32 - _PAIR_SLOT_BITS)]
         self._last = symbols
@@ -93,6 +90,14 @@ class _Mixture:
             self._rebuild()
         self._predict()
 
+    def _vote(self, which: int, symbols: np.ndarray, hit: np.ndarray) -> None:
+        """Trust a guess more if it is right and less if not. With no trust left, replace it."""
+        entry, miss = self._entries[which], ~hit
+        confidence = entry.astype(np.int8) & _SUREST
+        entry += (hit & (confidence < _SUREST)).view(np.int8) - miss.view(np.int8)
+        entry += ((symbols << _CONFIDENCE_BITS) - entry) * (miss & (confidence == 0))
+        self._guess_tables[which][self._slots[which]] = entry
+
     def _predict(self) -> None:
         self._entries = [table.take(slot) for table, slot in zip(self._guess_tables, self._slots)]
         self._guesses = [entry >> _CONFIDENCE_BITS for entry in self._entries]
@@ -160,20 +165,19 @@ def _shape(size: int) -> tuple[int, int]:
 def _encode_lanes(by_step: np.ndarray, model: _Mixture) -> tuple[np.ndarray, np.ndarray]:
     """Narrow a 64-bit range per lane, moving its upper half out whenever the range gets small."""
     steps, lanes = by_step.shape
-    digits = np.zeros((lanes, steps + 2), np.uint64)
-    flat, firsts = digits.ravel(), np.arange(lanes) * (steps + 2)
-    cursor = firsts.copy()
+    digits = np.zeros((steps + 2, lanes), np.uint64)
+    flat, cursor = digits.ravel(), np.arange(lanes)
     low, low_at_shift = np.zeros((2, lanes), np.uint64)
     span = ~low
 
     def shift(due: np.ndarray) -> None:
         value, at = low[due], cursor[due]
         # Between two shifts the lower end wraps around at most once, and that is a carry.
-        flat[at[value < low_at_shift[due]] - 1] += 1
+        flat[at[value < low_at_shift[due]] - lanes] += 1
         flat[at] = value >> 32
         low[due] = low_at_shift[due] = value << 32
         span[due] <<= 32
-        cursor[due] = at + 1
+        cursor[due] = at + lanes
 
     for symbols in by_step:
         start, width = model.interval(symbols)
@@ -185,11 +189,12 @@ def _encode_lanes(by_step: np.ndarray, model: _Mixture) -> tuple[np.ndarray, np.
     for _ in range(2):
         shift(np.arange(lanes))
 
-    written = digits[np.arange(steps + 2) < (cursor - firsts)[:, None]]
+    lengths = cursor // lanes
+    written = digits[: lengths.max()].T[np.arange(lengths.max()) < lengths[:, None]]
     while len(overflowing := np.flatnonzero(written >> 32)):
         written[overflowing] -= 2**32
         written[overflowing - 1] += 1
-    return written, cursor - firsts
+    return written, lengths
 
 
 def _decode_lanes(

@@ -22,7 +22,7 @@ from wardstar.llm.arrays import lists_of
 from wardstar.llm.frames import numbered, restore, stored
 from wardstar.llm.lattice import Lattice, boundary_states
 from wardstar.llm.tasks import Columns, column_function, map_partitions
-from wardstar.llm.word_cache import WordCache, pack_ids
+from wardstar.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache, pack_ids
 
 # What stands for a space inside pieces.
 _SPACE = "▁"
@@ -99,8 +99,8 @@ class _Vocabulary:
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
-        return [pack_ids(self._word_ids(word)) for word in words.to_numpy(zero_copy_only=False)]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return pack_ids(map(self._word_ids, words.to_numpy(zero_copy_only=False)))
 
     def _word_ids(self, word: str) -> list[int]:
         ids = []
@@ -126,7 +126,11 @@ class _SharedModel:
 
     def apply(self, method: Callable, result: str, *columns: Column | str) -> Column:
         """Call a method of the vocabulary on columns."""
-        return column_function(lambda *arrays: method(self.vocabulary(), *arrays), result)(*columns)
+
+        def call(*arrays: pa.Array) -> pa.Array | list:
+            return method(self.vocabulary(), *arrays)
+
+        return column_function(call, result, TEXT_BYTES_AT_ONCE)(*columns)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 2**16) -> DataFrame:

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,17 @@ type Columns = Sequence[pa.Array | np.ndarray | list]
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Pass each partition to ``work`` as a stream of slices, none of them empty."""
     _ship_package(rows.sparkSession.sparkContext)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part for batch in batches for part in _slices(batch)):
+        for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -72,23 +76,25 @@ def map_groups(
     return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
-def column_function(work: Callable[..., pa.Array | list], result: str) -> Callable[..., Column]:
+def column_function(
+    work: Callable[..., pa.Array | list], result: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a function of columns, with the given result type."""
     _ship_package(SparkSession.active().sparkContext)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-        parts = [pa.array(work(*part.columns), arrow_type) for part in _slices(batch)]
+        parts = [pa.array(work(*part.columns), arrow_type) for part in _slices(batch, slice_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from _slices(batch[: len(batch) // 2])
-        yield from _slices(batch[len(batch) // 2 :])
+def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    if len(batch) > 1 and batch.nbytes > limit:
+        yield from _slices(batch[: len(batch) // 2], limit)
+        yield from _slices(batch[len(batch) // 2 :], limit)
     elif len(batch):
         yield batch
 
@@ -102,6 +108,7 @@ def _ship_package(context: SparkContext) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    path = SharedPath(spark, f"{TemporaryFolder(spark, shared_folder(spark), 'code')}/wardstar.zip")
+    folder = TemporaryFolder(spark, shared_folder(spark), "code")
+    path = SharedPath(spark, f"{folder}/wardstar-{uuid4().hex}.zip")
     path.create(content.getvalue())
     context.addPyFile(str(path))

@@ -31,6 +31,7 @@ from wardstar.llm.word_cache import TOKEN_ID, WordCache, pack_ids
 BLOCKS = "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 
 _BLOCKS_PER_FILE = 32
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
 
 # Latin letters are never split by the byte-level pattern, so they can go straight to the merges.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -60,7 +61,8 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    blocks = map_partitions(ordered, partial(_blocks, definition, end_id, block_ids), BLOCKS)
+    encode = partial(_blocks, definition, end_id, block_ids)
+    blocks = map_partitions(ordered, encode, BLOCKS, _TEXT_BYTES_AT_ONCE)
     blocks.write.options(compression="none", maxRecordsPerFile=_BLOCKS_PER_FILE).parquet(path)
 
 
@@ -128,34 +130,33 @@ def _encoder(definition: str) -> WordCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(texts: pa.Array) -> list[bytes]:
+    def encode_texts(texts: pa.Array) -> pa.Array:
         encode = partial(tokenizer.encode, add_special_tokens=False)
-        return [pack_ids(encode(text).ids) for text in texts.to_pylist()]
+        return pack_ids(encode(text).ids for text in texts.to_pylist())
 
     if not _splits_like_gpt2(tokenizer):
         return WordCache(_ends_nothing, encode_texts)
     merges = Tokenizer(tokenizer.model)
 
-    def encode_words(words: pa.Array) -> np.ndarray:
+    def encode_words(words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        packed = np.empty(len(words), object)
-        packed[is_plain] = _merge_words(merges, words.filter(is_plain))
-        packed[~is_plain] = np.array(encode_texts(words.filter(~is_plain)), object)
-        return packed
+        parts = encode_texts(words.filter(~is_plain)), _merge_words(merges, words.filter(is_plain))
+        places = np.where(is_plain, len(parts[0]) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return pa.concat_arrays(parts).take(places - 1)
 
     return WordCache(_ends_word, encode_words)
 
 
-def _merge_words(merges: Tokenizer, words: pa.Array) -> np.ndarray:
+def _merge_words(merges: Tokenizer, words: pa.Array) -> pa.Array:
     """Apply the merges to many words in one call, fenced off by a byte that no text holds."""
     data, offsets = flat_bytes(words)
     signs, _ = codecs.charmap_decode(np.insert(data, offsets[1:], _FENCE).tobytes(), None, _SIGNS)
     cuts = [*(offsets + np.arange(len(offsets)))[::_WORDS_PER_CALL], len(signs)]
     encodings = merges.encode_batch_fast([signs[start:end] for start, end in pairwise(cuts)])
-    ids = np.frombuffer(b"".join(pack_ids(encoding.ids) for encoding in encodings), TOKEN_ID)
+    ids = flat_bytes(pack_ids(encoding.ids for encoding in encodings))[0].view(TOKEN_ID)
     is_fence = ids == merges.token_to_id(_SIGNS[_FENCE])
     ends = np.flatnonzero(is_fence) - np.arange(len(words))
-    return binaries_of(ids[~is_fence], np.append(0, ends)).to_numpy(zero_copy_only=False)
+    return binaries_of(ids[~is_fence], np.append(0, ends))
 
 
 def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:

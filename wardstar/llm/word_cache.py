@@ -2,7 +2,7 @@
 
 import os
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,9 @@ from wardstar.llm.arrays import binaries_of, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-# The memory for remembered words, and what Python needs for one beyond its own bytes and ids.
-_CACHE_BYTES, _ENTRY_BYTES = 2**27, 110
+# Each call indexes all remembered words anew, so it should be given about this much text.
+TEXT_BYTES_AT_ONCE = 12 * 2**20
+_CACHE_BYTES = 32 * 2**20
 
 
 def tokenizer_file(name: str) -> str:
@@ -22,9 +23,9 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def pack_ids(ids: Sequence[int]) -> bytes:
-    """Return ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+def pack_ids(lists: Iterable[Sequence[int]]) -> pa.Array:
+    """Turn each list of ids into a binary of little-endian unsigned 32-bit integers."""
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in lists], pa.large_binary())
 
 
 class WordCache:
@@ -41,11 +42,10 @@ class WordCache:
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[pa.Array], Sequence[bytes]],
+        encode_words: Callable[[pa.Array], pa.Array],
     ):
         self._may_cut, self._encode_words = may_cut, encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._room = _CACHE_BYTES
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and each text's offset among them."""
@@ -60,11 +60,10 @@ class WordCache:
         return packed.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        is_new = known.is_null()
-        fresh = self._encode_words(distinct.filter(is_new).cast(pa.large_string()))
-        if self._room > 0:
-            self._known.update(zip(words[is_new.to_numpy(zero_copy_only=False)], fresh))
-            self._room -= 2 * sum(map(len, fresh)) + _ENTRY_BYTES * len(fresh)
-        return pc.replace_with_mask(known, is_new, pa.array(fresh, pa.large_binary()))
+        known = self._ids.take(pc.index_in(distinct, self._words))
+        new_words = distinct.filter(known.is_null())
+        new_ids = self._encode_words(new_words.cast(pa.large_string()))
+        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pc.replace_with_mask(known, known.is_null(), new_ids)
