@@ -7,8 +7,9 @@ gives exactly the byte-pair result.
 """
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 # The piece over a boundary's last character, as its start and end relative to the boundary.
@@ -26,6 +27,8 @@ _SEPARATOR = "
 # How much less than the worst piece a unigram model gives a character that it lacks.
 _UNKNOWN_PENALTY = 10
 
+_REMEMBERED_PAIRS = 2**20
+
 
 class Lattice:
     """The pieces of a vocabulary and their scores. Any single character is a piece too."""
@@ -35,7 +38,8 @@ class Lattice:
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._neighbours = {one + other for piece in scores for one, other in pairwise(piece)}
-        self._stay_apart = lru_cache(maxsize=2**18)(self._merge_into_themselves)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._room = _REMEMBERED_PAIRS
         self.longest = max(map(len, scores))
 
     def segment(self, text: str) -> list[str]:
@@ -85,6 +89,7 @@ class Lattice:
             if best[start] is None:
                 continue
             total, previous = best[start]
+            may_follow = self._may_follow[previous]
             for end in range(start + 1, len(text) + 1):
                 piece = text[start:end]
                 if piece in scores or end - start == 1:
@@ -92,13 +97,16 @@ class Lattice:
                         offer = total + scores.get(piece, self._unknown)
                         if best[end] is None or offer > best[end][0]:
                             best[end] = offer, piece
-                    elif best[end] is None and self._stay_apart(previous, piece):
-                        best[end] = total, piece
+                    elif best[end] is None:
+                        allowed = may_follow.get(piece)
+                        if allowed or (allowed is None and self._stay_apart(previous, piece)):
+                            best[end] = total, piece
                 if piece not in prefixes:
                     break
         return best
 
-    def _merge_into_themselves(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Tell, and remember, whether two pieces merged on their own give just these two."""
         parts = list(left + right)
         while len(parts) > 1:
             ranks = [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
@@ -106,7 +114,11 @@ class Lattice:
                 break
             at = ranks.index(top)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        apart = parts == ([left, right] if left else [right])
+        if self._room:
+            self._may_follow[left][sys.intern(right)] = apart
+            self._room -= 1
+        return apart
 
 
 def product(first: Transfer, second: Transfer) -> Transfer:

@@ -22,11 +22,13 @@ from wardstar.llm.arrays import lists_of
 from wardstar.llm.frames import numbered, restore, stored
 from wardstar.llm.lattice import Lattice, boundary_states
 from wardstar.llm.tasks import Columns, column_function, map_partitions
-from wardstar.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache, pack_ids
+from wardstar.llm.word_cache import WordCache, pack_ids
 
 # What stands for a space inside pieces.
 _SPACE = "▁"
 
+_TEXT_BYTES_AT_ONCE = 2**22
+
 _ENCODED = "struct<ids: array<int>, lossless: boolean>"
 _MATRIX = "array<struct<entry: array<int>, exit: array<int>, score: double>>"
 
@@ -130,7 +132,7 @@ class _SharedModel:
         def call(*arrays: pa.Array) -> pa.Array | list:
             return method(self.vocabulary(), *arrays)
 
-        return column_function(call, result, TEXT_BYTES_AT_ONCE)(*columns)
+        return column_function(call, result, _TEXT_BYTES_AT_ONCE)(*columns)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 2**16) -> DataFrame:
@@ -178,10 +180,11 @@ def _scan(giants: DataFrame, model: _SharedModel, chunk_chars: int) -> DataFrame
         return F.sort_array(F.collect_list(F.struct("place", column)))[column]
 
     overhangs = column_function(_overhangs, "array<struct<skip: int, more: int>>")
-    boundaries = (
+    boundaries = stored(
         chunks.groupBy("node")
         .agg(in_order("matrix").alias("matrices"))
-        .select("node", F.posexplode(overhangs("matrices")).alias("place", "overhang"))
+        .withColumn("overhangs", overhangs("matrices"))
+        .select("node", F.posexplode("overhangs").alias("place", "overhang"))
     )
     skip, more = F.col("overhang.skip"), F.col("overhang.more")
     own_text = F.substring(F.concat("chunk", "after"), skip + 1, F.length("chunk") + more - skip)

@@ -40,6 +40,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -83,12 +84,22 @@ def column_function(
     _ship_package(SparkSession.active().sparkContext)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
-    def run(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-        parts = [pa.array(work(*part.columns), arrow_type) for part in _slices(batch, slice_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arguments in batches:
+            columns = arguments if isinstance(arguments, tuple) else [arguments]
+            batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
+            for part in _slices(batch, slice_bytes):
+                yield pa.array(work(*part.columns), arrow_type)
+        _release_memory()
 
-    return F.arrow_udf(run, result)
+    # Otherwise Spark computes the function again, in a second worker, for a filter on its result.
+    return F.arrow_udf(run, result).asNondeterministic()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, as the worker outlives its task and shares the executor's limit."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,6 @@ from wardstar.llm.arrays import binaries_of, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-# Each call indexes all remembered words anew, so it should be given about this much text.
-TEXT_BYTES_AT_ONCE = 12 * 2**20
 _CACHE_BYTES = 32 * 2**20
 
 
@@ -31,7 +29,8 @@ def pack_ids(lists: Iterable[Sequence[int]]) -> pa.Array:
 class WordCache:
     """Encodes texts as the concatenation of their words' ids.
 
-    Frequent words turn up early, so the cache simply keeps the first ones until it is full.
+    Frequent words turn up early, so the cache simply keeps the first ones until it is full. Each
+    call indexes them anew, so it should be given some megabytes of text.
 
     Args:
         may_cut: Tells for the bytes of a text after which of them a new word begins. No token may
