@@ -1,5 +1,7 @@
 """Token files by exact round trips. The damaged blocks are made so on purpose."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,6 +64,14 @@ def test_encoding_word_by_word_equals_encoding_the_text(byte_level, by_word, par
     assert ids.tolist() == byte_level.encode(text, add_special_tokens=False).ids
 
 
+def test_no_cut_changes_the_ids_of_any_four_characters(byte_level, by_word):
+    signs = [*"sé×÷я1 \n\r!/'\xa0", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in product(signs, repeat=4)]
+    ids, offsets = by_word.encode(pa.array(texts))
+    expected = [found.ids for found in byte_level.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_files_hold_all_ids_in_document_order(as_if_large, tmp_path, draw, name):
     texts = [*ODD_TEXTS, prose(draw, 20_000), *(prose(draw, 30) for _ in range(40))]

@@ -166,20 +166,28 @@ def _splits_like_gpt2(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not (splitter.add_prefix_space or tokenizer.normalizer)
         and not any(token.rstrip or token.single_word for token in added)
-        and all(re.fullmatch(r"<[^\s.,]*>", token.content) for token in added)
+        and all(re.fullmatch(r"</?[^\s!-/]*>", token.content) for token in added)
         and sum(_SIGNS[_FENCE] in token for token in tokenizer.get_vocab()) == 1
     )
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Cut where the byte-level pattern surely does: after a word, and before its stop or comma."""
-    last, following = data[:-1], data[1:]
-    is_letter = (last | 32) - ord("a") < 26
+    """Cut where the byte-level pattern surely does, so that nearly all words are plain.
+
+    That is before white space, between a letter and one of the signs from ``!`` to ``/``, and
+    between a single line break and a word.
+    """
+    last, following, before_last = data[:-1], data[1:], np.roll(data, 1)[:-1]
+    is_ascii_letter = (data | 32) - ord("a") < 26
+    # From U+00C0 to U+00FF, only the multiplication and the division sign are not letters.
+    is_letter = is_ascii_letter[:-1] | ((before_last == 0xC3) & (last | 32 != 0xB7))
     # No two-byte character from U+00C0 on is white space.
-    is_visible = (last - ord("!") < 94) | (np.roll(data, 1)[:-1] - 0xC3 < 29)
+    is_visible = (last - ord("!") < 94) | (before_last - 0xC3 < 29)
     before_space = (following == ord(" ")) | (following == ord("\n"))
-    before_stop = (following == ord(".")) | (following == ord(","))
-    return (is_visible & before_space) | (is_letter & before_stop)
+    before_sign = following - ord("!") <= ord("/") - ord("!")
+    is_lone_break = (last == ord("\n")) & (before_last - ord("!") < 94)
+    before_line = is_lone_break & (is_ascii_letter[1:] | (following - 0xC3 < 29))
+    return (is_visible & before_space) | (is_letter & before_sign) | before_line
 
 
 def _ends_nothing(data: np.ndarray) -> np.ndarray:
