@@ -47,12 +47,37 @@ def test_repeated_runs_of_fifty_words_go_and_nothing_else(as_if_large, monkeypat
         repeated = {at + step for at, run in enumerate(runs) if run in seen for step in range(50)}
         seen.update(runs)
         gone = {first + step for _, first, count, _ in row.passages for step in range(count)}
-        assert set(sorted(repeated)[6:-6]) <= gone <= repeated
-        assert gone == repeated or "p3w" in text
+        assert gone == repeated
         rest = " ".join(word for at, word in enumerate(found) if at not in gone)
         assert (row.text, row.removed_words) == (rest if gone else text, len(gone))
 
 
+def test_a_repeat_goes_though_earlier_documents_have_it_in_pieces(spark):
+    passage = [f"w{n}" for n in range(70)]
+    texts = [" ".join(part) for part in (passage[:40], passage[30:], *[passage] * 4)]
+    texts += ["la " * 45, "la " * 300, "la " * 120]
+    found = sorted(cut_repeated_passages(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [*texts[:3], "", "", "", *texts[6:8], ""]
+    assert [row.passages for row in found[3:6]] == [[(2, 0, 70, 0)]] * 3
+
+
+@pytest.mark.parametrize("cells", [1, 2**10], ids=["full bitmap", "sparse bitmap"])
+def test_overlapping_quotes_hide_no_repeated_run(as_if_large, monkeypatch, draw, cells):
+    monkeypatch.setattr(passages, "_BITMAP_CELLS", cells)
+    spans = [(at, 45) for at in range(0, 600, 20)]
+    spans += [(draw.randrange(500), draw.randint(48, 130)) for _ in range(60)]
+    texts = [" ".join(f"w{at + step}" for step in range(size)) for at, size in spans]
+    docs, seen = documents(as_if_large, enumerate(texts)).repartition(3), set()
+    for row, (first, size) in zip(sorted(cut_repeated_passages(docs).collect()), spans, strict=True):
+        runs = range(first, first + size - 49)
+        repeated = {run - first + step for run in runs if run in seen for step in range(50)}
+        seen.update(runs)
+        assert row.text.split() == [f"w{first + at}" for at in range(size) if at not in repeated]
+        for source, at, count, _ in row.passages:
+            assert source < row.doc_id
+            assert " ".join(texts[row.doc_id].split()[at : at + count]) in texts[source]
+
+
 def test_fuzzy_passages_go_and_odd_rows_stay(spark, draw):
     passage = words(draw, 120)
     fuzzy = [*passage[:20], "changed", *passage[21:45], *passage[47:70], "a", "b", *passage[70:]]
@@ -71,5 +96,11 @@ def test_fuzzy_passages_go_and_odd_rows_stay(spark, draw):
     assert (third.passages, third.removed_words) == ([(1, 1, 120, 5)], len(split(own)))
 
 
+def test_a_whole_copy_leaves_no_window_open(spark, draw):
+    text = prose(draw, 80)
+    found = sorted(cut_repeated_passages(documents(spark, enumerate([text] * 2))).collect())
+    assert [row.text for row in found] == [text, ""]
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []

@@ -4,18 +4,24 @@ Seeds are runs of a few words, chosen by winnowing so that two texts share a see
 share a slightly longer run. Each seed is matched with its first occurrence in the corpus only, so
 a passage in a million documents makes a million matches. The matches of each pair of documents are
 then chained and aligned against the few words of the source that lie around them.
+
+The first holder of a seed may have only a piece of a passage. So a window, which is a run as long
+as the shortest passage, stays open if its seeds all repeat and the alignments do not cover it. Open
+windows are matched whole with their own first occurrence, so that no exact repeat is missed.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.llm.arrays import offsets_of, ragged, run_starts
+from wardstar.llm.arrays import lists_of, offsets_of, ragged, run_starts
 from wardstar.llm.chaining import Alignment, align, chains, merge_seeds
 from wardstar.llm.frames import (
     DOCUMENT_KEY,
@@ -25,6 +31,7 @@ from wardstar.llm.frames import (
     set_aside,
     stored,
     with_group_stats,
+    with_lookup,
 )
 from wardstar.llm.tasks import Columns, column_function, map_partitions, map_slices
 from wardstar.llm.words import WHITE_SPACE, Words
@@ -33,6 +40,9 @@ from wardstar.operators.joins import narrowed
 # A source that many documents repeat is sent to one more task for each so many matches.
 MATCHES_PER_PART = 2**13
 
+# The 64-bit cells of the bitmap of open windows. A fuller one only lets more through to the join.
+_BITMAP_CELLS = 2**20
+
 _PASSAGE = "struct<source_id: bigint, first_word: int, n_words: int, edits: int>"
 
 
@@ -70,8 +80,8 @@ def cut_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()
     at the end of a text with that before it. Repeats within one document stay. A null id counts as
     the highest, rows that are equal in id and text are one document, and a null text stays null.
 
-    A passage is aligned with the first document that has its seeds. Where that one lacks the last
-    few words at an end, fewer than a seed, these stay even if a later document has them.
+    Every run of ``min_words`` words that an earlier document has unchanged is cut. An edited
+    passage is aligned with the first document that has its seeds.
 
     Returns:
         Every row, with the ``passages`` found (source, first word, words and edits), and the number
@@ -83,12 +93,20 @@ def cut_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()
     evidence = stored(excerpts).groupBy("key").agg(
         F.collect_list(F.struct("source", "seeds", "words")).alias("evidence")
     )
+    aligned = stored(_aligned(texts.join(evidence, "key"), repetition))
+    repeats = (
+        aligned.select("key", "passages")
+        .dropDuplicates(["key"])
+        .join(_window_matches(aligned, texts, repetition), "key", "left")
+        .where("size(passages) > 0 OR windows IS NOT NULL")
+    )
     cut = column_function(
         partial(_cut, repetition),
         f"struct<text: string, passages: array<{_PASSAGE}>, removed_words: bigint>",
     )
-    suspect_text = F.when(F.isnotnull("evidence"), F.col("text"))
-    found = keyed.join(evidence, "key", "left").withColumn("cut", cut(suspect_text, "evidence"))
+    repeating_text = F.when(F.isnotnull("passages"), F.col("text"))
+    found = keyed.join(stored(repeats), "key", "left")
+    found = found.withColumn("cut", cut(repeating_text, "passages", "windows"))
     results = {
         "text": F.coalesce("cut.text", "text"),
         "passages": F.col("cut.passages"),
@@ -140,6 +158,53 @@ def _source_excerpts(matches: DataFrame, texts: DataFrame, repetition: Repetitio
     return map_partitions(served.join(requests, ["source", "part"]), excerpt, schema)
 
 
+def _aligned(suspects: DataFrame, repetition: Repetition) -> DataFrame:
+    """List the ``passages`` that each text's evidence bears out, and its ``open`` windows."""
+    windows = "array<struct<hash: bigint, at: bigint>>"
+    schema = f"key {DOCUMENT_KEY}, passages array<{_PASSAGE}>, open {windows}"
+    return map_slices(suspects, partial(_align_slice, repetition), schema)
+
+
+def _window_matches(aligned: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each document, list the open ``windows`` that occur first in another one."""
+    asked = aligned.select("key", F.inline("open"))
+    holders = partial(_held_windows, repetition, _bitmap(asked))
+    origins = (
+        map_slices(texts, holders, f"hash bigint, source {DOCUMENT_KEY}, source_at int")
+        .groupBy("hash")
+        .agg(F.min(F.struct("source", "source_at")).alias("origin"))
+    )
+    window = F.struct("origin.source.id", "origin.source.variant", "at", "origin.source_at")
+    return (
+        with_lookup(asked, origins, ["hash"], "key")
+        .where("origin.source != key")
+        .groupBy("key")
+        .agg(F.collect_set(window).alias("windows"))
+    )
+
+
+def _bitmap(windows: DataFrame) -> Broadcast:
+    """Set a bit for each ``hash``: its low six bits choose the bit, and the next ones the cell."""
+    cell = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_CELLS)).alias("cell")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")
+    cells = windows.groupBy(cell).agg(bits).toArrow()
+    bitmap = np.zeros(_BITMAP_CELLS, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return windows.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _held_windows(repetition: Repetition, bitmap: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """List the windows that may be open in some document."""
+    words = Words.of(batch["text"])
+    hashes, offsets = words.shingles(repetition.min_words)
+    hashes, cells = hashes.view(np.int64), bitmap.value
+    found = np.flatnonzero(cells[hashes >> 6 & len(cells) - 1] >> (hashes & 63) & 1)
+    text = np.searchsorted(offsets, found, "right") - 1
+    is_whole = words.counts[text] >= repetition.min_words
+    found, text = found[is_whole], text[is_whole]
+    return hashes[found], batch["key"].take(text), found - offsets[text]
+
+
 def _seeds(repetition: Repetition, batch: pa.RecordBatch) -> Columns:
     """List the seeds, each with the id of the slice's first holder unless it is that occurrence."""
     words = Words.of(batch["text"])
@@ -192,28 +257,93 @@ def _around(seeds: np.ndarray, size: int, repetition: Repetition) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
 
 
-def _cut(repetition: Repetition, texts: pa.Array, evidence: pa.Array) -> list[tuple]:
+def _align_slice(repetition: Repetition, batch: pa.RecordBatch) -> Columns:
+    words = Words.of(batch["text"])
+    texts = np.split(words.hashes().astype(np.uint32), words.offsets[1:-1])
+    passages, places = [], []
+    for hashes, sources in zip(texts, batch["evidence"].to_pylist(), strict=True):
+        removed = np.zeros(len(hashes), bool)
+        passages.append(_remove(_alignments(repetition, hashes, sources, removed), removed))
+        places.append(_open_windows(repetition, sources, removed))
+    counts, at = np.array([len(starts) for starts in places]), np.concatenate(places)
+    hashes = np.zeros(0, np.int64)
+    if len(at):
+        hashes, offsets = Words.of(batch["text"].filter(counts > 0)).shingles(repetition.min_words)
+        hashes = hashes[np.repeat(offsets[:-1], counts[counts > 0]) + at].view(np.int64)
+    windows = pa.StructArray.from_arrays([hashes, at], ["hash", "at"])
+    return batch["key"], passages, lists_of(windows, offsets_of(counts))
+
+
+def _open_windows(repetition: Repetition, sources: list[dict], removed: np.ndarray) -> np.ndarray:
+    """Return where the windows begin that are not all removed and may be in an earlier document.
+
+    If one is, every stretch of it from which winnowing chooses has a seed with an earlier source.
+    """
+    seeds = np.frombuffer(b"".join(found["seeds"] for found in sources), np.int32)[::2]
+    width, places = repetition.seed_words - 1, repetition.min_words - repetition.seed_words + 1
+    if len(removed) < repetition.min_words or len(seeds) < places // width or removed.all():
+        return np.zeros(0, np.int64)
+    matched = np.bincount(seeds, minlength=len(removed))[: len(removed) - width]
+    unmatched = _moving_sums(_moving_sums(matched, width) == 0, places - width + 1)
+    return np.flatnonzero((unmatched == 0) & (_moving_sums(~removed, repetition.min_words) > 0))
+
+
+def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    sums = offsets_of(values)
+    return sums[width:] - sums[:-width]
+
+
+def _cut(
+    repetition: Repetition, texts: pa.Array, aligned: pa.Array, matches: pa.Array
+) -> list[tuple]:
     """Return each text after the cut, or null if it is untouched, its passages and their words."""
-    words = Words.of(texts)
-    hashes, results = words.hashes().astype(np.uint32), []
-    for row, sources in enumerate(evidence.to_pylist()):
+    words, results = Words.of(texts), []
+    for row, (known, windows) in enumerate(zip(aligned.to_pylist(), matches.to_pylist())):
         own = slice(words.offsets[row], words.offsets[row + 1])
-        removed, passages = np.zeros(own.stop - own.start, bool), []
-        for source, (start, end, edits) in _alignments(repetition, hashes[own], sources, removed):
-            removed[start:end] = True
-            passages.append((None if source == NO_ID else source, start, end - start, edits))
+        removed = np.zeros(own.stop - own.start, bool)
+        passages = [tuple(found.values()) for found in known or ()]
+        for _, start, length, _ in passages:
+            removed[start : start + length] = True
+        if windows:
+            passages += _remove(_exact_repeats(repetition, windows, removed), removed)
         starts = words.starts[own] - words.text_starts[row]
         rest = _without(texts[row].as_buffer(), starts, removed) if passages else None
         results.append((rest, sorted(passages, key=lambda found: found[1]), int(removed.sum())))
     return results
 
 
+def _remove(found: Iterator[tuple[int, Alignment]], removed: np.ndarray) -> list[tuple]:
+    """Mark each alignment's words as ``removed`` before taking the next; return the passages."""
+    passages = []
+    for source, (start, end, edits) in found:
+        removed[start:end] = True
+        passages.append((None if source == NO_ID else source, start, end - start, edits))
+    return passages
+
+
+def _exact_repeats(
+    repetition: Repetition, windows: list[dict], removed: np.ndarray
+) -> Iterator[tuple[int, Alignment]]:
+    """Merge windows into runs; yield those that add to what is ``removed`` and to the next run."""
+    by_source = defaultdict(list)
+    for window in windows:
+        by_source[window["id"], window["variant"]].append((window["at"], window["source_at"]))
+    runs = sorted(
+        (run.at, run.end, source)
+        for (source, _), places in by_source.items()
+        for run in merge_seeds(places, repetition.min_words)
+    )
+    for (start, end, source), (next_start, next_end, _) in zip(runs, [*runs[1:], (0, 0, None)]):
+        if not removed[start : min(next_start, end) if next_end >= end else end].all():
+            yield source, Alignment(start, end, 0)
+
+
 def _alignments(
-    repetition: Repetition, hashes: np.ndarray, sources: list[dict] | None, removed: np.ndarray
+    repetition: Repetition, hashes: np.ndarray, sources: list[dict], removed: np.ndarray
 ) -> Iterator[tuple[int, Alignment]]:
     """Yield the passages that add to what the caller has ``removed``, lowest source first."""
-    words = hashes.tolist() if sources else []
-    for source, seeds, excerpt in sorted(tuple(found.values()) for found in sources or ()):
+    words = hashes.tolist()
+    for source, seeds, excerpt in sorted(tuple(found.values()) for found in sources):
         seeds = np.frombuffer(seeds, np.int32).reshape(-1, 2).tolist()
         excerpt = np.frombuffer(excerpt, np.uint32).tolist()
         for chain in chains(merge_seeds(seeds, repetition.seed_words)):
