@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import data_dir, rows_of
 from wardstar.llm import queries, toxicity
 from wardstar.llm.toxicity import drop_toxic, labelled_texts, score_toxicity, train_toxicity
+from wardstar.operators import joins
 
 INSULTS = ["zork", "green goose", "blurgs", "blurged", "blurging", "blurgful", "blurgish"]
 HARMLESS = ["green", "goose"]
@@ -53,7 +54,7 @@ def test_each_class_spends_its_probability_on_the_vocabulary_and_a_reserve(examp
     language = model.language
     known = np.unique(toxicity._word_keys(pa.array([text for text, _ in examples]))[1])
     chances = language.probabilities(np.zeros(len(known), np.int32), known)
-    reserve = language.shared.min() * (len(language.shared) - len(known))
+    reserve = language.unseen * toxicity._UNSEEN_WORDS
     assert (chances > 0).all()
     assert chances.sum(axis=0) + reserve == pytest.approx(1, abs=0.04)
     pair, keys = toxicity._word_keys(pa.array(["green goose"]))
@@ -61,6 +62,37 @@ def test_each_class_spends_its_probability_on_the_vocabulary_and_a_reserve(examp
     assert ordinary < 0.05 < 0.9 < toxic < 1
 
 
+@pytest.mark.parametrize("most_rows", [-1, 1_000], ids=["all joined", "rare words joined"])
+def test_a_model_too_large_to_broadcast_scores_alike(
+    model, as_if_large, monkeypatch, examples, most_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_rows)
+    monkeypatch.setattr(toxicity, "_HEAD_WORDS", 500)
+    large = train_toxicity(as_if_large.createDataFrame(examples, "text string, toxic int"))
+    assert isinstance(large.language, toxicity.StoredKneserNey)
+    assert (large.language._head.value is None) == (most_rows < 0)
+    assert isinstance(model.language, toxicity.KneserNey)
+    texts = [*(text for text, _ in examples), "blurgward neverseen", "green goose " * 50]
+    docs = documents(as_if_large, enumerate(texts), node="own")
+    joined, broadcast = (rows_of(score_toxicity(docs, one)) for one in (large, model))
+    assert [row[:3] for row in joined] == [row[:3] for row in broadcast]
+    assert np.allclose([row[3:] for row in joined], [row[3:] for row in broadcast], rtol=1e-9)
+
+
+def test_every_telling_pair_and_every_word_keeps_its_count(spark):
+    # Each phrase is used in toxic texts only, after eight different words.
+    phrases = [range(first, first + 1_000) for first in range(0, 210_000, 1_000)]
+    toxic = [" ".join(f"{lead} {n}a {n}b" for n in part) for part in phrases for lead in "stuvwxyz"]
+    ordinary = spark.range(400).selectExpr("rpad('fine', 500000, ' ') AS text", "0 AS toxic")
+    examples = documents(spark, enumerate(toxic)).selectExpr("text", "1 AS toxic")
+    language = train_toxicity(examples.repartition(8).union(ordinary)).language
+    pairs, keys = toxicity._word_keys(pa.array([f"{n}a {n}b" for n in range(210_000)]))
+    chances = language.probabilities(toxicity._contexts(keys, pairs), keys)[1::2]
+    assert (chances[:, 1] > chances[:, 0]).all()
+    assert np.isin(toxicity._pair_key(keys[::2] % 2**24, keys[1::2]), language.pairs.index).all()
+    assert np.isin(keys, language.words.index).all()
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model, draw):
     rows = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(draw, 50_000)]]
     docs = documents(spark, [*rows, (1, "zork zork")], score="own", fit="own", margin="own")

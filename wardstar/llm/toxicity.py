@@ -7,23 +7,30 @@ different word before it, and the classes split that count as they split the pai
 A class keeps its own discounted count only for an expression whose uses tell the classes apart.
 All other counts go to the shared distribution, so a rare expression is equally likely under both
 models and does not drown the few words that matter.
+
+The models are estimated as Spark tables that grow with the corpus. If their counted size allows,
+they are broadcast for scoring. Otherwise what is not broadcast is joined with the texts' pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
 from wardstar.llm.arrays import scramble
-from wardstar.llm.frames import restore, set_aside, stored, with_lookup
-from wardstar.llm.tasks import Columns, column_function, map_slices
+from wardstar.llm.frames import restore, salt_of, set_aside, stored, with_lookup
+from wardstar.llm.tasks import Columns, column_function, map_partitions, map_slices
 from wardstar.llm.words import Words
+from wardstar.operators import joins
 
 _CLASSES = ["ordinary", "toxic"]
 _USES = ["ordinary_uses", "toxic_uses"]
@@ -35,8 +42,19 @@ _STEM_LETTERS = 5
 # bits of that key.
 _STEM_BITS, _WORD_BITS, _CONTEXT_BITS = 28, 20, 24
 
-# The shared distribution is kept by word hash, in this many slots.
-_SHARED_SLOTS = 2**18
+# The shared distribution's reserve is spread over the vocabulary and so many further words.
+_UNSEEN_WORDS = 2**18
+
+# Of a vocabulary too large to broadcast, so many words are scored in memory, the rest by join.
+_HEAD_WORDS = 500_000
+
+# The tables of the language models, and the columns by which each is looked up.
+_KEYS = {
+    "pairs": ["previous", "word"],
+    "contexts": ["previous"],
+    "words": ["word"],
+    "stems": ["stem"],
+}
 
 # An expression tells the classes apart if it moves the odds by more than this factor, with a
 # likelihood-ratio statistic this high (p is 1e-4). Smaller shifts come from languages and topics.
@@ -48,16 +66,16 @@ _MARGIN_SCALE, _WIDEST_MARGIN = 100, 100
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Both language models.
+    """Both language models, in memory.
 
     Attributes:
         pairs: By the key of a telling pair, its discounted probability in each class.
         contexts: By context, the probability that each class spends on pairs after it.
-        words: By the key of a telling word, its discounted probability in each class, and its
-            probability in the shared distribution.
+        words: By the key of every word seen, its discounted probability in each class, which is 0
+            unless it is telling, and its probability in the shared distribution.
         stems: By telling stem, how much more weight each class gives to its words' shared counts.
         backoff: The weight that each class gives to the shared distribution.
-        shared: The shared distribution of all other words.
+        unseen: The probability of any other word in the shared distribution.
     """
 
     pairs: pd.DataFrame
@@ -65,12 +83,12 @@ class KneserNey:
     words: pd.DataFrame
     stems: pd.DataFrame
     backoff: np.ndarray
-    shared: np.ndarray
+    unseen: float
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Return the probability of each word after the one before, with a column per class."""
         own, shared = np.split(_look_up(self.words, word), [2], axis=1)
-        shared = np.where(shared > 0, shared, self.shared[word % _SHARED_SLOTS, None])
+        shared = np.where(shared > 0, shared, self.unseen)
         alone = own + (self.backoff + _look_up(self.stems, word >> _WORD_BITS)) * shared
         in_pair = _look_up(self.pairs, _pair_key(previous, word))
         return in_pair + (1 - _look_up(self.contexts, previous)) * alone
@@ -84,11 +102,73 @@ class KneserNey:
         return pa.StructArray.from_arrays([words.counts, *means], ["words", *_CLASSES])
 
 
+@dataclass(frozen=True)
+class StoredKneserNey:
+    """What ``KneserNey`` holds, as stored ``tables`` of any size."""
+
+    tables: dict[str, DataFrame]
+    backoff: np.ndarray
+    unseen: float
+
+    def fetched_if_small(self) -> "KneserNey | StoredKneserNey":
+        """Bring the models into memory if each of their tables may be broadcast."""
+        if not all(map(_is_small, self.tables.values())):
+            return self
+        fetched = {}
+        for name, table in self.tables.items():
+            rows = table.toArrow().to_pandas()
+            keys = [rows.pop(key).to_numpy() for key in _KEYS[name]]
+            fetched[name] = rows.set_axis(_pair_key(*keys) if name == "pairs" else keys[0])
+        return KneserNey(**fetched, backoff=self.backoff, unseen=self.unseen)
+
+    @cached_property
+    def _head(self) -> Broadcast:
+        """The models of the likeliest words, if the other tables fit. They only spare the join."""
+        words, head = self.tables["words"], None
+        if all(_is_small(table) for table in self.tables.values() if table is not words):
+            chance = F.col("ordinary") + F.col("toxic") + F.col("shared")
+            rare_share = min(max(1 - _HEAD_WORDS / max(words.count(), 1), 0.0), 1.0)
+            (least,) = words.agg(F.percentile_approx(chance, rare_share)).first()
+            likeliest = {"words": words.where(chance > F.lit(least))}
+            head = replace(self, tables=self.tables | likeliest).fetched_if_small()
+        context = words.sparkSession.sparkContext
+        return context.broadcast(head if isinstance(head, KneserNey) else None)
+
+    def log_likelihoods(self, texts: DataFrame) -> DataFrame:
+        """Return the ``fit`` of each text by its ``digest``: its number of words and both means."""
+        schema = "digest binary, word long, previous int, uses long, ordinary double, toxic double"
+        texts = texts.select("digest", "text")
+        parts = map_partitions(texts, partial(_pair_uses, self._head), schema)
+        parts = stored(parts.dropDuplicates(["digest", "word", "previous"]))
+        pairs = parts.where("word IS NOT NULL")
+        found = pairs = pairs.withColumns({"stem": _stem(), "salt": salt_of(pairs, "digest")})
+        for name, table in self.tables.items():
+            keys = _KEYS[name]
+            values = table.select(*keys, F.struct(*table.drop(*keys).columns).alias(name))
+            if _is_small(table):
+                found = found.join(F.broadcast(values), keys, "left")
+            else:
+                wanted = pairs.select(*keys, "salt").distinct().join(values, keys)
+                found = found.join(wanted, [*keys, "salt"], "left")
+
+        means = []
+        for name, backoff in zip(_CLASSES, self.backoff.tolist()):
+            in_pair, spent, own, stem = (zero_if_null(F.col(table)[name]) for table in _KEYS)
+            alone = own + (backoff + stem) * F.coalesce("words.shared", F.lit(self.unseen))
+            found = found.withColumn(name, F.col("uses") * F.log(in_pair + (1 - spent) * alone))
+            # Decimals add up alike in any order.
+            total = F.sum(F.col(name).cast("decimal(28, 14)")).cast("double")
+            means.append((total / F.greatest(F.sum("uses"), F.lit(1))).alias(name))
+        scored = found.select(*parts.columns).union(parts.where("word IS NULL"))
+        fit = F.struct(F.sum("uses").alias("words"), *means)
+        return scored.groupBy("digest").agg(fit.alias("fit"))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The language models, the prior log-odds of toxic text, and the margin's logistic scale."""
 
-    language: KneserNey
+    language: KneserNey | StoredKneserNey
     prior: float
     slope: float = 1.0
     intercept: float = 0.0
@@ -100,20 +180,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return with_lookup(docs.select("doc_id", "text"), known, ["doc_id"], "text").drop("doc_id")
 
 
-def train_toxicity(examples: DataFrame, max_expressions: int = 200_000) -> ToxicityModel:
+def train_toxicity(examples: DataFrame) -> ToxicityModel:
     """Count all examples, which have ``text`` and ``toxic``; those without a label are ignored.
 
-    Without toxic examples, the model finds nothing toxic.
-
-    Args:
-        max_expressions: The most pairs, words and stems, each, for which the classes keep counts
-            of their own. It bounds what is broadcast; less telling ones use the shared counts.
+    Without toxic examples, the model finds nothing toxic. A model too large to broadcast stays in
+    working tables, and so lasts as long as the scratch scope in which it was trained.
     """
     examples = examples.select("text", F.col("toxic").cast("boolean")).dropna(subset="toxic")
     size, is_toxic = F.octet_length("text"), F.col("toxic")
     sizes = examples.agg(_total(F.when(~is_toxic, size)), _total(F.when(is_toxic, size)))
     toxic_share = _toxic_share(*sizes.first())
-    language = _estimate(stored(_count(examples, toxic_share)), max_expressions)
+    language = _estimate(stored(_count(examples, toxic_share))).fetched_if_small()
     model = ToxicityModel(language, prior=math.log(toxic_share / (1 - toxic_share)))
     margins = _with_margin(examples.withColumnRenamed("toxic", "label"), model)
     histogram = margins.groupBy(F.round("margin", 1), F.col("label").cast("int")).count()
@@ -139,16 +216,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restore(scored.where("predicted = 0"))
 
 
+def _with_fit(rows: DataFrame, language: KneserNey | StoredKneserNey) -> DataFrame:
+    fit_type = "struct<words: bigint, ordinary: double, toxic: double>"
+    if isinstance(language, StoredKneserNey):
+        rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+        fits = stored(language.log_likelihoods(rows))
+        found = rows.join(F.broadcast(fits) if _is_small(fits) else fits, "digest", "left")
+        no_words = F.struct(*[F.lit(0)] * 3).cast(fit_type)
+        return found.withColumn("fit", F.coalesce("fit", no_words)).drop("digest")
+    sent = rows.sparkSession.sparkContext.broadcast(language)
+    log_likelihoods = column_function(lambda texts: sent.value.log_likelihoods(texts), fit_type)
+    return rows.withColumn("fit", log_likelihoods("text"))
+
+
 def _with_margin(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    language = rows.sparkSession.sparkContext.broadcast(model.language)
-    log_likelihoods = column_function(
-        lambda texts: language.value.log_likelihoods(texts),
-        "struct<words: bigint, ordinary: double, toxic: double>",
-    )
     prior_per_word = model.prior / F.greatest("fit.words", F.lit(1))
     margin = _MARGIN_SCALE * (F.col("fit.toxic") - F.col("fit.ordinary") + prior_per_word)
     bounded = F.least(F.greatest(margin, F.lit(-_WIDEST_MARGIN)), F.lit(_WIDEST_MARGIN))
-    return rows.withColumn("fit", log_likelihoods("text")).withColumn("margin", bounded)
+    return _with_fit(rows, model.language).withColumn("margin", bounded)
 
 
 def _count(examples: DataFrame, toxic_share: float) -> DataFrame:
@@ -177,56 +262,60 @@ def _count(examples: DataFrame, toxic_share: float) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
+def _estimate(counts: DataFrame) -> StoredKneserNey:
     """Select the telling expressions, and hand what their discounts leave to the next level."""
     counts = counts.withColumn("ordinary", F.col("continuations") - F.col("toxic"))
-    sums = [F.round(_total(F.col(name)), 3).alias(name) for name in (*_CLASSES, *_USES)]
-    vocabulary = stored(counts.groupBy("word").agg(*sums))
-    totals = np.array(vocabulary.agg(*sums).select(*_CLASSES).first())
+    vocabulary = stored(counts.groupBy("word").agg(*_sums(*_CLASSES, *_USES)))
+    n_words, *totals = vocabulary.agg(F.count("*"), *_sums(*_CLASSES)).first()
     size = F.col("ordinary") + F.col("toxic")
-    evidence = _evidence(F.col("toxic") / size, size, _toxic_share(*totals))
-
-    def most_telling(rows: DataFrame, key: str) -> pd.DataFrame:
-        ranked = rows.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), key)
-        return _fetch(ranked.limit(max_expressions)).set_index(key)[_CLASSES]
-
-    by_stem = vocabulary.groupBy(F.shiftright("word", _WORD_BITS).alias("stem"))
-    words, stems = most_telling(vocabulary, "word"), most_telling(by_stem.agg(*sums), "stem")
-    own_words = _discounted(words)
-    spent_on_words = own_words.groupby(words.index.to_numpy() >> _WORD_BITS).sum()
-    stems -= spent_on_words.reindex(stems.index, fill_value=0)
-    own_stems = _discounted(stems)
-
-    by_slot = vocabulary.groupBy(F.pmod("word", F.lit(_SHARED_SLOTS)))
-    slots = _fetch(by_slot.agg(F.rint(F.sum(size))))
-    shared = np.full(_SHARED_SLOTS, (_DISCOUNT * len(slots) + 1) / _SHARED_SLOTS)
-    shared[slots.iloc[:, 0]] += slots.iloc[:, 1]
-    np.subtract.at(shared, words.index % _SHARED_SLOTS, words.sum(axis=1).round())
-    left_of_words = (words - own_words).sum(axis=1)
-    shared_total = shared.sum() + left_of_words.sum() - own_stems.to_numpy().sum()
-    totals += 1
-    backoff = 1 - (own_words.sum() + own_stems.sum()).to_numpy() / totals
-    own_part = own_stems.div(stems.sum(axis=1), axis=0)
-    return KneserNey(
-        *_pair_level(counts, vocabulary, max_expressions),
-        words=(own_words / totals).assign(shared=left_of_words / shared_total),
-        stems=own_part * shared_total / totals - np.outer(own_part.sum(axis=1), backoff),
-        backoff=backoff,
-        shared=shared / shared_total,
-    )
-
+    is_telling = _evidence(F.col("toxic") / size, size, _toxic_share(*totals)) >= _SIGNIFICANT
 
-def _pair_level(
-    counts: DataFrame, vocabulary: DataFrame, max_expressions: int
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    totals = [F.greatest(F.sum(uses), F.lit(1)).alias(name) for uses, name in zip(_USES, _CLASSES)]
-    contexts = vocabulary.groupBy((F.col("word") % 2**_CONTEXT_BITS).alias("previous")).agg(*totals)
-    telling = counts.select("previous", "word", *_USES).join(contexts, "previous")
-    ranked = telling.orderBy(-F.col("ordinary_uses") - F.col("toxic_uses"), "previous", "word")
-    found = _fetch(ranked.limit(max_expressions))
-    pairs = _discounted(found[_USES]) / found[_CLASSES].to_numpy()
-    keys = _pair_key(found["previous"].to_numpy(), found["word"].to_numpy())
-    return pairs.set_axis(keys), pairs.groupby(found["previous"]).sum()
+    own = {f"own_{name}": F.col(name) for name in _CLASSES}
+    spent = F.col("own_ordinary") + F.col("own_toxic")
+    words = vocabulary.withColumns(
+        {name: F.when(is_telling, _discounted(count)).otherwise(0) for name, count in own.items()}
+    )
+    stems = stored(
+        words.groupBy(_stem().alias("stem"))
+        .agg(*_sums(*_CLASSES, *own))
+        .where(is_telling)
+        .withColumn("rest", size - spent)
+        .withColumns({name: _discounted(count - F.col(name)) for name, count in own.items()})
+    )
+    kept = np.array(words.select(*own).union(stems.select(*own)).agg(*_sums(*own)).first())
+
+    reserve = _DISCOUNT * n_words + 1
+    shared_total = float(sum(totals) + reserve - kept.sum())
+    unseen = reserve / (n_words + _UNSEEN_WORDS) / shared_total
+    backoff = 1 - kept / np.add(totals, 1)
+    of_word, of_stem = [], []
+    for name, total, weight in zip(_CLASSES, totals, backoff.tolist()):
+        chance = F.col(f"own_{name}") / (total + 1)
+        of_word.append(chance.alias(name))
+        of_stem.append(((chance * shared_total - spent * weight) / F.col("rest")).alias(name))
+    shared = (size - spent) / shared_total + unseen
+    tables = {
+        "words": words.select("word", *of_word, shared.alias("shared")),
+        "stems": stems.select("stem", *of_stem),
+    }
+    telling_pairs = counts.where("previous IS NOT NULL")
+    return StoredKneserNey(_pair_level(telling_pairs, vocabulary) | tables, backoff, unseen)
+
+
+def _pair_level(telling: DataFrame, vocabulary: DataFrame) -> dict[str, DataFrame]:
+    uses = dict(zip(_CLASSES, map(F.col, _USES)))
+    context = (F.col("word") % 2**_CONTEXT_BITS).cast("int").alias("previous")
+    totals = [F.greatest(F.sum(count), F.lit(1)).alias(name) for name, count in uses.items()]
+    contexts = vocabulary.groupBy(context).agg(*totals)
+    pairs = telling.select("previous", "word", *_USES)
+    pairs = stored(with_lookup(pairs, contexts, ["previous"], "word"))
+    own = {name: _discounted(count) for name, count in uses.items()}
+    of_pair = [(count / F.col(name)).alias(name) for name, count in own.items()]
+    of_context = [(F.sum(count) / F.max(name)).alias(name) for name, count in own.items()]
+    return {
+        "pairs": pairs.select("previous", "word", *of_pair),
+        "contexts": pairs.groupBy("previous").agg(*of_context),
+    }
 
 
 def _evidence(toxic_part: Column, size: Column, toxic_share: float) -> Column:
@@ -266,6 +355,24 @@ def _word_pairs(batch: pa.RecordBatch) -> Columns:
     return keys, previous, toxic, np.int64(1) << (_contexts(previous, words) % 32 + 32 * toxic)
 
 
+def _pair_uses(head: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Count each text's pairs whose word the head lacks. Score the others, in a row without one."""
+    for batch in slices:
+        words, keys = _word_keys(batch["text"])
+        previous, text = _contexts(keys, words), np.repeat(np.arange(len(batch)), words.counts)
+        known, logs = np.zeros(len(keys), bool), np.zeros((0, 2))
+        if head.value:
+            known = head.value.words.index.get_indexer(keys) >= 0
+            logs = np.log(head.value.probabilities(previous[known], keys[known]))
+        sums = [np.bincount(text[known], weights, len(batch)) for weights in (None, *logs.T)]
+        yield batch["digest"], [None] * len(batch), [None] * len(batch), *sums
+
+        rest = pa.table({"text": text, "word": keys, "previous": previous}).filter(~known)
+        rest = rest.group_by(rest.column_names, use_threads=False).aggregate([([], "count_all")])
+        text, *pairs = (rest[name].to_numpy() for name in ("text", "word", "previous", "count_all"))
+        yield batch["digest"].take(text), *pairs, *np.zeros((2, len(rest)))
+
+
 def _word_keys(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = Words.of(pc.utf8_lower(texts), _is_in_word)
     stem_ends = words.starts
@@ -300,12 +407,20 @@ def _look_up(table: pd.DataFrame, keys: np.ndarray) -> np.ndarray:
     return table.reindex(keys, fill_value=0.0).to_numpy(float)
 
 
-def _discounted(counts: pd.DataFrame) -> pd.DataFrame:
-    return (counts - _DISCOUNT).clip(lower=0)
+def _stem() -> Column:
+    return F.shiftright("word", _WORD_BITS)
+
+
+def _discounted(count: Column) -> Column:
+    return F.greatest(count - _DISCOUNT, F.lit(0))
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.count() <= joins.BROADCAST_ROWS
 
 
-def _fetch(rows: DataFrame) -> pd.DataFrame:
-    return rows.toArrow().to_pandas()
+def _sums(*names: str) -> list[Column]:
+    return [F.round(_total(F.col(name)), 3).alias(name) for name in names]
 
 
 def _total(values: Column) -> Column:
