@@ -93,6 +93,21 @@ def test_every_telling_pair_and_every_word_keeps_its_count(spark):
     assert np.isin(keys, language.words.index).all()
 
 
+def test_evidence_grows_with_a_pair_s_settings_and_not_with_its_copies(spark):
+    uses = {"green goose": (1_400, 600), "grey heron": (8_000, 0), "blue finch": (4_400, 600)}
+    examples = [
+        (f"w{n} {phrase}", label)
+        for phrase, counts in uses.items()
+        for label, count in enumerate(counts)
+        for n in range(count)
+    ]
+    examples += [("same red robin", 1)] * 600
+    language = train_toxicity(spark.createDataFrame(examples, "text string, toxic int")).language
+    pairs, keys = toxicity._word_keys(pa.array([*uses, "red robin"]))
+    found = toxicity._pair_key(toxicity._contexts(keys, pairs), keys)[1::2]
+    assert np.isin(found, language.pairs.index).tolist() == [True, True, False, False]
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model, draw):
     rows = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(draw, 50_000)]]
     docs = documents(spark, [*rows, (1, "zork zork")], score="own", fit="own", margin="own")

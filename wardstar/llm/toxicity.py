@@ -190,7 +190,8 @@ def train_toxicity(examples: DataFrame) -> ToxicityModel:
     size, is_toxic = F.octet_length("text"), F.col("toxic")
     sizes = examples.agg(_total(F.when(~is_toxic, size)), _total(F.when(is_toxic, size)))
     toxic_share = _toxic_share(*sizes.first())
-    language = _estimate(stored(_count(examples, toxic_share))).fetched_if_small()
+    counts = stored(_count(examples, toxic_share))
+    language = _estimate(counts, _telling_pairs(examples, counts, toxic_share)).fetched_if_small()
     model = ToxicityModel(language, prior=math.log(toxic_share / (1 - toxic_share)))
     margins = _with_margin(examples.withColumnRenamed("toxic", "label"), model)
     histogram = margins.groupBy(F.round("margin", 1), F.col("label").cast("int")).count()
@@ -237,24 +238,22 @@ def _with_margin(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _count(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """Sum uses and continuation counts by word. A telling pair keeps its ``previous``."""
-    schema = "word bigint, previous int, toxic boolean, setting bigint"
+    """Sum uses and continuation counts by word. A pair that may be telling keeps ``previous``."""
     pairs = (
-        map_slices(examples, _word_pairs, schema)
+        map_slices(examples, _word_pairs, "word bigint, previous int, toxic boolean")
         .groupBy("word", "previous")
         .agg(
             F.count_if(~F.col("toxic")).alias("ordinary_uses"),
             F.count_if("toxic").alias("toxic_uses"),
-            F.bit_or("setting").alias("settings"),
         )
     )
-    toxic_part = F.col("toxic_uses") / (F.col("ordinary_uses") + F.col("toxic_uses"))
-    # Copies of a text are no further evidence, so a pair is judged by its different settings.
-    settings = F.bit_count("settings")
-    toxic_settings = F.bit_count(F.shiftrightunsigned("settings", 32))
-    evidence = _evidence(F.least(toxic_part, toxic_settings / settings), settings, toxic_share)
-    telling = F.when(evidence >= _SIGNIFICANT, F.col("previous"))
-    return pairs.groupBy("word", telling.alias("previous")).agg(
+    uses = F.col("ordinary_uses") + F.col("toxic_uses")
+    toxic_part = F.col("toxic_uses") / uses
+    # A pair has at most as many settings as uses, and at least one in each class that uses it.
+    extremes = toxic_part, F.sign("toxic_uses") / uses
+    most_evidence = F.greatest(*(_evidence(part, uses, toxic_share) for part in extremes))
+    candidate = F.when(most_evidence >= _SIGNIFICANT, F.col("previous"))
+    return pairs.groupBy("word", candidate.alias("previous")).agg(
         *[F.sum(name).alias(name) for name in _USES],
         F.count("*").alias("continuations"),
         # Whole thousandths add up alike in any order.
@@ -262,7 +261,24 @@ def _count(examples: DataFrame, toxic_share: float) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame) -> StoredKneserNey:
+def _telling_pairs(examples: DataFrame, counts: DataFrame, toxic_share: float) -> DataFrame:
+    """Judge pairs by their settings, the different words before them, as copies are no evidence."""
+    pair = _KEYS["pairs"]
+    candidates = counts.where("previous IS NOT NULL").select(*pair, *_USES)
+    seen = map_slices(examples, _settings, "word bigint, previous int, setting int")
+    settings = (
+        with_lookup(seen, candidates.select(*pair), pair, "setting")
+        .distinct()
+        .groupBy(*pair)
+        .agg(F.count("*").alias("settings"), F.sum(F.col("setting") % 2).alias("toxic_settings"))
+    )
+    of_uses = F.col("toxic_uses") / (F.col("ordinary_uses") + F.col("toxic_uses"))
+    toxic_part = F.least(of_uses, F.col("toxic_settings") / F.col("settings"))
+    evidence = _evidence(toxic_part, F.col("settings"), toxic_share)
+    return stored(candidates.join(settings, pair).where(evidence >= _SIGNIFICANT))
+
+
+def _estimate(counts: DataFrame, telling_pairs: DataFrame) -> StoredKneserNey:
     """Select the telling expressions, and hand what their discounts leave to the next level."""
     counts = counts.withColumn("ordinary", F.col("continuations") - F.col("toxic"))
     vocabulary = stored(counts.groupBy("word").agg(*_sums(*_CLASSES, *_USES)))
@@ -298,7 +314,6 @@ def _estimate(counts: DataFrame) -> StoredKneserNey:
         "words": words.select("word", *of_word, shared.alias("shared")),
         "stems": stems.select("stem", *of_stem),
     }
-    telling_pairs = counts.where("previous IS NOT NULL")
     return StoredKneserNey(_pair_level(telling_pairs, vocabulary) | tables, backoff, unseen)
 
 
@@ -348,11 +363,21 @@ def _fit_logistic(histogram: list[tuple[float, int, int]]) -> tuple[float, float
 
 
 def _word_pairs(batch: pa.RecordBatch) -> Columns:
-    """List every pair of words. The word before a pair sets one of its class's 32 bits."""
+    """List every pair of words with the class of its text."""
+    words, keys = _word_keys(batch["text"])
+    toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), words.counts)
+    return keys, _contexts(keys, words), toxic
+
+
+def _settings(batch: pa.RecordBatch) -> Columns:
+    """List each pair's different settings: the word before it, followed by a bit for the class."""
     words, keys = _word_keys(batch["text"])
     toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), words.counts)
     previous = _contexts(keys, words)
-    return keys, previous, toxic, np.int64(1) << (_contexts(previous, words) % 32 + 32 * toxic)
+    setting = _contexts(previous, words) * 2 + toxic
+    seen = pa.table({"word": keys, "previous": previous, "setting": setting})
+    distinct = seen.group_by(seen.column_names, use_threads=False).aggregate([])
+    return [distinct[name].combine_chunks() for name in seen.column_names]
 
 
 def _pair_uses(head: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
