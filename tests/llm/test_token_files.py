@@ -48,6 +48,13 @@ def test_each_order_of_context_is_learned(order):
     assert 8 * len(encode_block(ids)) / len(ids) < 0.5
 
 
+def test_the_model_learns_from_every_step():
+    # Sixteen ids, worth four bits each, come only late in a lane and never at an eighth step.
+    steps = np.arange(512)
+    ids = np.random.default_rng(4).integers(1, 17, (200, 512)) * ((steps >= 64) & (steps % 8 > 0))
+    assert 8 * len(encode_block(ids.ravel())) / ids.size < 6
+
+
 def test_any_damage_is_noticed():
     block = encode_block(np.arange(100) % 7)
     flipped = [block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in range(len(block))]

@@ -19,7 +19,7 @@ from wardstar.llm.word_cache import TOKEN_ID
 MAX_ID = 2**21 - 1
 
 # The format's name, the number of ids, their checksum, and the bytes of the list of distinct ids.
-_HEADER, _MAGIC = struct.Struct("<4sQII"), b"WTB1"
+_HEADER, _MAGIC = struct.Struct("<4sQII"), b"WTB2"
 
 _STEPS, _REBUILD_STEPS = 512, 64
 _WEIGHT_BITS = 8
@@ -76,11 +76,9 @@ class _Mixture:
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came, and predict the next ones."""
         hits = [guess == symbols for guess in self._guesses]
-        # Once the low orders and the weights have settled, a part of the steps keeps them current.
-        if self._steps < _REBUILD_STEPS or self._steps % 8 == 0:
-            np.add.at(self._counts, symbols, 1)
-            np.add.at(self._outcomes.ravel(), (self._state * 2 + hits[1]) * 2 + hits[0], 1)
-            self._vote(0, symbols, hits[0])
+        np.add.at(self._counts, symbols, 1)
+        np.add.at(self._outcomes.ravel(), (self._state * 2 + hits[1]) * 2 + hits[0], 1)
+        self._vote(0, symbols, hits[0])
         self._vote(1, symbols, hits[1])
         pair = (self._last.view(np.uint32) * 40_503 + symbols.view(np.uint32)) * 2_654_435_761
         self._slots = [slot.astype(np.intp) for slot in (symbols, pair >> 32 - _PAIR_SLOT_BITS)]
