@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import is_true
 from wardstar.functions.numbers import zero_if_null
-from wardstar.operators.joins import matching, without_keys
+from wardstar.operators.joins import matching, narrowed, without_keys
 from wardstar.operators.rows import last_per_key, measure, union_all
 from wardstar.operators.versions import START
 from wardstar.plans import refresh
@@ -98,8 +98,8 @@ def refresh_from_changes(
     edits = dict(zip(names, run_together(draft.spark, steps), strict=True))
     source = LazySource(lambda table: _current(draft, extract, table).drop("change_id"))
     merge = partial(_merge_dimensions, draft, source, edits, run_date, patients)
-    affected, _ = run_together(draft.spark, [partial(_affected, draft, source, edits), merge])
-    _revisit(draft, source, affected, run_date)
+    affected, _ = run_together(draft.spark, [partial(_affected, draft, extract, edits), merge])
+    _revisit(draft, extract, source, affected, run_date)
 
     mark = previous.high_water_mark
     record_run(draft, run_date, max(mark, newest), refreshed_from=min(mark, oldest or mark))
@@ -115,8 +115,8 @@ def _log_dated_ahead(draft: Draft, changes: DataFrame, run_date: date) -> None:
 def _begin_following(draft: Draft, extract: Tables) -> None:
     """List, once, what the encounters and links that the load left out are waiting for."""
     fact = draft[_FACT.name]
-    skipped = extract[ENCOUNTERS.name].join(fact, "encounter_id", "left_anti")
-    resolved = facts.resolve_encounters(skipped, draft, provider_at_start=True, spread_hot=False)
+    skipped = without_keys(extract[ENCOUNTERS.name], fact, "encounter_id")
+    resolved = fact_updates.resolve_changed(skipped, draft)
     draft.replace(WAITING, _awaited(draft, resolved, extract))
     draft.properties[_LAST_LOADED_KEY] = str(measure(fact, zero_if_null(F.max(_FACT.key))))
 
@@ -128,10 +128,23 @@ def _current(draft: Draft, extract: Tables, table: Table) -> DataFrame:
     return rows if changed is None else without_keys(rows, changed, table.key).unionByName(changed)
 
 
+def _current_among(
+    draft: Draft, extract: Tables, table: Table, keys: DataFrame, on: str
+) -> DataFrame:
+    """Return the current rows whose ``on`` is among the keys. Only their bitmap is broadcast."""
+    rows = narrowed(extract[table.name], keys, on)
+    rows = rows.withColumn("change_id", F.lit(None).cast("bigint"))
+    changed = draft.get(f"changed_{table.name}")
+    if changed is not None:
+        unchanged = rows.join(changed.hint("merge"), table.key, "left_anti")
+        rows = unchanged.unionByName(narrowed(changed, keys, on))
+    return rows.join(keys.hint("merge"), on, "left_semi").select(*table.columns, "change_id")
+
+
 def _take_in(draft: Draft, extract: Tables, changes: DataFrame, table: Table) -> _Edits:
     arrived = changes_to(changes, table)
-    before = materialize(matching(_current(draft, extract, table), arrived, table.key))
-    seen = before.select(table.key, F.col("change_id").alias("seen"))
+    before = materialize(_current_among(draft, extract, table, arrived, table.key))
+    seen = before.select(table.key, F.col("change_id").alias("seen")).where("seen IS NOT NULL")
     news = arrived.join(seen, table.key, "left").where(~is_true(F.expr("change_id <= seen")))
     latest = last_per_key(news.select(*table.columns, "change_id"), [table.key], ["change_id"])
     after = draft.upsert(f"changed_{table.name}", latest, table.key)
@@ -162,16 +175,21 @@ def _merge_dimensions(
     run_together(draft.spark, [merge, replay_providers] if PROVIDERS.name in edits else [merge])
 
 
-def _affected(draft: Draft, source: Tables, edits: Mapping[str, _Edits]) -> DataFrame:
+def _affected(draft: Draft, extract: Tables, edits: Mapping[str, _Edits]) -> DataFrame:
     """Store the ids of the encounters whose fact or links the edits may change."""
     versions = {name: edit.before.unionByName(edit.after) for name, edit in edits.items()}
     found = [rows for rows in versions.values() if "encounter_id" in rows.columns]
-    arrived = (edit.after.select(_parent(SOURCE_TABLES[name].key)) for name, edit in edits.items())
-    found.append(matching(draft[WAITING], union_all(arrived), "parent"))
+    parents = [
+        edit.after.select(_parent(SOURCE_TABLES[name].key))
+        for name, edit in edits.items()
+        if "encounter_id" not in edit.after.columns
+    ]
+    if parents:
+        found.append(draft[WAITING].join(union_all(parents).hint("merge"), "parent", "left_semi"))
     if ENCOUNTERS.name in edits:
         edited_stays = closed_inpatient_stays(versions[ENCOUNTERS.name])
-        stays = closed_inpatient_stays(source[ENCOUNTERS.name])
-        found.append(matching(stays, edited_stays, "patient_id"))
+        of_patients = _current_among(draft, extract, ENCOUNTERS, edited_stays, "patient_id")
+        found.append(closed_inpatient_stays(of_patients))
     if PROVIDERS.name in edits:
         moves = edits[PROVIDERS.name].changes
         since = measure(moves, F.least(F.min("updated_date"), F.lit(last_run(draft).run_date)))
@@ -180,20 +198,32 @@ def _affected(draft: Draft, source: Tables, edits: Mapping[str, _Edits]) -> Data
     return materialize(union_all(rows.select("encounter_id") for rows in found).distinct())
 
 
-def _revisit(draft: Draft, source: Tables, affected: DataFrame, run_date: date) -> None:
-    """Derive the affected encounters again. A fact that an earlier batch added may be withdrawn."""
-    encounters = matching(source[ENCOUNTERS.name], affected, "encounter_id")
-    resolved = fact_updates.resolve_changed(encounters, draft)
+def _revisit(
+    draft: Draft, extract: Tables, current: Tables, affected: DataFrame, run_date: date
+) -> None:
+    """Derive the affected encounters again. A fact that an earlier batch added may be withdrawn.
+
+    Their links are picked out once, as every job that picked them would broadcast its keys anew.
+    """
+
+    def of_affected(table: Table) -> DataFrame:
+        return _current_among(draft, extract, table, affected, "encounter_id").drop("change_id")
+
+    def relevant_rows(table: Table) -> DataFrame:
+        is_link = any(table is bridge.links for bridge in BRIDGES)
+        return materialize(of_affected(table)) if is_link else current[table.name]
+
+    source = LazySource(relevant_rows)
+    resolved = fact_updates.resolve_changed(of_affected(ENCOUNTERS), draft)
     rejected = facts.rejected_encounters(resolved)
     added = draft[_FACT.name].where(F.col(_FACT.key) > int(draft.properties[_LAST_LOADED_KEY]))
     withdrawn = matching(added, rejected, "encounter_id")
-    links = LazySource(lambda table: matching(source[table.name], affected, "encounter_id"))
     compared = fact_updates.CORRECTABLE_COLUMNS
     run_together(
         draft.spark,
         [
             partial(refresh.upsert_fact, draft, source, resolved, run_date, compared, withdrawn),
-            lambda: draft.upsert(WAITING, _awaited(draft, resolved, links), "encounter_id"),
+            lambda: draft.upsert(WAITING, _awaited(draft, resolved, source), "encounter_id"),
         ],
     )
     bridges = partial(refresh.correct_bridges, draft, source, affected)
