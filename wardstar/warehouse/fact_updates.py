@@ -22,6 +22,7 @@ from wardstar.stays.timeline import READMISSION_COLUMNS, closed_inpatient_stays
 from wardstar.warehouse.facts import (
     BILLING_COLUMNS,
     billing_rollup,
+    describe_encounters,
     fact_rows,
     measures_of,
     readmission_flag,
@@ -80,12 +81,32 @@ def fact_upsert(
         stays = accepted.where(inpatient_flag("encounter_type_name"))
         return materialize(narrowed(history, stays, "patient_id"))
 
-    return _merge_facts(warehouse, accepted, LazySource(relevant_rows), as_of, compared, accepted)
+    fact = warehouse[FACT_ENCOUNTERS.name]
+    rows = fact_rows(accepted, LazySource(relevant_rows), warehouse, as_of, measures_of(fact))
+    tracked = [name for name in fact.columns if name in compared]
+    return scd1_upsert(
+        fact, rows, FACT_ENCOUNTERS, tracked, derived=["last_updated"], members=accepted
+    )
 
 
 def correct_drift(warehouse: Tables, accepted: DataFrame, source: Tables, as_of: date) -> DataFrame:
-    """Derive all resolved encounters again; insert missing facts and update those that differ."""
-    return _merge_facts(warehouse, accepted, source, as_of, CORRECTABLE_COLUMNS, members=None)
+    """Derive all resolved encounters again; insert missing facts and update those that differ.
+
+    They are first compared in the columns that can change, so only the few that differ are shuffled
+    at their full width.
+    """
+    fact = warehouse[FACT_ENCOUNTERS.name]
+    tracked = [name for name in fact.columns if name in CORRECTABLE_COLUMNS]
+    differing = materialize(
+        describe_encounters(accepted, source, measures_of(fact))
+        .alias("new")
+        .join(fact.alias("old"), "encounter_id", "left")
+        .where(F.isnull(f"old.{FACT_ENCOUNTERS.key}") | ~same_values("new", "old", tracked))
+        .select("encounter_id")
+    )
+    without_id = accepted.where(F.isnull("encounter_id"))
+    drifted = materialize(narrowed(accepted, differing, "encounter_id").unionByName(without_id))
+    return fact_upsert(warehouse, drifted, source, as_of, CORRECTABLE_COLUMNS)
 
 
 def late_billing(fact: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
@@ -121,19 +142,3 @@ def restate_readmissions(fact: DataFrame, encounters: DataFrame, as_of: date) ->
     )
     corrected = fact.drop(*READMISSION_COLUMNS).join(corrections, "encounter_id")
     return corrected.withColumn("last_updated", midnight(as_of)).select(*fact.columns, "old")
-
-
-def _merge_facts(
-    warehouse: Tables,
-    accepted: DataFrame,
-    source: Tables,
-    as_of: date,
-    compared: Collection[str],
-    members: DataFrame | None,
-) -> DataFrame:
-    fact = warehouse[FACT_ENCOUNTERS.name]
-    rows = fact_rows(accepted, source, warehouse, as_of, measures_of(fact))
-    tracked = [name for name in fact.columns if name in compared]
-    return scd1_upsert(
-        fact, rows, FACT_ENCOUNTERS, tracked, derived=["last_updated"], members=members
-    )
