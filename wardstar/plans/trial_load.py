@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wardstar.operators.keys import highest_key
 from wardstar.plans.full_load import BY_YEAR, load_dimensions
 from wardstar.quality.load_rules import LOAD_RULES, validate_and_publish
-from wardstar.schemas.star import FACT_DIMENSIONS
+from wardstar.schemas.star import FACT_DIMENSIONS, FACT_ENCOUNTERS
 from wardstar.schemas.table import Tables
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Store
@@ -18,17 +19,25 @@ VALIDATION_JOB = "validate_and_publish"
 def try_loads(source: Tables, store: Store, run_date: date) -> DataFrame:
     """Try the encounters that qualify as facts, and then all of them; count what breaks each rule.
 
-    ``live_rows`` is the size of the fact that readers see after each attempt.
+    ``live_rows`` is the size of the fact that readers see after each attempt. The second candidate
+    shares the files of the first, so every encounter is derived and written once.
     """
     dimensions = store.begin()
     load_dimensions(dimensions, source, run_date, FACT_DIMENSIONS)
     resolved = materialize(facts.resolve_encounters(source["encounters"], dimensions.publish()))
-    candidates = {"screened": facts.accepted_encounters(resolved), "unscreened": resolved}
+    measures = [facts.billing_rollup]
+    draft = store.begin()
+    accepted, others = facts.accepted_encounters(resolved), resolved.where(~facts.becomes_fact())
+    screened = facts.fact_encounters(accepted, source, draft, run_date, measures)
+    draft.replace("fact_encounters", screened, BY_YEAR)
     outcomes = []
-    for candidate, encounters in candidates.items():
-        draft = store.begin()
-        fact = facts.fact_encounters(encounters, source, draft, run_date, [facts.billing_rollup])
-        draft.replace("fact_encounters", fact, BY_YEAR)
+    for candidate in ("screened", "unscreened"):
+        if candidate == "unscreened":
+            earlier, draft = draft, store.begin()
+            draft.files["fact_encounters"] = earlier.files["fact_encounters"]
+            after = highest_key(draft["fact_encounters"], FACT_ENCOUNTERS.key)
+            rest = facts.fact_encounters(others, source, draft, run_date, measures, after)
+            draft.append("fact_encounters", rest)
         verdict = validate_and_publish(draft, VALIDATION_JOB, run_date)
         live_rows = store.read()["fact_encounters"].count()
         outcomes += [
