@@ -63,30 +63,53 @@ def read_export(
 
 
 def verify_export(export: Tables, warehouse: Tables) -> DataFrame:
-    """Count per table and year the rows read back, and those that differ from the stored row."""
+    """Count per table and year the rows read back, and those that differ from the stored row.
 
-    def compared(table: Table, *kept: str) -> DataFrame:
+    Every value of both sides goes into a checksum first, which takes no shuffle. A table whose two
+    checksums differ is then compared row by row.
+    """
+    fact = warehouse[FACT_ENCOUNTERS.name]
+
+    def compared(table: Table) -> DataFrame:
+        exported, stored = export[table.name], warehouse[table.name]
+        if _checksum(exported, table) == _checksum(stored, table):
+            return exported.withColumn("changed", F.lit(False))
         row = F.struct(*table.columns)
-        stored = warehouse[table.name].select(table.key, row.alias("stored"))
-        return (
-            export[table.name]
-            .join(stored, table.key, "left")
-            .select(
-                F.lit(table.name).alias("table_name"),
-                (~row.eqNullSafe(F.col("stored"))).alias("changed"),
-                *kept,
+        pairs = exported.join(stored.select(table.key, row.alias("stored")), table.key, "left")
+        return pairs.withColumn("changed", ~row.eqNullSafe(F.col("stored")))
+
+    def by_year(table: Table) -> DataFrame:
+        counts = F.count("*").alias("row_count"), F.count_if("changed").alias("changed_rows")
+        if table is FACT_ENCOUNTERS:
+            revenue = F.sum("total_allowed_amount").alias("total_allowed_amount")
+            totals = compared(table).groupBy("encounter_year").agg(*counts, revenue)
+        else:
+            totals = (
+                compared(table)
+                .groupBy("encounter_key")
+                .agg(*counts)
+                .join(fact.select("encounter_key", "encounter_year"), "encounter_key", "left")
+                .groupBy("encounter_year")
+                .agg(*[F.sum(name).alias(name) for name in ("row_count", "changed_rows")])
             )
-        )
-
-    years = warehouse[FACT_ENCOUNTERS.name].select("encounter_key", "encounter_year")
-    facts = compared(FACT_ENCOUNTERS, "encounter_year", "total_allowed_amount")
-    links = union_all(compared(t, "encounter_key") for t in (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES))
-    return (
-        union_all([facts, links.join(years, "encounter_key", "left")])
-        .groupBy("table_name", "encounter_year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("total_allowed_amount").alias("total_allowed_amount"),
-            F.count_if("changed").alias("changed_rows"),
-        )
+        return totals.withColumn("table_name", F.lit(table.name))
+
+    steps = [partial(by_year, table) for table in EXPORTED_TABLES]
+    return union_all(run_together(fact.sparkSession, steps)).select(
+        "table_name", "encounter_year", "row_count", "total_allowed_amount", "changed_rows"
+    )
+
+
+def _checksum(rows: DataFrame, table: Table) -> tuple:
+    """Count the rows, and sum the four quarters of their 128 bits of hashes, in any order."""
+    # A hash skips nulls, so whether a value is one is hashed too.
+    parts = rows.select(F.struct(*table.columns), F.array(*map(F.isnull, table.columns)))
+    hashes = parts.toDF("row", "nulls").select(
+        F.xxhash64("row", "nulls").alias("one"), F.xxhash64("nulls", "row").alias("other")
     )
+    quarters = [
+        F.sum(F.shiftright(F.shiftleft(name, shift), 32))
+        for name in hashes.columns
+        for shift in (0, 32)
+    ]
+    return tuple(hashes.agg(F.count("*"), *quarters).first())

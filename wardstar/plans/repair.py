@@ -34,8 +34,8 @@ def repair_drift(
     record_run(draft, run_date, last_run(draft).high_water_mark)
     with scratch_scope(store.spark):
         merge_dimensions(draft, source, None, run_date, patients)
-        encounters = source["encounters"]
-        resolved = materialize(facts.resolve_encounters(encounters, draft, provider_at_start=True))
+        resolved = facts.resolve_encounters(source["encounters"], draft, provider_at_start=True)
+        resolved = materialize(resolved, dense=True)
         corrections = correct_drift(draft, facts.accepted_encounters(resolved), source, run_date)
         draft.upsert(FACT_ENCOUNTERS.name, corrections, FACT_ENCOUNTERS.key)
         draft.compact_all()

@@ -24,7 +24,8 @@ def try_loads(source: Tables, store: Store, run_date: date) -> DataFrame:
     """
     dimensions = store.begin()
     load_dimensions(dimensions, source, run_date, FACT_DIMENSIONS)
-    resolved = materialize(facts.resolve_encounters(source["encounters"], dimensions.publish()))
+    resolved = facts.resolve_encounters(source["encounters"], dimensions.publish())
+    resolved = materialize(resolved, dense=True)
     measures = [facts.billing_rollup]
     draft = store.begin()
     accepted, others = facts.accepted_encounters(resolved), resolved.where(~facts.becomes_fact())
