@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, plan_of, rows_of
 from wardstar.cli import QUERIES
 from wardstar.defaults import LOAD_DATE
-from wardstar.operators import keys
+from wardstar.operators import joins, keys
 from wardstar.plans.full_load import build_mart
 from wardstar.plans.reporting import STAR_REPORTS
 from wardstar.sources.extract import read_source
@@ -72,3 +72,12 @@ def test_numbering_takes_one_shuffle(spark, mart, monkeypatch, table):
         sparse = spark.range(40_000).selectExpr("xxhash64(id) AS id")
         plans.append(keys.assign_keys(sparse, ["id"], "key"))
     assert [len(re.findall(r"- Exchange", plan_of(rows))) for rows in plans] == [1, 0]
+
+
+def test_more_ids_than_may_be_broadcast_are_dropped_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)
+    far_ids = spark.createDataFrame([(None,), (2**28,), (-(2**63),)], "id bigint")
+    rows = spark.range(-20_001, 20_001).union(far_ids)
+    kept = joins.without_keys(rows, spark.range(-20_000, 20_000), "id")
+    assert len(re.findall(r"\) Range\n.*\nArguments: Range \(-20001", plan_of(kept))) == 1
+    assert rows_of(kept) == [(None,), (-(2**63),), (-20_001,), (20_000,), (2**28,)]
