@@ -15,3 +15,17 @@ def test_patches_as_large_as_their_table_are_not_broadcast(spark, store):
     draft.upsert("t", rows(50_000, "new"), "id")
     assert "Broadcast" not in plan_of(draft["t"])
     assert rows_of(draft["t"].groupBy("value").count()) == [("new", 60_000), ("old", 50_000)]
+
+
+def test_a_run_knows_the_keys_that_it_wrote_even_after_a_rewrite(spark, store):
+    draft = store.begin()
+    draft.replace_all({"t": spark.range(10), "u": spark.range(10)})
+    before = draft.publish()
+    draft = before.edit()
+    draft.upsert("t", spark.range(9, 11).toDF("id"), "id", removed=spark.range(1))
+    draft.compact("t")
+    draft.replace("u", spark.range(2))
+    after = draft.publish()
+    assert rows_of(after.written_since(before, "t")) == [(0,), (9,), (10,)]
+    assert rows_of(after.written_since(before, "u")) == [(0,), (1,)]
+    assert rows_of(store.read().written_since(before, "t")) == rows_of(after["t"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import same_values
 from wardstar.functions.numbers import TOTAL, money_total
+from wardstar.operators.joins import narrowed
 from wardstar.operators.keys import highest_key
 from wardstar.operators.rows import union_all
 from wardstar.plans.runs import last_run
@@ -55,7 +56,8 @@ def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
     """Count each table's rows before and after, and those inserted, updated and removed.
 
     A row is updated if any column but ``last_updated`` differs. Where all earlier files are still
-    in use and none is patched, no row can differ, and the comparison is spared.
+    in use and none is patched, no row can differ, and the comparison is spared. Otherwise the rows
+    under every key that was written are compared.
     """
 
     def summarize(table: Table) -> DataFrame:
@@ -64,7 +66,10 @@ def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
             updated = F.lit(0).cast("bigint")
         else:
             content = [name for name in table.columns[1:] if name != "last_updated"]
-            pairs = new.alias("new").join(old.alias("old"), table.key)
+            written = after.written_since(before, table.name)
+            earlier = written.where(F.col(table.key) <= highest_key(old, table.key))
+            was, now = (narrowed(rows, earlier, table.key) for rows in (old, new))
+            pairs = now.alias("new").join(was.alias("old"), table.key)
             updated = _row_count(pairs.where(~same_values("new", "old", content)))
         inserted = _row_count(new.where(F.col(table.key) > highest_key(old, table.key)))
         return new.agg(F.count("*").alias("rows_after"), _revenue(table)).select(
