@@ -1,5 +1,6 @@
 """What reading, comparing and rewriting stored tables moves, on made-up rows."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
@@ -29,3 +30,20 @@ def test_a_run_knows_the_keys_that_it_wrote_even_after_a_rewrite(spark, store):
     assert rows_of(after.written_since(before, "t")) == [(0,), (9,), (10,)]
     assert rows_of(after.written_since(before, "u")) == [(0,), (1,)]
     assert rows_of(store.read().written_since(before, "t")) == rows_of(after["t"])
+
+
+def test_a_rewrite_shuffles_only_the_upserted_rows(spark, store, monkeypatch):
+    def rows(size, value):
+        return spark.range(size).withColumns({"value": F.lit(value), "part": F.col("id") % 2})
+
+    def explained_save(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments)
+
+    draft, plans, save = store.begin(), [], DataFrameWriter.save
+    draft.replace("t", rows(100, "old"), partition_by=["part"], cluster_by="id")
+    draft.upsert("t", rows(10, "new"), "id")
+    monkeypatch.setattr(DataFrameWriter, "save", explained_save)
+    draft.compact("t")
+    assert plans[0].index("- Union") < plans[0].index("- Exchange")
+    assert rows_of(draft["t"].groupBy("value").count()) == [("new", 10), ("old", 90)]
