@@ -1,9 +1,12 @@
 """Bridges with more made-up links than one task may hold."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from wardstar.operators import ranges
+from wardstar.operators import keys, ranges
+from wardstar.sources.scratch import materialize
+from wardstar.warehouse import bridges
 from wardstar.warehouse.bridges import DIAGNOSES
 
 
@@ -12,6 +15,22 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(ranges, "TASK_ROWS", 100)
 
 
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """The numbers of rows that the tasks wrote to the latest working table."""
+    sizes = []
+
+    def measured(rows, **options):
+        stored = materialize(rows, **options)
+        files = stored.select(F.input_file_name().alias("file"))
+        sizes[:] = [size for _, size in files.groupBy("file").count().collect()]
+        return stored
+
+    for module in (bridges, keys):
+        monkeypatch.setattr(module, "materialize", measured)
+    return sizes
+
+
 def links_of(spark, rows):
     schema = "encounter_id bigint, diagnosis_id bigint, diagnosis_sequence int"
     return {DIAGNOSES.links.name: spark.createDataFrame(rows, schema)}
@@ -41,3 +60,13 @@ def test_one_comparison_finds_missing_and_stale_links(spark):
     assert rows_of(missing) == keyed([(7, 0, None)], first=202)
     assert rows_of(stale) == [stored[0], stored[200]]
     assert "Join" not in plan_of(stale)
+
+
+@pytest.mark.parametrize("hot_links", [0, 900])
+def test_a_load_numbers_links_in_tasks_of_bounded_size(spark, task_sizes, hot_links):
+    links = [(n, code, n % 2 or None) for n in range(200) for code in range(3)]
+    links += [(199, 2, sequence) for sequence in range(2, hot_links)]
+    others = [*links[::7], (8, 9, 1), (-(2**62), 0, 1), (2**62, 0, 1), (None, 0, 1)]
+    bridge = DIAGNOSES.all_rows(links_of(spark, [*others, *links[::-1]]), warehouse_of(spark))
+    assert rows_of(bridge) == keyed(links)
+    assert max(task_sizes) < 200
