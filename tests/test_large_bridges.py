@@ -1,5 +1,7 @@
 """Bridges with more made-up links than one task may hold."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,11 @@ def test_a_load_numbers_links_in_tasks_of_bounded_size(spark, task_sizes, hot_li
     bridge = DIAGNOSES.all_rows(links_of(spark, [*others, *links[::-1]]), warehouse_of(spark))
     assert rows_of(bridge) == keyed(links)
     assert max(task_sizes) < 200
+
+
+def test_a_refresh_numbers_links_in_tasks_of_bounded_size(spark, task_sizes):
+    links = [(n, code, None) for n in range(200) for code in range(3)]
+    warehouse = warehouse_of(spark, keyed(links[:30]))
+    added = DIAGNOSES.new_rows(links_of(spark, links), warehouse, date(2024, 1, 1))
+    assert rows_of(added) == keyed(links)[30:]
+    assert max(task_sizes) < 200
