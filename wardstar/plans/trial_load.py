@@ -30,7 +30,7 @@ def try_loads(source: Tables, store: Store, run_date: date) -> DataFrame:
     draft = store.begin()
     accepted, others = facts.accepted_encounters(resolved), resolved.where(~facts.becomes_fact())
     screened = facts.fact_encounters(accepted, source, draft, run_date, measures)
-    draft.replace("fact_encounters", screened, BY_YEAR)
+    draft.replace("fact_encounters", screened, BY_YEAR, "encounter_id", arranged=True)
     outcomes = []
     for candidate in ("screened", "unscreened"):
         if candidate == "unscreened":
