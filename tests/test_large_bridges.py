@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from wardstar.operators import keys, ranges
+from wardstar.reports.coding import diagnosis_procedure_pairs
 from wardstar.sources.scratch import materialize
 from wardstar.warehouse import bridges
 from wardstar.warehouse.bridges import DIAGNOSES
@@ -80,3 +81,13 @@ def test_a_refresh_numbers_links_in_tasks_of_bounded_size(spark, task_sizes):
     added = DIAGNOSES.new_rows(links_of(spark, links), warehouse, date(2024, 1, 1))
     assert rows_of(added) == keyed(links)[30:]
     assert max(task_sizes) < 200
+
+
+@pytest.mark.parametrize("hot", [[], [3]])
+def test_codes_are_paired_by_as_many_tasks_as_the_links_ask_for(spark, hot):
+    diagnoses = spark.range(900).selectExpr("id % 100 AS encounter", "id % 3 AS diagnosis")
+    procedures = spark.range(300).selectExpr("id % 100 AS encounter", "7 AS procedure")
+    tasks = ranges.task_count(spark, 1_200)
+    pairs = diagnosis_procedure_pairs(diagnoses, procedures, hot, tasks=tasks)
+    assert pairs.rdd.getNumPartitions() >= 12
+    assert rows_of(pairs) == [(n, code, 7) for n in range(100) for code in range(3)]

@@ -11,8 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.logic import all_present
+from wardstar.functions.logic import all_present, is_among
 from wardstar.operators.itemsets import frequent_itemsets
+from wardstar.operators.ranges import task_count
 from wardstar.operators.rows import union_all
 from wardstar.operators.skew import hot_keys, salted_join, spread_hot_keys
 from wardstar.schemas.table import Tables
@@ -33,7 +34,11 @@ def coded_links(source: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def diagnosis_procedure_pairs(
-    diagnoses: DataFrame, procedures: DataFrame, hot: Collection, with_any: bool = False
+    diagnoses: DataFrame,
+    procedures: DataFrame,
+    hot: Collection,
+    with_any: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Return one row per encounter, distinct diagnosis and distinct procedure.
 
@@ -42,6 +47,7 @@ def diagnosis_procedure_pairs(
     Args:
         hot: The encounters whose pairs are formed by many tasks.
         with_any: Whether each side also gets a null that stands for any code.
+        tasks: How many tasks gather and pair the codes; by default Spark decides.
     """
     (encounter, diagnosis), (_, procedure) = diagnoses.columns, procedures.columns
 
@@ -49,6 +55,11 @@ def diagnosis_procedure_pairs(
         codes = F.collect_set(code)
         if with_any:
             codes = F.array_append(codes, F.lit(None))
+        if tasks:
+            if hot:
+                is_hot = is_among(encounter, hot)
+                links = links.where(~is_hot).unionByName(links.where(is_hot).distinct())
+            links = links.repartition(tasks, encounter)
         return links.where(all_present(code)).groupBy(encounter).agg(codes.alias(code))
 
     both = code_sets(diagnoses, diagnosis).join(code_sets(procedures, procedure), encounter)
@@ -59,7 +70,8 @@ def diagnosis_procedure_pairs(
 
 def source_code_pairs(source: Tables, with_any: bool = False) -> DataFrame:
     """Return the distinct pairs of an ``icd10_code`` and a ``cpt_code`` in each encounter."""
-    return diagnosis_procedure_pairs(*coded_links(source), hot_encounters(source), with_any)
+    tasks = _tasks_for(source["encounter_diagnoses"], source["encounter_procedures"])
+    return diagnosis_procedure_pairs(*coded_links(source), hot_encounters(source), with_any, tasks)
 
 
 def hot_encounters(source: Tables) -> list:
@@ -99,8 +111,9 @@ def star_top_pairs(warehouse: Tables, k: int = 20) -> DataFrame:
         sides.append(links.select("encounter_key", F.col("lowest").alias(key)))
         labels.append(warehouse[dimension].select(key, *label))
     hot = hot_keys(warehouse["bridge_encounter_diagnoses"], "encounter_key")
+    bridges = warehouse["bridge_encounter_diagnoses"], warehouse["bridge_encounter_procedures"]
     return (
-        diagnosis_procedure_pairs(*sides, hot)
+        diagnosis_procedure_pairs(*sides, hot, tasks=_tasks_for(*bridges))
         .groupBy("diagnosis_key", "procedure_key")
         .agg(F.count("*").alias("encounter_count"))
         .join(labels[0], "diagnosis_key")
@@ -155,3 +168,8 @@ def frequent_code_sets(source: Tables, at_least: int = 5, one_in: int = 1000) ->
         F.size("items").alias("set_size"),
         F.col("count").alias("encounter_count"),
     )
+
+
+def _tasks_for(diagnoses: DataFrame, procedures: DataFrame) -> int:
+    links = diagnoses.select(F.lit(1)).union(procedures.select(F.lit(1)))
+    return task_count(links.sparkSession, links.count())
