@@ -79,6 +79,18 @@ def test_a_model_too_large_to_broadcast_scores_alike(
     assert np.allclose([row[3:] for row in joined], [row[3:] for row in broadcast], rtol=1e-9)
 
 
+def test_rare_words_are_looked_up_once_and_without_their_pairs(spark, monkeypatch, model, examples):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)
+    monkeypatch.setattr(toxicity, "_HEAD_WORDS", 5)
+    monkeypatch.setattr(toxicity, "map_partitions", lambda *_: pytest.fail("Pairs were joined"))
+    large = train_toxicity(spark.createDataFrame(examples, "text string, toxic int"))
+    assert isinstance(large.language, toxicity.StoredKneserNey)
+    texts = [*(text for text, _ in examples[::10]), "neverseen neverseen", "green goose", "", None]
+    docs = documents(spark, enumerate(texts * 2))
+    joined, broadcast = (rows_of(score_toxicity(docs, one).drop("text")) for one in (large, model))
+    assert np.allclose(joined, broadcast, rtol=1e-9)
+
+
 def test_every_telling_pair_and_every_word_keeps_its_count(spark):
     # Each phrase is used in toxic texts only, after eight different words.
     phrases = [range(first, first + 1_000) for first in range(0, 210_000, 1_000)]

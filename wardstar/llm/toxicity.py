@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import zero_if_null
 from wardstar.llm.arrays import scramble
-from wardstar.llm.frames import restore, salt_of, set_aside, stored, with_lookup
+from wardstar.llm.frames import numbered, restore, salt_of, set_aside, stored, with_lookup
 from wardstar.llm.tasks import Columns, column_function, map_partitions, map_slices
 from wardstar.llm.words import Words
 from wardstar.operators import joins
+from wardstar.operators.skew import hot_keys, salted_join
 
 _CLASSES = ["ordinary", "toxic"]
 _USES = ["ordinary_uses", "toxic_uses"]
@@ -96,11 +97,15 @@ class KneserNey:
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         """Return each text's number of words and its mean log-probability in each class."""
         words, keys = _word_keys(texts)
-        logs = np.log(self.probabilities(_contexts(keys, words), keys))
-        text = np.repeat(np.arange(len(texts)), words.counts)
-        means = [np.bincount(text, log, len(texts)) / np.maximum(words.counts, 1) for log in logs.T]
+        means = self.mean_logs(words, keys)
         return pa.StructArray.from_arrays([words.counts, *means], ["words", *_CLASSES])
 
+    def mean_logs(self, words: Words, keys: np.ndarray) -> list[np.ndarray]:
+        """Return, for each class, the mean log-probability of each text's words."""
+        logs, size = np.log(self.probabilities(_contexts(keys, words), keys)), len(words.counts)
+        text = np.repeat(np.arange(size), words.counts)
+        return [np.bincount(text, log, size) / np.maximum(words.counts, 1) for log in logs.T]
+
 
 @dataclass(frozen=True)
 class StoredKneserNey:
@@ -121,23 +126,71 @@ class StoredKneserNey:
             fetched[name] = rows.set_axis(_pair_key(*keys) if name == "pairs" else keys[0])
         return KneserNey(**fetched, backoff=self.backoff, unseen=self.unseen)
 
+    def for_margins(self) -> "KneserNey | StoredKneserNey":
+        """Return the cheapest models that give each text the same difference between the classes.
+
+        The shared probability of a word that is not decisive is a factor in both, and cancels.
+        """
+        return self._head.value if self._head_decides else self
+
+    @property
+    def _head_decides(self) -> bool:
+        return self._decisive is not None and self._head.value is not None
+
+    @cached_property
+    def _decisive(self) -> DataFrame | None:
+        """The words that are telling or end a telling pair, if they fit beside the likeliest."""
+        words = self.tables["words"]
+        is_telling = F.col("ordinary") + F.col("toxic") > 0
+        ends = self.tables["pairs"].select("word")
+        ending = joins.matching(words.where(~is_telling), ends, "word")
+        decisive = stored(words.where(is_telling).unionByName(ending))
+        return decisive if decisive.count() + _HEAD_WORDS <= joins.BROADCAST_ROWS else None
+
     @cached_property
     def _head(self) -> Broadcast:
-        """The models of the likeliest words, if the other tables fit. They only spare the join."""
+        """The models of the likeliest and the decisive words, if the other tables fit."""
         words, head = self.tables["words"], None
         if all(_is_small(table) for table in self.tables.values() if table is not words):
             chance = F.col("ordinary") + F.col("toxic") + F.col("shared")
             rare_share = min(max(1 - _HEAD_WORDS / max(words.count(), 1), 0.0), 1.0)
             (least,) = words.agg(F.percentile_approx(chance, rare_share)).first()
-            likeliest = {"words": words.where(chance > F.lit(least))}
-            head = replace(self, tables=self.tables | likeliest).fetched_if_small()
+            chosen = words.where(chance > F.lit(least))
+            if self._decisive is not None:
+                chosen = chosen.unionByName(self._decisive.where(chance <= F.lit(least)))
+            head = replace(self, tables=self.tables | {"words": chosen}).fetched_if_small()
         context = words.sparkSession.sparkContext
         return context.broadcast(head if isinstance(head, KneserNey) else None)
 
     def log_likelihoods(self, texts: DataFrame) -> DataFrame:
         """Return the ``fit`` of each text by its ``digest``: its number of words and both means."""
-        schema = "digest binary, word long, previous int, uses long, ordinary double, toxic double"
         texts = texts.select("digest", "text")
+        return self._joining_words(texts) if self._head_decides else self._joining_pairs(texts)
+
+    def _joining_words(self, texts: DataFrame) -> DataFrame:
+        """Score the words that the head lacks as unseen, then add what the seen ones gain."""
+        schema = "digest binary, words long, ordinary double, toxic double, rare array<long>"
+        parts = numbered(map_slices(texts, partial(_head_fits, self._head), schema))
+        uses = parts.select("node", F.explode("rare").alias("word"))
+        vocabulary = self.tables["words"].select("word", "shared")
+        hot = hot_keys(uses, "word")
+        found = salted_join(uses, vocabulary.hint("merge"), "word", hot, by="node", how="left")
+        # Most rare words are as likely as the rarest, so only the others go back to their text.
+        ordinary_words = self.tables["words"].where("ordinary + toxic = 0")
+        rarest = ordinary_words.agg(F.min("shared")).first()[0] or self.unseen
+        ratio = F.coalesce("shared", F.lit(self.unseen)) / rarest
+        # Decimals add up alike in any order.
+        total = F.sum(F.log(ratio).cast("decimal(18, 14)")).cast("double")
+        gains = stored(found.where(ratio != 1).groupBy("node").agg(total.alias("gain")))
+        gain = F.size("rare") * math.log(rarest / self.unseen) + zero_if_null("gain")
+        means = {name: F.col(name) + gain / F.greatest("words", F.lit(1)) for name in _CLASSES}
+        fits = parts.join(F.broadcast(gains) if _is_small(gains) else gains, "node", "left")
+        fits = fits.withColumns(means).dropDuplicates(["digest"])
+        return fits.select("digest", F.struct("words", *_CLASSES).alias("fit"))
+
+    def _joining_pairs(self, texts: DataFrame) -> DataFrame:
+        """Look up, in all tables, each pair whose word the head lacks."""
+        schema = "digest binary, word long, previous int, uses long, ordinary double, toxic double"
         parts = map_partitions(texts, partial(_pair_uses, self._head), schema)
         parts = stored(parts.dropDuplicates(["digest", "word", "previous"]))
         pairs = parts.where("word IS NOT NULL")
@@ -193,7 +246,9 @@ def train_toxicity(examples: DataFrame) -> ToxicityModel:
     counts = stored(_count(examples, toxic_share))
     language = _estimate(counts, _telling_pairs(examples, counts, toxic_share)).fetched_if_small()
     model = ToxicityModel(language, prior=math.log(toxic_share / (1 - toxic_share)))
-    margins = _with_margin(examples.withColumnRenamed("toxic", "label"), model)
+    judge = language.for_margins() if isinstance(language, StoredKneserNey) else language
+    labelled = examples.withColumnRenamed("toxic", "label")
+    margins = _with_margin(labelled, replace(model, language=judge))
     histogram = margins.groupBy(F.round("margin", 1), F.col("label").cast("int")).count()
     slope, intercept = _fit_logistic(histogram.collect())
     return replace(model, slope=slope, intercept=intercept)
@@ -380,6 +435,16 @@ def _settings(batch: pa.RecordBatch) -> Columns:
     return [distinct[name].combine_chunks() for name in seen.column_names]
 
 
+def _head_fits(head: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """Score each text with the head alone, and list its words that the head lacks."""
+    words, keys = _word_keys(batch["text"])
+    is_rare = head.value.words.index.get_indexer(keys) < 0
+    text = np.repeat(np.arange(len(batch)), words.counts)
+    offsets = np.searchsorted(text[is_rare], np.arange(len(batch) + 1)).astype(np.int32)
+    rare = pa.ListArray.from_arrays(offsets, keys[is_rare])
+    return batch["digest"], words.counts, *head.value.mean_logs(words, keys), rare
+
+
 def _pair_uses(head: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Count each text's pairs whose word the head lacks. Score the others, in a row without one."""
     for batch in slices:
