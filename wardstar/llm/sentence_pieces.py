@@ -7,13 +7,15 @@ of one pass over the whole text. An ordinary document is a single chunk and is n
 """
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -111,20 +113,21 @@ class _Vocabulary:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _load(model: bytes) -> _Vocabulary:
-    return _Vocabulary(model)
+# A worker drops a broadcast when it turns to other work, and the loaded model goes with it.
+_loaded: WeakKeyDictionary[Broadcast, _Vocabulary] = WeakKeyDictionary()
 
 
 class _SharedModel:
-    """A model file that is sent to the executors, where each worker loads it once."""
+    """A model file that is sent to the executors, where a worker keeps it loaded while in use."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._file = spark.sparkContext.broadcast(Path(path).read_bytes())
 
     def vocabulary(self) -> _Vocabulary:
         """Return the loaded model."""
-        return _load(self._file.value)
+        if self._file not in _loaded:
+            _loaded[self._file] = _Vocabulary(self._file.value)
+        return _loaded[self._file]
 
     def apply(self, method: Callable, result: str, *columns: Column | str) -> Column:
         """Call a method of the vocabulary on columns."""
